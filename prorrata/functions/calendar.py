@@ -37,6 +37,11 @@ def month_index(year: Number, month: Number) -> Number:
     return year * 12 + month - 1
 
 
+def month_containing(day: date) -> int:
+    """The month of a Python date."""
+    return month_index(day.year, day.month)
+
+
 def month_start(month: int) -> date:
     """The first day of a month, as a Python date."""
     return date(month // 12, month % 12 + 1, 1)

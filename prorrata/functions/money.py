@@ -49,11 +49,6 @@ def unit_due(amount: ColumnOrName, percentage: ColumnOrName = "coeficiente") ->
     return or_zero(exact_share(amount, percentage))
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """How often the divisor fits whole into the dividend, as an exact decimal."""
-    return (dividend - dividend % divisor) / divisor
-
-
 def divide_to_cents(dividend: Column, divisor: Column) -> Column:
     """The quotient rounded once to cents.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,12 @@ from prorrata.imports import (
     extraordinary_charges,
     holders,
     monthly_charges,
+    payment_archive,
     people,
     units,
 )
 from prorrata.imports import full_load as loading
-from prorrata.plans.outputs import open_warehouse, output_store
+from prorrata.plans.outputs import open_warehouse, output_folder, output_store
 from prorrata.sources import delimited, files
 from prorrata.sources.books import Books
 
@@ -132,3 +134,16 @@ def people_history(
     kept = people.kept_people(people.check_people(files.PEOPLE_FILES.read(books, path)))
     versions = people.detail_versions(kept, books.people)
     return output_store(spark, output_dir).save("people_history", versions)
+
+
+def payment_archive_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_cutoff: date = date(2025, 7, 1),
+    second_cutoff: date = date(2025, 9, 1),
+) -> DataFrame:
+    """Archive the payments by period in three loads; returns how late rows changed each period."""
+    archive = payment_archive.PaymentArchive(spark, output_folder(spark, output_dir))
+    payments = Books.open(spark, data_dir).payments
+    return payment_archive.refresh_history(archive, payments, [first_cutoff, second_cutoff])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import billed_months
 from prorrata.accounts.paid import paid_by_consortium
-from prorrata.functions.calendar import calendar_week, month_index, month_of, year_of
+from prorrata.functions.calendar import calendar_week, month_containing, month_of, year_of
 from prorrata.functions.money import cents, divide_to_cents, total
 from prorrata.sources.books import Books
 from prorrata.sources.schemas import EXTRAORDINARY, ORDINARY
@@ -28,8 +28,8 @@ def weekly_cash_flow(
     sums, and drop the weeks in which they leave nothing.
     """
     books = (
-        books.since(month_index(first_day.year, first_day.month))
-        .through(month_index(last_day.year, last_day.month))
+        books.since(month_containing(first_day))
+        .through(month_containing(last_day))
         .where(pago=F.col("fecha").between(first_day, last_day))
     )
     collected = paid_by_consortium(books, month=month_of("fecha"), semana=calendar_week("fecha"))

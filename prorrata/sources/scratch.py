@@ -7,6 +7,7 @@ from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +34,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @cache
 def _folder_for_local_mode() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="prorrata-", ignore_cleanup_errors=True)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from prorrata.session import run_together
 from prorrata.sources import filesystem
+from prorrata.sources.scratch import empty_table
 
 Tables = Mapping[str, DataFrame]
 Exports = Mapping[str, Callable[[str], object]]
@@ -56,8 +57,10 @@ class Store:
             raise KeyError(f"{self.folder} has no dataset {dataset!r}")
         return [f"{self.folder}/{dataset}/{part['version']}" for part in parts]
 
-    def read(self, dataset: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, dataset: str, or_empty: StructType | str | None = None) -> DataFrame:
+        """The current rows of a table. Given a schema, one not yet written counts as empty."""
+        if or_empty is not None and dataset not in self:
+            return empty_table(self.spark, or_empty)
         paths = self.paths(dataset)
         schema = StructType.fromJson(self._current_parts(dataset)[-1]["schemas"][dataset])
         return self.spark.read.schema(schema).parquet(*paths)
