@@ -26,5 +26,5 @@ def within_span(rows: DataFrame, column: str) -> Column:
     Put on a large table before joining it to `rows`, it reaches the scan and skips the files
     outside the span: most of them, for ids and dates that rise with time.
     """
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(end).cast(rows.schema[column].dataType) for end in ends))

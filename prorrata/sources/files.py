@@ -12,6 +12,8 @@ from prorrata.operators.ordered import over_ordered, row_number
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 
+FILES_PER_MILLISECOND = 1_000_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 text files as `id_linea`, `archivo`, `nro_linea`, `recibido` and `linea`.
@@ -49,6 +51,31 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_documents(spark: SparkSession, path: str) -> DataFrame:
+    """`read_documents` as a stream. Ids rise with the files' modification times."""
+    text = spark.readStream.text(path, wholetext=True)
+    modified = F.unix_millis("_metadata.file_modification_time")
+    tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(FILES_PER_MILLISECOND))
+    return text.select(
+        *(name for name in text.columns if name != "value"),
+        (modified * FILES_PER_MILLISECOND + tie_break).alias("id_archivo"),
+        *_file_identity(),
+        _without_byte_order_mark().alias("contenido"),
+    )
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` as a stream, for files that one task can hold. Line ids count per file."""
+    lines = F.split(F.regexp_replace("contenido", r"\r?\n\z", ""), r"\r?\n")
+    number = F.col("position") + 1
+    return (
+        stream_documents(spark, path)
+        .select("*", F.posexplode(lines).alias("position", "linea"))
+        .withColumns({"id_linea": number.cast("bigint"), "nro_linea": number})
+        .drop("id_archivo", "contenido", "position")
+    )
+
+
 def _file_identity() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("archivo"),

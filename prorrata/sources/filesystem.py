@@ -35,6 +35,16 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
+def move_once(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a folder into place, unless there is none to move or the place is already taken."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, destination)
+    if system.exists(old) and not system.exists(new):
+        system.mkdirs(new.getParent())
+        if not system.rename(old, new):
+            raise OSError(f"could not move {source} to {destination}")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
