@@ -91,6 +91,8 @@ def frequent_accounts(lines: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(bank_key, {TRACKED_ACCOUNTS})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # Merging no sketches at all is an error, which a constant key avoids.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS})").alias("sketch"),
             F.sum("lines").alias("total_lines"),

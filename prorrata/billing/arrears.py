@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prorrata.accounts.billed import unit_dues
 from prorrata.accounts.paid import paid_by_unit, unit_months
 from prorrata.functions.calendar import month_index, month_of, year_and_month
-from prorrata.functions.money import LATE_RATE, TOTAL, cents, late_fee, or_zero, total
+from prorrata.functions.money import LATE_RATE, cents, late_fee, or_zero, total
 from prorrata.sources.books import Books
 
 
@@ -68,25 +68,31 @@ def compound_arrears(books: Books, first: int, last: int) -> DataFrame:
         entries = F.collect_list(F.struct("month", amount))
         return rows.groupBy("id_uf").agg(F.map_from_entries(entries).alias(f"{amount}_by_month"))
 
-    amounts = ("opening_balance", "interest", "due", "paid", "closing_balance")
+    def amount(name: str, month: Column) -> Column:
+        return or_zero(F.try_element_at(f"{name}_by_month", month))
 
-    def add_month(account: Column, month: Column) -> Column:
-        opening = or_zero(F.try_element_at(account, F.lit(-1))["closing_balance"])
-        interest = cents(F.greatest(opening, F.lit(0)) * F.lit(LATE_RATE))
-        due = or_zero(F.try_element_at("due_by_month", month))
-        paid = or_zero(F.try_element_at("paid_by_month", month))
-        values = (opening, interest, due, paid, cents(opening + interest + due - paid))
-        entry = F.struct(month.alias("month"), *(x.alias(n) for x, n in zip(values, amounts)))
-        return F.concat(account, F.array(entry))
+    def interest(balance: Column) -> Column:
+        return cents(F.greatest(balance, F.lit(0)) * F.lit(LATE_RATE))
 
-    fields = ", ".join(f"{name} {TOTAL}" for name in amounts)
-    no_months = F.array().cast(f"array<struct<month int, {fields}>>")
+    def add_month(balances: Column, month: Column) -> Column:
+        opening = F.element_at(balances, -1)
+        closing = opening + interest(opening) + amount("due", month) - amount("paid", month)
+        return F.concat(balances, F.array(cents(closing)))
+
+    months, month = F.sequence(F.lit(first), F.lit(last), F.lit(1)), F.col("month")
+    opening, closing = F.col("balances")[month - first], F.col("balances")[month - first + 1]
     return (
         books.units.join(by_month(unit_dues(books), "due"), "id_uf", "left")
         .join(by_month(paid_by_unit(books, month=month_of("fecha")), "paid"), "id_uf", "left")
+        .withColumn("balances", F.aggregate(months, F.array(cents(F.lit(0))), add_month))
+        .withColumn("month", F.explode(months))
         .select(
             "id_uf",
-            F.inline(F.aggregate(F.sequence(F.lit(first), F.lit(last)), no_months, add_month)),
+            *year_and_month(),
+            opening.alias("opening_balance"),
+            interest(opening).alias("interest"),
+            amount("due", month).alias("due"),
+            amount("paid", month).alias("paid"),
+            closing.alias("closing_balance"),
         )
-        .select("id_uf", *year_and_month(), *amounts)
     )

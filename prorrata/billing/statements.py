@@ -53,13 +53,13 @@ def allocation_to_cents(books: Books) -> DataFrame:
     """Split each statement in whole cents that add up to it, by the largest remainders."""
     sharing = books.units.where(F.col("coeficiente") > 0)
     weights = sharing.groupBy("id_consorcio").agg(F.sum("coeficiente").alias("weight"))
+    statements = billed.charged_statements(books).join(weights, "id_consorcio")
     # Everything is kept multiplied by the building's weight, which makes the remainders exact.
     weighted_part = F.abs(or_zero("charged")) * F.col("coeficiente")
     cent = F.lit(Decimal("0.01"))
     weighted_cent = F.col("weight") * cent
     parts = (
-        lookup(billed.charged_statements(books), weights, "id_consorcio", "inner")
-        .join(sharing, "id_consorcio")
+        lookup(sharing, statements, "id_consorcio", "inner")
         .withColumn("lost", weighted_part % weighted_cent)
         .select(
             *("id_expensa", "id_uf", "weight", "lost"),

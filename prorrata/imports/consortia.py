@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prorrata.functions.text import first_label, name_key
 from prorrata.imports.references import consortia_by_name
-from prorrata.operators.merge import consensus, merge_action, upsert, with_new_ids
+from prorrata.operators.merge import consensus, fill_ids, merge_action, upsert
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import CONSORTIA, Layout, quarantined
 from prorrata.sources.scratch import materialize
@@ -56,9 +56,9 @@ def _judge_names(parsed: DataFrame, books: Books) -> DataFrame:
 
 
 def _merged(loaded: DataFrame, books: Books) -> DataFrame:
-    stored = books.table("consorcio")
-    known = F.col("matched_id").isNotNull()
-    updates = loaded.where(known).select(F.col("matched_id").alias("id"), *DETAILS)
-    ids = (rows.select("id_consorcio") for rows in (books.consortia, books.units, books.statements))
-    added = with_new_ids(loaded.where(~known), ["name_key"], *ids)
-    return upsert(stored, updates, "id").unionByName(added.select(*stored.columns))
+    """Known buildings keep the stored spelling of their name."""
+    stored, rows = books.table("consorcio"), loaded.withColumnRenamed("matched_id", "id")
+    ids = (x.select("id_consorcio") for x in (books.consortia, books.units, books.statements))
+    added = fill_ids(rows.where(F.isnull("id")), "id", ["name_key"], *ids)
+    updated = upsert(stored, rows.dropna(subset="id").drop("nombre"), "id")
+    return updated.union(added.select(stored.columns))

@@ -18,7 +18,7 @@ from prorrata.imports.charge_records import (
     read_charge_records,
 )
 from prorrata.operators.joins import lookup
-from prorrata.operators.merge import with_new_ids
+from prorrata.operators.merge import fill_ids
 from prorrata.operators.ranking import top_k
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.schemas import EXTRAORDINARY
@@ -60,16 +60,16 @@ def import_extraordinary_charges(files: DataFrame, warehouse: Warehouse, year: i
     records = materialize(check_installments(files, books, year))
     stored = books.charges.where(is_extraordinary()).withColumn("concepto", F.trim("concepto"))
     first_sent = top_k(records.where(F.isnull("reason")), 1, RECORD_ORDER, per=SAME_INSTALLMENT)
-    loaded = materialize(first_sent.drop("json").join(stored, SAME_INSTALLMENT, "left_anti"))
-    added = with_new_ids(loaded, RECORD_ORDER, books.charges.select("id"))
-    added = added.withColumn("id_tipo_gasto", F.lit(EXTRAORDINARY)).select(*books.charges.columns)
+    loaded = first_sent.join(stored, SAME_INSTALLMENT, "left_anti")
+    charges = loaded.withColumns({"id": F.lit(None), "id_tipo_gasto": F.lit(EXTRAORDINARY)})
+    added = fill_ids(charges, "id", RECORD_ORDER, books.charges.select("id"))
     warehouse.publish(
         "import_extraordinary_charges",
         replace={
             "extraordinary_charges_log": _status_log(records, loaded),
             "extraordinary_charges_quarantine": quarantined_records(records),
         },
-        append={"gasto": added},
+        append={"gasto": added.select(books.charges.columns)},
     )
     return warehouse.store.read("extraordinary_charges_log")
 

@@ -14,7 +14,7 @@ from prorrata.imports.charge_records import (
     quarantined_records,
     read_charge_records,
 )
-from prorrata.operators.merge import latest, with_new_ids
+from prorrata.operators.merge import fill_ids, latest
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.schemas import CATEGORIES, ORDINARY
 from prorrata.sources.scratch import materialize
@@ -71,9 +71,7 @@ def import_monthly_charges(
     """
     books = warehouse.books
     records = check_monthly_records(files, books, year)
-    known = statement_months(books).select(*BUILDING_MONTH, "id_expensa")
-    winners = materialize(winning_records(records).join(known, BUILDING_MONTH, "left"))
-    placed = materialize(_with_statement_ids(winners, books))
+    placed = materialize(_with_statements(winning_records(records), books))
 
     by_category = F.explode(F.map_from_arrays(F.lit([*CATEGORIES]), "amounts"))
     incoming = placed.select("*", by_category.alias("concepto", "importe")).dropna(subset="importe")
@@ -97,12 +95,12 @@ def import_monthly_charges(
     return warehouse.store.read("monthly_charges_log")
 
 
-def _with_statement_ids(winners: DataFrame, books: Books) -> DataFrame:
-    flagged = winners.withColumn("new_statement", F.col("id_expensa").isNull())
+def _with_statements(winners: DataFrame, books: Books) -> DataFrame:
+    known = statement_months(books).select(*BUILDING_MONTH, "id_expensa")
+    placed = winners.join(known, BUILDING_MONTH, "left")
+    flagged = placed.withColumn("new_statement", F.isnull("id_expensa"))
     ids = (rows.select("id_expensa") for rows in (books.statements, books.charges))
-    opened = with_new_ids(flagged.where("new_statement").drop("id_expensa"), BUILDING_MONTH, *ids)
-    existing = flagged.where(~F.col("new_statement"))
-    return existing.unionByName(opened.withColumnRenamed("id", "id_expensa"))
+    return fill_ids(flagged, "id_expensa", BUILDING_MONTH, *ids)
 
 
 def _with_ordinary_charges_replaced(
@@ -114,10 +112,9 @@ def _with_ordinary_charges_replaced(
     ordinary = books.charges.where(is_ordinary())
     old_ids = ordinary.join(restated, "id_expensa").groupBy(*keys).agg(F.min("id").alias("id"))
     charges = incoming.select(*keys, "importe", F.lit(ORDINARY).alias("id_tipo_gasto"))
-    charges = materialize(charges.join(old_ids, keys, "left"))
-    added = with_new_ids(charges.where(F.isnull("id")).drop("id"), keys, books.charges.select("id"))
+    charges = fill_ids(charges.join(old_ids, keys, "left"), "id", keys, books.charges.select("id"))
     return (
         books.charges.where(~is_ordinary())
         .unionByName(ordinary.join(restated, "id_expensa", "left_anti"))
-        .unionByName(charges.dropna(subset="id").unionByName(added), allowMissingColumns=True)
+        .unionByName(charges, allowMissingColumns=True)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prorrata.functions.money import parse_percentage
 from prorrata.functions.text import first_label, to_natural
 from prorrata.imports.references import with_consortium, with_unit
-from prorrata.operators.merge import consensus, merge_action, upsert, with_new_ids
+from prorrata.operators.merge import consensus, fill_ids, merge_action, upsert
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import UNITS, Layout, quarantined
 from prorrata.sources.scratch import materialize
@@ -59,8 +59,6 @@ def import_units(lines: DataFrame, warehouse: Warehouse, layout: Layout = UNITS)
 
 
 def _merged(loaded: DataFrame, books: Books) -> DataFrame:
-    known = F.col("matched_id").isNotNull()
-    updates = loaded.where(known).withColumn("id", F.col("matched_id"))
     ids = (rows.select("id_uf") for rows in (books.units, books.payments))
-    added = with_new_ids(loaded.where(~known), KEYS, *ids)
-    return upsert(books.table("unidad_funcional"), updates.unionByName(added), "id")
+    changes = fill_ids(loaded.withColumnRenamed("matched_id", "id"), "id", KEYS, *ids)
+    return upsert(books.table("unidad_funcional"), changes, "id")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MORE_PARTITIONS_THAN_ANY = 2**24
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -15,9 +17,11 @@ def lookup(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from
     the join's own shuffle. A side grouped by the same keys would skip that shuffle and pin the
-    common key to one task, so it is rebalanced first.
+    common key to one task. Coalescing to more partitions than there are moves no rows, but it
+    stops the planner from relying on how the summary is partitioned.
     """
-    return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else [*keys], how)
+    keys = [keys] if isinstance(keys, str) else [*keys]
+    return rows.join(summary.coalesce(MORE_PARTITIONS_THAN_ANY), keys, how)
 
 
 def within_span(rows: DataFrame, column: str) -> Column:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.operators.ordered import over_ordered, row_number
+from prorrata.session import shuffle_partitions
 
 INSERT, UPDATE = "INSERT", "UPDATE"
+LANES_PER_PARTITION = 4
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -59,13 +60,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def with_new_ids(rows: DataFrame, order: Sequence[str], *in_use: DataFrame) -> DataFrame:
-    """Give each row an `id` above all those in the one-column tables `in_use`.
+def fill_ids(rows: DataFrame, column: str, keys: Sequence[str], *in_use: DataFrame) -> DataFrame:
+    """Replace each null in an id column by a new id, above all in the one-column tables `in_use`.
 
     Pass the columns that refer to the table as well as its own ids: a reference may point to no
-    row, and a new row must not inherit it.
+    row, and a new row must not inherit it. `keys` must tell the rows apart. They deal the rows
+    into lanes that take turns at the ids, which is parallel and the same on every retry.
     """
-    used = reduce(DataFrame.union, in_use).toDF("id")
-    highest = used.agg(F.max("id")).first()[0] or 0
-    numbered = over_ordered(rows, [], order, id=row_number())
-    return numbered.withColumn("id", F.col("id") + highest)
+    used = reduce(DataFrame.union, in_use).toDF("used")
+    highest = used.agg(F.zeroifnull(F.max("used"))).scalar()
+    lanes = shuffle_partitions(rows.sparkSession) * LANES_PER_PARTITION
+    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(F.isnotnull(column), *keys))
+    return rows.withColumn(column, F.coalesce(column, highest + turn.cast("bigint") * lanes - lane))

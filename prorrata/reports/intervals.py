@@ -59,27 +59,21 @@ def interval_rows(spans: DataFrame) -> DataFrame:
         "consorcio", "nro_uf", "fecha", "id_uf", "first"
     )
     rows = ordered.withColumn("orden_pago", F.explode(F.sequence("first", "last", "step")))
-    values = row_values(F.struct(*SPAN_COLUMNS), F.col("orden_pago"))
-    return rows.withColumns(values).select(
-        "id_uf", "orden_pago", *UNIT_DETAILS, *values, *UNIT_FIGURES
+    opens_day = F.col("orden_pago") == F.col("day_start")
+    previous = F.when(opens_day, F.col("previous_day")).otherwise(F.col("fecha"))
+    return rows.select(
+        *("id_uf", "orden_pago", *UNIT_DETAILS),
+        F.year("fecha").alias("anio"),
+        F.month("fecha").alias("mes"),
+        "vencimiento",
+        previous.alias("pago_anterior"),
+        F.col("fecha").alias("pago_actual"),
+        F.datediff("fecha", previous).alias("dias_entre_pagos"),
+        F.datediff("fecha", "vencimiento").alias("dias_demora"),
+        *UNIT_FIGURES,
     )
 
 
-def row_values(span: Column, number: Column) -> dict[str, Column]:
-    """The dates and day counts of the row with a given number in a span."""
-    day = span["fecha"]
-    previous = F.when(number == span["day_start"], span["previous_day"]).otherwise(day)
-    return {
-        "anio": F.year(day),
-        "mes": F.month(day),
-        "vencimiento": span["vencimiento"],
-        "pago_anterior": previous,
-        "pago_actual": day,
-        "dias_entre_pagos": F.datediff(day, previous),
-        "dias_demora": F.datediff(day, span["vencimiento"]),
-    }
-
-
 def _described_units(books: Books) -> DataFrame:
     people = books.people.select("dni", spaced("nombre", "apellido").alias("propietario"))
     consortia = books.consortia.select("id_consorcio", F.col("nombre").alias("consorcio"))

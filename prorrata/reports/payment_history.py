@@ -9,34 +9,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.reports.intervals import SPAN_COLUMNS, UNIT_DETAILS, UNIT_FIGURES, row_values
+from prorrata.reports.intervals import UNIT_DETAILS, UNIT_FIGURES
 from prorrata.session import shuffle_partitions
 from prorrata.sources.xml import write_empty_xml, write_xml, xml_text
 
 # Element names of the document, from the outside in.
-XML_ROOT, XML_UNIT, XML_HISTORY, XML_PAYMENT = (
-    "AnalisisIntervalosPagos",
-    "AnalisisPagos",
-    "HistorialPagos",
-    "Pago",
-)
+XML_ROOT = "AnalisisIntervalosPagos"
+XML_UNIT = "AnalisisPagos"
+XML_HISTORY = "HistorialPagos"
+XML_PAYMENT = "Pago"
 
 
 def history_elements(spans: DataFrame) -> DataFrame:
-    """One row per unit element: the `spans` of one piece, and control figures over them."""
+    """One row per unit element: the `spans` of one piece, ready to print, and control figures."""
     rows = F.call_function("div", F.col("last") - F.col("first"), F.col("step")) + 1
-    opens_day = F.col("first") == F.col("day_start")
+    gap = F.zeroifnull(F.datediff("fecha", "previous_day"))
+    delay = F.zeroifnull(F.datediff("fecha", "vencimiento"))
+    printable = F.struct(
+        *("first", "last", "step", "day_start"),
+        F.year("fecha").alias("anio"),
+        F.month("fecha").alias("mes"),
+        F.col("vencimiento").cast("string").alias("due"),
+        F.coalesce(F.col("previous_day").cast("string"), F.lit("")).alias("previous"),
+        F.col("fecha").cast("string").alias("day"),
+        gap.alias("gap"),
+        delay.alias("delay"),
+    )
     return (
         spans.groupBy("id_uf", "piece", *UNIT_DETAILS, *UNIT_FIGURES)
         .agg(
-            F.collect_list(F.struct(*SPAN_COLUMNS)).alias("spans"),
+            F.sort_array(F.collect_list(printable)).alias("spans"),
             F.sum(rows).alias("pago_elements"),
             F.min("fecha").alias("first_date"),
             F.max("fecha").alias("last_date"),
-            F.sum(rows * F.datediff("fecha", "vencimiento")).alias("delay_sum"),
-            F.sum(F.when(opens_day, F.datediff("fecha", "previous_day"))).alias("gap_sum"),
+            F.sum(rows * delay).alias("delay_sum"),
+            F.sum(F.when(F.col("first") == F.col("day_start"), gap).otherwise(0)).alias("gap_sum"),
         )
-        .fillna(0, [*UNIT_FIGURES, "delay_sum", "gap_sum"])
+        .fillna(0, UNIT_FIGURES)
     )
 
 
@@ -79,21 +88,25 @@ def history_summary(elements: DataFrame) -> DataFrame:
 
 
 def _payments(spans: Column) -> Column:
-    def places(span: Column, index: Column) -> Column:
-        numbers = F.sequence(span["first"], span["last"], span["step"])
-        return F.transform(numbers, lambda n: F.struct(n.alias("number"), index.alias("span")))
-
-    def payment(place: Column) -> Column:
-        values = row_values(spans[place["span"]], place["number"])
-        return F.struct(
-            values["anio"].alias("_Anio"),
-            values["mes"].alias("_Mes"),
-            values["vencimiento"].cast("string").alias("_Vencimiento"),
-            F.nvl(values["pago_anterior"].cast("string"), F.lit("")).alias("_FechaPagoAnterior"),
-            values["pago_actual"].cast("string").alias("_FechaPagoActual"),
-            F.zeroifnull(values["dias_entre_pagos"]).alias("_DiasEntrePagos"),
-            F.zeroifnull(values["dias_demora"]).alias("_DiasDemoraVencimiento"),
-            place["number"].alias("_OrdenPago"),
-        )
+    """The payment elements of a piece, in order."""
+
+    def elements(span: Column) -> Column:
+        def element(number: Column) -> Column:
+            opens_day = number == span.day_start
+            return F.struct(
+                span.anio.alias("_Anio"),
+                span.mes.alias("_Mes"),
+                span.due.alias("_Vencimiento"),
+                F.when(opens_day, span.previous).otherwise(span.day).alias("_FechaPagoAnterior"),
+                span.day.alias("_FechaPagoActual"),
+                F.when(opens_day, span.gap).otherwise(0).alias("_DiasEntrePagos"),
+                span.delay.alias("_DiasDemoraVencimiento"),
+                number.alias("_OrdenPago"),
+            )
+
+        return F.transform(F.sequence(span.first, span.last, span.step), element)
+
+    def by_number(one: Column, other: Column) -> Column:
+        return (one["_OrdenPago"] - other["_OrdenPago"]).cast("int")
 
-    return F.transform(F.sort_array(F.flatten(F.transform(spans, places))), payment)
+    return F.array_sort(F.flatten(F.transform(spans, elements)), by_number)
