@@ -13,6 +13,8 @@ from prorrata.functions.money import cents, total, unit_due
 from prorrata.sources.books import Books
 from prorrata.sources.schemas import EXTRAORDINARY, ORDINARY
 
+BUILDING_MONTH = ["id_consorcio", "month"]
+
 
 def is_ordinary() -> Column:
     """Whether a charge is one of the monthly running costs."""
@@ -58,7 +60,7 @@ def billed_months(books: Books) -> DataFrame:
     counts = ("charges", "ordinary_charges", "extraordinary_charges")
     return (
         statement_sums(books)
-        .groupBy("id_consorcio", "month")
+        .groupBy(BUILDING_MONTH)
         .agg(
             *_month_calendar(),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
@@ -71,7 +73,7 @@ def billed_months(books: Books) -> DataFrame:
 
 def statement_months(books: Books) -> DataFrame:
     """The calendar part of `billed_months`, which needs no charges."""
-    return books.statements.groupBy("id_consorcio", "month").agg(*_month_calendar())
+    return books.statements.groupBy(BUILDING_MONTH).agg(*_month_calendar())
 
 
 def _month_calendar() -> list[Column]:

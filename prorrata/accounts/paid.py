@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import unit_dues
+from prorrata.accounts.billed import BUILDING_MONTH, unit_dues
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import cents, or_zero
+from prorrata.operators.joins import lookup
 from prorrata.sources.books import Books
 
 
@@ -29,8 +30,15 @@ def paid_by_unit(books: Books, **grain: Column) -> DataFrame:
     )
 
 
+def paid_by_unit_in(books: Books, months: DataFrame, **grain: Column) -> DataFrame:
+    """`paid_by_unit` per month, joined to its building's row in a table of building months."""
+    paid = paid_by_unit(books, month=month_of("fecha"), **grain)
+    placed = paid.join(books.units.select("id_uf", "id_consorcio"), "id_uf")
+    return lookup(placed, months, BUILDING_MONTH, "inner")
+
+
 def paid_by_consortium(books: Books, **grain: Column) -> DataFrame:
-    """The same per `id_consorcio`, which is null for the payments of no known unit."""
+    """`paid_by_unit` per `id_consorcio`, which is null for the payments of no known unit."""
     return (
         paid_by_unit(books, **grain)
         .join(books.units.select("id_uf", "id_consorcio"), "id_uf", "left")
@@ -55,3 +63,11 @@ def unit_months(books: Books) -> DataFrame:
     paid = paid_by_unit(books, month=month_of("fecha"))
     both = unit_dues(books).join(paid, ["id_uf", "month"], "left")
     return both.withColumn("paid", or_zero("paid"))
+
+
+def with_balance(units: DataFrame, books: Books) -> DataFrame:
+    """Add each unit's `balance`, all its dues less all its payments, and its `last_paid`."""
+    dues = unit_dues(books).groupBy("id_uf").agg(F.sum("due").alias("due"))
+    balance = cents(or_zero("due") - or_zero("paid")).alias("balance")
+    accounts = units.join(dues, "id_uf", "left").join(paid_by_unit(books), "id_uf", "left")
+    return accounts.select(*units.columns, balance, "last_paid")

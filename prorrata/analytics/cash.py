@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.accounts import billed
-from prorrata.accounts.paid import monthly_collections, paid_by_consortium, paid_by_unit
-from prorrata.functions.calendar import calendar_week, day_of, month_of, year_and_month
+from prorrata.accounts.billed import BUILDING_MONTH
+from prorrata.accounts.paid import monthly_collections, paid_by_consortium, paid_by_unit_in
+from prorrata.functions.calendar import calendar_week, day_of, month_range, year_and_month
 from prorrata.functions.money import cents, divide_to_cents, or_zero, total
 from prorrata.functions.text import first_label
-from prorrata.operators.joins import lookup
 from prorrata.sources.books import Books
 
-BUILDING_MONTH = ["id_consorcio", "month"]
 RATE_MONTHS = 12
 
 
@@ -66,8 +65,8 @@ def prorated_collections(books: Books) -> DataFrame:
 def cash_position(books: Books, first: int, last: int) -> DataFrame:
     """Every building's funds in each month from `first` to `last`, and its collection rate."""
     books = books.through(last)
-    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(1)))
-    shown = books.consortia.select("id_consorcio", months.alias("month"), F.lit(True).alias("shown"))
+    months = F.explode(month_range(first, last)).alias("month")
+    shown = books.consortia.select("id_consorcio", months, F.lit(True).alias("shown"))
     so_far = Window.partitionBy("id_consorcio").orderBy("month")
     recently = so_far.rangeBetween(1 - RATE_MONTHS, 0)
     change = F.col("collected") - F.col("charged")
@@ -99,9 +98,8 @@ def punctuality(books: Books) -> DataFrame:
     }
     sums = ("on_time", "in_grace", "late", "unclassified")
     weighted_days = F.sum(F.col("paid") * F.datediff(day, "first_due")).cast("double")
-    paid = paid_by_unit(books.money_in(), fecha=day).join(books.units, "id_uf")
     collected = (
-        lookup(paid.withColumn("month", month_of(day)), months, BUILDING_MONTH, "inner")
+        paid_by_unit_in(books.money_in(), months, fecha=day)
         .withColumn("timing", first_label(timings, default="late"))
         .groupBy(*BUILDING_MONTH)
         .agg(

@@ -11,8 +11,7 @@ from prorrata.accounts.billed import category, category_amounts, is_extraordinar
 from prorrata.functions.calendar import year_and_month
 from prorrata.functions.money import divide_to_cents, total
 from prorrata.functions.text import first_label
-from prorrata.operators.joins import lookup
-from prorrata.operators.ranking import descending_levels, is_median_level, lower_median
+from prorrata.operators.ranking import descending_levels, lower_median, median_levels
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 
@@ -38,7 +37,8 @@ def installment_plans(books: Books) -> DataFrame:
     number, length = F.col("cuota_actual"), F.col("total_cuotas")
     last, distinct = F.max(number), F.countDistinct(number)
     return (
-        books.charges.where(is_extraordinary() & F.isnotnull("concepto") & number.between(1, length))
+        books.charges.where(is_extraordinary() & number.between(1, length))
+        .dropna(subset="concepto")
         .join(books.statements, "id_expensa")
         .withColumns({"concepto": F.trim("concepto"), "start": F.col("month") - number})
         .groupBy("id_consorcio", "concepto", length, "start")
@@ -139,7 +139,7 @@ def peer_cost_ranking(books: Books, year: int) -> DataFrame:
         )
     )
     levels = materialize(descending_levels(costs, peers, "unit_cost"))
-    medians = levels.where(is_median_level()).select(*peers, F.col("unit_cost").alias("peer_median"))
+    medians = median_levels(levels).select(*peers, F.col("unit_cost").alias("peer_median"))
     return (
         costs.join(levels.join(medians, peers), [*peers, "unit_cost"])
         .withColumnsRenamed({"group_rows": "peers", "rank": "cost_rank"})

@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import held_units, statement_sums, unit_dues
-from prorrata.accounts.paid import paid_by_consortium, paid_by_unit
+from prorrata.accounts.billed import held_units, statement_sums
+from prorrata.accounts.paid import paid_by_consortium, with_balance
 from prorrata.functions.money import or_zero, total
 from prorrata.operators.graph import nearest_sources
 from prorrata.operators.joins import lookup
@@ -22,12 +22,9 @@ SOUND_COLLECTION_RATE = Decimal("0.95")
 
 def holder_exposure(books: Books) -> DataFrame:
     """All holders ranked by what they owe. Credit on one unit does not offset another's debt."""
-    dues = unit_dues(books).groupBy("id_uf").agg(total("due").alias("due"))
-    balance = or_zero("due") - or_zero("paid")
+    balance = F.col("balance")
     holders = materialize(
-        held_units(books)
-        .join(dues, "id_uf", "left")
-        .join(paid_by_unit(books), "id_uf", "left")
+        with_balance(held_units(books), books)
         .groupBy("dni")
         .agg(
             F.count("*").alias("units"),

@@ -1,7 +1,8 @@
 -- Moves between payment states in successive months.
 -- uses: unit_months
 WITH states AS (
-    SELECT *, CASE WHEN paid <= 0 THEN 'NONE' WHEN paid < due THEN 'PARTIAL' ELSE 'FULL' END AS state
+    SELECT *,
+           CASE WHEN paid <= 0 THEN 'NONE' WHEN paid < due THEN 'PARTIAL' ELSE 'FULL' END AS state
     FROM unit_months WHERE due > 0
 ), moves AS (
     SELECT b.anio, b.mes, a.state AS from_state, b.state AS to_state, count(*) AS units,

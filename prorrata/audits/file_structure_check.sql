@@ -12,7 +12,7 @@ WITH lines (kind, archivo, nro_linea, linea, surplus) AS (
     FROM archivo_vinculos
     UNION ALL
     SELECT 'pagos', archivo, nro_linea, linea, len(string_split(linea, ',')) - 4 FROM archivo_pagos
-), judged AS (
+), marked AS (
     SELECT *, nro_linea > 1 AS is_data, regexp_full_match(linea, ' *') AS blank FROM lines
 )
 SELECT kind, archivo, count(*) FILTER (is_data) AS data_lines,
@@ -21,4 +21,4 @@ SELECT kind, archivo, count(*) FILTER (is_data) AS data_lines,
        count(*) FILTER (is_data AND NOT blank AND surplus > 0) AS long_lines,
        min(nro_linea) FILTER (is_data AND (blank OR surplus <> 0)) AS first_bad_line,
        data_lines - count(DISTINCT linea) FILTER (is_data) AS repeated_lines
-FROM judged GROUP BY kind, archivo
+FROM marked GROUP BY kind, archivo

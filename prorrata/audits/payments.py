@@ -22,17 +22,20 @@ def monetary_sample(books: Books, interval: Decimal, start: Decimal) -> DataFram
     if interval <= 0:
         raise ValueError("the sampling interval must be positive")
 
-    def marks_up_to(amount: Column) -> Column:
-        whole_intervals = F.call_function("div", amount - F.lit(start), F.lit(interval))
-        return F.when(amount >= F.lit(start), whole_intervals + 1).otherwise(0)
-
     payments = books.payments.where(F.col("importe") > 0).select("id", "id_uf", "importe")
-    through = F.col("running_total")
+    past_first_mark = F.col("running_total") - F.lit(start)
+    past_last_mark = past_first_mark % F.lit(interval)
+
+    def marks_within(distance: Column) -> Column:
+        whole_intervals = F.call_function("div", distance, F.lit(interval))
+        return F.when(distance >= 0, whole_intervals + 1).otherwise(0)
+
+    hits = marks_within(past_first_mark) - marks_within(past_first_mark - F.col("importe"))
     return (
         over_ordered(payments, [], ["id"], running_total=running_sum("importe"))
-        .withColumn("running_total", cents(through))
-        .withColumn("hits", marks_up_to(through) - marks_up_to(through - F.col("importe")))
-        .where(F.col("hits") > 0)
+        .withColumn("running_total", cents("running_total"))
+        .where((past_first_mark >= 0) & (past_last_mark < F.col("importe")))
+        .withColumn("hits", hits)
     )
 
 
@@ -90,3 +93,29 @@ def duplicate_payments(books: Books, within_days: int = 3) -> DataFrame:
     return lookup(repeats, chains, [*same, "fecha"]).select(
         *payments.columns, F.col("previous.id").alias("previous_id"), "days_apart", "original_id"
     )
+
+
+def reversals(books: Books) -> DataFrame:
+    """Each negative payment with the payment that it takes back, if there is one.
+
+    That is the payment just before it among the unit's payments and reversals of the same size,
+    so none is taken back twice. On one day, payments come before reversals.
+    """
+    amount = F.col("importe")
+    movements = (
+        books.payments.dropna(subset=["id_uf", "fecha"])
+        .where(amount != 0)
+        .withColumns({"size": F.abs(amount), "reverses": amount < 0})
+    )
+    order = ["fecha", "reverses", "id"]
+    before = max_before(F.struct(*order))
+    return (
+        over_ordered(movements, ["id_uf", "size"], order, before=before)
+        .where("reverses")
+        .withColumn("undone", F.when(~F.col("before.reverses"), F.col("before")))
+        .select(
+            *("id", "id_uf", "fecha", "importe"),
+            F.col("undone.id").alias("reversed_id"),
+            F.datediff("fecha", "undone.fecha").alias("days_later"),
+        )
+    )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import statement_months, statement_sums
+from prorrata.accounts.billed import BUILDING_MONTH, statement_months, statement_sums
 from prorrata.accounts.paid import monthly_collections
 from prorrata.functions.calendar import day_of, month_of
 from prorrata.functions.money import AMOUNT, or_zero, total, unit_due
@@ -16,8 +16,6 @@ from prorrata.operators.joins import lookup
 from prorrata.operators.merge import repeated_keys
 from prorrata.sources.books import Books
 
-BUILDING_MONTH = ["id_consorcio", "month"]
-
 
 def integrity_findings(books: Books) -> DataFrame:
     """One row per `finding` and offending `row_id`; none if the tables are sound."""
@@ -26,7 +24,8 @@ def integrity_findings(books: Books) -> DataFrame:
 
 
 def _payment_findings(books: Books) -> DataFrame:
-    placed = books.payments.join(books.units, "id_uf", "left").withColumn("month", month_of("fecha"))
+    payments = books.payments.withColumn("month", month_of("fecha"))
+    placed = payments.join(books.units, "id_uf", "left")
     no_unit, undated = F.isnull("id_consorcio"), F.isnull("fecha")
     return _findings(
         lookup(placed, statement_months(books), BUILDING_MONTH),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import unit_dues
 from prorrata.accounts.paid import paid_by_unit, unit_months
-from prorrata.functions.calendar import month_index, month_of, year_and_month
+from prorrata.functions.calendar import month_index, month_of, month_range, year_and_month
 from prorrata.functions.money import LATE_RATE, cents, late_fee, or_zero, total
 from prorrata.sources.books import Books
 
@@ -79,7 +79,7 @@ def compound_arrears(books: Books, first: int, last: int) -> DataFrame:
         closing = opening + interest(opening) + amount("due", month) - amount("paid", month)
         return F.concat(balances, F.array(cents(closing)))
 
-    months, month = F.sequence(F.lit(first), F.lit(last), F.lit(1)), F.col("month")
+    months, month = month_range(first, last), F.col("month")
     opening, closing = F.col("balances")[month - first], F.col("balances")[month - first + 1]
     return (
         books.units.join(by_month(unit_dues(books), "due"), "id_uf", "left")

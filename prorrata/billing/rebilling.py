@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import billed_months
+from prorrata.accounts.billed import BUILDING_MONTH, billed_months
 from prorrata.functions.calendar import year_and_month
 from prorrata.functions.money import cents, unit_due
-from prorrata.imports.monthly_charges import check_monthly_records, record_total, winning_records
+from prorrata.imports.charge_records import place_records
+from prorrata.imports.monthly_charges import read_monthly_records, record_total, winning_records
 from prorrata.sources.books import Books
 
 
 def rebilling_adjustments(files: DataFrame, books: Books, year: int) -> DataFrame:
     """Each unit and month whose due would change if the files were loaded."""
-    corrected = winning_records(check_monthly_records(files, books, year)).join(
-        billed_months(books.of_period(year)), ["id_consorcio", "month"]
-    )
+    winners = winning_records(place_records(read_monthly_records(files, year), books))
+    corrected = winners.join(billed_months(books.of_period(year)), BUILDING_MONTH)
     return (
         corrected.withColumn("recharged", F.col("extraordinary") + record_total())
         .join(books.units, "id_consorcio")

@@ -47,6 +47,13 @@ def month_start(month: int) -> date:
     return date(month // 12, month % 12 + 1, 1)
 
 
+def month_range(first: int, last: int) -> Column:
+    """The array of all months from one to another."""
+    if first > last:
+        raise ValueError(f"{month_start(first):%Y-%m} comes after {month_start(last):%Y-%m}")
+    return F.sequence(F.lit(first), F.lit(last))
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The month in which a date falls."""
     return month_index(F.year(day), F.month(day))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import month_index, month_number
-from prorrata.functions.text import first_label
+from prorrata.functions.text import first_label, name_key
 from prorrata.imports.references import with_consortium
 from prorrata.sources.books import Books
 from prorrata.sources.json_arrays import read_records, text_fields
@@ -17,28 +17,27 @@ from prorrata.sources.json_arrays import read_records, text_fields
 ID_KEY, CONSORTIUM_KEY, MONTH_KEY = "_id", "Nombre del consorcio", "Mes"
 
 RECORD_ORDER = ("id_archivo", "record_no")
-BUILDING_MONTH = ["id_consorcio", "month"]
 
 
-def read_charge_records(
-    files: DataFrame, books: Books, year: int, keys: Iterable[str]
-) -> DataFrame:
-    """Each `record` with its `id_consorcio` and `month`, or the `reason` why it has none.
-
-    The files carry no year, so the caller gives it. A broken file is one row with a reason.
-    """
-    records = read_records(files, text_fields([CONSORTIUM_KEY, MONTH_KEY, *keys]))
+def read_charge_records(files: DataFrame, year: int, keys: Iterable[str]) -> DataFrame:
+    """Each `record` with its building's `name_key` and its `month`; the files carry no year."""
     record = F.col("record")
+    return read_records(files, text_fields([CONSORTIUM_KEY, MONTH_KEY, *keys])).withColumns(
+        {
+            "name_key": name_key(record[CONSORTIUM_KEY]),
+            "month": month_index(F.lit(year), month_number(record[MONTH_KEY])),
+        }
+    )
+
+
+def place_records(records: DataFrame, books: Books) -> DataFrame:
+    """Add each record's `id_consorcio`, and a `reason` if it has no building or no month."""
     faults = {
         "BROKEN_FILE": F.col("record_no").isNull(),
         "NO_CONSORTIUM": F.col("id_consorcio").isNull(),
         "BAD_MONTH": F.col("month").isNull(),
     }
-    return (
-        with_consortium(records, books, record[CONSORTIUM_KEY])
-        .withColumn("month", month_index(F.lit(year), month_number(record[MONTH_KEY])))
-        .withColumn("reason", first_label(faults))
-    )
+    return with_consortium(records, books, "name_key").withColumn("reason", first_label(faults))
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:

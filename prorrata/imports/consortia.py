@@ -24,12 +24,12 @@ def import_consortia(
     """
     books = warehouse.books
     parsed = layout.parse(lines).withColumn("name_key", name_key("consorcio"))
-    names = materialize(_judge_names(parsed, books))
+    names = materialize(_check_names(parsed, books))
     loaded = names.where(F.col("objection").isNull())
 
     line_faults = {"MALFORMED": ~F.col("well_formed"), "NO_NAME": F.col("name_key").isNull()}
     refused = names.select("name_key", "objection").dropna()
-    judged = parsed.join(refused, "name_key", "left").withColumn(
+    marked = parsed.join(refused, "name_key", "left").withColumn(
         "reason", F.coalesce(first_label(line_faults), "objection")
     )
     action = merge_action(F.col("matched_id").isNotNull()).alias("accion")
@@ -38,13 +38,13 @@ def import_consortia(
         replace={
             "consorcio": _merged(loaded, books),
             "consortia_log": loaded.select("name_key", action, "matched_id", *DETAILS),
-            "consortia_quarantine": quarantined(judged),
+            "consortia_quarantine": quarantined(marked),
         },
     )
     return warehouse.store.read("consortia_log")
 
 
-def _judge_names(parsed: DataFrame, books: Books) -> DataFrame:
+def _check_names(parsed: DataFrame, books: Books) -> DataFrame:
     named = parsed.where(F.col("name_key").isNotNull())
     objections = {"CONFLICT": ~F.col("agreed"), "AMBIGUOUS_NAME": F.col("matches") > 1}
     return (

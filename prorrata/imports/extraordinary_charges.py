@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import is_extraordinary, statement_months
+from prorrata.accounts.billed import BUILDING_MONTH, is_extraordinary, statement_months
 from prorrata.functions.money import parse_typed_amount
 from prorrata.functions.text import first_label, to_natural, trim_to_null
 from prorrata.imports.charge_records import (
-    BUILDING_MONTH,
     RECORD_ORDER,
+    place_records,
     quarantined_records,
     read_charge_records,
 )
@@ -38,7 +38,7 @@ NO_STATEMENT = "NO_STATEMENT"
 
 def check_installments(files: DataFrame, books: Books, year: int) -> DataFrame:
     """Each record with its parsed values, its statement, and the `reason` if it cannot load."""
-    records = read_charge_records(files, books, year, FIELDS).withColumns(
+    records = place_records(read_charge_records(files, year, FIELDS), books).withColumns(
         {column: read(F.col("record")[key]) for key, (column, read) in FIELDS.items()}
     )
     in_plan = F.col("cuota_actual").between(1, F.col("total_cuotas"))

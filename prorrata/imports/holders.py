@@ -28,6 +28,11 @@ def resolve_holder_lines(lines: DataFrame, books: Books, layout: Layout = HOLDER
     )
 
 
+def holder_claims(resolved: DataFrame) -> DataFrame:
+    """The `dni` that the lines give each `id_uf`, and whether they all `agreed` on it."""
+    return consensus(resolved.where(F.col("dni").isNotNull()), ["id_uf"], ["dni"])
+
+
 def import_unit_holders(
     lines: DataFrame, warehouse: Warehouse, layout: Layout = HOLDERS
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def import_unit_holders(
     """
     books = warehouse.books
     resolved = materialize(resolve_holder_lines(lines, books, layout))
-    claims = consensus(resolved.where(F.col("dni").isNotNull()), ["id_uf"], ["dni"])
+    claims = holder_claims(resolved)
     faults = {
         "MALFORMED": ~F.col("well_formed"),
         "NO_UNIT": F.col("id_uf").isNull(),
@@ -45,15 +50,15 @@ def import_unit_holders(
         "CONFLICT": ~F.col("agreed"),
     }
     disputed = claims.where(~F.col("agreed")).drop("dni")
-    judged = lookup(resolved, disputed, "id_uf").withColumn("reason", first_label(faults))
+    marked = lookup(resolved, disputed, "id_uf").withColumn("reason", first_label(faults))
     holders = claims.where("agreed").select("id_uf", "dni").toDF("id", "dni_persona")
     status = F.coalesce("reason", F.lit(LINKED)).alias("status")
     warehouse.publish(
         "import_unit_holders",
         replace={
             "unidad_funcional": upsert(books.table("unidad_funcional"), holders, "id"),
-            "holders_log": judged.select("id_linea", status, "id_uf", "dni"),
-            "holders_quarantine": quarantined(judged),
+            "holders_log": marked.select("id_linea", status, "id_uf", "dni"),
+            "holders_quarantine": quarantined(marked),
         },
     )
     return warehouse.store.read("holders_log")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import is_ordinary, statement_months
+from prorrata.accounts.billed import BUILDING_MONTH, is_ordinary, statement_months
 from prorrata.functions.calendar import day_of, year_and_month
 from prorrata.functions.money import cents, or_zero, parse_typed_amount
 from prorrata.imports.charge_records import (
-    BUILDING_MONTH,
     RECORD_ORDER,
+    place_records,
     quarantined_records,
     read_charge_records,
 )
@@ -23,25 +23,21 @@ from prorrata.sources.scratch import materialize
 DUE_DAYS = (10, 20)
 
 
-def check_monthly_records(files: DataFrame, books: Books, year: int) -> DataFrame:
+def read_monthly_records(files: DataFrame, year: int) -> DataFrame:
     """Each record with the `texts` and parsed `amounts` of the categories, in their order."""
     texts = F.array(*(F.col("record")[key] for key in CATEGORIES))
     return (
-        read_charge_records(files, books, year, CATEGORIES)
+        read_charge_records(files, year, CATEGORIES)
         .withColumn("texts", texts)
         .withColumn("amounts", F.transform("texts", parse_typed_amount))
         .drop("record")
     )
 
 
-def usable_records(records: DataFrame) -> DataFrame:
-    """The place, building, month and `amounts` of the records that name both."""
-    return records.where(F.col("reason").isNull()).select(*BUILDING_MONTH, *RECORD_ORDER, "amounts")
-
-
-def winning_records(records: DataFrame) -> DataFrame:
+def winning_records(placed: DataFrame) -> DataFrame:
     """The last usable record of each building and month; it replaces earlier ones whole."""
-    return latest(usable_records(records), BUILDING_MONTH, RECORD_ORDER)
+    usable = placed.where(F.isnull("reason")).select(*BUILDING_MONTH, *RECORD_ORDER, "amounts")
+    return latest(usable, BUILDING_MONTH, RECORD_ORDER)
 
 
 def record_total() -> Column:
@@ -70,7 +66,7 @@ def import_monthly_charges(
     A month without a statement gets one. Extraordinary charges are left alone.
     """
     books = warehouse.books
-    records = check_monthly_records(files, books, year)
+    records = place_records(read_monthly_records(files, year), books)
     placed = materialize(_with_statements(winning_records(records), books))
 
     by_category = F.explode(F.map_from_arrays(F.lit([*CATEGORIES]), "amounts"))

@@ -1,6 +1,6 @@
 """The people files: owners and tenants by identity number (DNI), in numbered deliveries.
 
-A delivery is judged on its own, so all deliveries are checked in one pass. Their order matters
+No rule looks beyond one delivery, so all deliveries are checked in one pass. Their order matters
 only for which row of a person comes first and which last.
 """
 

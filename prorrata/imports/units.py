@@ -43,7 +43,7 @@ def import_units(lines: DataFrame, warehouse: Warehouse, layout: Layout = UNITS)
     loaded = units.where("agreed")
 
     disputed = units.where(~F.col("agreed")).select(*KEYS, F.lit("CONFLICT").alias("objection"))
-    judged = checked.join(disputed, [*KEYS], "left").withColumn(
+    marked = checked.join(disputed, [*KEYS], "left").withColumn(
         "reason", F.coalesce("reason", "objection")
     )
     action = merge_action(F.col("matched_id").isNotNull()).alias("accion")
@@ -52,7 +52,7 @@ def import_units(lines: DataFrame, warehouse: Warehouse, layout: Layout = UNITS)
         replace={
             "unidad_funcional": _merged(loaded, books),
             "units_log": loaded.select(*KEYS, action, "matched_id", *DETAILS),
-            "units_quarantine": quarantined(judged),
+            "units_quarantine": quarantined(marked),
         },
     )
     return warehouse.store.read("units_log")

@@ -40,7 +40,8 @@ def buildings_for_unknown_names(
         .groupBy("name_key", "distance")
         .agg(F.min("id_consorcio").alias("suggested_id"), F.sum("matches").alias("tied"))
     )
-    return unknown.join(top_k(by_distance, 1, ["distance"], ["name_key"]), "name_key", "left").select(
+    nearest = top_k(by_distance, 1, ["distance"], per=["name_key"])
+    return unknown.join(nearest, "name_key", "left").select(
         "name_key", "line_count", "suggested_id", "distance", F.zeroifnull("tied").alias("tied")
     )
 

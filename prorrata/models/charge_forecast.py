@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import category_amounts
-from prorrata.functions.calendar import month_of_year
+from prorrata.functions.calendar import month_of_year, month_range
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 from prorrata.sources.store import Store
@@ -42,7 +42,7 @@ def price_paths(amounts: DataFrame, first: int) -> DataFrame:
         # A decimal mean does not depend on the order of the rows.
         .agg(F.avg(F.col("step").cast("decimal(10,9)")).cast("double").alias("step"))
     )
-    months = F.explode(F.sequence(F.lit(start), F.lit(first + HORIZON - 1))).alias("month")
+    months = F.explode(month_range(start, first + HORIZON - 1)).alias("month")
     grid = history.select("category").distinct().select("category", months)
 
     category = Window.partitionBy("category")

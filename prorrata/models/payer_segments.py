@@ -44,11 +44,10 @@ def fit(habits: DataFrame) -> KMeansModel:
     """
     cells = habits.withColumn("timing", F.round("timing", 3)).groupBy(*HABITS).count()
     grid = _with_feature_vector(materialize(cells.repartition(1).sortWithinPartitions(*HABITS)))
-    starts = (
-        KMeans(k=SEGMENTS, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
-        for seed in SEEDS
-    )
-    models = run_together(habits.sparkSession, (partial(start.fit, grid) for start in starts))
+    # Unlike the default solver, this one copes with fewer cells than segments.
+    means = KMeans(k=SEGMENTS, weightCol="count", predictionCol="segment", tol=1e-3, solver="row")
+    starts = (partial(means.fit, grid, {means.seed: seed}) for seed in SEEDS)
+    models = run_together(habits.sparkSession, starts)
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
@@ -57,7 +56,7 @@ def _with_feature_vector(rows: DataFrame) -> DataFrame:
 
 
 def payer_segments(books: Books, store: Store, last: int) -> DataFrame:
-    """Every paying unit's habits and segment. Saves the model, and each segment's centre and size."""
+    """Every paying unit's habits and segment. Saves the model with its centres and sizes."""
     habits = materialize(payment_habits(books, last))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))

@@ -79,6 +79,7 @@ def anomaly_scores(books: Books) -> DataFrame:
         return F.coalesce(F.abs(F.col(signal) - median) / spread, F.lit(UNMEASURABLE_SCORE))
 
     amount_score, timing_score = distance("size"), distance("day")
+    usual_amount = F.col("yardstick") * F.exp(F.col("profile.size")[1])
     reasons = {
         "NO_AMOUNT": F.isnull("importe"),
         "NOT_POSITIVE": F.col("importe") <= 0,
@@ -87,7 +88,7 @@ def anomaly_scores(books: Books) -> DataFrame:
     }
     return profiled.select(
         *("id", "id_uf", "fecha", "importe"),
-        (F.col("yardstick") * F.exp(F.col("profile.size")[1])).try_cast(TOTAL).alias("usual_amount"),
+        usual_amount.try_cast(TOTAL).alias("usual_amount"),
         F.col("profile.day")[1].cast("int").alias("usual_day"),
         amount_score.alias("amount_score"),
         timing_score.alias("timing_score"),

@@ -15,7 +15,7 @@ from prorrata.accounts.billed import is_extraordinary
 from prorrata.functions.calendar import year_of
 from prorrata.functions.money import cents, total
 from prorrata.operators.joins import lookup
-from prorrata.operators.ranking import descending_levels, is_median_level, top_k
+from prorrata.operators.ranking import descending_levels, median_levels, top_k
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 
@@ -33,7 +33,8 @@ def works(books: Books) -> DataFrame:
     A charge without sound installment numbers is taken as a work paid at once.
     """
     in_plan = F.col("cuota_actual").between(1, F.col("total_cuotas"))
-    number, length = (F.when(in_plan, F.col(x)).otherwise(1) for x in ("cuota_actual", "total_cuotas"))
+    number = F.when(in_plan, F.col("cuota_actual")).otherwise(1)
+    length = F.when(in_plan, F.col("total_cuotas")).otherwise(1)
     usual_installment = F.avg(F.when(F.col("importe") > 0, F.col("importe")))
     return (
         books.charges.where(is_extraordinary())
@@ -118,8 +119,9 @@ def works_by_kind(books: Books) -> DataFrame:
     all_works = materialize(works(books))
     described = kinds(all_works.select("concepto").dropna().distinct())
     classified = materialize(lookup(all_works, described, "concepto").fillna(UNDESCRIBED, "kind"))
-    levels = materialize(descending_levels(classified.dropna(subset="full_cost"), ["kind"], "full_cost"))
-    medians = levels.where(is_median_level()).select("kind", F.col("full_cost").alias("median_cost"))
+    priced = classified.dropna(subset="full_cost")
+    levels = materialize(descending_levels(priced, ["kind"], "full_cost"))
+    medians = median_levels(levels).select("kind", F.col("full_cost").alias("median_cost"))
     peers = classified.groupBy("kind").agg(
         F.count("*").alias("kind_works"), F.countDistinct("id_consorcio").alias("kind_buildings")
     )

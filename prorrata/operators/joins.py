@@ -10,18 +10,25 @@ from pyspark.sql import functions as F
 MORE_PARTITIONS_THAN_ANY = 2**24
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows where they are, but the next join or window will shuffle them for itself.
+
+    Coalescing to more partitions than there are moves nothing and promises no layout.
+    """
+    return rows.coalesce(MORE_PARTITIONS_THAN_ANY)
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table that was grouped by the keys.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from
-    the join's own shuffle. A side grouped by the same keys would skip that shuffle and pin the
-    common key to one task. Coalescing to more partitions than there are moves no rows, but it
-    stops the planner from relying on how the summary is partitioned.
+    the join's own shuffle. A side grouped by the same keys would skip that shuffle, and the
+    common key would be pinned to one task.
     """
     keys = [keys] if isinstance(keys, str) else [*keys]
-    return rows.join(summary.coalesce(MORE_PARTITIONS_THAN_ANY), keys, how)
+    return rows.join(forget_partitioning(summary), keys, how)
 
 
 def within_span(rows: DataFrame, column: str) -> Column:

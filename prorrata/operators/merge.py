@@ -18,10 +18,13 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The target with each row of `changes` overwriting or adding the row of its key.
 
     Nulls overwrite too. Columns that `changes` lacks keep their value, or are null in new rows.
-    Both sides must have each key once.
+    Two changes for one key are an error.
     """
+    is_only_change = F.count("*").over(Window.partitionBy(key)) == 1
+    clash = F.raise_error(F.format_string(f"more than one change for {key} %s", key))
     changed = [name for name in target.columns if name != key and name in changes.columns]
-    incoming = changes.select(key, F.struct(*changed).alias("_incoming"))
+    values = F.when(is_only_change, F.struct(*changed)).otherwise(clash)
+    incoming = changes.select(key, values.alias("_incoming"))
     row = F.col("_incoming")
     merged = {name: F.when(row.isNotNull(), row[name]).otherwise(F.col(name)) for name in changed}
     return target.join(incoming, key, "full").withColumns(merged).select(*target.columns)

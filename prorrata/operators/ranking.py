@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.functions import ColumnOrName
+from prorrata.operators.joins import forget_partitioning
 from prorrata.operators.ordered import group_sum, over_ordered, running_sum
 
 
@@ -18,8 +19,7 @@ def top_k(
 
     Every task keeps only its own best k per group before the shuffle.
     """
-    if not per:
-        rows = rows.orderBy(*order).limit(k)
+    rows = forget_partitioning(rows) if per else rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn("puesto", place).where(F.col("puesto") <= k)
 
@@ -45,10 +45,10 @@ def descending_levels(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     return standing.withColumn("rank", rank).drop("_negated", "ties")
 
 
-def is_median_level() -> Column:
-    """Whether a row of `descending_levels` holds its group's middle value, the lower of two."""
+def median_levels(levels: DataFrame) -> DataFrame:
+    """The row of `descending_levels` that holds each group's middle value, the lower of two."""
     middle = F.floor(F.col("group_rows") / 2) + 1
-    return middle.between(F.col("rank"), F.col("rows_through"))
+    return levels.where(middle.between(F.col("rank"), F.col("rows_through")))
 
 
 def lower_median(values: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prorrata.audits import input_files, payments, stored_tables
+from prorrata.audits import charges, input_files, payments, stored_tables
 from prorrata.matching import people, suggestions
 from prorrata.sources import files
 from prorrata.sources.books import Books
@@ -61,6 +61,21 @@ def duplicate_payments(spark: SparkSession, data_dir: str, within_days: int = 3)
     return payments.duplicate_payments(Books.open(spark, data_dir), within_days)
 
 
+def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each negative payment with the one it takes back, and show those that have none."""
+    return payments.reversals(Books.open(spark, data_dir))
+
+
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges that were probably entered twice in one building and month."""
+    return charges.duplicate_charges(Books.open(spark, data_dir))
+
+
+def missing_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running costs that a statement left out between two months that billed them."""
+    return charges.missing_charges(Books.open(spark, data_dir))
+
+
 def unassigned_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest units for the payments that have none, from unpaid dues of the same amount."""
     return suggestions.units_for_unassigned_payments(Books.open(spark, data_dir))

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prorrata.billing import arrears, ledger, rebilling, statements
+from prorrata.billing import arrears, handovers, ledger, rebilling, statements
 from prorrata.functions.calendar import month_containing
 from prorrata.plans.outputs import output_store
 from prorrata.sources.books import Books
-from prorrata.sources.files import MONTHLY_CHARGE_FILES
+from prorrata.sources.files import HOLDER_FILES, MONTHLY_CHARGE_FILES
 from prorrata.sources.scratch import materialize
 
 
@@ -66,6 +66,12 @@ def rebilling_adjustments(
     return rebilling.rebilling_adjustments(MONTHLY_CHARGE_FILES.read(books, path), books, year)
 
 
+def holder_handovers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The units that the holder files pass to someone else, with the balance to settle first."""
+    books = Books.open(spark, data_dir)
+    return handovers.handovers(HOLDER_FILES.read(books, path), books)
+
+
 def financial_state(
     spark: SparkSession, data_dir: str, year: int = 2025, month: int = 6, unit: int | None = None
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import charged_statements, held_units
-from prorrata.accounts.paid import paid_by_unit
+from prorrata.accounts.billed import BUILDING_MONTH, charged_statements, held_units
+from prorrata.accounts.paid import paid_by_unit_in
 from prorrata.accounts.rates import daily_rates
-from prorrata.functions.calendar import month_of
 from prorrata.functions.money import EXACT_FEE, divide_to_cents, exact_share, late_fee, or_zero
 from prorrata.functions.text import spaced
 from prorrata.operators.ranking import top_k
@@ -39,14 +38,12 @@ def statement_debts(books: Books) -> DataFrame:
     """The unrounded debt and late fee of each held unit on each statement that has charges.
 
     Every statement is set against the unit's payments over all the months in `books`, counted
-    once per statement of their month. Narrow the books to one month to judge that month alone.
+    once per statement of their month. Narrow the books to one month to see that month alone.
     """
     statements, units = charged_statements(books), held_units(books)
-    per_month = statements.groupBy("id_consorcio", "month").agg(F.count("*").alias("times"))
+    per_month = statements.groupBy(BUILDING_MONTH).agg(F.count("*").alias("times"))
     paid = (
-        paid_by_unit(books, month=month_of("fecha"))
-        .join(books.units, "id_uf")
-        .join(per_month, ["id_consorcio", "month"])
+        paid_by_unit_in(books, per_month)
         .groupBy("id_uf")
         .agg(
             F.sum(F.col("paid") * F.col("times")).alias("paid"),

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import is_ordinary
-from prorrata.accounts.paid import paid_by_unit
-from prorrata.functions.calendar import month_of
+from prorrata.accounts.billed import BUILDING_MONTH, is_ordinary
+from prorrata.accounts.paid import paid_by_unit_in
 from prorrata.functions.text import spaced
 from prorrata.operators.joins import lookup
 from prorrata.operators.merge import consensus
@@ -25,7 +24,6 @@ from prorrata.sources.books import Books
 UNIT_DETAILS = ("dni", "propietario", "consorcio", "departamento", "nro_uf")
 UNIT_FIGURES = ("total_pagos_uf", "promedio_dias_entre_pagos_uf", "promedio_dias_demora_uf")
 SPAN_COLUMNS = ("first", "last", "step", "fecha", "vencimiento", "day_start", "previous_day")
-BUILDING_MONTH = ["id_consorcio", "month"]
 
 ROWS_PER_PIECE = 500
 # Sorting gives each task the same number of spans, so sorted spans must weigh about the same.
@@ -50,7 +48,8 @@ def interval_spans(books: Books, only_with_interval: bool = True) -> DataFrame:
         first = F.col("first")
         spans = spans.withColumn("first", F.when(first > 1, first).otherwise(first + F.col("step")))
     spans = spans.select("id_uf", *UNIT_DETAILS, *UNIT_FIGURES, *SPAN_COLUMNS)
-    return _cut(spans, ROWS_PER_PIECE).repartition(shuffle_partitions(books.spark), "id_uf", "piece")
+    pieces = _cut(spans, ROWS_PER_PIECE)
+    return pieces.repartition(shuffle_partitions(books.spark), "id_uf", "piece")
 
 
 def interval_rows(spans: DataFrame) -> DataFrame:
@@ -102,12 +101,8 @@ def _numbered_days(books: Books) -> DataFrame:
     whole_unit = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     payments, dated = F.col("payments"), F.col("dated_charges")
     rows = payments * F.col("charges")
-    days = (
-        paid_by_unit(books, fecha=F.col("fecha"))
-        .join(books.units.select("id_uf", "id_consorcio"), "id_uf")
-        .withColumn("month", month_of("fecha"))
-        .join(months, BUILDING_MONTH)
-        .withColumns({"last": F.sum(rows).over(by_day), "previous_day": F.lag("fecha").over(by_day)})
+    days = paid_by_unit_in(books, months, fecha=F.col("fecha")).withColumns(
+        {"last": F.sum(rows).over(by_day), "previous_day": F.lag("fecha").over(by_day)}
     )
 
     def truncated_mean(amount: Column, count: Column) -> Column:

@@ -83,6 +83,10 @@ class Books:
         """The payments."""
         return self.table("pago")
 
+    def replacing(self, **tables: DataFrame) -> Books:
+        """These books with other rows for the named tables."""
+        return Books(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
     def where(self, **conditions: Column) -> Books:
         """These books with a filter on each named table."""
 

@@ -1,6 +1,6 @@
 """Jobs that keep tables current with Structured Streaming.
 
-Accounts may lose no payment however late it comes, so these jobs use no watermark. Totals per
-building live in Spark's state store. What grows with units or payments lives in stored tables,
-of which a batch reads the rows for its own keys and writes only those that it changes.
+Accounts may lose no payment however late it comes, so no watermark can ever expire their state.
+State that grows with the payments is therefore kept in stored tables and not in executor memory:
+a batch reads the rows of its own keys and writes only those that it changes.
 """

@@ -45,7 +45,11 @@ class RepeatedPayments(StreamJob):
         repeated = (
             seen_before.unionByName(seen_now.withColumn("earlier", F.lit(0)))
             .groupBy(self.SAME)
-            .agg(*(F.sum(x).alias(x) for x in ("copies", "earlier")), F.min("original").alias("first"))
+            .agg(
+                F.min("original").alias("first"),
+                F.sum("copies").alias("copies"),
+                F.sum("earlier").alias("earlier"),
+            )
             .where(F.col("copies") > 1)
         )
         copies = materialize(lookup(batch, repeated, self.SAME, "inner"))

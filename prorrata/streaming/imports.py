@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import year_and_month
-from prorrata.functions.money import AMOUNT, TOTAL, cents
+from prorrata.functions.money import AMOUNT, TOTAL
 from prorrata.imports import monthly_charges, people
 from prorrata.imports.bank_payments import ARRIVAL_ORDER, check_payment_lines, valid_lines
-from prorrata.imports.charge_records import BUILDING_MONTH, RECORD_ORDER
-from prorrata.imports.references import units_by_bank_key
+from prorrata.imports.charge_records import RECORD_ORDER, place_records
+from prorrata.imports.references import units_by_bank_key, with_consortium
 from prorrata.operators.joins import within_span
 from prorrata.operators.merge import latest
 from prorrata.sources.books import Books
@@ -31,7 +31,8 @@ class PeopleMerge(StreamJob):
         schema = f"{TABLES['persona']}, last_entrega int, merges bigint"
         table = LiveTable(self.store, "people", ["dni"], schema)
         if table.name not in self.store:
-            stored = self.books.people.withColumns({"last_entrega": F.lit(None), "merges": F.lit(0)})
+            never_merged = {"last_entrega": F.lit(None), "merges": F.lit(0)}
+            stored = self.books.people.withColumns(never_merged)
             self.store.publish("stored people", replace=table.upsert(stored))
         return table
 
@@ -120,25 +121,25 @@ class ChargeFiles(StreamJob):
             F.size(F.array_compact("amounts")).alias("charges"),
             monthly_charges.record_total().alias("total"),
         )
+        # The state is kept by name. Buildings are looked up afterwards, once per changed month.
         return (
-            monthly_charges.usable_records(self._records(files))
-            .groupBy(*BUILDING_MONTH)
-            .agg(F.min(version).alias("first"), F.max(version).alias("last"), F.count("*").alias("n"))
-            .select(
-                *("id_consorcio", *year_and_month(), "last.*"),
-                F.col("n").alias("versions"),
-                cents(F.col("last.total") - F.col("first.total")).alias("total_change"),
+            monthly_charges.read_monthly_records(files, self.year)
+            .groupBy("name_key", *year_and_month())
+            .agg(
+                F.min(version).alias("first"),
+                F.max(version).alias("last"),
+                F.count("*").alias("versions"),
             )
         )
 
     def side_outputs(self, files: DataFrame) -> Tables:
-        return {"quarantine": monthly_charges.monthly_quarantine(self._records(files))}
+        placed = place_records(monthly_charges.read_monthly_records(files, self.year), self.books)
+        return {"quarantine": monthly_charges.monthly_quarantine(placed)}
 
     def absorb(self, batch: DataFrame) -> Tables:
-        return self.table.upsert(batch)
+        usable = with_consortium(batch, self.books, "name_key").dropna(subset=self.table.keys)
+        change = (F.col("last.total") - F.col("first.total")).alias("total_change")
+        return self.table.upsert(usable.select(*self.table.keys, "last.*", "versions", change))
 
     def result(self) -> DataFrame:
         return self.table.rows()
-
-    def _records(self, files: DataFrame) -> DataFrame:
-        return monthly_charges.check_monthly_records(files, self.books, self.year)

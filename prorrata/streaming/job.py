@@ -37,6 +37,16 @@ class LiveTable:
         versions = self._versions() if within is None else self._versions().where(within)
         return self._newest(versions.join(batch.select(self.keys).distinct(), self.keys, "semi"))
 
+    def plus(self, changes: DataFrame, greatest: Sequence[str] = ()) -> DataFrame:
+        """The rows for the keys in `changes` with those added; `greatest` columns keep the max."""
+        changes = materialize(changes)
+        added = changes.drop(*self.keys, *greatest).columns
+        both = changes.union(self.matching(changes).select(changes.columns))
+        return both.groupBy(self.keys).agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in added),
+            *(F.max(name).alias(name) for name in greatest),
+        )
+
     def upsert(self, rows: DataFrame) -> Tables:
         """What to append so that `rows` replace all earlier rows of their keys."""
         versioned = rows.withColumn("_version", F.lit(len(self.store.labels)))

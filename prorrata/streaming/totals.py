@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prorrata.accounts.paid import paid_by_consortium, paid_by_unit
 from prorrata.functions.calendar import calendar_week
 from prorrata.functions.money import EXACT_SHARE, TOTAL, exact_share, total
 from prorrata.operators.joins import lookup
@@ -22,8 +23,6 @@ LONGEST_PAUSE_DAYS = 45
 class WeeklyCollection(StreamJob):
     """Each building's collections per week. Payments without date or known unit are set aside."""
 
-    output_mode = "update"
-
     @cached_property
     def table(self) -> LiveTable:
         schema = (
@@ -33,27 +32,26 @@ class WeeklyCollection(StreamJob):
         return LiveTable(self.store, "weekly_totals", ["id_consorcio", "anio", "semana"], schema)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        late = F.datediff("recibido", "fecha") > LATE_AFTER_DAYS
-        week = (F.year("fecha").alias("anio"), calendar_week("fecha").alias("semana"))
-        return (
-            payments.dropna(subset="fecha")
-            .join(self.books.units, "id_uf")
-            .groupBy("id_consorcio", *week)
-            .agg(
-                F.count("*").alias("payments"),
-                total("importe").alias("collected"),
-                F.count_if(late).alias("late_payments"),
-                total("importe", late).alias("late_amount"),
-            )
-        )
-
-    def side_outputs(self, payments: DataFrame) -> Tables:
-        placed = payments.join(self.books.units, "id_uf", "left")
-        unusable = placed.where(F.isnull("fecha") | F.isnull("id_consorcio"))
-        return {"set_aside": unusable.select(payments.columns)}
+        return payments
 
     def absorb(self, batch: DataFrame) -> Tables:
-        return self.table.upsert(batch)
+        late = F.col("late")
+        arrived = paid_by_consortium(
+            self.books.replacing(pago=batch),
+            anio=F.year("fecha"),
+            semana=calendar_week("fecha"),
+            late=F.datediff("recibido", "fecha") > LATE_AFTER_DAYS,
+        )
+        changes = arrived.dropna(subset=self.table.keys).select(
+            *self.table.keys,
+            "payments",
+            F.col("paid").alias("collected"),
+            F.when(late, F.col("payments")).alias("late_payments"),
+            F.when(late, F.col("paid")).alias("late_amount"),
+        )
+        placed = batch.join(self.books.units, "id_uf", "left")
+        set_aside = placed.where(F.isnull("fecha") | F.isnull("id_consorcio")).select(batch.columns)
+        return {**self.table.upsert(self.table.plus(changes)), "set_aside": set_aside}
 
     def result(self) -> DataFrame:
         return self.table.rows()
@@ -86,23 +84,12 @@ class UnitBalances(StreamJob):
             "id_uf", exact_share("charged").alias("billed")
         )
         paid = (
-            batch.groupBy("id_uf")
-            .agg(
-                total("importe").alias("paid"),
-                F.count("*").alias("payments"),
-                F.max("fecha").alias("last_payment"),
-            )
+            paid_by_unit(self.books.replacing(pago=batch))
             .join(self.books.units, "id_uf", "left_semi")
+            .select("id_uf", "paid", "payments", F.col("last_paid").alias("last_payment"))
         )
         changes = billed.unionByName(paid, allowMissingColumns=True)
-        balances = (
-            changes.unionByName(self.table.matching(changes).drop("balance"))
-            .groupBy("id_uf")
-            .agg(
-                *(F.zeroifnull(F.sum(name)).alias(name) for name in ("billed", "paid", "payments")),
-                F.max("last_payment").alias("last_payment"),
-            )
-        )
+        balances = self.table.plus(changes, greatest=["last_payment"])
         return self.table.upsert(balances.withColumn("balance", F.col("billed") - F.col("paid")))
 
     def result(self) -> DataFrame:

@@ -16,9 +16,9 @@ from tests.tables import staged_lines, write_tables
 
 BIG = 2**33
 LONG_NAME = "Consorcio de Copropietarios del Edificio de la Avenida Inventada 1234"
-BUILDINGS = ["Sol", "Luna ", "Ñandú", "Nandu", "Río & <Mar>", "Gemela", "GEMELA", LONG_NAME, "", None]
+BUILDINGS = ["Sol", "Luna ", "Ñandú", "Nandu", "R&<M>", "Gemela", "GEMELA", LONG_NAME, "", None]
 WRITTEN_NAMES = [
-    *["Sol", " sol", "LUNA", "ñANDÚ", "Nandu", "río & <mar>", LONG_NAME] * 3,
+    *["Sol", " sol", "LUNA", "ñANDÚ", "Nandu", "r&<m>", LONG_NAME] * 3,
     *["gemela", "Gemelas", "Nueva", "Sal", "ñandu", "Lnua", "x", "", " ", LONG_NAME[1:] + "5"],
 ]
 BANK_KEYS = [f"{990000000000000 + n // 2}{n:07d}" for n in range(24)]
@@ -30,11 +30,12 @@ WRITTEN_KEYS = [
 DNIS = [*range(100, 150), BIG + 1]
 WRITTEN_DNIS = [
     *map(str, range(135, 190)),
-    *["0140", " 141 ", "+142", "-7", "", " ", "1.5", "12a", "2147483648", "2147483647", "１４３", "144\t"],
+    *["0140", " 141 ", "+142", "-7", "", " ", "1.5", "12a", "１４３", "144\t"],
+    *["2147483647", "2147483648"],
 ]
 EMAILS = ["a@b.test", " A@B.test", "c d@e.test", "ñ@x.test", "@b.test", "a@b.", "a@.b", "", " "]
 NAMES = ["Ana", "ana  maría", "Anna", "ANA", "Áña", "José", "O'Ñu & <Cía>", '"X"\t𝒳', "", None]
-AMOUNTS = [*["100.00", "250.00", "1000.00", "333.33"] * 3, "0.01", "0", "-100.00", "987654.32", None]
+AMOUNTS = [*["100.00", "250.00", "1000.00", "333.33"] * 3, "0.01", "0", "-100", "987654.32", None]
 TYPED_AMOUNTS = [
     *["1,234.50", "1.234,50", "1,234,50", "1234.50", "$ 1.234", "0,00", "-12,00", "1.234.567", "7"],
     *["1.2", "1,2345", "mil", "", "12\n", "9" * 16, "9" * 17, None],
@@ -69,8 +70,10 @@ class AwkwardBooks:
             "archivo_pagos": self._bank_files(),
             "archivo_gastos": self._charge_files(),
         }
-        shuffled = {n: sorted(rows, key=lambda _: self.random.random()) for n, rows in tables.items()}
-        return write_tables(folder, **shuffled)
+        return write_tables(folder, **{name: self._shuffled(x) for name, x in tables.items()})
+
+    def _shuffled(self, rows) -> list:
+        return sorted(rows, key=lambda _: self.random.random())
 
     def _sometimes_none(self, value: object) -> object:
         return None if self.random.random() < 0.08 else value
@@ -81,7 +84,8 @@ class AwkwardBooks:
 
     def _consortia(self):
         for building, name in zip(self.buildings, BUILDINGS):
-            yield building, name, self.pick(["Calle 𝒳 1", "abc", "", None]), self.pick(["99-1-2", None])
+            address = self.pick(["Calle 𝒳 1", "abc", "", None])
+            yield building, name, address, self.pick(["99-1-2", None])
 
     def _people(self):
         for dni in DNIS:
@@ -98,7 +102,7 @@ class AwkwardBooks:
                 self.pick([*range(1, 8), None]),
                 self.pick(["PB", "1", None]),
                 self.pick(["A", "a ", "B", "ñ", "", None]),
-                self.pick(["10.00", "10.00", "25.00", "33.33", "0.01", "0", "-5.00", "999.99", None]),
+                self.pick(["10", "10", "25", "33.33", "0.01", "0", "-5", "999.99", None]),
                 self.pick([*DNIS, *[100] * 6, 170, 171, 999, None, None]),
             )
 
@@ -190,7 +194,7 @@ class AwkwardBooks:
             kind = self.pick([*values])
             keys = {"Nombre del consorcio": WRITTEN_NAMES, "Mes": MONTHS, **values[kind]}
             records = [
-                {key: self.pick(choice) for key, choice in keys.items() if self.random.random() < 0.95}
+                {key: self.pick(keys[key]) for key in keys if self.random.random() < 0.95}
                 for _ in range(self.pick([0, 3, 12]))
             ]
             odd = self.pick([{"_id": {"$oid": "1"}}, {}, None, 5, []])

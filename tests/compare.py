@@ -1,4 +1,4 @@
-"""Comparing a job's result with the SQL statement beside it."""
+"""Comparing results with expected rows, and with the SQL statement beside their job."""
 
 from __future__ import annotations
 
@@ -9,17 +9,24 @@ from prorrata.sources.schemas import TABLES
 from prorrata.sqlspec import sql_for
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view on each table of the folder."""
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples in ascending order with nulls first."""
+    collected = map(tuple, rows.select(*(columns or rows.columns)).collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def connect(data_dir: str, **filters: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory database with a copy of each table of the folder, filtered as named."""
     database = duckdb.connect()
     for name in TABLES:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        rows = f"FROM '{data_dir}/{name}.parquet' WHERE {filters.get(name, 'true')}"
+        database.execute(f"CREATE TABLE {name} AS {rows}")
     return database
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, **filters: str) -> int:
     """Check names, types and rows, doubles to nine digits. Returns the number of rows."""
-    database = connect(data_dir)
+    database = connect(data_dir, **filters)
     database.register("result", result.toArrow())
     database.execute("CREATE TABLE actual AS FROM result")
     database.execute(f"CREATE TABLE expected AS {sql_for(name)}")

@@ -36,7 +36,8 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
         for place, (column, kind) in enumerate(re.findall(r"(\w+) (\w+(?:\(.*?\))?)", schema)):
             arrow_type, read = TYPES[kind]
             values = (row[place] if place < len(row) else None for row in rows)
-            columns[column] = pa.array([x if x is None else read(str(x)) for x in values], arrow_type)
+            typed = [None if value is None else read(str(value)) for value in values]
+            columns[column] = pa.array(typed, arrow_type)
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
     return str(folder)
 
