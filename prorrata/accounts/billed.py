@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions.money import cents, total, unit_due
+from prorrata.operators.layout import spread
 from prorrata.sources.books import Books
 from prorrata.sources.schemas import EXTRAORDINARY, ORDINARY
 
@@ -83,7 +84,7 @@ def _month_calendar() -> list[Column]:
 
 def unit_dues(books: Books) -> DataFrame:
     """One row per unit and billed month of its building, with the unit's `due` in cents."""
-    unit_months = books.units.join(billed_months(books), "id_consorcio")
+    unit_months = books.units.join(spread(billed_months(books)), "id_consorcio")
     return unit_months.withColumn("due", unit_due("charged"))
 
 

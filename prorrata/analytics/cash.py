@@ -82,7 +82,7 @@ def cash_position(books: Books, first: int, last: int) -> DataFrame:
             "id_consorcio",
             *year_and_month(),
             cents(F.col("closing_balance") - change).alias("opening_balance"),
-            *("charged", "collected", "closing_balance", "collection_rate_12m"),
+            "charged", "collected", "closing_balance", "collection_rate_12m",
         )
     )
 

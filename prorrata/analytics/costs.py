@@ -51,8 +51,8 @@ def installment_plans(books: Books) -> DataFrame:
             total("importe").alias("billed"),
         )
         .select(
-            *("first_charge_id", "id_consorcio", "concepto", "total_cuotas", "last_installment"),
-            *("skipped", "repeated", "remaining", "billed"),
+            "first_charge_id", "id_consorcio", "concepto", "total_cuotas", "last_installment",
+            "skipped", "repeated", "remaining", "billed",
         )
     )
 
@@ -84,7 +84,7 @@ def charge_spikes(books: Books) -> DataFrame:
         _positive_amounts(books)
         .withColumn("history", history)
         .select(
-            *("id_consorcio", "category", *year_and_month(), "amount"),
+            "id_consorcio", "category", *year_and_month(), "amount",
             lower_median("history").alias("baseline"),
             F.size("history").alias("history_months"),
         )

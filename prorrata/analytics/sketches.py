@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import day_of, month_of, year_and_month
-from prorrata.functions.money import AMOUNT
+from prorrata.functions.money import AMOUNT, CENT
 from prorrata.sources.books import Books
 from prorrata.sources.delimited import PAYMENTS
 
@@ -61,7 +59,7 @@ def payment_quantiles(books: Books) -> DataFrame:
     )
 
     def restored(hundredths: Column) -> Column:
-        return (hundredths * F.lit(Decimal("0.01"))).cast(AMOUNT)
+        return (hundredths * F.lit(CENT)).cast(AMOUNT)
 
     sketch = F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE)
     return (

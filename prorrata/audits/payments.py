@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import month_index, month_start
-from prorrata.functions.money import cents, or_zero
+from prorrata.functions.money import CENT, cents, or_zero, times_contained
 from prorrata.functions.text import first_label
 from prorrata.imports.bank_payments import bank_view, check_payment_lines
 from prorrata.operators.joins import lookup, within_span
@@ -19,23 +19,20 @@ from prorrata.sources.scratch import materialize
 
 def monetary_sample(books: Books, interval: Decimal, start: Decimal) -> DataFrame:
     """Lay all positive payments end to end by id, and take those under every interval's mark."""
-    if interval <= 0:
-        raise ValueError("the sampling interval must be positive")
+    if interval <= 0 or interval % CENT:
+        raise ValueError("the sampling interval must be a positive amount in whole cents")
 
-    payments = books.payments.where(F.col("importe") > 0).select("id", "id_uf", "importe")
-    past_first_mark = F.col("running_total") - F.lit(start)
-    past_last_mark = past_first_mark % F.lit(interval)
-
-    def marks_within(distance: Column) -> Column:
-        whole_intervals = F.call_function("div", distance, F.lit(interval))
-        return F.when(distance >= 0, whole_intervals + 1).otherwise(0)
+    def marks_up_to(amount: Column) -> Column:
+        past_start = amount - F.lit(start)
+        return F.when(past_start >= 0, times_contained(past_start, interval) + 1).otherwise(0)
 
-    hits = marks_within(past_first_mark) - marks_within(past_first_mark - F.col("importe"))
+    payments = books.payments.where(F.col("importe") > 0).select("id", "id_uf", "importe")
+    through = F.col("running_total")
     return (
         over_ordered(payments, [], ["id"], running_total=running_sum("importe"))
-        .withColumn("running_total", cents("running_total"))
-        .where((past_first_mark >= 0) & (past_last_mark < F.col("importe")))
-        .withColumn("hits", hits)
+        .withColumn("running_total", cents(through))
+        .withColumn("hits", marks_up_to(through) - marks_up_to(through - F.col("importe")))
+        .where(F.col("hits") > 0)
     )
 
 
@@ -65,7 +62,7 @@ def reconcile(lines: DataFrame, books: Books, year: int, month: int) -> DataFram
         .select(
             "id",
             first_label(mismatches, default="MATCHED").alias("status"),
-            *("bank_date", "bank_amount", "book_date", "book_amount"),
+            "bank_date", "bank_amount", "book_date", "book_amount",
             cents(or_zero("bank_amount") - or_zero("book_amount")).alias("difference"),
         )
     )
@@ -114,7 +111,7 @@ def reversals(books: Books) -> DataFrame:
         .where("reverses")
         .withColumn("undone", F.when(~F.col("before.reverses"), F.col("before")))
         .select(
-            *("id", "id_uf", "fecha", "importe"),
+            "id", "id_uf", "fecha", "importe",
             F.col("undone.id").alias("reversed_id"),
             F.datediff("fecha", "undone.fecha").alias("days_later"),
         )

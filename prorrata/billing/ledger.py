@@ -47,6 +47,7 @@ def payment_application(books: Books) -> DataFrame:
 
     Laid end to end, a unit's dues cover one stretch of money and its payments another. What a
     payment pays of a due is the overlap of their two pieces, so nothing has to be replayed.
+    The join tests a payment against one due per billed month, and emits only the overlaps.
     """
     incoming = books.money_in().payments.dropna(subset="id_uf").drop("recibido")
     payments = over_ordered(incoming, ["id_uf"], ["fecha", "id"], paid_to=running_sum("importe"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.accounts import billed
-from prorrata.functions.money import EXACT_SHARE, cents, exact_share, or_zero, total
+from prorrata.functions import quotient
+from prorrata.functions.money import CENT, EXACT_SHARE, cents, exact_share, or_zero, total
 from prorrata.operators.joins import lookup
+from prorrata.operators.layout import spread
 from prorrata.operators.ordered import group_sum, over_ordered, row_number
 from prorrata.sources.books import Books
 from prorrata.sources.schemas import CATEGORIES, EXPENSE_TYPES
@@ -40,7 +40,7 @@ def monthly_statement(books: Books, year: int, month: int) -> DataFrame:
     """Each unit's exact share of the month's ordinary and extraordinary charges."""
     ordinary, extraordinary = exact_share("ordinary"), exact_share("extraordinary")
     return billed.unit_dues(books.of_period(year, month)).select(
-        *("id_uf", "id_consorcio", "nro_uf", "dni_persona", "coeficiente"),
+        "id_uf", "id_consorcio", "nro_uf", "dni_persona", "coeficiente",
         F.col("ordinary").alias("ordinary_total"),
         F.col("extraordinary").alias("extraordinary_total"),
         ordinary.alias("ordinary_share"),
@@ -50,33 +50,36 @@ def monthly_statement(books: Books, year: int, month: int) -> DataFrame:
 
 
 def allocation_to_cents(books: Books) -> DataFrame:
-    """Split each statement in whole cents that add up to it, by the largest remainders."""
-    sharing = books.units.where(F.col("coeficiente") > 0)
-    weights = sharing.groupBy("id_consorcio").agg(F.sum("coeficiente").alias("weight"))
-    statements = billed.charged_statements(books).join(weights, "id_consorcio")
-    # Everything is kept multiplied by the building's weight, which makes the remainders exact.
-    weighted_part = F.abs(or_zero("charged")) * F.col("coeficiente")
-    cent = F.lit(Decimal("0.01"))
-    weighted_cent = F.col("weight") * cent
-    parts = (
-        lookup(sharing, statements, "id_consorcio", "inner")
-        .withColumn("lost", weighted_part % weighted_cent)
-        .select(
-            *("id_expensa", "id_uf", "weight", "lost"),
-            cents((weighted_part - F.col("lost")) / F.col("weight")).alias("rounded_down"),
-            (F.col("charged") < 0).alias("credit"),
-        )
+    """Split each statement in whole cents that add up to it, by the largest remainders.
+
+    A unit has one point per hundredth of its coefficient. Every point first gets the same whole
+    cents; the fewer cents that this leaves are shared out in plain integer arithmetic.
+    """
+    points, all_points = F.col("points"), F.col("all_points")
+    sharing = books.units.where(F.col("coeficiente") > 0).withColumn(
+        "points", (F.col("coeficiente") * 100).cast("bigint")
+    )
+    buildings = sharing.groupBy("id_consorcio").agg(F.sum(points).alias("all_points"))
+    owed_cents = F.abs(or_zero("charged")) * 100
+    statements = materialize(
+        billed.charged_statements(books)
+        .join(buildings, "id_consorcio")
+        .withColumn("rest", (owed_cents % all_points).cast("bigint"))
+        .withColumn("per_point", cents((owed_cents - F.col("rest")) / (all_points * 100)))
     )
+    part_of_rest = F.col("rest") * points
+    lost = part_of_rest % all_points
     ranked = over_ordered(
-        materialize(parts).withColumn("claim", -F.col("lost")),
+        sharing.join(spread(statements), "id_consorcio").withColumn("claim", -lost),
         ["id_expensa"],
         ["claim", "id_uf"],
         place=row_number(),
-        left_over=group_sum("lost"),
+        all_lost=group_sum(lost.cast("decimal(19,0)")),
     )
-    extra_cent = F.col("place") * weighted_cent <= F.col("left_over")
-    size = F.col("rounded_down") + F.when(extra_cent, cent).otherwise(0)
-    amount = cents(F.when(F.col("credit"), -size).otherwise(size))
+    extra_cent = F.col("place").cast("decimal(18,0)") * all_points <= F.col("all_lost")
+    further_cents = quotient(part_of_rest, all_points) + extra_cent.cast("int")
+    size = F.col("per_point") * points + further_cents * F.lit(CENT)
+    amount = cents(F.when(F.col("charged") < 0, -size).otherwise(size))
     return ranked.select(
         "id_expensa", "id_uf", amount.alias("amount"), extra_cent.alias("extra_cent")
     )
@@ -107,12 +110,12 @@ def statement_notices(books: Books, year: int, month: int) -> DataFrame:
     )
     notice = F.struct(
         F.lit(f"{year}-{month:02d}").alias("period"),
-        *("id_consorcio", "dni", "due_date", "total_due"),
+        "id_consorcio", "dni", "due_date", "total_due",
         F.coalesce("charge_list", F.array()).alias("charges"),
         F.col("unit_list").alias("units"),
     )
     return lookup(holders, charges, "id_consorcio").select(
-        *("id_consorcio", "dni", "email", "units", "total_due"),
+        "id_consorcio", "dni", "email", "units", "total_due",
         F.col("charges").alias("charge_lines"),
         "due_date",
         F.to_json(notice, {"ignoreNullFields": "false"}).alias("notice"),

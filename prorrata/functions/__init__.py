@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The whole part of a division as a bigint, cut off toward zero."""
+    return F.call_function("div", dividend, F.lit(divisor))

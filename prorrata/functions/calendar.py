@@ -19,12 +19,14 @@ Number = TypeVar("Number", int, Column)
 
 # Month names from January to December, by language.
 MONTH_NAMES = {
-    "es": (
-        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
-    ).split(),
-    "en": (
-        "january february march april may june july august september october november december"
-    ).split(),
+    "es": [
+        "enero", "febrero", "marzo", "abril", "mayo", "junio",
+        "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre",
+    ],
+    "en": [
+        "january", "february", "march", "april", "may", "june",
+        "july", "august", "september", "october", "november", "december",
+    ],
 }
 
 SUNDAY, MONDAY = 1, 2

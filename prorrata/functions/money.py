@@ -7,13 +7,14 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prorrata.functions import ColumnOrName, as_column
+from prorrata.functions import ColumnOrName, as_column, quotient
 from prorrata.functions.text import matches
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 EXACT_SHARE = "decimal(28,6)"
 EXACT_FEE = "decimal(28,8)"
+CENT = Decimal("0.01")
 
 # Late-fee rates: for paying between the two due dates, and for paying after both or not at all.
 GRACE_RATE = Decimal("0.02")
@@ -58,6 +59,15 @@ def divide_to_cents(dividend: Column, divisor: Column) -> Column:
     return cents((dividend - dividend % (divisor * F.lit(Decimal("0.001")))) / divisor)
 
 
+def times_contained(amount: Column, unit: Decimal) -> Column:
+    """How often a unit of whole cents fits into an amount.
+
+    Dividing decimals is many times slower than dividing integers, and only vast amounts need it.
+    """
+    in_cents = quotient((amount * 100).cast("bigint"), int(unit * 100))
+    return F.when(F.abs(amount) < 10**16, in_cents).otherwise(quotient(amount, F.lit(unit)))
+
+
 def late_fee(due: ColumnOrName, paid: ColumnOrName) -> Column:
     """The unrounded late fee of a row with `first_paid`, `last_paid`, `first_due`, `second_due`.
 

@@ -10,22 +10,22 @@ from prorrata.functions.money import parse_bank_amount
 from prorrata.functions.text import first_label, to_natural
 from prorrata.imports.references import units_by_bank_key
 from prorrata.operators.joins import lookup, within_span
+from prorrata.operators.layout import with_columns_once
 from prorrata.operators.merge import latest
 from prorrata.sources.books import Warehouse
 from prorrata.sources.delimited import PAYMENTS, Layout, quarantined
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 ARRIVAL_ORDER = ("recibido", "id_linea")
 
 
 def check_payment_lines(lines: DataFrame, layout: Layout = PAYMENTS) -> DataFrame:
     """Every data line with its `id`, `fecha`, `bank_key` and `importe`, or a `reason`."""
-    parsed = layout.parse(lines).withColumns(
-        {
-            "id": to_natural("id", max_digits=18),
-            "fecha": parse_date("fecha"),
-            "importe": parse_bank_amount("importe"),
-        }
+    parsed = with_columns_once(
+        layout.parse(lines),
+        id=to_natural("id", max_digits=18),
+        fecha=parse_date("fecha"),
+        importe=parse_bank_amount("importe"),
     )
     faults = {
         "MALFORMED": ~F.col("well_formed"),
@@ -47,6 +47,7 @@ def bank_view(checked: DataFrame) -> DataFrame:
     return latest(valid_lines(checked), ["id"], ARRIVAL_ORDER)
 
 
+@temporary_tables()
 def import_bank_payments(
     lines: DataFrame, warehouse: Warehouse, layout: Layout = PAYMENTS
 ) -> DataFrame:
@@ -62,7 +63,10 @@ def import_bank_payments(
     added = materialize(assigned.select(*books.payments.columns))
     warehouse.publish(
         "import_bank_payments",
-        replace={"payments_quarantine": quarantined(checked)},
+        replace={
+            "payments_log": added.drop("recibido"),
+            "payments_quarantine": quarantined(checked),
+        },
         append={"pago": added},
     )
-    return added.drop("recibido")
+    return warehouse.store.read("payments_log")

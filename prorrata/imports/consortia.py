@@ -10,11 +10,12 @@ from prorrata.imports.references import consortia_by_name
 from prorrata.operators.merge import consensus, fill_ids, merge_action, upsert
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import CONSORTIA, Layout, quarantined
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 DETAILS = ("domicilio", "cuit")
 
 
+@temporary_tables()
 def import_consortia(
     lines: DataFrame, warehouse: Warehouse, layout: Layout = CONSORTIA
 ) -> DataFrame:

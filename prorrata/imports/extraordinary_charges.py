@@ -22,7 +22,7 @@ from prorrata.operators.merge import fill_ids
 from prorrata.operators.ranking import top_k
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.schemas import EXTRAORDINARY
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 # The keys of an installment record, each with its charge column and how it is read.
 FIELDS = {
@@ -54,6 +54,7 @@ def check_installments(files: DataFrame, books: Books, year: int) -> DataFrame:
     )
 
 
+@temporary_tables()
 def import_extraordinary_charges(files: DataFrame, warehouse: Warehouse, year: int) -> DataFrame:
     """Add the installments that `gasto` lacks, and return every record's status."""
     books = warehouse.books

@@ -11,7 +11,7 @@ from prorrata.operators.joins import lookup
 from prorrata.operators.merge import consensus, upsert
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import HOLDERS, LINE_COLUMNS, Layout, quarantined
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 LINKED = "LINKED"
 
@@ -33,6 +33,7 @@ def holder_claims(resolved: DataFrame) -> DataFrame:
     return consensus(resolved.where(F.col("dni").isNotNull()), ["id_uf"], ["dni"])
 
 
+@temporary_tables()
 def import_unit_holders(
     lines: DataFrame, warehouse: Warehouse, layout: Layout = HOLDERS
 ) -> DataFrame:

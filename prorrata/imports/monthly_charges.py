@@ -17,7 +17,7 @@ from prorrata.imports.charge_records import (
 from prorrata.operators.merge import fill_ids, latest
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.schemas import CATEGORIES, ORDINARY
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 # Days of its month on which a statement made by the import falls due.
 DUE_DAYS = (10, 20)
@@ -58,6 +58,7 @@ def monthly_quarantine(records: DataFrame) -> DataFrame:
     return quarantined_records(records).unionByName(quarantined_records(unreadable))
 
 
+@temporary_tables()
 def import_monthly_charges(
     files: DataFrame, warehouse: Warehouse, year: int, due_days: tuple[int, int] = DUE_DAYS
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from prorrata.operators.merge import INSERT, latest, merge_action, upsert
 from prorrata.sources.books import Warehouse
 from prorrata.sources.delimited import PEOPLE, Layout, quarantined
 from prorrata.sources.schemas import OWNER, TENANT
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 TRACKED_DETAILS = ("email", "nro_telefono", "cvu_o_cbu", "id_tipo_persona")
 
@@ -49,7 +49,7 @@ def error_log(checked: DataFrame) -> DataFrame:
     return checked.where("well_formed").select(
         "id_linea",
         text.each_label(_error_rules()).alias("tipo_error"),
-        *("entrega", "dni", "nombre", "apellido", "email", "telefono", "cvu_cbu"),
+        "entrega", "dni", "nombre", "apellido", "email", "telefono", "cvu_cbu",
     )
 
 
@@ -99,6 +99,7 @@ def action_log(kept: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+@temporary_tables()
 def import_people(lines: DataFrame, warehouse: Warehouse, layout: Layout = PEOPLE) -> DataFrame:
     """Merge all deliveries into `persona` at once, and return the action log."""
     people = warehouse.books.people

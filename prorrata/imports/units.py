@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from prorrata.functions.money import parse_percentage
 from prorrata.functions.text import first_label, to_natural
 from prorrata.imports.references import with_consortium, with_unit
+from prorrata.operators.layout import with_columns_once
 from prorrata.operators.merge import consensus, fill_ids, merge_action, upsert
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import UNITS, Layout, quarantined
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 
 KEYS = ("id_consorcio", "nro_uf")
 DETAILS = ("piso", "depto", "coeficiente")
@@ -19,8 +20,10 @@ DETAILS = ("piso", "depto", "coeficiente")
 
 def check_unit_lines(lines: DataFrame, books: Books, layout: Layout = UNITS) -> DataFrame:
     """Every data line with its parsed values, and the `reason` if it is invalid on its own."""
-    parsed = layout.parse(lines).withColumns(
-        {"nro_uf": to_natural("nro_uf"), "coeficiente": parse_percentage("coeficiente")}
+    parsed = with_columns_once(
+        layout.parse(lines),
+        nro_uf=to_natural("nro_uf"),
+        coeficiente=parse_percentage("coeficiente"),
     )
     faults = {
         "MALFORMED": ~F.col("well_formed"),
@@ -31,6 +34,7 @@ def check_unit_lines(lines: DataFrame, books: Books, layout: Layout = UNITS) ->
     return with_consortium(parsed, books, "consorcio").withColumn("reason", first_label(faults))
 
 
+@temporary_tables()
 def import_units(lines: DataFrame, warehouse: Warehouse, layout: Layout = UNITS) -> DataFrame:
     """Merge the files into `unidad_funcional`, and return one log row per loaded unit.
 

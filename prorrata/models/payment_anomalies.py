@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import unit_dues
-from prorrata.accounts.paid import paid_by_unit
+from prorrata.accounts.billed import BUILDING_MONTH, billed_months
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import TOTAL
 from prorrata.functions.text import first_label
@@ -30,25 +29,26 @@ QUARTILE_ACCURACY = 1000
 
 def payment_signals(books: Books) -> DataFrame:
     """Every payment with its `day`, the `yardstick` for its amount, and their log ratio `size`."""
-    by_month = Window.partitionBy("id_uf").orderBy("month")
-    due = F.when(F.col("due") > 0, F.col("due").cast("double"))
-    nearest_due = F.coalesce(
-        F.last(due, ignorenulls=True).over(by_month),
-        F.min_by(due, F.when(due > 0, F.col("month"))).over(Window.partitionBy("id_uf")),
+    month, building = F.col("month"), Window.partitionBy("id_consorcio")
+    billed = billed_months(books).where(F.col("charged") > 0)
+    # A month without charges takes those of the month before, or of the nearest that has any.
+    until = F.coalesce(F.lead(month).over(building.orderBy(month)) - 1, month)
+    every_month = billed.withColumn("until", until).select(
+        "id_consorcio", F.explode(F.sequence(month, "until")).alias("month"), "charged"
     )
-    keys = ["id_uf", "month"]
-    yardsticks = (
-        paid_by_unit(books, month=month_of("fecha"))
-        .join(unit_dues(books), keys, "full")
-        .select(*keys, nearest_due.alias("yardstick"))
+    spans = billed.groupBy("id_consorcio").agg(F.min(month).alias("from"), F.max(month).alias("to"))
+    units = lookup(books.units.where(F.col("coeficiente") > 0), spans, "id_consorcio")
+    payments = books.payments.join(units, "id_uf", "left").withColumn(
+        "month", F.least(F.greatest(month_of("fecha"), "from"), "to")
     )
-    # Where no due is known, the usual amount of all payments has to do.
-    usual_amount = books.money_in().payments.agg(F.exp(F.avg(F.round(F.log("importe"))))).scalar()
+    due = F.col("charged").cast("double") * F.col("coeficiente") / 100
+    # Where no due is known, the usual order of magnitude of all payments has to do.
+    magnitude = books.money_in().payments.agg(F.exp(F.avg(F.rint(F.log("importe"))))).scalar()
     return (
-        lookup(books.payments.withColumn("month", month_of("fecha")), yardsticks, keys)
-        .withColumn("yardstick", F.coalesce("yardstick", usual_amount, F.lit(1.0)))
+        lookup(payments, every_month, BUILDING_MONTH)
+        .withColumn("yardstick", F.coalesce(due, magnitude, F.lit(1.0)))
         .select(
-            *("id", "id_uf", "fecha", "importe", "yardstick"),
+            "id", "id_uf", "fecha", "importe", "yardstick",
             F.log(F.col("importe") / F.col("yardstick")).alias("size"),
             F.dayofmonth("fecha").cast("double").alias("day"),
         )
@@ -87,7 +87,7 @@ def anomaly_scores(books: Books) -> DataFrame:
         "AMOUNT": amount_score >= timing_score,
     }
     return profiled.select(
-        *("id", "id_uf", "fecha", "importe"),
+        "id", "id_uf", "fecha", "importe",
         usual_amount.try_cast(TOTAL).alias("usual_amount"),
         F.col("profile.day")[1].cast("int").alias("usual_day"),
         amount_score.alias("amount_score"),

@@ -127,8 +127,8 @@ def works_by_kind(books: Books) -> DataFrame:
     )
     ranked = classified.join(levels, ["kind", "full_cost"], "left")
     return lookup(ranked, peers.join(medians, "kind", "left"), "kind").select(
-        *("first_charge_id", "id_consorcio", "anio", "kind", "concepto", "installments"),
-        *("charges", "billed", "full_cost", "kind_works", "kind_buildings", "median_cost"),
+        "first_charge_id", "id_consorcio", "anio", "kind", "concepto", "installments",
+        "charges", "billed", "full_cost", "kind_works", "kind_buildings", "median_cost",
         F.col("rank").alias("cost_rank"),
         (F.col("full_cost").cast("double") / F.col("median_cost")).alias("cost_ratio"),
     )

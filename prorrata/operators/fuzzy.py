@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.session import shuffle_partitions
+from prorrata.operators.layout import spread
 
 MAX_EDITS = 2
 LONG_TEXT = 48
@@ -33,7 +33,7 @@ def near_matches(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _signatures(texts: DataFrame) -> DataFrame:
     (text,) = texts.columns
-    texts = texts.distinct().repartition(shuffle_partitions(texts.sparkSession), text)
+    texts = spread(texts.distinct())
     short = texts.where(F.length(text) <= LONG_TEXT + MAX_EDITS)
     long = texts.where(F.length(text) > LONG_TEXT)
     return _by_deleting_positions(short, text).unionByName(_by_deleting_classes(long, text))

@@ -7,15 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MORE_PARTITIONS_THAN_ANY = 2**24
-
-
-def forget_partitioning(rows: DataFrame) -> DataFrame:
-    """The same rows where they are, but the next join or window will shuffle them for itself.
-
-    Coalescing to more partitions than there are moves nothing and promises no layout.
-    """
-    return rows.coalesce(MORE_PARTITIONS_THAN_ANY)
+from prorrata.operators.layout import forget_partitioning
 
 
 def lookup(

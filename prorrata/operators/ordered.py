@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.functions import ColumnOrName
+from prorrata.operators.layout import forget_partitioning
 from prorrata.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 16
@@ -63,7 +64,8 @@ def over_ordered(
     sliced = _slice(rows, keys, order)
     slice_keys = [*keys, "_slice"]
     within = Window.partitionBy(*slice_keys).orderBy(*order)
-    own = sliced.drop("_cuts").withColumns(
+    # Rows that a join left partitioned by the keys would otherwise stay so, a group to a task.
+    own = forget_partitioning(sliced.drop("_cuts")).withColumns(
         {
             name: measure.aggregate(measure.value).over(
                 within.rowsBetween(Window.unboundedPreceding, measure.frame_end)
@@ -98,10 +100,10 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         sliced = rows.withColumn("_cuts", cuts.scalar())
 
     sliced = sliced.withColumns({"_slice": F.lit(0), "_place": F.struct(*order)})
-    for bit in reversed(range(count.bit_length())):
-        further = f"_slice + {1 << bit}"
-        binary_search_step = f"if(get(_cuts, {further} - 1) <= _place, {further}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(binary_search_step))
+    # A binary search, which settles the slice number one bit at a time.
+    for bit in (1 << power for power in reversed(range(count.bit_length()))):
+        step = f"if(get(_cuts, _slice | {bit - 1}) <= _place, _slice | {bit}, _slice)"
+        sliced = sliced.withColumn("_slice", F.expr(step))
     return sliced.drop("_place")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.functions import ColumnOrName
-from prorrata.operators.joins import forget_partitioning
+from prorrata.operators.layout import forget_partitioning
 from prorrata.operators.ordered import group_sum, over_ordered, running_sum
 
 

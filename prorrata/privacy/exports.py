@@ -71,7 +71,7 @@ def masked_directory(books: Books) -> DataFrame:
         books.units.join(books.people, F.col("dni_persona") == F.col("dni"), "left")
         .join(books.consortia, "id_consorcio", "left")
         .select(
-            *("id_uf", "id_consorcio", "nro_uf"),
+            "id_uf", "id_consorcio", "nro_uf",
             mask("dni", keep_last=3).alias("dni"),
             mask("email", keep_first=1).alias("email"),
             mask("nro_telefono", keep_last=3).alias("nro_telefono"),

@@ -78,11 +78,11 @@ def publish_history_xml(spans: DataFrame, store: Store) -> DataFrame:
 
 
 def run_all_reports(books: Books, store: Store, given: ReportParameters) -> DataFrame:
-    """Write the reports that this run still lacks, and return every output's control totals."""
-    # Opening the tables now fixes their files before the first report starts.
-    for name in READ_TABLES:
-        books.table(name)
-    run = ResumableRun(store, "run_all_reports", given)
+    """Write the reports that this run still lacks, and return every output's control totals.
+
+    A stopped run starts over if the tables have changed since, so that no two reports disagree.
+    """
+    run = ResumableRun(store, "run_all_reports", (given, books.pin(*READ_TABLES)))
     chosen = books.of_consortium(given.consortium)
     spans = intervals.interval_spans(
         chosen.of_period(given.interval_year).of_holder(given.holder), given.only_with_interval

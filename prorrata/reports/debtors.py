@@ -35,7 +35,7 @@ XML_ATTRIBUTES = {
 
 
 def statement_debts(books: Books) -> DataFrame:
-    """The unrounded debt and late fee of each held unit on each statement that has charges.
+    """Each held unit's unrounded `share` and late fee on each statement that has charges.
 
     Every statement is set against the unit's payments over all the months in `books`, counted
     once per statement of their month. Narrow the books to one month to see that month alone.
@@ -51,22 +51,20 @@ def statement_debts(books: Books) -> DataFrame:
             F.max("last_paid").alias("last_paid"),
         )
     )
-    pending = F.col("share") - F.col("paid")
     return (
         units.join(paid, "id_uf", "left")
+        .withColumn("paid", or_zero("paid"))
         .join(statements, "id_consorcio")
-        .withColumns({"share": exact_share("charged"), "paid": or_zero("paid")})
+        .withColumn("share", exact_share("charged"))
         .withColumn("morosidad_calculada", late_fee("share", "paid"))
-        .withColumn("pendiente_expensa", pending.cast(EXACT_FEE))
-        .withColumn("total_pendiente", (pending + F.col("morosidad_calculada")).cast(EXACT_FEE))
     )
 
 
 def top_debtors(books: Books) -> DataFrame:
     """The three largest late fees, with the debtor's contact details."""
-    worst = top_k(statement_debts(books), LISTED_DEBTORS, _worst_first())
     return (
-        worst.join(books.people, "dni")
+        _worst_debts(books, per=[])
+        .join(books.people, "dni")
         .select("puesto", "id_uf", *CONTACT, "anio", "mes", *AMOUNTS)
         .orderBy("puesto")
     )
@@ -74,12 +72,18 @@ def top_debtors(books: Books) -> DataFrame:
 
 def top_debtors_by_consortium(books: Books) -> DataFrame:
     """The three largest late fees of every building."""
-    worst = top_k(statement_debts(books), LISTED_DEBTORS, _worst_first(), per=["id_consorcio"])
+    worst = _worst_debts(books, per=["id_consorcio"])
     return worst.select("id_consorcio", "puesto", "id_uf", "id_expensa", "dni", *AMOUNTS)
 
 
-def _worst_first() -> list[Column | str]:
-    return [F.desc_nulls_last("morosidad_calculada"), "id_uf", "month", "id_expensa"]
+def _worst_debts(books: Books, per: list[str]) -> DataFrame:
+    fee, pending = F.col("morosidad_calculada"), F.col("share") - F.col("paid")
+    order = [fee.desc_nulls_last(), "id_uf", "anio", "mes", "id_expensa"]
+    return (
+        top_k(statement_debts(books), LISTED_DEBTORS, order, per)
+        .withColumn("pendiente_expensa", pending.cast(EXACT_FEE))
+        .withColumn("total_pendiente", (pending + fee).cast(EXACT_FEE))
+    )
 
 
 def debtors_in_dollars(debtors: DataFrame, books: Books) -> DataFrame:
@@ -87,7 +91,7 @@ def debtors_in_dollars(debtors: DataFrame, books: Books) -> DataFrame:
     current = daily_rates(books).agg(F.max(F.struct("rate_date", "rate"))).scalar()
     names = ("pendiente_expensa_usd", "morosidad_usd", "total_pendiente_usd")
     return debtors.withColumn("current", current).select(
-        *("puesto", "id_uf", "dni", "anio", "mes", "total_pendiente", "current.*"),
+        "puesto", "id_uf", "dni", "anio", "mes", "total_pendiente", "current.*",
         *(
             divide_to_cents(F.col(pesos), F.col("current.rate")).alias(dollars)
             for pesos, dollars in zip(AMOUNTS, names)

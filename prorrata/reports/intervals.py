@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import BUILDING_MONTH, is_ordinary
 from prorrata.accounts.paid import paid_by_unit_in
+from prorrata.functions import quotient
 from prorrata.functions.text import spaced
 from prorrata.operators.joins import lookup
+from prorrata.operators.layout import spread
 from prorrata.operators.merge import consensus
 from prorrata.operators.ordered import over_ordered, row_number
-from prorrata.session import shuffle_partitions
 from prorrata.sources.books import Books
 
 UNIT_DETAILS = ("dni", "propietario", "consorcio", "departamento", "nro_uf")
@@ -48,8 +49,7 @@ def interval_spans(books: Books, only_with_interval: bool = True) -> DataFrame:
         first = F.col("first")
         spans = spans.withColumn("first", F.when(first > 1, first).otherwise(first + F.col("step")))
     spans = spans.select("id_uf", *UNIT_DETAILS, *UNIT_FIGURES, *SPAN_COLUMNS)
-    pieces = _cut(spans, ROWS_PER_PIECE)
-    return pieces.repartition(shuffle_partitions(books.spark), "id_uf", "piece")
+    return spread(_cut(spans, ROWS_PER_PIECE), "id_uf", "piece")
 
 
 def interval_rows(spans: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def interval_rows(spans: DataFrame) -> DataFrame:
     opens_day = F.col("orden_pago") == F.col("day_start")
     previous = F.when(opens_day, F.col("previous_day")).otherwise(F.col("fecha"))
     return rows.select(
-        *("id_uf", "orden_pago", *UNIT_DETAILS),
+        "id_uf", "orden_pago", *UNIT_DETAILS,
         F.year("fecha").alias("anio"),
         F.month("fecha").alias("mes"),
         "vencimiento",
@@ -107,7 +107,7 @@ def _numbered_days(books: Books) -> DataFrame:
 
     def truncated_mean(amount: Column, count: Column) -> Column:
         divisor = F.nullifzero(F.sum(count).over(whole_unit))
-        return F.call_function("div", F.sum(amount).over(whole_unit), divisor).cast("int")
+        return quotient(F.sum(amount).over(whole_unit), divisor).cast("int")
 
     opens = F.col("previous_day").isNull()
     opening_delay = F.when(opens, F.datediff("fecha", "opening_due"))
@@ -148,7 +148,7 @@ def _cut(spans: DataFrame, size: int) -> DataFrame:
     return (
         spans.where(first <= last)
         .withColumn("piece", F.explode(F.sequence(first, last + stride - 1, stride)))
-        .withColumn("piece", F.call_function("div", F.col("piece") - 1, F.lit(size)))
+        .withColumn("piece", quotient(F.col("piece") - 1, size))
         .withColumns(inside)
         .where(first <= last)
     )

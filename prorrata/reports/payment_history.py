@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prorrata.functions import quotient
 from prorrata.reports.intervals import UNIT_DETAILS, UNIT_FIGURES
-from prorrata.session import shuffle_partitions
+from prorrata.session import task_count
 from prorrata.sources.xml import write_empty_xml, write_xml, xml_text
 
 # Element names of the document, from the outside in.
@@ -22,11 +23,11 @@ XML_PAYMENT = "Pago"
 
 def history_elements(spans: DataFrame) -> DataFrame:
     """One row per unit element: the `spans` of one piece, ready to print, and control figures."""
-    rows = F.call_function("div", F.col("last") - F.col("first"), F.col("step")) + 1
+    rows = quotient(F.col("last") - F.col("first"), F.col("step")) + 1
     gap = F.zeroifnull(F.datediff("fecha", "previous_day"))
     delay = F.zeroifnull(F.datediff("fecha", "vencimiento"))
     printable = F.struct(
-        *("first", "last", "step", "day_start"),
+        "first", "last", "step", "day_start",
         F.year("fecha").alias("anio"),
         F.month("fecha").alias("mes"),
         F.col("vencimiento").cast("string").alias("due"),
@@ -55,7 +56,7 @@ def write_history_xml(elements: DataFrame, folder: str) -> None:
         write_empty_xml(elements, XML_ROOT, folder)
         return
     order = (F.desc("promedio_dias_entre_pagos_uf"), "id_uf", "piece")
-    ordered = elements.repartitionByRange(shuffle_partitions(elements.sparkSession), *order)
+    ordered = elements.repartitionByRange(task_count(elements.sparkSession), *order)
     units = ordered.sortWithinPartitions(*order).select(
         F.col("dni").alias("_DNI"),
         xml_text("propietario").alias("_Nombre"),

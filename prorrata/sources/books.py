@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ class Books:
             self._opened.setdefault(name, self._read(name))
         return self._opened[name]
 
+    def pin(self, *names: str) -> str:
+        """Open the tables now, and return a fingerprint of the files that they then consist of."""
+        files = sorted(file for name in names for file in self.table(name).inputFiles())
+        return sha256("\n".join(files).encode()).hexdigest()
+
     @property
     def consortia(self) -> DataFrame:
         """The buildings."""

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prorrata.operators.layout import with_columns_once
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -43,11 +45,8 @@ class Layout:
             text = F.get("fields", position)
             return F.when(well_formed, F.nullif(F.trim(text) if trim else text, F.lit("")))
 
-        return data.select(
-            *lines.columns,
-            well_formed.alias("well_formed"),
-            *(field(position).alias(name) for position, name in enumerate(self.columns)),
-        )
+        fields = {name: field(position) for position, name in enumerate(self.columns)}
+        return with_columns_once(data, well_formed=well_formed, **fields).drop("fields")
 
 
 PEOPLE = Layout(("nombre", "apellido", "dni", "email", "telefono", "cvu_cbu", "inquilino"), ";")

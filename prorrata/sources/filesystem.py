@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder in name order; none if the folder does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
@@ -20,15 +20,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, file: str) -> str:
     """The contents of a small UTF-8 file."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     with closing(system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a new file that appears whole or not at all. An existing one is never replaced."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_{uuid4().hex}")
+    system, target = locate(spark, f"{folder}/{name}")
+    _, draft = locate(spark, f"{folder}/_{uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode("utf-8"))
     if system.exists(target) or not system.rename(draft, target):
@@ -37,14 +37,15 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 def move_once(spark: SparkSession, source: str, destination: str) -> None:
     """Move a folder into place, unless there is none to move or the place is already taken."""
-    system, old = _locate(spark, source)
-    _, new = _locate(spark, destination)
+    system, old = locate(spark, source)
+    _, new = locate(spark, destination)
     if system.exists(old) and not system.exists(new):
         system.mkdirs(new.getParent())
         if not system.rename(old, new):
             raise OSError(f"could not move {source} to {destination}")
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

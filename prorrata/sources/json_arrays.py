@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from prorrata.operators.layout import with_columns_once
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,17 +31,13 @@ def read_records(files: DataFrame, schema: DataType | str) -> DataFrame:
         "id_archivo", F.from_json(enclosed, "array<array<string>>", STRICT_JSON).alias("outer")
     )
     elements = F.when(F.size("outer") == 2, F.get("outer", 0))
-    return (
+    rows = (
         parsed.select(
             "id_archivo",
             elements.isNull().alias("broken"),
             F.posexplode_outer(elements).alias("position", "json"),
         )
         .where(F.col("broken") | F.col("position").isNotNull())
-        .select(
-            "id_archivo",
-            (F.col("position") + 1).alias("record_no"),
-            "json",
-            F.from_json("json", schema, STRICT_JSON).alias("record"),
-        )
+        .select("id_archivo", (F.col("position") + 1).alias("record_no"), "json")
     )
+    return with_columns_once(rows, record=F.from_json("json", schema, STRICT_JSON))

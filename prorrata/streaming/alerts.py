@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,9 @@ from prorrata.functions.calendar import month_of, year_and_month
 from prorrata.functions.money import AMOUNT, TOTAL, cents, total, unit_due
 from prorrata.operators.joins import lookup, within_span
 from prorrata.operators.ordered import over_ordered, row_number
+from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
-from prorrata.sources.store import Tables
+from prorrata.sources.store import Store, Tables
 from prorrata.streaming.job import StreamJob
 
 # Days after the second due date within which the money must have arrived.
@@ -33,9 +32,8 @@ class RepeatedPayments(StreamJob):
         return payments.dropna(subset=self.SAME).where(F.col("importe") > 0)
 
     def absorb(self, batch: DataFrame) -> Tables:
-        seen_now = batch.groupBy(self.SAME).agg(
-            F.min(F.struct("recibido", "id")).alias("original"), F.count("*").alias("copies")
-        )
+        original = F.min(F.struct("recibido", "id")).alias("original")
+        seen_now = materialize(batch.groupBy(self.SAME).agg(original, F.count("*").alias("copies")))
         seen_before = (
             self.store.read("seen_payments", or_empty=seen_now.schema)
             .where(within_span(batch, "fecha"))
@@ -54,7 +52,7 @@ class RepeatedPayments(StreamJob):
         )
         copies = materialize(lookup(batch, repeated, self.SAME, "inner"))
         alerts = over_ordered(copies, self.SAME, ["recibido", "id"], place=row_number()).select(
-            *("id", *self.SAME),
+            "id", *self.SAME,
             F.col("first.id").alias("original_id"),
             (F.col("earlier") + F.col("place")).alias("copy_no"),
             F.datediff("recibido", "first.recibido").alias("days_later"),
@@ -77,11 +75,11 @@ class OverdueNotices(StreamJob):
         f"shortfall {TOTAL}"
     )
 
-    @cached_property
-    def _deadlines(self) -> DataFrame:
+    def __init__(self, books: Books, store: Store) -> None:
+        super().__init__(books, store)
         deadline = F.date_add("second_due", DAYS_OF_GRACE).alias("deadline")
-        months = billed_months(self.books)
-        return materialize(months.select("id_consorcio", "month", "charged", deadline))
+        months = billed_months(books).select("id_consorcio", "month", "charged", deadline)
+        self._deadlines = materialize(months)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         day = F.to_date("recibido").alias("day")

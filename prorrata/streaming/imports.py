@@ -63,15 +63,15 @@ class PeopleMerge(StreamJob):
 class BankPayments(StreamJob):
     """Stores each new payment of the bank's files once, and applies later corrections to it."""
 
+    def __init__(self, books: Books, store: Store) -> None:
+        super().__init__(books, store)
+        self._units = materialize(units_by_bank_key(books))
+
     @cached_property
     def table(self) -> LiveTable:
         sendings = f"id_linea bigint, times_sent bigint, lowest {AMOUNT}, highest {AMOUNT}"
         return LiveTable(self.store, "new_payments", ["id"], f"{TABLES['pago']}, {sendings}")
 
-    @cached_property
-    def _units(self) -> DataFrame:
-        return materialize(units_by_bank_key(self.books))
-
     def prepare(self, lines: DataFrame) -> DataFrame:
         return check_payment_lines(lines)
 

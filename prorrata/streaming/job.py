@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from prorrata.sources.books import Books
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 from prorrata.sources.store import Store, Tables
 
 COMPACT_AFTER_BATCHES = 32
@@ -116,6 +116,7 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    @temporary_tables()
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb a batch, unless it was published before a stop and is now being replayed."""
         # Even a replayed batch is computed, because that is what commits Spark's own state.

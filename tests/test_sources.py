@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +11,7 @@ from prorrata import Books, Store
 from prorrata.sources import files, json_arrays
 from prorrata.sources.delimited import Layout
 from prorrata.sources.runs import ResumableRun, StepFailed
-from prorrata.sources.scratch import scratch_folder
+from prorrata.sources.scratch import materialize, scratch_folder, temporary_tables
 from tests.compare import tuples
 
 
@@ -100,6 +101,17 @@ def test_open_books_do_not_see_later_imports(spark, tables):
     assert (before.consortia.count(), Books.open(spark, folder).consortia.count()) == (1, 0)
 
 
+def test_only_tables_made_inside_the_block_are_removed(spark):
+    def exists(file):
+        return Path(urlparse(file).path).exists()
+
+    kept = materialize(spark.range(1)).inputFiles()[0]
+    with temporary_tables():
+        passing = materialize(spark.range(1)).inputFiles()[0]
+        assert exists(passing)
+    assert exists(kept) and not exists(passing)
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     def session(master, settings):
         context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
