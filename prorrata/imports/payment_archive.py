@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prorrata.functions.money import TOTAL, total
 from prorrata.operators.merge import upsert
+from prorrata.operators.series import split_at
 from prorrata.sources import filesystem
 from prorrata.sources.schemas import TABLES
 from prorrata.sources.scratch import empty_table
@@ -67,10 +67,8 @@ class PaymentArchive:
 
 def refresh_history(archive: PaymentArchive, payments: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Archive what arrived before each cutoff in turn, then the rest, and compare first to last."""
-    received = F.col("recibido")
-    for start, end in pairwise([None, *sorted(cutoffs), None]):
-        arrived = payments if start is None else payments.where(received >= start)
-        archive.load(arrived if end is None else arrived.where(received < end))
+    for arrived in split_at(payments, "recibido", sorted(cutoffs)):
+        archive.load(arrived)
         if "opening_totals" not in archive.store:
             archive.store.save("opening_totals", archive.totals())
     opening = archive.store.read("opening_totals").select(

@@ -48,6 +48,11 @@ def group_sum(value: ColumnOrName) -> Measure:
     return Measure(F.sum, value, Window.unboundedFollowing, F.coalesce)
 
 
+def running_min(value: ColumnOrName) -> Measure:
+    """The least value through this row."""
+    return Measure(F.min, value, Window.currentRow, F.least)
+
+
 def max_before(value: ColumnOrName) -> Measure:
     """The greatest value among the earlier rows; null in a group's first row."""
     return Measure(F.max, value, -1, F.greatest)

@@ -25,6 +25,15 @@ def pivot_months(
     )
 
 
+def split_at(rows: DataFrame, column: str, cuts: Sequence[object]) -> list[DataFrame]:
+    """The rows before the first of some rising cuts, then those from each cut up to the next."""
+    parts = []
+    for cut in cuts:
+        parts.append(rows.where(F.col(column) < cut))
+        rows = rows.where(F.col(column) >= cut)
+    return [*parts, rows]
+
+
 def join_as_of(rows: DataFrame, day: str, series: DataFrame, series_day: str) -> DataFrame:
     """Add to each row the entry of a daily series that is the latest on or before its day.
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MOST_ACTIONS_AT_ONCE = 8
+
 # Joins on a unit, building, holder or bank key leave it to adaptive execution to split a key
 # that holds much of a table, also where the split costs the next step a shuffle.
 SKEW_SETTINGS = {
@@ -69,6 +71,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     actions = list(actions)
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

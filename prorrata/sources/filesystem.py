@@ -36,10 +36,10 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 
 def move_once(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a folder into place, unless there is none to move or the place is already taken."""
+    """Move a folder into place, unless that place is already taken."""
     system, old = locate(spark, source)
     _, new = locate(spark, destination)
-    if system.exists(old) and not system.exists(new):
+    if not system.exists(new):
         system.mkdirs(new.getParent())
         if not system.rename(old, new):
             raise OSError(f"could not move {source} to {destination}")

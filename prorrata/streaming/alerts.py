@@ -9,7 +9,8 @@ from prorrata.accounts.billed import billed_months
 from prorrata.functions.calendar import month_of, year_and_month
 from prorrata.functions.money import AMOUNT, TOTAL, cents, total, unit_due
 from prorrata.operators.joins import lookup, within_span
-from prorrata.operators.ordered import over_ordered, row_number
+from prorrata.operators.merge import repeated_keys
+from prorrata.operators.ordered import over_ordered, row_number, running_min
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 from prorrata.sources.store import Store, Tables
@@ -32,32 +33,25 @@ class RepeatedPayments(StreamJob):
         return payments.dropna(subset=self.SAME).where(F.col("importe") > 0)
 
     def absorb(self, batch: DataFrame) -> Tables:
-        original = F.min(F.struct("recibido", "id")).alias("original")
-        seen_now = materialize(batch.groupBy(self.SAME).agg(original, F.count("*").alias("copies")))
-        seen_before = (
-            self.store.read("seen_payments", or_empty=seen_now.schema)
-            .where(within_span(batch, "fecha"))
-            .join(seen_now, self.SAME, "left_semi")
-            .withColumn("earlier", F.col("copies"))
+        seen = self.store.read("seen_payments", or_empty=batch.schema)
+        earlier = seen.where(within_span(batch, "fecha"))
+        matched = lookup(earlier, batch.select(self.SAME).distinct(), self.SAME, "left_semi")
+        both = matched.withColumn("new", F.lit(False)).unionByName(
+            batch.withColumn("new", F.lit(True))
         )
-        repeated = (
-            seen_before.unionByName(seen_now.withColumn("earlier", F.lit(0)))
-            .groupBy(self.SAME)
-            .agg(
-                F.min("original").alias("first"),
-                F.sum("copies").alias("copies"),
-                F.sum("earlier").alias("earlier"),
-            )
-            .where(F.col("copies") > 1)
+        copies = materialize(lookup(both, repeated_keys(both, self.SAME), self.SAME, "left_semi"))
+        arrival = ["recibido", "id"]
+        numbered = over_ordered(
+            copies, self.SAME, arrival, copy_no=row_number(), first=running_min(F.struct(arrival))
         )
-        copies = materialize(lookup(batch, repeated, self.SAME, "inner"))
-        alerts = over_ordered(copies, self.SAME, ["recibido", "id"], place=row_number()).select(
-            "id", *self.SAME,
+        alerts = numbered.where(F.col("new") & (F.col("copy_no") > 1)).select(
+            "id",
+            *self.SAME,
             F.col("first.id").alias("original_id"),
-            (F.col("earlier") + F.col("place")).alias("copy_no"),
+            "copy_no",
             F.datediff("recibido", "first.recibido").alias("days_later"),
         )
-        return {"seen_payments": seen_now, "alerts": alerts.where(F.col("copy_no") > 1)}
+        return {"seen_payments": batch, "alerts": alerts}
 
     def result(self) -> DataFrame:
         return self.store.read("alerts", or_empty=self.ALERTS)

@@ -76,6 +76,7 @@ class BankPayments(StreamJob):
         return check_payment_lines(lines)
 
     def absorb(self, batch: DataFrame) -> Tables:
+        batch = materialize(batch)
         ids = within_span(batch, "id")
         lines, amount = valid_lines(batch), F.col("importe")
         sent = (

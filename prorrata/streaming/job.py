@@ -119,8 +119,9 @@ class StreamJob(ABC):
     @temporary_tables()
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb a batch, unless it was published before a stop and is now being replayed."""
-        # Even a replayed batch is computed, because that is what commits Spark's own state.
-        batch = materialize(batch, self.books.spark)
+        if self.output_mode != "append":
+            # Spark commits its own state when the batch is computed: once, and also in a replay.
+            batch = materialize(batch, self.books.spark)
         label = f"batch {batch_id}"
         if label not in self.store.labels:
             self.store.publish(label, append=self.absorb(batch))

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prorrata.operators.series import split_at
 from prorrata.session import run_together
 from prorrata.sources import filesystem
 from prorrata.streaming.job import StreamJob
@@ -22,25 +23,29 @@ def replay(job: StreamJob, batches: int, *histories: tuple[DataFrame, str]) -> D
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
     spark, folder = job.books.spark, job.store.folder
-    inboxes = [f"{folder}/inbox/{number}" for number in range(len(histories))]
-    staging = [f"{folder}/_staging/{uuid4().hex}" for _ in histories]
-    run_together(spark, (partial(_stage, *h, batches, to) for h, to in zip(histories, staging)))
+    staging = f"{folder}/_staging/{uuid4().hex}"
+    writes = (
+        partial(span.write.parquet, f"{staging}/{source}/span-{number}")
+        for source, history in enumerate(histories)
+        for number, span in enumerate(_spans(*history, batches))
+    )
+    run_together(spark, writes)
 
     streams = [
-        spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-        for (rows, _), inbox in zip(histories, inboxes)
+        spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/{source}/*")
+        for source, (rows, _) in enumerate(histories)
     ]
-    for span in range(batches):
-        for staged, inbox in zip(staging, inboxes):
-            filesystem.move_once(spark, f"{staged}/span={span}", f"{inbox}/span-{span}")
+    for number in range(batches):
+        for span in (f"{source}/span-{number}" for source in range(len(histories))):
+            filesystem.move_once(spark, f"{staging}/{span}", f"{folder}/inbox/{span}")
         job.catch_up(*streams)
     return job.result()
 
 
-def _stage(rows: DataFrame, order: str, spans: int, folder: str) -> None:
+def _spans(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """Cut a table into equally long stretches of an integer column or of a timestamp's days."""
     is_time = dict(rows.dtypes)[order].startswith("timestamp")
     position = F.unix_date(F.to_date(order)) if is_time else F.col(order)
     first, last = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
-    share = (position.cast("double") - first) / (last - first + 1)
-    span = F.least(F.floor(share * spans), F.lit(spans - 1))
-    rows.withColumn("span", span).write.partitionBy("span").parquet(folder)
+    cuts = (F.lit(first + (last - first + 1) * number // count) for number in range(1, count))
+    return split_at(rows, order, [F.date_from_unix_date(cut) if is_time else cut for cut in cuts])
