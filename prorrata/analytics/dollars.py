@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import statement_months
+from prorrata.accounts.billed import BUILDING_MONTH, statement_months
 from prorrata.accounts.rates import in_dollars, with_rate
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import total
@@ -25,7 +25,7 @@ def late_payment_loss(books: Books) -> DataFrame:
         "id_consorcio", "month", "first_due", F.col("rate").alias("due_rate")
     )
     payments = books.money_in().payments.withColumn("month", month_of("fecha"))
-    placed = lookup(payments.join(books.units, "id_uf"), due_rates, ["id_consorcio", "month"])
+    placed = lookup(payments.join(books.units, "id_uf"), due_rates, BUILDING_MONTH)
     late = with_rate(placed.where(F.col("fecha") > F.col("first_due")), books, "fecha")
     loss = in_dollars("importe", "due_rate") - in_dollars("importe")
     return late.groupBy("id_consorcio", F.year("fecha").alias("anio")).agg(

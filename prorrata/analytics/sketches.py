@@ -10,7 +10,7 @@ from prorrata.functions.money import AMOUNT, CENT
 from prorrata.sources.books import Books
 from prorrata.sources.delimited import PAYMENTS
 
-# 2^14 registers: a standard error of 0.8 % in 8 kB per month.
+# 2^14 hashes: a standard error of 0.8 % in 128 kB per month.
 DISTINCT_SKETCH_BITS = 14
 # A rank error of about 0.04 %.
 QUANTILE_SKETCH_SIZE = 8192
@@ -22,11 +22,14 @@ MERGE_GROUPS = 256
 
 
 def monthly_unit_sketches(books: Books) -> DataFrame:
-    """Per month, the number of payments and a HyperLogLog `sketch` of the units that made them."""
+    """Per month, the number of payments and a theta `sketch` of the units that made them.
+
+    The sketch keeps the units with the least hashes, so repeats and row order cannot change it.
+    """
     payments = books.money_in().payments.dropna(subset="id_uf")
     return payments.groupBy(day_of(month_of("fecha")).alias("first_day")).agg(
         F.count("*").alias("payments"),
-        F.hll_sketch_agg("id_uf", DISTINCT_SKETCH_BITS).alias("sketch"),
+        F.theta_sketch_agg("id_uf", DISTINCT_SKETCH_BITS).alias("sketch"),
     )
 
 
@@ -36,12 +39,13 @@ def paying_units(sketches: DataFrame) -> DataFrame:
     periods = F.map_from_arrays(
         F.lit([*patterns]), F.array(*(F.date_format("first_day", x) for x in patterns.values()))
     )
+    merged = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period"))
         .groupBy("grain", "period")
         .agg(
             F.sum("payments").alias("payments"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("paying_units"),
+            F.theta_sketch_estimate(merged).alias("paying_units"),
         )
     )
 

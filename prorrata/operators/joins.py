@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from prorrata.operators.layout import forget_partitioning
 
+MOST_IDS_TO_BROADCAST = 1_000_000
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -23,6 +25,18 @@ def lookup(
     return rows.join(forget_partitioning(summary), keys, how)
 
 
+def referring_to(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is among those of `parents`, which a filter has usually made few.
+
+    Size estimates ignore filters, so the ids are counted: a few are broadcast and `rows` is
+    narrowed at its scan, while more take an ordinary join.
+    """
+    ids = parents.select(id_column)
+    is_small = ids.count() <= MOST_IDS_TO_BROADCAST
+    kept = rows.join(F.broadcast(ids) if is_small else ids, id_column, "left_semi")
+    return kept.select(rows.columns)
+
+
 def within_span(rows: DataFrame, column: str) -> Column:
     """A filter for the span from the least to the greatest value of `column` in `rows`.
 

@@ -29,8 +29,8 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for columns that are costly to compute, such as parsed fields.
 
-    A later filter on a projected column is rewritten in terms of its inputs, and would parse the
-    line again for every mention. Filters cannot move below the generator that this adds.
+    The optimizer rewrites a later filter or join key in terms of a projection's inputs, and so
+    repeats the work for every mention. It cannot see through the generator that this adds.
     """
     others = (name for name in rows.columns if name not in columns)
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))

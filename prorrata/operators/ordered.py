@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.functions import ColumnOrName
-from prorrata.operators.layout import forget_partitioning
+from prorrata.operators.layout import forget_partitioning, with_columns_once
 from prorrata.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 16
@@ -70,7 +70,7 @@ def over_ordered(
     slice_keys = [*keys, "_slice"]
     within = Window.partitionBy(*slice_keys).orderBy(*order)
     # Rows that a join left partitioned by the keys would otherwise stay so, a group to a task.
-    own = forget_partitioning(sliced.drop("_cuts")).withColumns(
+    own = forget_partitioning(sliced).withColumns(
         {
             name: measure.aggregate(measure.value).over(
                 within.rowsBetween(Window.unboundedPreceding, measure.frame_end)
@@ -78,7 +78,7 @@ def over_ordered(
             for name, measure in measures.items()
         }
     )
-    carried = _carry(sliced.where(F.col("_cuts").isNotNull()), keys, measures)
+    carried = _carry(sliced.where("_is_cut"), keys, measures)
     return own.join(F.broadcast(carried), slice_keys, "left").select(
         *rows.columns,
         *(
@@ -89,7 +89,7 @@ def over_ordered(
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the group's sorted `_cuts`, and as `_slice` the number of them up to this row."""
+    """Add whether the row's group `_is_cut`, and as `_slice` the number of cuts up to the row."""
     count = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     # The row with the least hash in each bucket: unlike a random sample, this one comes out
     # the same however the rows are partitioned and however often a task is retried.
@@ -109,7 +109,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     for bit in (1 << power for power in reversed(range(count.bit_length()))):
         step = f"if(get(_cuts, _slice | {bit - 1}) <= _place, _slice | {bit}, _slice)"
         sliced = sliced.withColumn("_slice", F.expr(step))
-    return sliced.drop("_place")
+    # The optimizer traces join keys back to their inputs, which would triple with every step.
+    searched = sliced.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))
+    return with_columns_once(searched, _slice=F.col("_slice"))
 
 
 def _carry(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

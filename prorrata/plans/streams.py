@@ -1,7 +1,4 @@
-"""Jobs that replay stored history through the streaming jobs, in `batches` steps.
-
-They leave the tables and the checkpoint from which the same streaming job can go on live.
-"""
+"""Jobs that replay stored history through the streaming jobs, in `batches` steps."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import billed_months
+from prorrata.accounts.billed import BUILDING_MONTH, billed_months
 from prorrata.accounts.paid import monthly_collections
 from prorrata.functions.calendar import month_index, month_of_year
 from prorrata.functions.money import total
@@ -36,7 +36,7 @@ def monthly_by_department(
 def collection_by_expense_type(books: Books, year: int) -> DataFrame:
     """Collections by the type of the charges that they meet, once per charge."""
     books = books.of_period(year)
-    months = monthly_collections(books).join(billed_months(books), ["id_consorcio", "month"])
+    months = monthly_collections(books).join(billed_months(books), BUILDING_MONTH)
     per_type = F.posexplode(F.array("ordinary_charges", "extraordinary_charges"))
     met = (
         months.select("month", "paid", per_type.alias("place", "charges"))

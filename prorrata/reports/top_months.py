@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import billed_months, statement_months
+from prorrata.accounts.billed import BUILDING_MONTH, billed_months, statement_months
 from prorrata.accounts.paid import monthly_collections
 from prorrata.functions.calendar import month_name, month_of_year, year_and_month
 from prorrata.functions.money import cents
@@ -44,18 +44,16 @@ def top_months_by_consortium(books: Books, year: int) -> DataFrame:
 
 def _monthly_figures(books: Books) -> DataFrame:
     """Per building, month and list. Income counts a payment once per statement of its month."""
-    keys = ["id_consorcio", "month"]
+
+    def listed(months: DataFrame, name: str, amount: Column, count: Column) -> DataFrame:
+        figures = {"tipo": F.lit(name), "total": cents(amount), "cantidad": count}
+        return months.withColumns(figures).select(*BUILDING_MONTH, *figures)
+
     expenses = billed_months(books).where(F.col("charges") > 0)
-    income = monthly_collections(books).join(statement_months(books), keys)
+    income = monthly_collections(books).join(statement_months(books), BUILDING_MONTH)
     times = F.col("statements")
-    return (
-        expenses.select(*keys, F.lit(EXPENSES), "charged", "charges")
-        .union(
-            income.select(
-                *keys, F.lit(INCOME), cents(F.col("paid") * times), F.col("payments") * times
-            )
-        )
-        .toDF(*keys, "tipo", "total", "cantidad")
+    return listed(expenses, EXPENSES, F.col("charged"), F.col("charges")).union(
+        listed(income, INCOME, F.col("paid") * times, F.col("payments") * times)
     )
 
 

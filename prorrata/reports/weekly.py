@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import billed_months
+from prorrata.accounts.billed import BUILDING_MONTH, billed_months
 from prorrata.accounts.paid import paid_by_consortium
 from prorrata.functions.calendar import calendar_week, month_containing, month_of, year_of
 from prorrata.functions.money import cents, divide_to_cents, total
@@ -32,8 +32,16 @@ def weekly_cash_flow(
         .through(month_containing(last_day))
         .where(pago=F.col("fecha").between(first_day, last_day))
     )
-    collected = paid_by_consortium(books, month=month_of("fecha"), semana=calendar_week("fecha"))
-    billed = billed_months(books.of_consortium(consortium))
+    week = {"month": month_of("fecha"), "semana": calendar_week("fecha")}
+    own = books.of_consortium(consortium)
+    collected, billed = paid_by_consortium(own, **week), billed_months(own)
+    if consortium is not None:
+        all_dates = (
+            books.payments.withColumns(week)
+            .groupBy(*week)
+            .agg(F.min("fecha").alias("first_paid"), F.max("fecha").alias("last_paid"))
+        )
+        collected = collected.unionByName(all_dates, allowMissingColumns=True)
 
     def charges_met(count: str, kind: int) -> Column:
         return F.col(count) if expense_type in (None, kind) else F.lit(0)
@@ -45,7 +53,7 @@ def weekly_cash_flow(
         chosen &= ordinary + extraordinary > 0
 
     weeks = (
-        collected.join(billed, ["id_consorcio", "month"], "left")
+        collected.join(billed, BUILDING_MONTH, "left")
         .groupBy(year_of().alias("anio"), "semana")
         .agg(
             F.min("first_paid").alias("fecha_inicio_semana"),

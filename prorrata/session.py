@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MOST_ACTIONS_AT_ONCE = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Joins on a unit, building, holder or bank key leave it to adaptive execution to split a key
 # that holds much of a table, also where the split costs the next step a shuffle.
@@ -23,6 +25,8 @@ SKEW_SETTINGS = {
 
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
+    # Joins whose partitions turn out this small need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +34,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -52,7 +57,7 @@ def expect_skew(spark: SparkSession) -> None:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces into which this session cuts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -66,6 +71,17 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+@contextmanager
+def fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Shuffle into `task_count` partitions inside the block, for plans that cannot adapt."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(task_count(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(usual))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions at the same time. Waits for all of them, then raises the first failure."""
     actions = list(actions)

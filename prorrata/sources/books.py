@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import month_index, month_start
+from prorrata.operators.joins import referring_to
 from prorrata.session import expect_skew
 from prorrata.sources.schemas import TABLES
 from prorrata.sources.store import Store, Tables
@@ -103,25 +104,43 @@ class Books:
         return Books(self.spark, read)
 
     def of_consortium(self, consortium: int | None) -> Books:
-        """Only one building with its units and statements; everything for None."""
+        """Only one building with its units, statements, charges and payments; all for None."""
         if consortium is None:
             return self
         belongs = F.col("id_consorcio") == consortium
-        return self.where(
-            consorcio=F.col("id") == consortium, unidad_funcional=belongs, expensa=belongs
+        return (
+            self.where(consorcio=F.col("id") == consortium)
+            .where(unidad_funcional=belongs, expensa=belongs)
+            ._following("gasto", "id_expensa", lambda books: books.statements)
+            ._following("pago", "id_uf", lambda books: books.units)
         )
 
     def of_unit(self, unit: int | None) -> Books:
-        """Only one unit with its payments; everything for None."""
+        """Only one unit with its payments and its building's charges; all for None."""
         if unit is None:
             return self
-        return self.where(unidad_funcional=F.col("id") == unit, pago=F.col("id_uf") == unit)
+        chosen = self.where(unidad_funcional=F.col("id") == unit, pago=F.col("id_uf") == unit)
+        return chosen._billed_to_units()
 
     def of_holder(self, dni: int | None) -> Books:
-        """Only one person with their units; everything for None."""
+        """Only one person's units with their payments and buildings' charges; all for None."""
         if dni is None:
             return self
-        return self.where(persona=F.col("dni") == dni, unidad_funcional=F.col("dni_persona") == dni)
+        held = self.where(persona=F.col("dni") == dni, unidad_funcional=F.col("dni_persona") == dni)
+        return held._billed_to_units()._following("pago", "id_uf", lambda books: books.units)
+
+    def _billed_to_units(self) -> Books:
+        billed = self._following("expensa", "id_consorcio", lambda books: books.units)
+        return billed._following("gasto", "id_expensa", lambda books: books.statements)
+
+    def _following(self, table: str, link: str, parents: Callable[[Books], DataFrame]) -> Books:
+        """These books with a table narrowed, when first used, to the rows of its parents."""
+
+        def read(name: str) -> DataFrame:
+            rows = self.table(name)
+            return referring_to(rows, parents(self), link) if name == table else rows
+
+        return Books(self.spark, read)
 
     def since(self, month: int) -> Books:
         """Only the statements and the dated payments from a month on."""

@@ -26,23 +26,21 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make a new file that appears whole or not at all. An existing one is never replaced."""
-    system, target = locate(spark, f"{folder}/{name}")
-    _, draft = locate(spark, f"{folder}/_{uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    """Make a new file that appears whole or not at all."""
+    draft = f"{folder}/_{uuid4().hex}"
+    system, path = locate(spark, draft)
+    with closing(system.create(path, False)) as stream:
         stream.write(text.encode("utf-8"))
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name}")
+    move(spark, draft, f"{folder}/{name}")
 
 
-def move_once(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a folder into place, unless that place is already taken."""
-    system, old = locate(spark, source)
+def move(spark: SparkSession, draft: str, destination: str) -> None:
+    """Put a finished file or folder in its place. Whatever is there already is never replaced."""
+    system, old = locate(spark, draft)
     _, new = locate(spark, destination)
-    if not system.exists(new):
-        system.mkdirs(new.getParent())
-        if not system.rename(old, new):
-            raise OSError(f"could not move {source} to {destination}")
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(destination)
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

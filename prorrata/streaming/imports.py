@@ -102,7 +102,7 @@ class BankPayments(StreamJob):
 class ChargeFiles(StreamJob):
     """Keeps each building's monthly ordinary total as the last charge file states it."""
 
-    output_mode = "update"
+    has_state = True
 
     def __init__(self, books: Books, store: Store, year: int) -> None:
         super().__init__(books, store)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from prorrata.session import fixed_partitions
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize, temporary_tables
 from prorrata.sources.store import Store, Tables
@@ -18,7 +20,7 @@ COMPACT_AFTER_BATCHES = 32
 
 
 class LiveTable:
-    """A stored table whose rows are replaced by key, at a cost that follows the change.
+    """A stored table whose rows are replaced by key, without writing the other rows again.
 
     An upsert appends the new rows of its keys with a higher version, and reading keeps each
     key's highest. Now and then the table is written afresh without the superseded rows.
@@ -71,7 +73,8 @@ class StreamJob(ABC):
     The checkpoint lies in the store's folder too, so a new job on that folder resumes.
     """
 
-    output_mode = "append"
+    # Whether `prepare` aggregates in Spark's state store; a batch is then the groups that changed.
+    has_state = False
     table: LiveTable | None = None
 
     def __init__(self, books: Books, store: Store) -> None:
@@ -95,16 +98,19 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the job's queries, with a trigger such as ``processingTime="1 minute"``."""
-        main = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        mode = "update" if self.has_state else "append"
+        main = self.prepare(*streams).writeStream.outputMode(mode)
         writers: dict[str, DataStreamWriter] = {"main": main.foreachBatch(self.publish_batch)}
         for name, rows in self.side_outputs(*streams).items():
             writers[name] = rows.writeStream.option("path", f"{self.store.folder}/{name}")
-        return [
-            (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=f"{self.store.folder}/_checkpoints/{name}"
-            )
-            for name, writer in writers.items()
-        ]
+        # A query's state keeps for good the number of partitions with which it first starts.
+        with fixed_partitions(self.books.spark) if self.has_state else nullcontext():
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start(
+                    checkpointLocation=f"{self.store.folder}/_checkpoints/{name}"
+                )
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -119,7 +125,7 @@ class StreamJob(ABC):
     @temporary_tables()
     def publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb a batch, unless it was published before a stop and is now being replayed."""
-        if self.output_mode != "append":
+        if self.has_state:
             # Spark commits its own state when the batch is computed: once, and also in a replay.
             batch = materialize(batch, self.books.spark)
         label = f"batch {batch_id}"

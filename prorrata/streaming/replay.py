@@ -1,8 +1,9 @@
-"""Running a streaming job over stored history, to fill its tables before it goes live."""
+"""Running a streaming job over stored history, to build or rebuild its tables."""
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,19 @@ from pyspark.sql import functions as F
 from prorrata.operators.series import split_at
 from prorrata.session import run_together
 from prorrata.sources import filesystem
+from prorrata.sources.store import Store
 from prorrata.streaming.job import StreamJob
 
+LABEL = "replay"
+
+
+class Extent(NamedTuple):
+    """A table's first and last position, a timestamp counting as its day, and its size."""
+
+    first: int
+    last: int
+    rows: int
+
 
 def replay(job: StreamJob, batches: int, *histories: tuple[DataFrame, str]) -> DataFrame:
     """Feed each table to the job in the order of its named column, and return the job's result.
@@ -22,30 +34,51 @@ def replay(job: StreamJob, batches: int, *histories: tuple[DataFrame, str]) -> D
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    spark, folder = job.books.spark, job.store.folder
-    staging = f"{folder}/_staging/{uuid4().hex}"
-    writes = (
-        partial(span.write.parquet, f"{staging}/{source}/span-{number}")
-        for source, history in enumerate(histories)
-        for number, span in enumerate(_spans(*history, batches))
-    )
-    run_together(spark, writes)
+    spark, store = job.books.spark, job.store
+    inbox, staging = f"{store.folder}/inbox", f"{store.folder}/_staging/{uuid4().hex}"
+    extents = [_extent(*history) for history in histories]
+    _claim(store, f"{LABEL} of {extents} in {batches} batches")
 
+    pending = {
+        f"{source}/span-{number}": span
+        for source, (history, extent) in enumerate(zip(histories, extents))
+        for number, span in enumerate(_spans(*history, extent, batches))
+        if not filesystem.list_names(spark, f"{inbox}/{source}/span-{number}")
+    }
+    run_together(spark, (partial(x.write.parquet, f"{staging}/{to}") for to, x in pending.items()))
     streams = [
-        spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox/{source}/*")
+        spark.readStream.schema(rows.schema).parquet(f"{inbox}/{source}/*")
         for source, (rows, _) in enumerate(histories)
     ]
     for number in range(batches):
-        for span in (f"{source}/span-{number}" for source in range(len(histories))):
-            filesystem.move_once(spark, f"{staging}/{span}", f"{folder}/inbox/{span}")
+        for span in (name for name in pending if name.endswith(f"-{number}")):
+            filesystem.move(spark, f"{staging}/{span}", f"{inbox}/{span}")
         job.catch_up(*streams)
     return job.result()
 
 
-def _spans(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut a table into equally long stretches of an integer column or of a timestamp's days."""
-    is_time = dict(rows.dtypes)[order].startswith("timestamp")
-    position = F.unix_date(F.to_date(order)) if is_time else F.col(order)
-    first, last = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
-    cuts = (F.lit(first + (last - first + 1) * number // count) for number in range(1, count))
-    return split_at(rows, order, [F.date_from_unix_date(cut) if is_time else cut for cut in cuts])
+def _claim(store: Store, label: str) -> None:
+    """Spans that were cut differently before would be lost or doubled, so refuse to mix them."""
+    earlier = [other for other in store.labels if other.startswith(LABEL)]
+    if not earlier:
+        store.publish(label)
+    elif earlier != [label]:
+        raise ValueError(f"{store.folder} holds a {earlier[0]}, not a {label}")
+
+
+def _extent(rows: DataFrame, order: str) -> Extent:
+    position = F.unix_date(F.to_date(order)) if _is_time(rows, order) else F.col(order)
+    ends = (F.zeroifnull(end(position)) for end in (F.min, F.max))
+    return Extent(*rows.agg(*ends, F.count("*")).first())
+
+
+def _spans(rows: DataFrame, order: str, extent: Extent, count: int) -> list[DataFrame]:
+    length = extent.last - extent.first + 1
+    cuts = [F.lit(extent.first + length * number // count) for number in range(1, count)]
+    if _is_time(rows, order):
+        cuts = [F.date_from_unix_date(cut) for cut in cuts]
+    return split_at(rows, order, cuts)
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return dict(rows.dtypes)[column].startswith("timestamp")

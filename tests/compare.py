@@ -15,6 +15,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start with, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str, **filters: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a copy of each table of the folder, filtered as named."""
     database = duckdb.connect()

@@ -185,6 +185,17 @@ def test_full_load_resumes_matches_step_by_step_sql_and_is_repeatable(
         assert tuples(again.read(name)) == tuples(store.read(name)), name
 
 
+def test_delivery_folders_are_merged_in_order_into_the_books_own_folder(spark, tables, tmp_path):
+    for delivery, email in ((10, "new@x.test"), (9, "old@x.test")):
+        file = tmp_path / "inbox" / f"entrega={delivery}" / "people.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"header\nAna;Paz;7;{email};;;0\n")
+    folder = tables()
+    log = imports.import_people(spark, folder, output_dir=folder, path=str(tmp_path / "inbox"))
+    assert tuples(log, "entrega", "accion") == [(9, "INSERT"), (10, "UPDATE")]
+    assert tuples(Books.open(spark, folder).people, "dni", "email") == [(7, "new@x.test")]
+
+
 def test_separator_and_first_row_are_parameters(spark, tables):
     folder = tables(archivo_pagos=[(1, "f", 1, "2025-09-02", "5|01/09/2025||10.00")])
     added = imports.import_bank_payments(spark, folder, separator="|", first_row=1)

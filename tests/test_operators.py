@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from prorrata.operators import fuzzy, graph, joins, merge, ordered, ranking, series
-from tests.compare import tuples
+from tests.compare import physical_plan, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -47,6 +47,12 @@ def test_sliced_measures_equal_plain_windows(spark, keys):
     assert tuples(result, *columns) == sorted(expected.collect())
 
 
+def test_slicing_works_with_the_partition_count_of_a_large_cluster(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    numbered = ordered.over_ordered(spark.range(300), [], ["id"], number=ordered.row_number())
+    assert tuples(numbered) == [(n, n + 1) for n in range(300)]
+
+
 def test_a_huge_group_is_spread_over_the_tasks(spark, configure):
     configure({**NO_COALESCING, "spark.sql.shuffle.partitions": "16"})
     rows = skewed_rows(spark, 40_000)
@@ -72,12 +78,21 @@ def test_lookup_lets_a_common_key_be_split(spark, configure):
     assert max(Counter(row[0] for row in placed).values()) < 60_000 / 5
 
 
+@pytest.mark.parametrize("parents, is_broadcast", [(5, True), (6, False)])
+def test_ids_are_broadcast_only_if_few(spark, configure, monkeypatch, parents, is_broadcast):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(joins, "MOST_IDS_TO_BROADCAST", 5)
+    kept = joins.referring_to(spark.range(100), spark.range(parents), "id")
+    assert ("Broadcast" in physical_plan(kept)) == is_broadcast
+    assert kept.count() == parents
+
+
 def test_top_k_keeps_few_rows_before_its_shuffle(spark, configure):
     configure(NO_BROADCASTS)
     joined = skewed_rows(spark, 1000).join(spark.range(26).selectExpr("int(id) AS key"), "key")
     best = ranking.top_k(joined, 2, [F.desc("id")], per=["key"])
     assert tuples(best.where("key = 0"), "puesto", "id") == [(1, 998), (2, 996)]
-    assert "2, Partial" in best._jdf.queryExecution().executedPlan().toString()
+    assert "2, Partial" in physical_plan(best)
 
 
 def test_upsert_overwrites_with_nulls_and_keeps_other_columns(spark):

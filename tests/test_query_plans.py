@@ -5,10 +5,11 @@ import re
 import pytest
 
 from prorrata.plans.catalog import JOBS
+from tests.compare import physical_plan
 
 
-def physical_plan(spark, name, data_dir, **parameters):
-    return JOBS[name](spark, data_dir, **parameters)._jdf.queryExecution().executedPlan().toString()
+def plan_of(spark, name, data_dir, **parameters):
+    return physical_plan(JOBS[name](spark, data_dir, **parameters))
 
 
 @pytest.fixture(autouse=True)
@@ -32,24 +33,24 @@ def as_if_every_table_were_large(configure):
     ],
 )
 def test_ranges_grids_and_fuzzy_matches_are_equi_joins(spark, small_dir, name):
-    assert not re.search("Cartesian|NestedLoop", physical_plan(spark, name, small_dir))
+    assert not re.search("Cartesian|NestedLoop", plan_of(spark, name, small_dir))
 
 
 @pytest.mark.parametrize(
     "name", ["weekly_cash_flow", "monthly_by_department", "top_months", "financial_state"]
 )
 def test_the_period_and_the_columns_reach_the_payment_scan(spark, small_dir, name):
-    (scan,) = re.findall(r"FileScan .*pago\.parquet.*", physical_plan(spark, name, small_dir))
+    (scan,) = re.findall(r"FileScan .*pago\.parquet.*", plan_of(spark, name, small_dir))
     assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(fecha", scan)
     assert "ReadSchema: struct<id_uf:bigint,fecha:date,importe:decimal(18,2)>" in scan
 
 
 def test_one_building_is_filtered_at_the_scans(spark, small_dir):
-    plan = physical_plan(spark, "top_debtors", small_dir, consortium=3)
+    plan = plan_of(spark, "top_debtors", small_dir, consortium=3)
     scans = re.findall(r"FileScan .*(?:expensa|unidad_funcional)\.parquet.*", plan)
     assert scans and all("EqualTo(id_consorcio,3)" in scan for scan in scans)
 
 
 def test_converting_to_dollars_does_not_shuffle_the_payments(spark, small_dir):
-    plan = physical_plan(spark, "payments_in_dollars", small_dir)
+    plan = plan_of(spark, "payments_in_dollars", small_dir)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

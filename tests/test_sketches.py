@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from prorrata import Store
 from prorrata.plans import analytics
-from tests.compare import connect
+from tests.compare import connect, tuples
 from tests.tables import staged_lines
 
 
@@ -24,6 +25,19 @@ def test_paying_units_are_within_five_percent(spark, medium_dir):
         assert row.paying_units == pytest.approx(len({*units[row.period]}), rel=0.05, abs=2)
 
 
+def test_many_units_are_estimated_alike_whatever_the_order_and_repeats(spark, tables, output):
+    def estimates(units):
+        rows = [(n, x, f"2025-0{x % 2 + 1}-01", 1, "2025-03-01") for n, x in enumerate(units)]
+        periods = analytics.approx_paying_units(spark, tables(pago=rows), output)
+        return dict(tuples(periods, "period", "paying_units"))
+
+    once = estimates(range(100_000))
+    assert (once["2025-01"], once["ALL"]) == pytest.approx((50_000, 100_000), rel=0.05)
+    assert estimates([*reversed(range(100_000)), *range(20_000)]) == once
+    stored = Store(spark, output).read("unit_sketches").collect()
+    assert [len(row.sketch) < 132_000 for row in stored] == [True, True]
+
+
 def test_quantiles_are_actual_values_of_nearly_the_right_rank(spark, tables):
     many = [
         (n, 1, "2025-01-01", Decimal(n * n % 999_983 - 5000) / 100, f"2025-01-{n % 28 + 1:02d}")

@@ -94,6 +94,12 @@ def test_a_late_payment_joins_two_spells(spark, tables):
     ]
 
 
+def test_a_replay_refuses_to_resume_with_another_cut(spark, interrupted, awkward_dir):
+    _, store = interrupted["stream_payment_spells"]
+    with pytest.raises(ValueError, match="in 4 batches"):
+        streams.stream_payment_spells(spark, awkward_dir, store.folder, batches=5)
+
+
 def test_no_input_gives_no_rows(spark, tables):
     results = run_together(spark, (partial(JOBS[x], spark, tables(), batches=1) for x in STREAMS))
     assert [result.count() for result in results] == [0] * len(STREAMS)
