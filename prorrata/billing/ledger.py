@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import unit_dues
 from prorrata.accounts.paid import paid_by_unit
-from prorrata.functions.calendar import day_of, month_index, year_and_month
-from prorrata.functions.money import cents, or_zero, total
+from prorrata.functions.calendar import MONTHS_IN_CALENDAR, day_of, month_index, year_and_month
+from prorrata.functions.money import CENT, cents, or_zero, total
 from prorrata.operators.joins import lookup
-from prorrata.operators.ordered import over_ordered, row_number, running_sum
+from prorrata.operators.ordered import over_ordered, row_number, running_sum, search_sorted
 from prorrata.sources.books import Books
 
 # Columns of the aging report, each with the least age in months that it holds.
@@ -46,31 +46,36 @@ def payment_application(books: Books) -> DataFrame:
     """Apply each payment to its unit's oldest open dues.
 
     Laid end to end, a unit's dues cover one stretch of money and its payments another. What a
-    payment pays of a due is the overlap of their two pieces, so nothing has to be replayed.
-    The join tests a payment against one due per billed month, and emits only the overlaps.
+    payment pays of a due is the overlap of their two pieces, so nothing has to be replayed: each
+    payment looks up where its first and its last cent fall among the unit's billed months.
     """
     incoming = books.money_in().payments.dropna(subset="id_uf").drop("recibido")
     payments = over_ordered(incoming, ["id_uf"], ["fecha", "id"], paid_to=running_sum("importe"))
-    payments = payments.withColumn("paid_to", cents("paid_to")).withColumn(
-        "paid_from", cents(F.col("paid_to") - F.col("importe"))
-    )
-    dues = unit_dues(books).where(F.col("due") > 0)
-    dues = dues.select(
-        "id_uf",
-        "month",
-        cents(_owed_so_far() - F.col("due")).alias("owed_from"),
-        _owed_so_far().alias("owed_to"),
+    dues = F.sort_array(F.collect_list(F.struct("month", "owed")))
+    schedules = (
+        unit_dues(books)
+        .where(F.col("due") > 0)
+        .withColumn("owed", _owed_so_far())
+        .groupBy("id_uf")
+        .agg(dues["month"].alias("months"), dues["owed"].alias("owed"))
     )
-    overlap = F.least("paid_to", "owed_to") - F.greatest("paid_from", "owed_from")
+    paid_to = F.col("paid_to")
+    paid_from = paid_to - F.col("importe")
+    placed = lookup(payments, schedules, "id_uf", "inner")
+    placed = placed.withColumn("first_cent", cents(paid_from + F.lit(CENT)))
+    placed = search_sorted(placed, "owed", "first_cent", "first", MONTHS_IN_CALENDAR)
+    placed = search_sorted(placed, "owed", "paid_to", "last", MONTHS_IN_CALENDAR)
+
+    owed_from, owed_to = F.get("owed", F.col("due_no") - 1), F.get("owed", "due_no")
     return (
-        lookup(payments, dues, "id_uf", "inner")
-        .where((F.col("paid_from") < F.col("owed_to")) & (F.col("owed_from") < F.col("paid_to")))
+        placed.withColumn("due_no", F.explode(F.sequence("first", "last")))
+        .where(F.col("due_no") < F.size("months"))
         .select(
             F.col("id").alias("id_pago"),
-            *year_and_month(),
+            *year_and_month(F.get("months", "due_no")),
             "id_uf",
-            cents(overlap).alias("applied"),
-            (F.col("paid_to") >= F.col("owed_to")).alias("settles"),
+            cents(F.least(paid_to, owed_to) - F.greatest(paid_from, owed_from)).alias("applied"),
+            (paid_to >= owed_to).alias("settles"),
         )
     )
 

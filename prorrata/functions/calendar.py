@@ -30,6 +30,7 @@ MONTH_NAMES = {
 }
 
 SUNDAY, MONDAY = 1, 2
+MONTHS_IN_CALENDAR = 12 * date.max.year
 
 
 def month_index(year: Number, month: Number) -> Number:

@@ -88,8 +88,21 @@ def over_ordered(
     )
 
 
+def search_sorted(rows: DataFrame, array: str, value: str, found: str, longest: int) -> DataFrame:
+    """Add as `found` how many elements of a sorted array column are below `value`.
+
+    This is a binary search in generated code, for arrays of up to `longest` elements.
+    """
+    rows = rows.withColumn(found, F.lit(0))
+    for bit in (1 << power for power in reversed(range(longest.bit_length()))):
+        step = f"if(get({array}, {found} | {bit - 1}) < {value}, {found} | {bit}, {found})"
+        rows = rows.withColumn(found, F.expr(step))
+    # Written out in terms of its inputs, the result would triple in size with every step.
+    return with_columns_once(rows, **{found: F.col(found)})
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add whether the row's group `_is_cut`, and as `_slice` the number of cuts up to the row."""
+    """Add whether the row's group `_is_cut`, and as `_slice` the number of cuts below the row."""
     count = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
     # The row with the least hash in each bucket: unlike a random sample, this one comes out
     # the same however the rows are partitioned and however often a task is retried.
@@ -103,15 +116,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         sliced = rows.join(F.broadcast(cuts), list(keys), "left")
     else:
         sliced = rows.withColumn("_cuts", cuts.scalar())
-
-    sliced = sliced.withColumns({"_slice": F.lit(0), "_place": F.struct(*order)})
-    # A binary search, which settles the slice number one bit at a time.
-    for bit in (1 << power for power in reversed(range(count.bit_length()))):
-        step = f"if(get(_cuts, _slice | {bit - 1}) <= _place, _slice | {bit}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(step))
-    # The optimizer traces join keys back to their inputs, which would triple with every step.
-    searched = sliced.select(*rows.columns, "_slice", F.isnotnull("_cuts").alias("_is_cut"))
-    return with_columns_once(searched, _slice=F.col("_slice"))
+    sliced = sliced.withColumns({"_place": F.struct(*order), "_is_cut": F.isnotnull("_cuts")})
+    return search_sorted(sliced, "_cuts", "_place", "_slice", count).drop("_cuts", "_place")
 
 
 def _carry(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:

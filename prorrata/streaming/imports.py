@@ -36,9 +36,6 @@ class PeopleMerge(StreamJob):
             self.store.publish("stored people", replace=table.upsert(stored))
         return table
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines
-
     def absorb(self, batch: DataFrame) -> Tables:
         checked = materialize(people.check_people(batch))
         kept = people.kept_people(checked)
@@ -56,9 +53,6 @@ class PeopleMerge(StreamJob):
             "people_quarantine": people.malformed_lines(checked),
         }
 
-    def result(self) -> DataFrame:
-        return self.table.rows()
-
 
 class BankPayments(StreamJob):
     """Stores each new payment of the bank's files once, and applies later corrections to it."""
@@ -141,6 +135,3 @@ class ChargeFiles(StreamJob):
         usable = with_consortium(batch, self.books, "name_key").dropna(subset=self.table.keys)
         change = (F.col("last.total") - F.col("first.total")).alias("total_change")
         return self.table.upsert(usable.select(*self.table.keys, "last.*", "versions", change))
-
-    def result(self) -> DataFrame:
-        return self.table.rows()

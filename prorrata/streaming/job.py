@@ -80,17 +80,18 @@ class StreamJob(ABC):
     def __init__(self, books: Books, store: Store) -> None:
         self.books, self.store = books, store
 
-    @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming query, from the input streams to what `absorb` gets."""
+        """The streaming query from the inputs to what `absorb` gets; by default the only input."""
+        (stream,) = streams
+        return stream
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> Tables:
         """The rows that a batch appends to each of the job's tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main output as it stands."""
+        """The job's main output as it stands; by default its live table."""
+        return self.table.rows()
 
     def side_outputs(self, *streams: DataFrame) -> Tables:
         """Streams to write as they are, each to a Parquet folder of its name."""

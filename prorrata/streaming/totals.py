@@ -31,9 +31,6 @@ class WeeklyCollection(StreamJob):
         )
         return LiveTable(self.store, "weekly_totals", ["id_consorcio", "anio", "semana"], schema)
 
-    def prepare(self, payments: DataFrame) -> DataFrame:
-        return payments
-
     def absorb(self, batch: DataFrame) -> Tables:
         late = F.col("late")
         arrived = paid_by_consortium(
@@ -53,9 +50,6 @@ class WeeklyCollection(StreamJob):
         set_aside = placed.where(F.isnull("fecha") | F.isnull("id_consorcio")).select(batch.columns)
         return {**self.table.upsert(self.table.plus(changes)), "set_aside": set_aside}
 
-    def result(self) -> DataFrame:
-        return self.table.rows()
-
 
 class UnitBalances(StreamJob):
     """Each unit's exact balance, from a stream of charges and a stream of payments."""
@@ -92,9 +86,6 @@ class UnitBalances(StreamJob):
         balances = self.table.plus(changes, greatest=["last_payment"])
         return self.table.upsert(balances.withColumn("balance", F.col("billed") - F.col("paid")))
 
-    def result(self) -> DataFrame:
-        return self.table.rows()
-
 
 class PaymentSpells(StreamJob):
     """Each unit's spells of regular paying. A late payment may extend a spell or join two."""
@@ -128,6 +119,3 @@ class PaymentSpells(StreamJob):
             )
         )
         return self.table.upsert(spells)
-
-    def result(self) -> DataFrame:
-        return self.table.rows()
