@@ -1,6 +1,6 @@
 """What was paid. A payment belongs to the month of its date; no column leads to a statement.
 
-Payments are summed per unit before any join, which reduces a unit with a great share of all
+Payments are summed before they are shuffled, which reduces a unit with a great share of all
 payments to one row per day or month.
 """
 
@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import BUILDING_MONTH, unit_dues
+from prorrata.accounts.billed import unit_dues
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import cents, or_zero
-from prorrata.operators.joins import lookup
+from prorrata.operators.joins import fits_broadcast
 from prorrata.sources.books import Books
 
 
@@ -30,18 +30,24 @@ def paid_by_unit(books: Books, **grain: Column) -> DataFrame:
     )
 
 
-def paid_by_unit_in(books: Books, months: DataFrame, **grain: Column) -> DataFrame:
-    """`paid_by_unit` per month, joined to its building's row in a table of building months."""
-    paid = paid_by_unit(books, month=month_of("fecha"), **grain)
-    placed = paid.join(books.units.select("id_uf", "id_consorcio"), "id_uf")
-    return lookup(placed, months, BUILDING_MONTH, "inner")
+def placed_sums(books: Books, **grain: Column) -> DataFrame:
+    """Partial sums with the columns of `paid_by_unit` and the `id_consorcio`, to add up further.
+
+    If the units fit a broadcast, each payment is its own partial sum and nothing is shuffled.
+    """
+    units = books.units.select("id_uf", "id_consorcio")
+    if not fits_broadcast(units):
+        return paid_by_unit(books, **grain).join(units, "id_uf", "left")
+    day = F.col("fecha")
+    single = {"payments": F.lit(1), "paid": F.col("importe"), "first_paid": day, "last_paid": day}
+    payments = books.payments.withColumns(grain | single).select("id_uf", *grain, *single)
+    return payments.join(F.broadcast(units), "id_uf", "left")
 
 
 def paid_by_consortium(books: Books, **grain: Column) -> DataFrame:
     """`paid_by_unit` per `id_consorcio`, which is null for the payments of no known unit."""
     return (
-        paid_by_unit(books, **grain)
-        .join(books.units.select("id_uf", "id_consorcio"), "id_uf", "left")
+        placed_sums(books, **grain)
         .groupBy("id_consorcio", *grain)
         .agg(
             F.sum("payments").alias("payments"),

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts import billed
 from prorrata.accounts.billed import BUILDING_MONTH
-from prorrata.accounts.paid import monthly_collections, paid_by_consortium, paid_by_unit_in
-from prorrata.functions.calendar import calendar_week, day_of, month_range, year_and_month
+from prorrata.accounts.paid import monthly_collections, paid_by_consortium, placed_sums
+from prorrata.functions.calendar import calendar_week, day_of, month_of, month_range, year_and_month
 from prorrata.functions.money import cents, divide_to_cents, or_zero, total
 from prorrata.functions.text import first_label
+from prorrata.operators.joins import lookup
 from prorrata.sources.books import Books
 
 RATE_MONTHS = 12
@@ -98,8 +99,9 @@ def punctuality(books: Books) -> DataFrame:
     }
     sums = ("on_time", "in_grace", "late", "unclassified")
     weighted_days = F.sum(F.col("paid") * F.datediff(day, "first_due")).cast("double")
+    paid = placed_sums(books.money_in(), month=month_of(day), fecha=day)
     collected = (
-        paid_by_unit_in(books.money_in(), months, fecha=day)
+        lookup(paid, months, BUILDING_MONTH, "inner")
         .withColumn("timing", first_label(timings, default="late"))
         .groupBy(*BUILDING_MONTH)
         .agg(

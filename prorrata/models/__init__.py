@@ -1,6 +1,5 @@
-"""Models learned from the books.
+"""Models learned from the books. The same tables give the same model, however partitioned.
 
-Spark reduces the tables to a summary of bounded size, the model is fitted on that, and scoring
-runs over all rows again. Fitting therefore costs the same at any scale, and the same tables give
-the same model however they are partitioned.
+Where fitting is iterative, Spark first reduces the tables to a weighted summary of bounded size,
+so it costs the same at any scale. Scoring then runs over all rows.
 """

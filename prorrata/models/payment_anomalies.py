@@ -24,7 +24,6 @@ LEAST_SPREAD = {"size": 0.1, "day": 3.0}
 LEAST_HISTORY = 5
 # The score of a signal that cannot be measured: no date, or no positive amount.
 UNMEASURABLE_SCORE = 10.0
-QUARTILE_ACCURACY = 1000
 
 
 def payment_signals(books: Books) -> DataFrame:
@@ -58,9 +57,10 @@ def payment_signals(books: Books) -> DataFrame:
 def anomaly_scores(books: Books) -> DataFrame:
     """Every payment with what is usual for its unit, a `score`, and the main `reason` for it."""
     signals = materialize(payment_signals(books))
+    # In thousandths a signal has few distinct values, so exact quartiles need little memory.
     quartiles = F.struct(
         *(
-            F.percentile_approx(name, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(name)
+            F.percentile(F.rint(F.col(name) * 1000) / 1000, [0.25, 0.5, 0.75]).alias(name)
             for name in LEAST_SPREAD
         )
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from prorrata.operators.layout import forget_partitioning
 
-MOST_IDS_TO_BROADCAST = 1_000_000
+# Some tens of megabytes per executor.
+MOST_IDS_TO_BROADCAST = 2_000_000
 
 
 def lookup(
@@ -25,6 +26,11 @@ def lookup(
     return rows.join(forget_partitioning(summary), keys, how)
 
 
+def fits_broadcast(ids: DataFrame) -> bool:
+    """Whether a table of one or two id columns has few enough rows, by counting them."""
+    return ids.count() <= MOST_IDS_TO_BROADCAST
+
+
 def referring_to(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id is among those of `parents`, which a filter has usually made few.
 
@@ -32,8 +38,7 @@ def referring_to(rows: DataFrame, parents: DataFrame, id_column: str) -> DataFra
     narrowed at its scan, while more take an ordinary join.
     """
     ids = parents.select(id_column)
-    is_small = ids.count() <= MOST_IDS_TO_BROADCAST
-    kept = rows.join(F.broadcast(ids) if is_small else ids, id_column, "left_semi")
+    kept = rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, id_column, "left_semi")
     return kept.select(rows.columns)
 
 

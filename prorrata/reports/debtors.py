@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import BUILDING_MONTH, charged_statements, held_units
-from prorrata.accounts.paid import paid_by_unit_in
+from prorrata.accounts.paid import placed_sums
 from prorrata.accounts.rates import daily_rates
+from prorrata.functions.calendar import month_of
 from prorrata.functions.money import EXACT_FEE, divide_to_cents, exact_share, late_fee, or_zero
 from prorrata.functions.text import spaced
+from prorrata.operators.joins import lookup
 from prorrata.operators.ranking import top_k
 from prorrata.sources.books import Books
 from prorrata.sources.xml import write_empty_xml, write_xml, xml_decimal, xml_text
@@ -43,7 +45,7 @@ def statement_debts(books: Books) -> DataFrame:
     statements, units = charged_statements(books), held_units(books)
     per_month = statements.groupBy(BUILDING_MONTH).agg(F.count("*").alias("times"))
     paid = (
-        paid_by_unit_in(books, per_month)
+        lookup(placed_sums(books, month=month_of("fecha")), per_month, BUILDING_MONTH, "inner")
         .groupBy("id_uf")
         .agg(
             F.sum(F.col("paid") * F.col("times")).alias("paid"),

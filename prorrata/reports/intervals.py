@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import BUILDING_MONTH, is_ordinary
-from prorrata.accounts.paid import paid_by_unit_in
+from prorrata.accounts.paid import paid_by_unit
 from prorrata.functions import quotient
+from prorrata.functions.calendar import month_of
 from prorrata.functions.text import spaced
 from prorrata.operators.joins import lookup
 from prorrata.operators.layout import spread
@@ -101,7 +102,9 @@ def _numbered_days(books: Books) -> DataFrame:
     whole_unit = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     payments, dated = F.col("payments"), F.col("dated_charges")
     rows = payments * F.col("charges")
-    days = paid_by_unit_in(books, months, fecha=F.col("fecha")).withColumns(
+    paid = paid_by_unit(books, month=month_of("fecha"), fecha=F.col("fecha"))
+    placed = paid.join(books.units.select("id_uf", "id_consorcio"), "id_uf")
+    days = lookup(placed, months, BUILDING_MONTH, "inner").withColumns(
         {"last": F.sum(rows).over(by_day), "previous_day": F.lag("fecha").over(by_day)}
     )
 

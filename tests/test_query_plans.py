@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from prorrata.operators import joins
 from prorrata.plans.catalog import JOBS
-from tests.compare import physical_plan
+from tests.compare import assert_matches_sql, physical_plan
 
 
 def plan_of(spark, name, data_dir, **parameters):
@@ -13,7 +14,8 @@ def plan_of(spark, name, data_dir, **parameters):
 
 
 @pytest.fixture(autouse=True)
-def as_if_every_table_were_large(configure):
+def as_if_every_table_were_large(configure, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_IDS_TO_BROADCAST", 0)
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
     )
@@ -54,3 +56,19 @@ def test_one_building_is_filtered_at_the_scans(spark, small_dir):
 def test_converting_to_dollars_does_not_shuffle_the_payments(spark, small_dir):
     plan = plan_of(spark, "payments_in_dollars", small_dir)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weekly_cash_flow",
+        "weekly_cash_flow_filtered",
+        "top_months",
+        "top_debtors",
+        "collection_punctuality",
+    ],
+)
+def test_the_plan_for_many_units_broadcasts_nothing_and_gives_the_same(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert "Broadcast" not in physical_plan(result)
+    assert_matches_sql(result, name, awkward_dir)
