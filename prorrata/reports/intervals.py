@@ -38,12 +38,11 @@ def interval_spans(books: Books, only_with_interval: bool = True) -> DataFrame:
     A unit's first row has no interval. It is left out by default, and never enters the means.
     """
     days = _numbered_days(books).join(_described_units(books), "id_uf")
-    own_due_date = F.col("position").isNotNull()
-    spans = days.join(_charges_with_own_due_date(books), BUILDING_MONTH, "left").withColumns(
+    spans = lookup(days, _due_dates(books), BUILDING_MONTH, "inner").withColumns(
         {
             "first": F.col("day_start") + F.coalesce("position", F.lit(1)) - 1,
-            "step": F.when(own_due_date, F.col("charges")).otherwise(1),
-            "vencimiento": F.when(own_due_date, F.col("first_due")).otherwise(F.col("opening_due")),
+            "step": F.when(F.isnotnull("position"), F.col("charges")).otherwise(1),
+            "vencimiento": F.col("first_due"),
         }
     )
     if only_with_interval:
@@ -130,13 +129,14 @@ def _numbered_days(books: Books) -> DataFrame:
     )
 
 
-def _charges_with_own_due_date(books: Books) -> DataFrame:
-    """The `position` of each ordinary charge in a month whose statements differ in due date."""
-    months = consensus(books.statements, BUILDING_MONTH, ["first_due"]).where(~F.col("agreed"))
-    statements = lookup(books.statements, months, BUILDING_MONTH, "left_semi")
-    charges = books.charges.where(is_ordinary()).join(statements, "id_expensa")
+def _due_dates(books: Books) -> DataFrame:
+    """Each month's `first_due`; where its statements differ, that of each charge's `position`."""
+    months = consensus(books.statements, BUILDING_MONTH, ["first_due"])
+    differing = lookup(books.statements, months.where(~F.col("agreed")), BUILDING_MONTH, "semi")
+    charges = books.charges.where(is_ordinary()).join(differing, "id_expensa")
     charges = charges.select(*BUILDING_MONTH, "id", "first_due")
-    return over_ordered(charges, BUILDING_MONTH, ["id"], position=row_number())
+    by_charge = over_ordered(charges, BUILDING_MONTH, ["id"], position=row_number())
+    return by_charge.unionByName(months.where("agreed"), allowMissingColumns=True)
 
 
 def _cut(spans: DataFrame, size: int) -> DataFrame:
