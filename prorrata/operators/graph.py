@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from prorrata.operators.joins import lookup
 from prorrata.operators.merge import repeated_keys
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the bigint edges `a`-`b` with a `component`, one of its members.
 
@@ -70,6 +71,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+@keeps_only_result
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that can reach a source: the least `hops`, and the lowest such `source`.
 

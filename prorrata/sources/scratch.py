@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 from tempfile import TemporaryDirectory
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from prorrata.session import is_local
 from prorrata.sources import filesystem
 
+P = ParamSpec("P")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -52,6 +55,18 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
+def keeps_only_result(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function materialize its result and then remove the tables it needed on the way."""
+
+    @wraps(build)
+    def run(*args: P.args, **options: P.kwargs) -> DataFrame:
+        outside = copy_context()
+        with temporary_tables():
+            return outside.run(materialize, build(*args, **options))
+
+    return run
+
+
 def _remove_own_table(spark: SparkSession, path: str) -> None:
     system, folder = filesystem.locate(spark, path)
     system.delete(folder, True)
