@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,8 +50,11 @@ STRICT_WORDS = WordRule(loose=False)
 LOOSE_WORDS = WordRule(loose=True)
 
 
-def hashed_words(folded: Ragged) -> Ragged:
-    """One hash per word of each folded text, in order. Every byte of a word counts."""
+def hashed_words(folded: Ragged, stems: Sequence[int] = ()) -> Ragged:
+    """One hash per word of each folded text, in order. Every byte of a word counts.
+
+    After it comes, for each length of up to 8 in `stems`, the hash of its first so many bytes.
+    """
     inside = folded.values != SPACE
     before, after = np.append(False, inside), np.append(inside, False)
     cut = ~(before & after)
@@ -70,7 +74,10 @@ def hashed_words(folded: Ragged) -> Ragged:
     word, depth = np.repeat(longer, further), 8 * ranges(1, further)
     tails = chunks(starts[word] + depth, lengths[word] - depth)
     np.add.at(hashes, word, mix(tails + depth.astype(np.uint64) * GOLDEN))
-    return Ragged(mix(hashes), np.searchsorted(starts, folded.bounds))
+    stem_lengths = (np.minimum(lengths, stem) for stem in stems)
+    forms = [hashes, *(mix(chunks(starts, size)) + size.astype(np.uint64) for size in stem_lengths)]
+    bounds = np.searchsorted(starts, folded.bounds) * len(forms)
+    return Ragged(mix(np.column_stack(forms).ravel()), bounds)
 
 
 def shingle_sets(words: Ragged, width: int) -> Ragged:
