@@ -9,12 +9,21 @@ from prorrata.llm.corpus import keyed_texts, text_or_empty
 from prorrata.llm.decontamination import contamination
 from prorrata.llm.domain_classifier import train_domain_classifier
 from prorrata.llm.exact_dedup import duplicate_groups
+from prorrata.llm.identifiers import IDENTIFIERS
 from prorrata.llm.jaccard_join import similarity_groups
 from prorrata.llm.language_id import identify_languages, train_language_model
 from prorrata.llm.mixing import mixing_rates
+from prorrata.llm.pii import sanitise
 from prorrata.llm.sharding import assign_shards, shard_of_document
+from prorrata.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
+from prorrata.llm.token_store import read_token_store, write_token_store
+from prorrata.llm.toxicity import score_toxicity, train_toxicity_model
+from prorrata.operators.joins import fits_broadcast
+from prorrata.sources.scratch import scratch_folder
 
 SHARDS = 16
+TOKEN_LIMIT = 512
+END_ID = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -47,11 +56,49 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identifiers, counted by kind, and all spans that sanitising replaces."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    identifiers = F.filter("spans", lambda span: span["kind"] != "term")
+    return sanitise(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(count(known.kind).alias(f"n_{known.kind}") for known in IDENTIFIERS),
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains an item of `benchmark`."""
     return contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the rows of `labels` that are not held out."""
+    docs = read_table(spark, data_dir).select("doc_id", "text", held_out().alias("held_out"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    labelled = docs.join(F.broadcast(labels) if fits_broadcast(labels) else labels, "doc_id")
+    return score_toxicity(docs, train_toxicity_model(labelled)).drop("text")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, and how many of its characters fit a limit of 512 tokens."""
+    return with_prefix_counts(read_table(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
+        total_tokens().alias("n_tokens"),
+        (total_tokens() > TOKEN_LIMIT).alias("over_limit"),
+        longest_prefix_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: five-word shingles, similarity 0.8 or more."""
     return similarity_groups(read_table(spark, data_dir))
@@ -67,3 +114,10 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return assign_shards(sized, SHARDS).withColumn("grown_shard", shard_of_document(SHARDS + 1))
+
+
+def token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token ids, and give each document's place and checksum as read back."""
+    path = output_dir or scratch_folder(spark, "tokens")
+    write_token_store(read_table(spark, data_dir), path, END_ID)
+    return read_token_store(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
