@@ -88,9 +88,9 @@ def shingle_sets(words: Ragged, width: int) -> Ragged:
     sizes = words.sizes
     padded = np.insert(words.values, np.repeat(words.bounds[1:], width - 1), 0)
     rolled = padded.copy()
-    for step in range(1, width):
-        rolled *= GOLDEN
-        rolled[:-step] += padded[step:]
+    # Padding adds nothing, so a short text hashes as the same words do under a narrower width.
+    for _ in range(width - 1):
+        rolled[:-1] = padded[:-1] + rolled[1:] * GOLDEN
     counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
     firsts = words.bounds[:-1] + (width - 1) * np.arange(len(words))
     return distinct_per_row(Ragged(mix(rolled[ranges(firsts, counts)]), bounds_of(counts)))
