@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from prorrata.accounts.billed import unit_dues
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import cents, or_zero
-from prorrata.operators.joins import fits_broadcast
 from prorrata.sources.books import Books
 
 
@@ -31,17 +30,9 @@ def paid_by_unit(books: Books, **grain: Column) -> DataFrame:
 
 
 def placed_sums(books: Books, **grain: Column) -> DataFrame:
-    """Partial sums with the columns of `paid_by_unit` and the `id_consorcio`, to add up further.
-
-    If the units fit a broadcast, each payment is its own partial sum and nothing is shuffled.
-    """
+    """`paid_by_unit` with each unit's `id_consorcio`, which is null for an unknown unit."""
     units = books.units.select("id_uf", "id_consorcio")
-    if not fits_broadcast(units):
-        return paid_by_unit(books, **grain).join(units, "id_uf", "left")
-    day = F.col("fecha")
-    single = {"payments": F.lit(1), "paid": F.col("importe"), "first_paid": day, "last_paid": day}
-    payments = books.payments.withColumns(grain | single).select("id_uf", *grain, *single)
-    return payments.join(F.broadcast(units), "id_uf", "left")
+    return paid_by_unit(books, **grain).join(units, "id_uf", "left")
 
 
 def paid_by_consortium(books: Books, **grain: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from prorrata.plans.outputs import output_store
 from prorrata.reports import all_reports, debtors, intervals, matrices, weekly
 from prorrata.reports import top_months as months
 from prorrata.sources.books import Books
+from prorrata.sources.scratch import materialize
 
 STANDARD = all_reports.ReportParameters(date(2023, 1, 1), date(2025, 12, 31), year=2025)
 
@@ -133,6 +134,18 @@ def top_debtors_by_consortium(
     return debtors.top_debtors_by_consortium(Books.open(spark, data_dir).of_period(year, month))
 
 
+def top_debtors_month_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    consortium: int | None = None,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame:
+    """The three holders with the largest late fee of any one month, and how to reach them."""
+    books = Books.open(spark, data_dir).of_consortium(consortium).of_period(year, month)
+    return debtors.top_debtors_month_by_month(books)
+
+
 def payment_intervals(
     spark: SparkSession,
     data_dir: str,
@@ -143,7 +156,7 @@ def payment_intervals(
 ) -> DataFrame:
     """The days between each unit's payments of ordinary charges, their delay, and both means."""
     books = Books.open(spark, data_dir).of_period(year).of_consortium(consortium).of_holder(holder)
-    return intervals.interval_rows(intervals.interval_spans(books, only_with_interval))
+    return intervals.interval_rows(materialize(intervals.interval_spans(books, only_with_interval)))
 
 
 def payment_intervals_of_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from prorrata.accounts.billed import BUILDING_MONTH, charged_statements, held_units
 from prorrata.accounts.paid import placed_sums
 from prorrata.accounts.rates import daily_rates
+from prorrata.billing.arrears import arrears_by_unit_month
 from prorrata.functions.calendar import month_of
-from prorrata.functions.money import EXACT_FEE, divide_to_cents, exact_share, late_fee, or_zero
+from prorrata.functions.money import (
+    EXACT_FEE,
+    cents,
+    divide_to_cents,
+    exact_share,
+    late_fee,
+    or_zero,
+)
 from prorrata.functions.text import spaced
 from prorrata.operators.joins import lookup
 from prorrata.operators.ranking import top_k
 from prorrata.sources.books import Books
+from prorrata.sources.scratch import materialize
 from prorrata.sources.xml import write_empty_xml, write_xml, xml_decimal, xml_text
 
 LISTED_DEBTORS = 3
@@ -42,7 +51,8 @@ def statement_debts(books: Books) -> DataFrame:
     Every statement is set against the unit's payments over all the months in `books`, counted
     once per statement of their month. Narrow the books to one month to see that month alone.
     """
-    statements, units = charged_statements(books), held_units(books)
+    statements = charged_statements(books).select(*books.statements.columns, "charged")
+    statements, units = materialize(statements), held_units(books)
     per_month = statements.groupBy(BUILDING_MONTH).agg(F.count("*").alias("times"))
     paid = (
         lookup(placed_sums(books, month=month_of("fecha")), per_month, BUILDING_MONTH, "inner")
@@ -78,6 +88,21 @@ def top_debtors_by_consortium(books: Books) -> DataFrame:
     return worst.select("id_consorcio", "puesto", "id_uf", "id_expensa", "dni", *AMOUNTS)
 
 
+def top_debtors_month_by_month(books: Books) -> DataFrame:
+    """The three holders with the largest late fee of a single month, on its own payments."""
+    order = [F.desc("late_fee"), "id_uf", "anio", "mes"]
+    months = arrears_by_unit_month(books).join(held_units(books).select("id_uf", "dni"), "id_uf")
+    worst_of_holder = top_k(months, 1, order, per=["dni"])
+    amounts = (cents(F.col("due") - F.col("paid")), F.col("late_fee"), F.col("total_pending"))
+    return (
+        top_k(worst_of_holder, LISTED_DEBTORS, order)
+        .withColumns(dict(zip(AMOUNTS, amounts)))
+        .join(books.people, "dni")
+        .select("puesto", "id_uf", *CONTACT, "anio", "mes", *AMOUNTS)
+        .orderBy("puesto")
+    )
+
+
 def _worst_debts(books: Books, per: list[str]) -> DataFrame:
     fee, pending = F.col("morosidad_calculada"), F.col("share") - F.col("paid")
     order = [fee.desc_nulls_last(), "id_uf", "anio", "mes", "id_expensa"]

@@ -14,8 +14,7 @@ def plan_of(spark, name, data_dir, **parameters):
 
 
 @pytest.fixture(autouse=True)
-def as_if_every_table_were_large(configure, monkeypatch):
-    monkeypatch.setattr(joins, "MOST_IDS_TO_BROADCAST", 0)
+def as_if_every_table_were_large(configure):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
     )
@@ -53,6 +52,20 @@ def test_one_building_is_filtered_at_the_scans(spark, small_dir):
     assert scans and all("EqualTo(id_consorcio,3)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["top_debtors", "top_debtors_month_by_month", "collection_punctuality", "weekly_cash_flow"],
+)
+def test_payments_are_summed_before_their_first_shuffle(spark, small_dir, name):
+    above_scan, _ = re.split(r"FileScan .*pago\.parquet", plan_of(spark, name, small_dir))
+    below_shuffle = above_scan.rpartition("Exchange")[2]
+    assert "partial_sum" in below_shuffle and "Join" not in below_shuffle
+
+
+def test_the_debtor_report_reads_its_statement_sums_and_not_the_charges(spark, small_dir):
+    assert "gasto.parquet" not in plan_of(spark, "top_debtors", small_dir)
+
+
 def test_converting_to_dollars_does_not_shuffle_the_payments(spark, small_dir):
     plan = plan_of(spark, "payments_in_dollars", small_dir)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
@@ -68,7 +81,10 @@ def test_converting_to_dollars_does_not_shuffle_the_payments(spark, small_dir):
         "collection_punctuality",
     ],
 )
-def test_the_plan_for_many_units_broadcasts_nothing_and_gives_the_same(spark, awkward_dir, name):
+def test_the_plan_for_many_units_broadcasts_nothing_and_gives_the_same(
+    spark, awkward_dir, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MOST_IDS_TO_BROADCAST", 0)
     result = JOBS[name](spark, awkward_dir)
     assert "Broadcast" not in physical_plan(result)
     assert_matches_sql(result, name, awkward_dir)
