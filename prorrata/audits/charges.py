@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import BUILDING_MONTH, category, category_amounts, statement_months
 from prorrata.functions.calendar import year_and_month
-from prorrata.functions.money import cents
+from prorrata.functions.money import cents, divide_to_cents
 from prorrata.operators.joins import lookup
 from prorrata.sources.books import Books
 
@@ -34,18 +34,21 @@ def duplicate_charges(books: Books) -> DataFrame:
 
 
 def missing_charges(books: Books) -> DataFrame:
-    """Categories without an amount on a month's statement, though the months around it have one.
+    """Categories without an amount on a month's statement, though earlier and later ones have one.
 
-    The `expected` amount is the mean of those two months.
+    However long the gap, the `expected` amounts lie on the straight line between its two ends.
     """
     series = Window.partitionBy("id_consorcio", "category").orderBy("month")
-    skips_one = F.lead("month").over(series) == F.col("month") + 2
-    expected = cents((F.col("amount") + F.lead("amount").over(series)) / 2)
+    since, until, month = F.col("since"), F.col("until"), F.col("month")
+    between = F.col("amount") * (until - month) + F.col("next_amount") * (month - since)
+    ends = {"until": F.lead(month).over(series), "next_amount": F.lead("amount").over(series)}
     return (
         category_amounts(books)
-        .withColumn("expected", F.when(skips_one, expected))
+        .withColumns({"since": month, **ends})
+        .where(until > since + 1)
+        .withColumn("month", F.explode(F.sequence(since + 1, until - 1)))
+        .withColumn("expected", divide_to_cents(cents(between), until - since))
         .where(F.col("expected") > 0)
-        .withColumn("month", F.col("month") + 1)
         .join(statement_months(books), BUILDING_MONTH)
         .select("id_expensa", "category", "id_consorcio", *year_and_month(), "expected")
     )

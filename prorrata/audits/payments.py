@@ -93,23 +93,29 @@ def duplicate_payments(books: Books, within_days: int = 3) -> DataFrame:
 
 
 def reversals(books: Books) -> DataFrame:
-    """Each negative payment with the payment that it takes back, if there is one.
+    """Every negative payment with the payment that it takes back, if there is one.
 
-    That is the payment just before it among the unit's payments and reversals of the same size,
-    so none is taken back twice. On one day, payments come before reversals.
+    That is the unit's latest earlier payment of the same size that still stands, as a closing
+    bracket takes the nearest open one. On one day, payments come before reversals. A reversal
+    without a unit or a date cannot be paired.
     """
-    amount = F.col("importe")
-    movements = (
-        books.payments.dropna(subset=["id_uf", "fecha"])
-        .where(amount != 0)
-        .withColumns({"size": F.abs(amount), "reverses": amount < 0})
-    )
+    amount, same = F.col("importe"), ["id_uf", "size"]
+    payments = books.payments.drop("recibido").withColumn("size", F.abs(amount))
+    negative = payments.where(amount < 0)
+    reversed_sizes = negative.select(same).distinct()
+    movements = lookup(payments.dropna(subset="fecha"), reversed_sizes, same, "left_semi")
+    movements = materialize(movements.withColumn("reverses", amount < 0))
+
+    # A payment raises the count by one and a reversal lowers it. Those that cross one level
+    # alternate, so a reversal's payment is the movement before it on its level.
     order = ["fecha", "reverses", "id"]
-    before = max_before(F.struct(*order))
+    counted = over_ordered(movements, same, order, open=running_sum(F.signum(amount).cast("int")))
+    levels = materialize(counted.withColumn("level", F.col("open") + F.col("reverses").cast("int")))
+    paired = over_ordered(levels, [*same, "level"], order, undone=max_before(F.struct(*order)))
+    unplaced = negative.where(F.isnull("id_uf") | F.isnull("fecha"))
     return (
-        over_ordered(movements, ["id_uf", "size"], order, before=before)
-        .where("reverses")
-        .withColumn("undone", F.when(~F.col("before.reverses"), F.col("before")))
+        paired.where("reverses")
+        .unionByName(unplaced, allowMissingColumns=True)
         .select(
             "id", "id_uf", "fecha", "importe",
             F.col("undone.id").alias("reversed_id"),

@@ -1,19 +1,20 @@
 """A forecast of ordinary charges: each building's own level times its category's price path.
 
-The path is learned from all buildings together. A coming month moves as it did a year before,
-corrected by how much price growth has changed since, which carries both seasons and inflation.
+The path is learned from all buildings and all earlier months. A coming month moves as that month
+of the year has done, corrected by how price growth changes from year to year, which carries both
+seasons and inflation. Every centre is a median, so a spike in a few buildings moves nothing and a
+jump in most of them moves the path by all of it.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import category_amounts
-from prorrata.functions.calendar import month_of_year, month_range
+from prorrata.functions.calendar import month_of_year
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 from prorrata.sources.store import Store
@@ -22,55 +23,52 @@ log = logging.getLogger(__name__)
 
 SERIES = ["id_consorcio", "category"]
 HORIZON = 3
-RECENT_MONTHS = 6
-LEVEL_MONTHS = 12
-# A building whose amount doubles or halves in a month had a spike, not a price change.
-LARGEST_PRICE_STEP = math.log(2)
+# A month's say in a building's level halves in so many months, from this weight down to 1.
+HALF_LIFE, NEWEST_WEIGHT = 6, 1_000
 
 
 def price_paths(amounts: DataFrame, first: int) -> DataFrame:
     """The model: a `price` per category and month, learned before `first` and continued past it."""
-    month, amount = F.col("month"), F.col("amount")
-    start = first - 12 - RECENT_MONTHS
+    month, amount, step = F.col("month"), F.col("amount"), F.col("step")
     before = F.max(amount).over(Window.partitionBy(*SERIES).orderBy(month).rangeBetween(-1, -1))
-    history = amounts.where(month.between(start - 1, first - 1))
+    history = amounts.where(month < first)
     observed = (
         history.where(amount > 0)
-        .withColumn("step", F.log(amount) - F.log(before))
-        .where(F.abs("step") < LARGEST_PRICE_STEP)
+        # In ten-thousandths the steps have few distinct values, so their median needs little memory.
+        .withColumn("step", F.round(F.log(amount) - F.log(before), 4))
         .groupBy("category", month)
-        # A decimal mean does not depend on the order of the rows.
-        .agg(F.avg(F.col("step").cast("decimal(10,9)")).cast("double").alias("step"))
+        .agg(F.median(step).alias("step"))
     )
-    months = F.explode(month_range(start, first + HORIZON - 1)).alias("month")
-    grid = history.select("category").distinct().select("category", months)
-
-    category = Window.partitionBy("category")
-    step, last_year = F.col("step"), F.col("last_year")
-    recent_step = F.avg(F.when(month >= first - RECENT_MONTHS, step)).over(category.orderBy(month))
-    change_of_pace = F.avg(step - last_year).over(category.orderBy(month))
-    expected = F.coalesce(step, last_year + F.zeroifnull(change_of_pace), recent_step, F.lit(0.0))
+    months = F.explode(F.sequence("start", F.lit(first + HORIZON - 1))).alias("month")
+    grid = history.groupBy("category").agg(F.min(month).alias("start")).select("category", months)
+
+    def usual(value: Column, *per: Column) -> Column:
+        return F.median(value).over(Window.partitionBy("category", *per))
+
+    in_order = Window.partitionBy("category").orderBy(month)
+    seasonal = usual(step, month_of_year()) + F.zeroifnull(usual(step - F.col("last_year")))
     return (
         grid.join(observed, ["category", "month"], "left")
-        .withColumn("last_year", F.lag(step, 12).over(category.orderBy(month)))
-        .withColumn("step", expected)
-        .select("category", month, F.exp(F.sum(step).over(category.orderBy(month))).alias("price"))
+        .withColumn("last_year", F.lag(step, 12).over(in_order))
+        .withColumn("step", F.coalesce(step, seasonal, usual(step), F.lit(0.0)))
+        .select("category", month, F.exp(F.sum(step).over(in_order)).alias("price"))
     )
 
 
 def forecast(amounts: DataFrame, paths: DataFrame, first: int) -> DataFrame:
     """The coming months of every series billed in the quarter before `first`.
 
-    A series' level is the median of its last year's amounts at constant prices, which spikes
-    and skipped bills leave alone.
+    A series' level is the median of all its amounts at constant prices, the recent ones weighing
+    most, which spikes and skipped bills leave alone.
     """
     month = F.col("month")
+    weight = F.ceil(NEWEST_WEIGHT * F.pow(0.5, (first - 1 - month) / HALF_LIFE))
     levels = (
-        amounts.where(month.between(first - LEVEL_MONTHS, first - 1))
+        amounts.where(month < first)
         .join(paths, ["category", "month"])
         .groupBy(*SERIES)
         .agg(
-            F.median(F.col("amount") / F.col("price")).alias("level"),
+            F.percentile(F.col("amount") / F.col("price"), 0.5, weight).alias("level"),
             F.max_by("amount", month).alias("last_known"),
             F.max(month).alias("last_month"),
         )
@@ -96,8 +94,7 @@ def errors(checked: DataFrame) -> DataFrame:
 
 def charge_forecast(books: Books, store: Store, first: int) -> DataFrame:
     """Save the model, forecast the quarter from month `first`, and set it against the actuals."""
-    needed = books.since(first - 13 - RECENT_MONTHS).through(first + HORIZON - 1)
-    amounts = materialize(category_amounts(needed))
+    amounts = materialize(category_amounts(books.through(first + HORIZON - 1)))
     paths = store.save("forecast_model", price_paths(amounts, first))
     checked = (
         forecast(amounts, paths, first)

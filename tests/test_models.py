@@ -82,6 +82,27 @@ def test_forecast_covers_every_series_and_ignores_its_quarter(spark, awkward_dir
     assert tuples(blind.drop("actual")) == tuples(forecasts.drop("actual"))
 
 
+def test_a_price_jump_in_all_buildings_reaches_the_forecast_and_a_spike_does_not(spark, tables):
+    months = [(year, month) for year in range(2021, 2026) for month in range(1, 13)][:54]
+    statements = [(100 * b + n, b, *month) for b in range(5) for n, month in enumerate(months)]
+
+    def amount(building, *month):
+        spike = 10 if (building, month) == (0, (2025, 6)) else 1
+        return spike * (3000 if month >= (2025, 3) else 1000)
+
+    charges = [(row[0], row[0], 0, amount(*row[1:]), "SEGUROS") for row in statements]
+    forecasts = models.charge_forecast(spark, tables(expensa=statements, gasto=charges)).collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([3000] * 15, rel=0.001)
+
+
+def test_a_season_is_learned_from_all_earlier_years(spark, tables):
+    months = [(year, month) for year in (2020, 2021) for month in range(1, 13)] + [(2025, 6)]
+    statements = [(n, 1, *month) for n, month in enumerate(months)]
+    charges = [(n, n, 0, 200 if month == 8 else 100, "SEGUROS") for n, _, _, month in statements]
+    forecasts = models.charge_forecast(spark, tables(expensa=statements, gasto=charges))
+    assert [x for _, x in tuples(forecasts, "mes", "forecast")] == pytest.approx([100, 200, 100], 1e-3)
+
+
 def test_segments_are_tight_and_repeatable(spark, medium_dir, tmp_path, output, configure):
     segmented = models.payer_segments(spark, medium_dir, output).orderBy("id_uf").toPandas()
     exact = connect(medium_dir).sql(
