@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.functions.money import bare_amount, parse_typed_amount
+from prorrata.functions.money import bare_amount
 from prorrata.functions.text import first_label
-from prorrata.imports.charge_records import CONSORTIUM_KEY, ID_KEY, MONTH_KEY
+from prorrata.imports.charge_records import CONSORTIUM_KEY, ID_KEY, MONTH_KEY, json_amount
 from prorrata.sources import delimited, files
 from prorrata.sources.books import Books
 from prorrata.sources.json_arrays import read_records
@@ -60,7 +60,7 @@ def file_structure(books: Books) -> DataFrame:
 def amount_styles(monthly_files: DataFrame) -> DataFrame:
     """How each key of the monthly records writes its amounts, unknown keys included."""
     key, value = F.col("json_key"), F.col("value")
-    value_type, text = F.schema_of_variant(value), value.cast("string")
+    text = value.cast("string")
     styles = {
         "MISSING": value.isNull() | F.is_variant_null(value),
         "UNREADABLE": F.col("amount").isNull(),
@@ -71,7 +71,7 @@ def amount_styles(monthly_files: DataFrame) -> DataFrame:
         read_records(monthly_files, "map<string, variant>")
         .select("id_archivo", F.explode("record").alias("json_key", "value"))
         .where(~key.isin(ID_KEY, CONSORTIUM_KEY, MONTH_KEY))
-        .withColumn("amount", F.when(value_type == "STRING", parse_typed_amount(text)))
+        .withColumn("amount", json_amount(value))
         .groupBy(key, first_label(styles, default="WHOLE").alias("style"))
         .agg(
             key.isin(*CATEGORIES).alias("known"),

@@ -12,7 +12,7 @@ from prorrata.imports.references import units_by_bank_key
 from prorrata.operators.joins import lookup, within_span
 from prorrata.operators.layout import with_columns_once
 from prorrata.operators.merge import latest
-from prorrata.sources.books import Warehouse
+from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import PAYMENTS, Layout, quarantined
 from prorrata.sources.scratch import materialize, temporary_tables
 
@@ -47,6 +47,12 @@ def bank_view(checked: DataFrame) -> DataFrame:
     return latest(valid_lines(checked), ["id"], ARRIVAL_ORDER)
 
 
+def unbooked_payments(checked: DataFrame, books: Books) -> DataFrame:
+    """The rows of `bank_view` whose id the books do not have."""
+    booked = books.payments.where(within_span(checked, "id"))
+    return bank_view(checked).join(booked, "id", "left_anti")
+
+
 @temporary_tables()
 def import_bank_payments(
     lines: DataFrame, warehouse: Warehouse, layout: Layout = PAYMENTS
@@ -57,9 +63,7 @@ def import_bank_payments(
     """
     books = warehouse.books
     checked = materialize(check_payment_lines(lines, layout))
-    booked = books.payments.where(within_span(checked, "id"))
-    unbooked = bank_view(checked).join(booked, "id", "left_anti")
-    assigned = lookup(unbooked, units_by_bank_key(books), "bank_key")
+    assigned = lookup(unbooked_payments(checked, books), units_by_bank_key(books), "bank_key")
     added = materialize(assigned.select(*books.payments.columns))
     warehouse.publish(
         "import_bank_payments",

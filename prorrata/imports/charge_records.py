@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from prorrata.functions.calendar import month_index, month_number
+from prorrata.functions.money import parse_typed_amount
 from prorrata.functions.text import first_label, name_key
 from prorrata.imports.references import with_consortium
 from prorrata.sources.books import Books
-from prorrata.sources.json_arrays import read_records, text_fields
+from prorrata.sources.json_arrays import text_fields, with_record
 
 # Keys that every record has beside its amounts.
 ID_KEY, CONSORTIUM_KEY, MONTH_KEY = "_id", "Nombre del consorcio", "Mes"
@@ -19,10 +21,14 @@ ID_KEY, CONSORTIUM_KEY, MONTH_KEY = "_id", "Nombre del consorcio", "Mes"
 RECORD_ORDER = ("id_archivo", "record_no")
 
 
-def read_charge_records(files: DataFrame, year: int, keys: Iterable[str]) -> DataFrame:
+def parse_charge_records(
+    elements: DataFrame, year: int, amount_keys: Iterable[str], text_keys: Iterable[str] = ()
+) -> DataFrame:
     """Each `record` with its building's `name_key` and its `month`; the files carry no year."""
-    record = F.col("record")
-    return read_records(files, text_fields([CONSORTIUM_KEY, MONTH_KEY, *keys])).withColumns(
+    record, schema = F.col("record"), text_fields([CONSORTIUM_KEY, MONTH_KEY, *text_keys])
+    for key in amount_keys:
+        schema.add(key, VariantType())
+    return with_record(elements, schema).withColumns(
         {
             "name_key": name_key(record[CONSORTIUM_KEY]),
             "month": month_index(F.lit(year), month_number(record[MONTH_KEY])),
@@ -30,6 +36,14 @@ def read_charge_records(files: DataFrame, year: int, keys: Iterable[str]) -> Dat
     )
 
 
+def json_amount(value: Column) -> Column:
+    """The amount that a JSON text holds.
+
+    A JSON number is unreadable: it loses its written form, on which an amount's meaning rests.
+    """
+    return F.when(F.schema_of_variant(value) == "STRING", parse_typed_amount(value.cast("string")))
+
+
 def place_records(records: DataFrame, books: Books) -> DataFrame:
     """Add each record's `id_consorcio`, and a `reason` if it has no building or no month."""
     faults = {

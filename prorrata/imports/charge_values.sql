@@ -10,7 +10,8 @@ WITH entries AS (
 SELECT id_archivo, record_no, tipo, json_key, value_type, bare,
        json_key IN ('BANCARIOS', 'LIMPIEZA', 'ADMINISTRACION', 'SEGUROS', 'GASTOS GENERALES',
                     'SERVICIOS PUBLICOS-Agua', 'SERVICIOS PUBLICOS-Luz') AS known,
-       CASE WHEN regexp_full_match(bare, '-?[0-9]+([.,][0-9]{3})*([.,][0-9]{2})?') THEN try_cast(
+       CASE WHEN value_type = 'VARCHAR'
+             AND regexp_full_match(bare, '-?[0-9]+([.,][0-9]{3})*([.,][0-9]{2})?') THEN try_cast(
            try_cast(regexp_replace(bare, '[.,]', '', 'g') AS DECIMAL(30, 0))
            * if(regexp_matches(bare, '[.,][0-9]{2}$'), 0.01, 1.00) AS DECIMAL(18, 2))
        END AS amount

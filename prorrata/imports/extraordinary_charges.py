@@ -5,40 +5,44 @@ An installment needs its month's statement, so the monthly charges are loaded fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import BUILDING_MONTH, is_extraordinary, statement_months
-from prorrata.functions.money import parse_typed_amount
 from prorrata.functions.text import first_label, to_natural, trim_to_null
 from prorrata.imports.charge_records import (
     RECORD_ORDER,
+    json_amount,
+    parse_charge_records,
     place_records,
     quarantined_records,
-    read_charge_records,
 )
 from prorrata.operators.joins import lookup
 from prorrata.operators.merge import fill_ids
 from prorrata.operators.ranking import top_k
 from prorrata.sources.books import Books, Warehouse
+from prorrata.sources.json_arrays import read_elements
 from prorrata.sources.schemas import EXTRAORDINARY
 from prorrata.sources.scratch import materialize, temporary_tables
 
+AMOUNT_KEY = "Importe"
 # The keys of an installment record, each with its charge column and how it is read.
 FIELDS = {
     "Cuota actual": ("cuota_actual", to_natural),
     "Total cuotas": ("total_cuotas", to_natural),
-    "Importe": ("importe", parse_typed_amount),
+    AMOUNT_KEY: ("importe", json_amount),
     "Detalle": ("concepto", trim_to_null),
 }
 
 SAME_INSTALLMENT = ["id_expensa", "cuota_actual", "concepto"]
 NO_STATEMENT = "NO_STATEMENT"
+QUARANTINE = "extraordinary_charges_quarantine"
 
 
-def check_installments(files: DataFrame, books: Books, year: int) -> DataFrame:
+def check_installments(elements: DataFrame, books: Books, year: int) -> DataFrame:
     """Each record with its parsed values, its statement, and the `reason` if it cannot load."""
-    records = place_records(read_charge_records(files, year, FIELDS), books).withColumns(
+    parsed = parse_charge_records(elements, year, [AMOUNT_KEY], sorted(FIELDS.keys() - {AMOUNT_KEY}))
+    records = place_records(parsed, books).withColumns(
         {column: read(F.col("record")[key]) for key, (column, read) in FIELDS.items()}
     )
     in_plan = F.col("cuota_actual").between(1, F.col("total_cuotas"))
@@ -57,25 +61,49 @@ def check_installments(files: DataFrame, books: Books, year: int) -> DataFrame:
 @temporary_tables()
 def import_extraordinary_charges(files: DataFrame, warehouse: Warehouse, year: int) -> DataFrame:
     """Add the installments that `gasto` lacks, and return every record's status."""
-    books = warehouse.books
-    records = materialize(check_installments(files, books, year))
-    stored = books.charges.where(is_extraordinary()).withColumn("concepto", F.trim("concepto"))
-    first_sent = top_k(records.where(F.isnull("reason")), 1, RECORD_ORDER, per=SAME_INSTALLMENT)
-    loaded = first_sent.join(stored, SAME_INSTALLMENT, "left_anti")
-    charges = loaded.withColumns({"id": F.lit(None), "id_tipo_gasto": F.lit(EXTRAORDINARY)})
-    added = fill_ids(charges, "id", RECORD_ORDER, books.charges.select("id"))
+    records = materialize(check_installments(read_elements(files), warehouse.books, year))
+    loaded, added = _new_installments(records, warehouse.books)
     warehouse.publish(
         "import_extraordinary_charges",
         replace={
             "extraordinary_charges_log": _status_log(records, loaded),
-            "extraordinary_charges_quarantine": quarantined_records(records),
+            QUARANTINE: quarantined_records(records),
         },
-        append={"gasto": added.select(books.charges.columns)},
+        append={"gasto": added},
     )
     return warehouse.store.read("extraordinary_charges_log")
 
 
-def _status_log(records: DataFrame, loaded: DataFrame) -> DataFrame:
+@temporary_tables()
+def retry_extraordinary_charges(warehouse: Warehouse, year: int) -> DataFrame:
+    """Load the quarantined records that pass now; returns their `first_status` and new `status`.
+
+    Broken files stay in the quarantine, and so do records that fail again, with the new reason.
+    """
+    waiting = warehouse.store.read(QUARANTINE).withColumnRenamed("reason", "first_reason")
+    records = materialize(check_installments(waiting, warehouse.books, year))
+    loaded, added = _new_installments(records, warehouse.books)
+    first_status = F.when(F.col("first_reason") == NO_STATEMENT, NO_STATEMENT).otherwise("INVALID")
+    log = _status_log(records, loaded, first_status.alias("first_status"))
+    warehouse.publish(
+        "retry_extraordinary_charges",
+        replace={"extraordinary_charges_retry_log": log, QUARANTINE: quarantined_records(records)},
+        append={"gasto": added},
+    )
+    return warehouse.store.read("extraordinary_charges_retry_log")
+
+
+def _new_installments(records: DataFrame, books: Books) -> tuple[DataFrame, DataFrame]:
+    """The first valid record of each installment not yet stored, and the same as rows of `gasto`."""
+    stored = books.charges.where(is_extraordinary()).withColumn("concepto", F.trim("concepto"))
+    first_sent = top_k(records.where(F.isnull("reason")), 1, RECORD_ORDER, per=SAME_INSTALLMENT)
+    loaded = first_sent.join(stored, SAME_INSTALLMENT, "left_anti")
+    charges = loaded.withColumns({"id": F.lit(None), "id_tipo_gasto": F.lit(EXTRAORDINARY)})
+    added = fill_ids(charges, "id", RECORD_ORDER, books.charges.select("id"))
+    return loaded, added.select(books.charges.columns)
+
+
+def _status_log(records: DataFrame, loaded: DataFrame, *further: Column) -> DataFrame:
     statuses = {
         "INVALID": F.col("reason") != NO_STATEMENT,
         NO_STATEMENT: F.col("reason") == NO_STATEMENT,
@@ -87,5 +115,5 @@ def _status_log(records: DataFrame, loaded: DataFrame) -> DataFrame:
         .join(loaded.select(*RECORD_ORDER, F.lit(True).alias("loaded")), [*RECORD_ORDER], "left")
         .withColumn("status", first_label(statuses, default="REPEATED"))
         .withColumns({name: F.when(F.col("status") != "INVALID", F.col(name)) for name in values})
-        .select(*RECORD_ORDER, "status", *values)
+        .select(*RECORD_ORDER, "status", *values, *further)
     )

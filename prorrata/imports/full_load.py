@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,13 @@ from prorrata.imports.bank_payments import import_bank_payments
 from prorrata.imports.consortia import import_consortia
 from prorrata.imports.extraordinary_charges import import_extraordinary_charges
 from prorrata.imports.holders import import_unit_holders
-from prorrata.imports.monthly_charges import import_monthly_charges
+from prorrata.imports.monthly_charges import DUE_DAYS, import_monthly_charges
 from prorrata.imports.people import import_people
 from prorrata.imports.units import import_units
-from prorrata.sources import files
+from prorrata.sources import delimited, files
 from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.runs import ResumableRun
+from prorrata.sources.scratch import temporary_tables
 
 Import = Callable[[DataFrame, Warehouse], DataFrame]
 
@@ -47,31 +48,84 @@ class InputPaths:
     payments: str | None = None
 
 
-def full_load(warehouse: Warehouse, paths: InputPaths, year: int) -> DataFrame:
+@dataclass(frozen=True)
+class LoadOptions:
+    """How the people and bank files are laid out, and when the statements of a load fall due."""
+
+    people_separator: str = delimited.PEOPLE.separator
+    people_first_row: int = delimited.PEOPLE.first_row
+    payments_separator: str = delimited.PAYMENTS.separator
+    payments_first_row: int = delimited.PAYMENTS.first_row
+    first_due_day: int = DUE_DAYS[0]
+    second_due_day: int = DUE_DAYS[1]
+
+
+class Load:
+    """The seven imports of some files into a warehouse, as steps for a resumable run."""
+
+    def __init__(
+        self, warehouse: Warehouse, paths: InputPaths, year: int, options: LoadOptions
+    ) -> None:
+        people = replace(
+            delimited.PEOPLE, separator=options.people_separator, first_row=options.people_first_row
+        )
+        payments = replace(
+            delimited.PAYMENTS,
+            separator=options.payments_separator,
+            first_row=options.payments_first_row,
+        )
+        due_days = (options.first_due_day, options.second_due_day)
+        self._warehouse, self._settings = warehouse, (paths, year, options)
+        self._imports: dict[str, tuple[Import, files.FileKind, str | None]] = {
+            "import_people": (
+                partial(import_people, layout=people),
+                files.PEOPLE_FILES,
+                paths.people,
+            ),
+            "import_consortia": (import_consortia, files.CONSORTIUM_FILES, paths.consortia),
+            "import_units": (import_units, files.UNIT_FILES, paths.units),
+            "import_unit_holders": (import_unit_holders, files.HOLDER_FILES, paths.holders),
+            "import_monthly_charges": (
+                partial(import_monthly_charges, year=year, due_days=due_days),
+                files.MONTHLY_CHARGE_FILES,
+                paths.monthly_charges,
+            ),
+            "import_extraordinary_charges": (
+                partial(import_extraordinary_charges, year=year),
+                files.EXTRAORDINARY_CHARGE_FILES,
+                paths.extraordinary_charges,
+            ),
+            "import_bank_payments": (
+                partial(import_bank_payments, layout=payments),
+                files.PAYMENT_FILES,
+                paths.payments,
+            ),
+        }
+
+    def identity(self) -> tuple:
+        """The settings and the state of the input files. A run resumes only while both stand."""
+        origin = self._warehouse.origin
+        inputs = {x for _, kind, path in self._imports.values() for x in kind.locations(origin, path)}
+        return (*self._settings, files.fingerprint(origin.spark, sorted(inputs)))
+
+    def perform(self, run: ResumableRun, labels: Iterable[str] | None = None) -> None:
+        """Do the named imports, or else all in their order, unless the run has done them."""
+        for label in labels or self._imports:
+            run.step(label, partial(self._load, *self._imports[label]))
+
+    @temporary_tables()
+    def _load(self, job: Import, kind: files.FileKind, path: str | None) -> None:
+        job(kind.read(self._warehouse.origin, path), self._warehouse)
+
+
+def full_load(
+    warehouse: Warehouse, paths: InputPaths, year: int, options: LoadOptions = LoadOptions()
+) -> DataFrame:
     """Run or resume the load, and return each table's size before and its totals after."""
+    load = Load(warehouse, paths, year, options)
     before = _control_totals(warehouse.books).select("table_name", F.col("rows").alias("before"))
-    run = ResumableRun(warehouse.store, "full_load", (paths, year), {"full_load_opening": before})
-
-    def load(label: str, job: Import, kind: files.FileKind, path: str | None) -> None:
-        run.step(label, lambda: job(kind.read(warehouse.origin, path), warehouse))
-
-    load("import_people", import_people, files.PEOPLE_FILES, paths.people)
-    load("import_consortia", import_consortia, files.CONSORTIUM_FILES, paths.consortia)
-    load("import_units", import_units, files.UNIT_FILES, paths.units)
-    load("import_unit_holders", import_unit_holders, files.HOLDER_FILES, paths.holders)
-    load(
-        "import_monthly_charges",
-        partial(import_monthly_charges, year=year),
-        files.MONTHLY_CHARGE_FILES,
-        paths.monthly_charges,
-    )
-    load(
-        "import_extraordinary_charges",
-        partial(import_extraordinary_charges, year=year),
-        files.EXTRAORDINARY_CHARGE_FILES,
-        paths.extraordinary_charges,
-    )
-    load("import_bank_payments", import_bank_payments, files.PAYMENT_FILES, paths.payments)
+    run = ResumableRun(warehouse.store, "full_load", load.identity(), {"full_load_opening": before})
+    load.perform(run)
 
     opening = warehouse.store.read("full_load_opening")
     summary = opening.join(_control_totals(warehouse.books), "table_name").toDF(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from prorrata.sources.books import Books, Warehouse
 from prorrata.sources.delimited import HOLDERS, LINE_COLUMNS, Layout, quarantined
 from prorrata.sources.scratch import materialize, temporary_tables
 
-LINKED = "LINKED"
+LINKED, CONFLICT = "LINKED", "CONFLICT"
+# The faults that a later import of buildings, units or people can cure.
+CURABLE = ("NO_UNIT", "NO_PERSON")
 
 
 def resolve_holder_lines(lines: DataFrame, books: Books, layout: Layout = HOLDERS) -> DataFrame:
@@ -41,25 +45,64 @@ def import_unit_holders(
 
     A unit that the files give to different people keeps the holder it had.
     """
-    books = warehouse.books
-    resolved = materialize(resolve_holder_lines(lines, books, layout))
+    resolved = materialize(resolve_holder_lines(lines, warehouse.books, layout))
     claims = holder_claims(resolved)
+    marked = _with_reason(resolved, claims)
+    warehouse.publish(
+        "import_unit_holders",
+        replace={
+            "unidad_funcional": _with_holders(warehouse.books, claims),
+            "holders_log": _status_log(marked),
+            "holders_quarantine": quarantined(marked),
+        },
+    )
+    return warehouse.store.read("holders_log")
+
+
+@temporary_tables()
+def retry_unit_holders(warehouse: Warehouse, layout: Layout = HOLDERS) -> DataFrame:
+    """Link the quarantined lines that pass now; returns their `first_status` and new `status`.
+
+    A line conflicts with those that passed at first too, but never undoes them.
+    """
+    books, store = warehouse.books, warehouse.store
+    quarantine, log = store.read("holders_quarantine"), store.read("holders_log")
+    waiting = quarantine.where(F.col("reason").isin(*CURABLE))
+    resolved = materialize(resolve_holder_lines(waiting, books, replace(layout, first_row=1)))
+    standing = log.where(~F.col("status").isin(*CURABLE))
+    claims = holder_claims(resolved.unionByName(standing, allowMissingColumns=True))
+    marked = materialize(_with_reason(resolved, claims))
+
+    retried, incurable = _status_log(marked), quarantine.where(~F.col("reason").isin(*CURABLE))
+    first_status = waiting.select("id_linea", F.col("reason").alias("first_status"))
+    warehouse.publish(
+        "retry_unit_holders",
+        replace={
+            "unidad_funcional": _with_holders(books, holder_claims(marked.where("reason IS NULL"))),
+            "holders_log": standing.unionByName(retried),
+            "holders_retry_log": retried.join(first_status, "id_linea"),
+            "holders_quarantine": incurable.union(quarantined(marked)),
+        },
+    )
+    return store.read("holders_retry_log")
+
+
+def _with_reason(resolved: DataFrame, claims: DataFrame) -> DataFrame:
     faults = {
         "MALFORMED": ~F.col("well_formed"),
         "NO_UNIT": F.col("id_uf").isNull(),
         "NO_PERSON": F.col("dni").isNull(),
-        "CONFLICT": ~F.col("agreed"),
+        CONFLICT: ~F.col("agreed"),
     }
     disputed = claims.where(~F.col("agreed")).drop("dni")
-    marked = lookup(resolved, disputed, "id_uf").withColumn("reason", first_label(faults))
+    return lookup(resolved, disputed, "id_uf").withColumn("reason", first_label(faults))
+
+
+def _with_holders(books: Books, claims: DataFrame) -> DataFrame:
     holders = claims.where("agreed").select("id_uf", "dni").toDF("id", "dni_persona")
+    return upsert(books.table("unidad_funcional"), holders, "id")
+
+
+def _status_log(marked: DataFrame) -> DataFrame:
     status = F.coalesce("reason", F.lit(LINKED)).alias("status")
-    warehouse.publish(
-        "import_unit_holders",
-        replace={
-            "unidad_funcional": upsert(books.table("unidad_funcional"), holders, "id"),
-            "holders_log": marked.select("id_linea", status, "id_uf", "dni"),
-            "holders_quarantine": quarantined(marked),
-        },
-    )
-    return warehouse.store.read("holders_log")
+    return marked.select("id_linea", status, "id_uf", "dni")

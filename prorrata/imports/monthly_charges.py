@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import BUILDING_MONTH, is_ordinary, statement_months
 from prorrata.functions.calendar import day_of, year_and_month
-from prorrata.functions.money import cents, or_zero, parse_typed_amount
+from prorrata.functions.money import cents, or_zero
 from prorrata.imports.charge_records import (
     RECORD_ORDER,
+    json_amount,
+    parse_charge_records,
     place_records,
     quarantined_records,
-    read_charge_records,
 )
 from prorrata.operators.merge import fill_ids, latest
 from prorrata.sources.books import Books, Warehouse
+from prorrata.sources.json_arrays import read_elements
 from prorrata.sources.schemas import CATEGORIES, ORDINARY
 from prorrata.sources.scratch import materialize, temporary_tables
+from prorrata.sources.store import Rewrite
 
 # Days of its month on which a statement made by the import falls due.
 DUE_DAYS = (10, 20)
@@ -25,13 +30,10 @@ DUE_DAYS = (10, 20)
 
 def read_monthly_records(files: DataFrame, year: int) -> DataFrame:
     """Each record with the `texts` and parsed `amounts` of the categories, in their order."""
-    texts = F.array(*(F.col("record")[key] for key in CATEGORIES))
-    return (
-        read_charge_records(files, year, CATEGORIES)
-        .withColumn("texts", texts)
-        .withColumn("amounts", F.transform("texts", parse_typed_amount))
-        .drop("record")
-    )
+    values = F.array(*(F.col("record")[key] for key in CATEGORIES))
+    parsed = {"texts": values.cast("array<string>"), "amounts": F.transform(values, json_amount)}
+    records = parse_charge_records(read_elements(files), year, CATEGORIES)
+    return records.withColumns(parsed).drop("record")
 
 
 def winning_records(placed: DataFrame) -> DataFrame:
@@ -64,10 +66,11 @@ def import_monthly_charges(
 ) -> DataFrame:
     """Replace each named month's ordinary charges, and return one log row per new charge.
 
-    A month without a statement gets one. Extraordinary charges are left alone.
+    A month without a statement gets one. Extraordinary charges are left alone. `gasto` is stored
+    by month, and only the months that the files name are written again.
     """
     books = warehouse.books
-    records = place_records(read_monthly_records(files, year), books)
+    records = materialize(place_records(read_monthly_records(files, year), books))
     placed = materialize(_with_statements(winning_records(records), books))
 
     by_category = F.explode(F.map_from_arrays(F.lit([*CATEGORIES]), "amounts"))
@@ -83,11 +86,11 @@ def import_monthly_charges(
     warehouse.publish(
         "import_monthly_charges",
         replace={
-            "gasto": _with_ordinary_charges_replaced(books, placed, incoming),
             "monthly_charges_log": log,
             "monthly_charges_quarantine": monthly_quarantine(records),
         },
         append={"expensa": new_statements},
+        rewrite={"gasto": _with_ordinary_charges_replaced(warehouse, placed, incoming)},
     )
     return warehouse.store.read("monthly_charges_log")
 
@@ -101,17 +104,25 @@ def _with_statements(winners: DataFrame, books: Books) -> DataFrame:
 
 
 def _with_ordinary_charges_replaced(
-    books: Books, months: DataFrame, incoming: DataFrame
-) -> DataFrame:
+    warehouse: Warehouse, months: DataFrame, incoming: DataFrame
+) -> Rewrite:
     """A charge keeps the id of the one it replaces, so that a rerun changes nothing at all."""
-    keys = ["id_expensa", "concepto"]
-    restated = books.statements.join(months, BUILDING_MONTH, "left_semi").select("id_expensa")
-    ordinary = books.charges.where(is_ordinary())
-    old_ids = ordinary.join(restated, "id_expensa").groupBy(*keys).agg(F.min("id").alias("id"))
-    charges = incoming.select(*keys, "importe", F.lit(ORDINARY).alias("id_tipo_gasto"))
-    charges = fill_ids(charges.join(old_ids, keys, "left"), "id", keys, books.charges.select("id"))
-    return (
-        books.charges.where(~is_ordinary())
-        .unionByName(ordinary.join(restated, "id_expensa", "left_anti"))
-        .unionByName(charges, allowMissingColumns=True)
+    books, keys = warehouse.books, ["id_expensa", "concepto"]
+    period = F.date_format(day_of("month"), "yyyy-MM")
+    # The files are of one year, so these are twelve at most.
+    periods = [row[0] for row in months.select(period).distinct().collect()]
+    stored = warehouse.part_of("gasto", "period", periods)
+
+    named = months.select(*BUILDING_MONTH, F.lit(True).alias("named"))
+    statements = books.statements.join(named, BUILDING_MONTH, "left")
+    dated = materialize(
+        stored.rows.join(statements, "id_expensa", "left").select(
+            *stored.rows.columns, "month", (is_ordinary() & F.isnotnull("named")).alias("replaced")
+        )
     )
+    old_ids = dated.where("replaced").groupBy(*keys).agg(F.min("id").alias("id"))
+    charges = incoming.select(*keys, "month", "importe", F.lit(ORDINARY).alias("id_tipo_gasto"))
+    charges = fill_ids(charges.join(old_ids, keys, "left"), "id", keys, books.charges.select("id"))
+    rows = dated.where("NOT replaced").unionByName(charges, allowMissingColumns=True)
+    rows = rows.select(*stored.rows.columns, F.coalesce(period, F.lit("none")).alias("period"))
+    return replace(stored, rows=rows.hint("rebalance", "period"))

@@ -36,8 +36,12 @@ def with_account_holder(rows: DataFrame, books: Books) -> DataFrame:
 
 def units_by_bank_key(books: Books) -> DataFrame:
     """The `id_uf` of each `bank_key` whose people together hold exactly one unit."""
-    held = bank_accounts(books).join(books.units, F.col("dni") == F.col("dni_persona"))
-    return _unambiguous(_matches(held, "bank_key", "id_uf"))
+    return _unambiguous(_matches(units_of_bank_keys(books), "bank_key", "id_uf"))
+
+
+def units_of_bank_keys(books: Books) -> DataFrame:
+    """Every unit whose holder has a `bank_key`, with that key."""
+    return bank_accounts(books).join(books.units, F.col("dni") == F.col("dni_persona"))
 
 
 def bank_accounts(books: Books) -> DataFrame:

@@ -41,7 +41,7 @@ def import_units(lines: DataFrame, warehouse: Warehouse, layout: Layout = UNITS)
     Lines that disagree about a unit are all refused. Known units keep their holder.
     """
     books = warehouse.books
-    checked = check_unit_lines(lines, books, layout)
+    checked = materialize(check_unit_lines(lines, books, layout))
     described = consensus(checked.where(F.col("reason").isNull()), KEYS, DETAILS)
     units = materialize(with_unit(described, books).withColumnRenamed("id_uf", "matched_id"))
     loaded = units.where("agreed")
@@ -63,6 +63,9 @@ def import_units(lines: DataFrame, warehouse: Warehouse, layout: Layout = UNITS)
 
 
 def _merged(loaded: DataFrame, books: Books) -> DataFrame:
-    ids = (rows.select("id_uf") for rows in (books.units, books.payments))
-    changes = fill_ids(loaded.withColumnRenamed("matched_id", "id"), "id", KEYS, *ids)
+    changes = loaded.withColumnRenamed("matched_id", "id")
+    # Finding free ids scans the payments' units, which a load without new units can spare.
+    if not changes.where(F.isnull("id")).isEmpty():
+        ids = (rows.select("id_uf") for rows in (books.units, books.payments))
+        changes = fill_ids(changes, "id", KEYS, *ids)
     return upsert(books.table("unidad_funcional"), changes, "id")

@@ -11,6 +11,7 @@ from prorrata.functions.calendar import month_containing
 from prorrata.plans.outputs import output_store
 from prorrata.sources.books import Books
 from prorrata.sources.files import PAYMENT_FILES
+from prorrata.sources.scratch import keeps_only_result
 
 
 def weekly_cash_by_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +113,7 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.payment_quantiles(Books.open(spark, data_dir))
 
 
+@keeps_only_result
 def approx_frequent_accounts(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from prorrata.audits import charges, input_files, payments, stored_tables
 from prorrata.matching import people, suggestions
 from prorrata.sources import files
 from prorrata.sources.books import Books
+from prorrata.sources.scratch import keeps_only_result
 
 
 def file_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,7 @@ def file_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_files.file_structure(Books.open(spark, data_dir))
 
 
+@keeps_only_result
 def charge_file_profile(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The keys and money formats that the monthly charge files use."""
     books = Books.open(spark, data_dir)
@@ -48,6 +50,7 @@ def audit_sample(
     return payments.monetary_sample(Books.open(spark, data_dir), interval, start)
 
 
+@keeps_only_result
 def bank_reconciliation(
     spark: SparkSession, data_dir: str, path: str | None = None, year: int = 2025, month: int = 9
 ) -> DataFrame:
@@ -88,6 +91,7 @@ def consortium_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     return suggestions.buildings_for_unknown_names(*lines, books)
 
 
+@keeps_only_result
 def rounded_bank_key_recovery(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:

@@ -15,14 +15,17 @@ from prorrata.imports import (
     monthly_charges,
     payment_archive,
     people,
+    retry,
     units,
 )
 from prorrata.imports import full_load as loading
 from prorrata.plans.outputs import open_warehouse, output_folder, output_store
 from prorrata.sources import delimited, files
 from prorrata.sources.books import Books
+from prorrata.sources.scratch import keeps_only_result, temporary_tables
 
 
+@temporary_tables()
 def import_people(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +40,7 @@ def import_people(
     return people.import_people(files.PEOPLE_FILES.read(warehouse.origin, path), warehouse, layout)
 
 
+@temporary_tables()
 def import_consortia(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str | None = None
 ) -> DataFrame:
@@ -46,6 +50,7 @@ def import_consortia(
     return consortia.import_consortia(lines, warehouse)
 
 
+@temporary_tables()
 def import_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str | None = None
 ) -> DataFrame:
@@ -54,6 +59,7 @@ def import_units(
     return units.import_units(files.UNIT_FILES.read(warehouse.origin, path), warehouse)
 
 
+@temporary_tables()
 def import_unit_holders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str | None = None
 ) -> DataFrame:
@@ -62,6 +68,7 @@ def import_unit_holders(
     return holders.import_unit_holders(files.HOLDER_FILES.read(warehouse.origin, path), warehouse)
 
 
+@temporary_tables()
 def import_monthly_charges(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +82,7 @@ def import_monthly_charges(
     return monthly_charges.import_monthly_charges(documents, warehouse, year)
 
 
+@temporary_tables()
 def import_extraordinary_charges(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +96,7 @@ def import_extraordinary_charges(
     return extraordinary_charges.import_extraordinary_charges(documents, warehouse, year)
 
 
+@temporary_tables()
 def import_bank_payments(
     spark: SparkSession,
     data_dir: str,
@@ -109,23 +118,42 @@ def full_load(
     output_dir: str | None = None,
     paths: loading.InputPaths = loading.InputPaths(),
     year: int = 2025,
+    options: loading.LoadOptions = loading.LoadOptions(),
 ) -> DataFrame:
     """Run or resume all seven imports in order; returns each table's control totals."""
-    return loading.full_load(open_warehouse(spark, data_dir, output_dir), paths, year)
+    return loading.full_load(open_warehouse(spark, data_dir, output_dir), paths, year, options)
 
 
+def retry_rejected_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    paths: loading.InputPaths = loading.InputPaths(),
+    year: int = 2025,
+    options: loading.LoadOptions = loading.LoadOptions(),
+    load_first: bool = True,
+) -> DataFrame:
+    """Recover the holder lines and installments that came too early; returns each one's fate."""
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    load = loading.Load(warehouse, paths, year, options) if load_first else None
+    return retry.retry_rejected(warehouse, year, load)
+
+
+@keeps_only_result
 def people_rejects(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Preview the error log of the people files without loading them."""
     lines = files.PEOPLE_FILES.read(Books.open(spark, data_dir), path)
     return people.error_log(people.check_people(lines))
 
 
+@keeps_only_result
 def people_import_balance(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Count, per delivery, the lines that the import merges, logs and silently drops."""
     books = Books.open(spark, data_dir)
     return people.delivery_balance(files.PEOPLE_FILES.read(books, path), books.people)
 
 
+@temporary_tables()
 def people_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, path: str | None = None
 ) -> DataFrame:

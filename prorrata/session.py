@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -88,5 +89,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherited = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inherited]
     return [future.result() for future in running]

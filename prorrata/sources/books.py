@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from prorrata.functions.calendar import month_index, month_start
 from prorrata.operators.joins import referring_to
 from prorrata.session import expect_skew
 from prorrata.sources.schemas import TABLES
-from prorrata.sources.store import Store, Tables
+from prorrata.sources.store import Rewrite, Store, Tables
 
 
 class Books:
@@ -187,7 +187,13 @@ class Warehouse:
             lambda name: self.store.read(name) if name in self.store else self.origin.table(name),
         )
 
-    def publish(self, label: str, replace: Tables, append: Tables | None = None) -> None:
+    def publish(
+        self,
+        label: str,
+        replace: Tables,
+        append: Tables | None = None,
+        rewrite: Mapping[str, Rewrite] | None = None,
+    ) -> None:
         """Change tables and logs together.
 
         The first rows added to a table bring its stored rows along; after that, adding writes
@@ -197,4 +203,16 @@ class Warehouse:
             name: rows if name in self.store else self.origin.table(name).unionByName(rows)
             for name, rows in (append or {}).items()
         }
-        self.store.publish(label, replace, added)
+        self.store.publish(label, replace, added, rewrite=rewrite)
+
+    def part_of(self, table: str, split_by: str, values: Iterable[object]) -> Rewrite:
+        """The stored rows and folders to write anew when those with some `values` change.
+
+        Beside the folders of these values, that is all that is not yet split by the column.
+        """
+        if table not in self.store:
+            return Rewrite(self.origin.table(table), split_by=split_by)
+        named = {f"{split_by}={value}" for value in values}
+        folders = {path: path.rpartition("/")[2] for path in self.store.paths(table)}
+        paths = [path for path, name in folders.items() if name in named or "=" not in name]
+        return Rewrite(self.store.read_paths(table, paths), paths, split_by)

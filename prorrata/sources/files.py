@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +19,23 @@ FILES_PER_MILLISECOND = 1_000_000
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 text files as `id_linea`, `archivo`, `nro_linea`, `recibido` and `linea`.
 
-    `recibido` is the file's modification time, and line ids rise with it and through each file.
-    Large files are read in parallel. Folders named like ``entrega=3`` add a column.
+    `recibido` is the file's modification time. Line ids rise with it, then with the file's name
+    and through each file. Large files are read in parallel. Folders named like ``entrega=3`` add
+    a column.
     """
-    text = spark.read.text(path)
-    lines = materialize(
-        text.select(
-            *(name for name in text.columns if name != "value"),
-            *_file_identity(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            _without_byte_order_mark().alias("linea"),
-        )
-    )
+    return number_lines(_placed_lines(spark.read.text(path)))
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of files as they arrive. `number_lines` makes a batch like `read_lines`."""
+    return _placed_lines(spark.readStream.text(path))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number lines that come straight from the reader. Staged lines have their numbers already."""
+    if "id_linea" in lines.columns:
+        return lines
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     order = ["recibido", "archivo", "block", "place"]
     numbered = materialize(over_ordered(lines, [], order, id_linea=row_number()))
     starts = numbered.groupBy("archivo").agg(F.min("id_linea").alias("start"))
@@ -64,15 +69,18 @@ def stream_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` as a stream, for files that one task can hold. Line ids count per file."""
-    lines = F.split(F.regexp_replace("contenido", r"\r?\n\z", ""), r"\r?\n")
-    number = F.col("position") + 1
-    return (
-        stream_documents(spark, path)
-        .select("*", F.posexplode(lines).alias("position", "linea"))
-        .withColumns({"id_linea": number.cast("bigint"), "nro_linea": number})
-        .drop("id_archivo", "contenido", "position")
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes when a file under the paths comes, goes or is written again."""
+    listed = spark.read.load([*paths], "binaryFile", recursiveFileLookup=True)
+    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        *(name for name in text.columns if name != "value"),
+        *_file_identity(),
+        F.col("_metadata.file_block_start").alias("block"),
+        _without_byte_order_mark().alias("linea"),
     )
 
 
@@ -94,6 +102,10 @@ class FileKind:
     table: str
     tipo: str | None = None
 
+    def locations(self, books: Books, path: str | None = None) -> list[str]:
+        """What `read` would open."""
+        return books.table(self.table).inputFiles() if path is None else [path]
+
     def read(self, books: Books, path: str | None = None) -> DataFrame:
         """The files at `path`, or without one the staged files, in the staged layout."""
         if path is None:

@@ -9,6 +9,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder in name order; none if the folder does not exist."""
     system, path = locate(spark, folder)
@@ -25,13 +31,13 @@ def read_text(spark: SparkSession, file: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Make a new file that appears whole or not at all."""
-    draft = f"{folder}/_{uuid4().hex}"
+    draft = f"{file.rpartition('/')[0]}/_{uuid4().hex}"
     system, path = locate(spark, draft)
     with closing(system.create(path, False)) as stream:
         stream.write(text.encode("utf-8"))
-    move(spark, draft, f"{folder}/{name}")
+    move(spark, draft, file)
 
 
 def move(spark: SparkSession, draft: str, destination: str) -> None:

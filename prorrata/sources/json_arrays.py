@@ -19,10 +19,19 @@ def text_fields(keys: Iterable[str]) -> StructType:
 
 
 def read_records(files: DataFrame, schema: DataType | str) -> DataFrame:
-    """One row per array element: `id_archivo`, `record_no` from 1, its `json` and its `record`.
+    """The rows of `read_elements` with their parsed `record`."""
+    return with_record(read_elements(files), schema)
+
+
+def with_record(elements: DataFrame, schema: DataType | str) -> DataFrame:
+    """Parse each `json` on its own, so that an odd element costs its neighbours nothing."""
+    return with_columns_once(elements, record=F.from_json("json", schema, STRICT_JSON))
+
+
+def read_elements(files: DataFrame) -> DataFrame:
+    """One row per array element: `id_archivo`, `record_no` from 1 and its `json`.
 
     A file that is not exactly one valid array gives a single row with a null `record_no`.
-    Elements are parsed one by one, so that an odd one costs its neighbours nothing.
     """
     # The parser stops after the first complete value. Only inside an outer array does it also
     # notice text that follows the file's closing bracket.
@@ -31,7 +40,7 @@ def read_records(files: DataFrame, schema: DataType | str) -> DataFrame:
         "id_archivo", F.from_json(enclosed, "array<array<string>>", STRICT_JSON).alias("outer")
     )
     elements = F.when(F.size("outer") == 2, F.get("outer", 0))
-    rows = (
+    return (
         parsed.select(
             "id_archivo",
             elements.isNull().alias("broken"),
@@ -40,4 +49,3 @@ def read_records(files: DataFrame, schema: DataType | str) -> DataFrame:
         .where(F.col("broken") | F.col("position").isNotNull())
         .select("id_archivo", (F.col("position") + 1).alias("record_no"), "json")
     )
-    return with_columns_once(rows, record=F.from_json("json", schema, STRICT_JSON))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -20,34 +21,38 @@ class ResumableRun:
     """A run of a job, as recorded by what it published in a store.
 
     It continues the job's last run if that is unfinished and had the same parameters. Otherwise
-    it starts afresh and publishes the `opening` tables.
+    it starts afresh and publishes the `opening` tables. A step's receipt names its run, so what
+    other jobs or earlier runs publish under the same label is never taken for that step.
     """
 
     def __init__(
         self, store: Store, job: str, parameters: object, opening: Tables | None = None
     ) -> None:
         self._store, self._job = store, job
-        started = f"{job}: started with {parameters!r}"
-        labels = store.labels
-        marks = [place for place, label in enumerate(labels) if label.startswith(f"{job}: ")]
-        resumed = bool(marks) and labels[marks[-1]] == started
-        self._done = set(labels[marks[-1] :]) if resumed else set()
-        if not resumed:
+        last = store.note(job)
+        if last is None or last["parameters"] != repr(parameters):
+            started = f"{job}: started"
+            store.note_with(started, job, {"id": uuid4().hex, "parameters": repr(parameters)})
             store.publish(started, replace=opening)
+        self._id = store.note(job)["id"]
 
     def step(self, label: str, action: Callable[[], object]) -> None:
         """Run an action that publishes under `label`, unless this run has already done so."""
-        if label in self._done:
+        last_done_by = f"{self._job}: {label}"
+        if self._store.note(last_done_by) == self._id:
             log.info("%s: %s is already complete", self._job, label)
             return
+        self._store.note_with(label, last_done_by, self._id)
         try:
             action()
         except Exception as error:
+            self._store.note_with(label, last_done_by, None)
             raise StepFailed(f"{self._job} stopped at {label}; run it again to resume") from error
         log.info("%s: completed %s", self._job, label)
 
     def finish(self, summary: DataFrame) -> DataFrame:
         """Publish the summary and close the run, so that the next call starts a new one."""
-        name = f"{self._job}_summary"
-        self._store.publish(f"{self._job}: finished", replace={name: summary})
+        name, finished = f"{self._job}_summary", f"{self._job}: finished"
+        self._store.note_with(finished, self._job, None)
+        self._store.publish(finished, replace={name: summary})
         return self._store.read(name)

@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """On leaving the block, remove the tables that this thread materialized inside it."""
+    """On leaving the block, remove the tables that were materialized inside it."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

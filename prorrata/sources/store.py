@@ -1,15 +1,18 @@
 """An output folder whose datasets change all at once or not at all.
 
 Overwriting Parquet in place destroys the old table before the new one is complete. So every
-write goes to a fresh ``<folder>/<dataset>/<version>``, and a small receipt under ``_published``
-then makes the datasets of that write current together. A job that stops early leaves no receipt
-and has changed nothing. Nothing is ever deleted; old versions are left to the folder's owner.
+write goes to a fresh ``<folder>/<dataset>/<version>``, and a small numbered receipt under
+``_published`` then lists the folders that make up each dataset. Only the newest receipt counts. A
+job that stops early leaves none and has changed nothing. Nothing is ever deleted; old versions are
+left to the folder's owner.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from threading import Lock
@@ -25,6 +28,21 @@ from prorrata.sources.scratch import empty_table
 Tables = Mapping[str, DataFrame]
 Exports = Mapping[str, Callable[[str], object]]
 
+# Compaction merges so many folders of like size into one.
+MERGED_AT_ONCE = 8
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Rows that take the place of some `paths` of a dataset, while its other folders stay.
+
+    The values of the column `split_by`, if given, each get a folder ``COLUMN=VALUE`` instead.
+    """
+
+    rows: DataFrame
+    paths: Sequence[str] = ()
+    split_by: str | None = None
+
 
 class Store:
     """The datasets of one folder as they were when it was opened, plus what it publishes.
@@ -35,35 +53,44 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._receipt_folder = f"{self.folder}/_published"
         self._lock = Lock()
-        self._receipts = [
-            json.loads(filesystem.read_text(spark, f"{self._receipt_folder}/{name}"))
-            for name in filesystem.list_names(spark, self._receipt_folder)
-        ]
+        self._coming_notes: dict[str, dict] = {}
+        self.writes = self._count_receipts()
+        self._state = self._receipt(self.writes) if self.writes else {"datasets": {}, "notes": {}}
 
     def __contains__(self, dataset: str) -> bool:
-        return bool(self._current_parts(dataset))
+        return dataset in self._state["datasets"]
 
     @property
     def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
-        return [receipt["label"] for receipt in self._receipts]
+        """The labels of all completed writes, oldest first. This reads every receipt."""
+        return [self._receipt(number)["label"] for number in range(1, self.writes + 1)]
+
+    def note(self, key: str) -> object:
+        """What was last recorded under a key, or None."""
+        return self._state["notes"].get(key)
+
+    def note_with(self, label: str, key: str, value: object) -> None:
+        """Record a small value in the same receipt as this store's next write of that label."""
+        self._coming_notes.setdefault(label, {})[key] = value
 
     def paths(self, dataset: str) -> list[str]:
-        """The folders that make up a dataset now: its last replacement and later additions."""
-        parts = self._current_parts(dataset)
-        if not parts:
+        """The folders that make up a dataset now, oldest first."""
+        if dataset not in self:
             raise KeyError(f"{self.folder} has no dataset {dataset!r}")
-        return [f"{self.folder}/{dataset}/{part['version']}" for part in parts]
+        return [f"{self.folder}/{part}" for part in self._parts(dataset)]
 
     def read(self, dataset: str, or_empty: StructType | str | None = None) -> DataFrame:
         """The current rows of a table. Given a schema, one not yet written counts as empty."""
         if or_empty is not None and dataset not in self:
             return empty_table(self.spark, or_empty)
-        paths = self.paths(dataset)
-        schema = StructType.fromJson(self._current_parts(dataset)[-1]["schemas"][dataset])
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.read_paths(dataset, self.paths(dataset))
+
+    def read_paths(self, dataset: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        schema = StructType.fromJson(self._state["datasets"][dataset]["schema"])
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def save(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Replace a single table, and return it as written."""
@@ -76,36 +103,78 @@ class Store:
         replace: Tables | None = None,
         append: Tables | None = None,
         export: Exports | None = None,
+        rewrite: Mapping[str, Rewrite] | None = None,
     ) -> None:
         """Write datasets side by side, then make them current together.
 
         `replace` and `append` take tables. `export` takes functions that write any other format
         to the path they are given; an export replaces the one before.
         """
-        tables = {**(replace or {}), **(append or {})}
-        writers = {name: rows.write.parquet for name, rows in tables.items()} | dict(export or {})
+        changes = {name: Rewrite(rows) for name, rows in (append or {}).items()}
+        for name, rows in (replace or {}).items():
+            changes[name] = Rewrite(rows, self.paths(name) if name in self else ())
+        changes.update(rewrite or {})
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        run_together(
-            self.spark,
-            (partial(write, f"{self.folder}/{name}/{version}") for name, write in writers.items()),
-        )
-        receipt = {
-            "label": label,
-            "version": version,
-            "replaced": [*(replace or {}), *(export or {})],
-            "appended": [*(append or {})],
-            "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()},
-        }
+        writers = {name: partial(self._write, name, version, x) for name, x in changes.items()}
+        for name, write in (export or {}).items():
+            writers[name] = partial(self._export, f"{name}/{version}", write)
+        written = dict(zip(writers, run_together(self.spark, writers.values())))
         with self._lock:
-            name = f"{len(self._receipts) + 1:010d}.json"
-            filesystem.create_text(self.spark, self._receipt_folder, name, json.dumps(receipt))
-            self._receipts.append(receipt)
-
-    def _current_parts(self, dataset: str) -> list[dict]:
-        parts: list[dict] = []
-        for receipt in self._receipts:
-            if dataset in receipt["replaced"]:
-                parts = [receipt]
-            elif dataset in receipt["appended"]:
-                parts.append(receipt)
-        return parts
+            state = {
+                "label": label,
+                "datasets": self._state["datasets"] | written,
+                "notes": self._state["notes"] | self._coming_notes.pop(label, {}),
+            }
+            filesystem.create_text(self.spark, self._receipt_file(self.writes + 1), json.dumps(state))
+            self._state, self.writes = state, self.writes + 1
+
+    def compact(self, dataset: str, sort_by: Sequence[str] = ()) -> None:
+        """Merge a table's newest folders while `MERGED_AT_ONCE` of them hold as many writes each.
+
+        Both the folders and the times that a row is written grow with the logarithm of the writes.
+        """
+        while True:
+            newest = [*self._parts(dataset).values()][-MERGED_AT_ONCE:]
+            if len(newest) < MERGED_AT_ONCE or newest[0] > newest[-1]:
+                return
+            paths = self.paths(dataset)[-MERGED_AT_ONCE:]
+            rows = self.read_paths(dataset, paths)
+            merged = Rewrite(rows.orderBy(*sort_by) if sort_by else rows, paths)
+            self.publish(f"compact {dataset}", rewrite={dataset: merged})
+
+    def _parts(self, dataset: str) -> dict[str, int]:
+        """Each current folder with the number of writes that went into it."""
+        return self._state["datasets"].get(dataset, {}).get("parts", {})
+
+    def _write(self, dataset: str, version: str, change: Rewrite) -> dict:
+        new, rows, before = f"{dataset}/{version}", change.rows, self._parts(dataset)
+        rows.write.parquet(f"{self.folder}/{new}", partitionBy=change.split_by)
+        parts = {x: n for x, n in before.items() if f"{self.folder}/{x}" not in change.paths}
+        if change.split_by:
+            rows = rows.drop(change.split_by)
+            folders = filesystem.list_names(self.spark, f"{self.folder}/{new}")
+            parts |= {f"{new}/{folder}": 1 for folder in folders}
+        else:
+            parts[new] = max(sum(before.values()) - sum(parts.values()), 1)
+        return {"parts": parts, "schema": rows.schema.jsonValue()}
+
+    def _export(self, part: str, write: Callable[[str], object]) -> dict:
+        write(f"{self.folder}/{part}")
+        return {"parts": {part: 1}}
+
+    def _receipt_file(self, number: int) -> str:
+        return f"{self.folder}/_published/{number:010d}.json"
+
+    def _receipt(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._receipt_file(number)))
+
+    def _count_receipts(self) -> int:
+        """They are numbered without gaps, so bisection finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._receipt_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)

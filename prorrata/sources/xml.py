@@ -35,4 +35,4 @@ def write_empty_xml(elements: DataFrame, root: str, folder: str) -> None:
     """Report that there is nothing to write, and leave a document with only its root."""
     log.warning("No rows for %s: writing an empty document to %s", root, folder)
     document = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}/>\n'
-    filesystem.create_text(elements.sparkSession, folder, "part-00000.xml", document)
+    filesystem.create_text(elements.sparkSession, f"{folder}/part-00000.xml", document)

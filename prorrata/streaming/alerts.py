@@ -28,6 +28,7 @@ class RepeatedPayments(StreamJob):
         f"id bigint, id_uf bigint, fecha date, importe {AMOUNT}, original_id bigint, "
         "copy_no bigint, days_later int"
     )
+    sort_orders = {"seen_payments": ["fecha", "id"]}
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         return payments.dropna(subset=self.SAME).where(F.col("importe") > 0)
@@ -68,6 +69,7 @@ class OverdueNotices(StreamJob):
         f"id_uf bigint, anio int, mes int, deadline date, due {TOTAL}, paid {TOTAL}, "
         f"shortfall {TOTAL}"
     )
+    sort_orders = {"receipts": ["month", "id_uf"]}
 
     def __init__(self, books: Books, store: Store) -> None:
         super().__init__(books, store)

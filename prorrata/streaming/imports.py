@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import year_and_month
@@ -12,11 +12,12 @@ from prorrata.functions.money import AMOUNT, TOTAL
 from prorrata.imports import monthly_charges, people
 from prorrata.imports.bank_payments import ARRIVAL_ORDER, check_payment_lines, valid_lines
 from prorrata.imports.charge_records import RECORD_ORDER, place_records
-from prorrata.imports.references import units_by_bank_key, with_consortium
+from prorrata.imports.references import units_by_bank_key
 from prorrata.operators.joins import within_span
 from prorrata.operators.merge import latest
 from prorrata.sources.books import Books
 from prorrata.sources.delimited import quarantined
+from prorrata.sources.files import number_lines
 from prorrata.sources.schemas import TABLES
 from prorrata.sources.scratch import materialize
 from prorrata.sources.store import Store, Tables
@@ -24,35 +25,61 @@ from prorrata.streaming.job import LiveTable, StreamJob
 
 
 class PeopleMerge(StreamJob):
-    """Merges each delivery of people files. All files of a delivery must arrive together."""
+    """Merges people files as they arrive, to the same table as importing them all at once.
+
+    What each delivery said about a person is kept. So a delivery that comes late does not
+    overwrite a later one, and a file that repeats a DNI of its delivery takes back the row that an
+    earlier batch merged; `people_withdrawn` logs those.
+    """
+
+    SENDING = ["dni", "entrega"]
 
     @cached_property
     def table(self) -> LiveTable:
         schema = f"{TABLES['persona']}, last_entrega int, merges bigint"
         table = LiveTable(self.store, "people", ["dni"], schema)
         if table.name not in self.store:
-            never_merged = {"last_entrega": F.lit(None), "merges": F.lit(0)}
-            stored = self.books.people.withColumns(never_merged)
-            self.store.publish("stored people", replace=table.upsert(stored))
+            self.store.publish("stored people", replace=table.upsert(self._as_stored()))
         return table
 
     def absorb(self, batch: DataFrame) -> Tables:
-        checked = materialize(people.check_people(batch))
+        checked = materialize(people.check_people(number_lines(batch)))
         kept = people.kept_people(checked)
-        known = self.table.matching(kept)
-        merged = (
-            latest(kept, ["dni"], ["entrega"], F.count("*").alias("new_merges"))
-            .join(known.select("dni", "merges"), "dni", "left")
-            .withColumn("merges", F.zeroifnull("merges") + F.col("new_merges"))
-            .withColumnRenamed("entrega", "last_entrega")
+        named = checked.select(F.col("number").cast("bigint").alias("dni"), "entrega").dropna()
+        marked = kept.withColumn("kept", F.lit(True))
+        sent = materialize(named.distinct().join(marked, self.SENDING, "left"))
+        history = self.store.read("people_sent", or_empty=sent.schema)
+        both = history.join(sent, "dni", "left_semi").withColumn("new", F.lit(False))
+        both = materialize(
+            both.unionByName(sent.withColumn("new", F.lit(True))).withColumn(
+                "batches", F.count("*").over(Window.partitionBy(self.SENDING))
+            )
         )
+        standing = both.where("kept AND batches = 1")
+        withdrawn = both.where("kept AND NOT new AND batches = 2").join(sent, self.SENDING, "semi")
+        merged = latest(standing, ["dni"], ["entrega"], F.count("*").alias("merges"))
+        # Whoever loses their only merged row is as stored again, or else has null `merges`.
+        undone = withdrawn.select("dni").distinct().join(standing, "dni", "left_anti")
+        changed = merged.withColumnRenamed("entrega", "last_entrega").unionByName(
+            undone.join(self._as_stored(), "dni", "left"), allowMissingColumns=True
+        )
+        known = self.table.matching(sent).dropna(subset="merges")
         return {
-            **self.table.upsert(merged),
-            "people_log": people.action_log(kept, known),
+            **self.table.upsert(changed),
+            "people_sent": sent,
+            "people_withdrawn": withdrawn.select(self.SENDING),
+            "people_log": people.action_log(standing.where("new").select(kept.columns), known),
             "people_errors": people.error_log(checked),
             "people_quarantine": people.malformed_lines(checked),
         }
 
+    def result(self) -> DataFrame:
+        return self.table.rows().dropna(subset="merges")
+
+    def _as_stored(self) -> DataFrame:
+        never_merged = {"last_entrega": F.lit(None).cast("int"), "merges": F.lit(0)}
+        return self.books.people.withColumns(never_merged)
+
 
 class BankPayments(StreamJob):
     """Stores each new payment of the bank's files once, and applies later corrections to it."""
@@ -63,16 +90,17 @@ class BankPayments(StreamJob):
 
     @cached_property
     def table(self) -> LiveTable:
-        sendings = f"id_linea bigint, times_sent bigint, lowest {AMOUNT}, highest {AMOUNT}"
-        return LiveTable(self.store, "new_payments", ["id"], f"{TABLES['pago']}, {sendings}")
-
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return check_payment_lines(lines)
+        sendings = f"times_sent bigint, lowest {AMOUNT}, highest {AMOUNT}"
+        schema = f"{TABLES['pago']}, id_linea struct<file string, line bigint>, {sendings}"
+        return LiveTable(self.store, "new_payments", ["id"], schema)
 
     def absorb(self, batch: DataFrame) -> Tables:
-        batch = materialize(batch)
+        # Lines from a folder are numbered per batch, so there the file's name must come first.
+        file = F.lit("") if "id_linea" in batch.columns else F.col("archivo")
+        place = F.struct(file.alias("file"), F.col("id_linea").alias("line"))
+        batch = materialize(check_payment_lines(number_lines(batch)))
         ids = within_span(batch, "id")
-        lines, amount = valid_lines(batch), F.col("importe")
+        lines, amount = valid_lines(batch.withColumn("id_linea", place)), F.col("importe")
         sent = (
             lines.join(self.books.payments.where(ids), "id", "left_anti")
             .join(self._units, "bank_key", "left")
@@ -116,10 +144,11 @@ class ChargeFiles(StreamJob):
             F.size(F.array_compact("amounts")).alias("charges"),
             monthly_charges.record_total().alias("total"),
         )
-        # The state is kept by name. Buildings are looked up afterwards, once per changed month.
+        # Only usable records reach the state, which so has one entry per building and month.
         return (
-            monthly_charges.read_monthly_records(files, self.year)
-            .groupBy("name_key", *year_and_month())
+            self._placed(files)
+            .where(F.isnull("reason"))
+            .groupBy("id_consorcio", *year_and_month())
             .agg(
                 F.min(version).alias("first"),
                 F.max(version).alias("last"),
@@ -128,10 +157,11 @@ class ChargeFiles(StreamJob):
         )
 
     def side_outputs(self, files: DataFrame) -> Tables:
-        placed = place_records(monthly_charges.read_monthly_records(files, self.year), self.books)
-        return {"quarantine": monthly_charges.monthly_quarantine(placed)}
+        return {"quarantine": monthly_charges.monthly_quarantine(self._placed(files))}
 
     def absorb(self, batch: DataFrame) -> Tables:
-        usable = with_consortium(batch, self.books, "name_key").dropna(subset=self.table.keys)
         change = (F.col("last.total") - F.col("first.total")).alias("total_change")
-        return self.table.upsert(usable.select(*self.table.keys, "last.*", "versions", change))
+        return self.table.upsert(batch.select(*self.table.keys, "last.*", "versions", change))
+
+    def _placed(self, files: DataFrame) -> DataFrame:
+        return place_records(monthly_charges.read_monthly_records(files, self.year), self.books)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from prorrata.sources.scratch import materialize, temporary_tables
 from prorrata.sources.store import Store, Tables
 
 COMPACT_AFTER_BATCHES = 32
+LAST_BATCH = "last batch"
 
 
 class LiveTable:
@@ -51,7 +52,7 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame) -> Tables:
         """What to append so that `rows` replace all earlier rows of their keys."""
-        versioned = rows.withColumn("_version", F.lit(len(self.store.labels)))
+        versioned = rows.withColumn("_version", F.lit(self.store.writes))
         return {self.name: versioned.to(StructType.fromDDL(self._schema))}
 
     def compact_if_due(self) -> None:
@@ -76,6 +77,8 @@ class StreamJob(ABC):
     # Whether `prepare` aggregates in Spark's state store; a batch is then the groups that changed.
     has_state = False
     table: LiveTable | None = None
+    # The order in which to compact the tables that batches search by a range.
+    sort_orders: Mapping[str, Sequence[str]] = {}
 
     def __init__(self, books: Books, store: Store) -> None:
         self.books, self.store = books, store
@@ -129,8 +132,14 @@ class StreamJob(ABC):
         if self.has_state:
             # Spark commits its own state when the batch is computed: once, and also in a replay.
             batch = materialize(batch, self.books.spark)
-        label = f"batch {batch_id}"
-        if label not in self.store.labels:
-            self.store.publish(label, append=self.absorb(batch))
-        if self.table is not None:
-            self.table.compact_if_due()
+        last = self.store.note(LAST_BATCH)
+        if last is not None and batch_id <= last:
+            return
+        label, appended = f"batch {batch_id}", self.absorb(batch)
+        self.store.note_with(label, LAST_BATCH, batch_id)
+        self.store.publish(label, append=appended)
+        for name in appended:
+            if self.table is not None and name == self.table.name:
+                self.table.compact_if_due()
+            else:
+                self.store.compact(name, self.sort_orders.get(name, ()))

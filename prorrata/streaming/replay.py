@@ -59,11 +59,12 @@ def replay(job: StreamJob, batches: int, *histories: tuple[DataFrame, str]) -> D
 
 def _claim(store: Store, label: str) -> None:
     """Spans that were cut differently before would be lost or doubled, so refuse to mix them."""
-    earlier = [other for other in store.labels if other.startswith(LABEL)]
-    if not earlier:
+    earlier = store.note(LABEL)
+    if earlier is None:
+        store.note_with(label, LABEL, label)
         store.publish(label)
-    elif earlier != [label]:
-        raise ValueError(f"{store.folder} holds a {earlier[0]}, not a {label}")
+    elif earlier != label:
+        raise ValueError(f"{store.folder} holds a {earlier}, not a {label}")
 
 
 def _extent(rows: DataFrame, order: str) -> Extent:

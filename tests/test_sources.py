@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from prorrata import Books, Store
-from prorrata.sources import files, json_arrays
+from prorrata.sources import files, filesystem, json_arrays
+from prorrata.sources import store as store_module
 from prorrata.sources.delimited import Layout
 from prorrata.sources.runs import ResumableRun, StepFailed
 from prorrata.sources.scratch import materialize, scratch_folder, temporary_tables
@@ -122,3 +123,18 @@ def test_scratch_space_on_a_cluster_must_be_shared():
     assert scratch_folder(session("local[2]", {}), "step")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session("yarn", {}), "step")
+
+
+def test_many_appends_leave_few_folders_and_one_receipt_to_read(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_AT_ONCE", 3)
+    store = Store(spark, output)
+    for number in range(28):
+        store.publish("add", append={"a": spark.range(number, number + 1, numPartitions=1)})
+        store.compact("a", sort_by=["id"])
+        assert len(store.paths("a")) <= 6
+
+    read, read_text = [], filesystem.read_text
+    monkeypatch.setattr(filesystem, "read_text", lambda *x: read.append(x) or read_text(*x))
+    reopened = Store(spark, output)
+    assert (len(read), len(reopened.paths("a"))) == (1, 2)
+    assert tuples(reopened.read("a")) == [(number,) for number in range(28)]

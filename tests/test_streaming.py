@@ -13,6 +13,7 @@ from prorrata.plans import streams
 from prorrata.plans.catalog import JOBS
 from prorrata.session import run_together
 from prorrata.sources import files
+from prorrata.sources import store as store_module
 from prorrata.sqlspec import sql_for
 from prorrata.streaming import imports, job
 from tests.compare import assert_matches_sql, connect, tuples
@@ -45,6 +46,7 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, "publish", unreliable_publish)
         patch.setattr(job, "COMPACT_AFTER_BATCHES", 2)
+        patch.setattr(store_module, "MERGED_AT_ONCE", 2)
         return dict(zip(STREAMS, run_together(spark, (partial(run, name) for name in STREAMS))))
 
 
@@ -55,6 +57,18 @@ def test_restarts_and_compaction_neither_lose_nor_double_rows(interrupted, awkwa
     assert store.labels.count("batch 2") == 1
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_repeated_payment_alerts", "seen_payments"),
+        ("stream_overdue_notices", "receipts"),
+        ("stream_overdue_notices", "clock"),
+    ],
+)
+def test_what_every_batch_appends_to_is_compacted(interrupted, name, table):
+    assert len(interrupted[name][1].paths(table)) == 1
+
+
 def test_people_logs_equal_those_of_the_batch_import(interrupted, awkward_dir):
     _, store = interrupted["stream_people_merge"]
     assert_matches_sql(store.read("people_log"), "import_people", awkward_dir)
@@ -126,6 +140,42 @@ def test_bank_files_are_loaded_as_they_land(spark, tables, tmp_path, output):
     assert tuples(quarantine, "nro_linea", "reason") == [(3, "BAD_DATE")]
 
 
+def test_split_bank_files_of_one_time_give_what_the_import_gives(
+    spark, configure, tables, tmp_path, output
+):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    folder, inbox = tables(), tmp_path / "inbox"
+    loader = imports.BankPayments(Books.open(spark, folder), Store(spark, output))
+    long = "".join(f"{1 + n % 2},01/09/2025,,{n}\n" for n in range(500))
+    for name, lines in (("b.csv", "1,01/09/2025,,20\n"), ("a.csv", long)):
+        deliver(inbox, name, f"id\n{lines}", second=0)
+        loader.catch_up(files.stream_lines(spark, str(inbox)))
+    imported = JOBS["import_bank_payments"](spark, folder, path=str(inbox))
+    assert tuples(loader.result(), *imported.columns) == tuples(imported)
+    assert tuples(imported, "id", "importe") == [(1, 20), (2, 499)]
+
+
+def test_split_and_late_deliveries_give_what_the_import_gives(spark, tables, tmp_path, output):
+    stored = (1, "Old", "Name", "old@x.test", None, None, 1)
+    folder, inbox = tables(persona=[stored]), tmp_path / "inbox"
+    inbox.mkdir()
+    loader = imports.PeopleMerge(Books.open(spark, folder), Store(spark, output))
+    for second, (delivery, people) in enumerate([(5, "1234"), (5, "123"), (2, "345"), (5, "1")]):
+        lines = "".join(f"A;B;{dni};d{delivery}@x.test;;;0\n" for dni in people)
+        deliver(inbox / f"entrega={delivery}", f"{second}.csv", f"header\n{lines}", second)
+        loader.catch_up(files.stream_lines(spark, str(inbox)))
+    assert tuples(loader.result(), "dni", "email", "last_entrega", "merges") == [
+        (1, "old@x.test", None, 0),
+        (3, "d2@x.test", 2, 1),
+        (4, "d5@x.test", 5, 2),
+        (5, "d2@x.test", 2, 1),
+    ]
+    assert tuples(loader.store.read("people_withdrawn")) == [(1, 5), (2, 5), (3, 5)]
+    JOBS["import_people"](spark, folder, folder, str(inbox))
+    imported = Books.open(spark, folder).people
+    assert tuples(loader.result(), *imported.columns) == tuples(imported)
+
+
 def test_a_running_stream_takes_corrected_charge_files(spark, tables, tmp_path, output):
     def contents(**amounts):
         return json.dumps([{"Nombre del consorcio": "Sol", "Mes": "mayo", **amounts}], indent=2)
