@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions.masking import mask, salted_hash
+from prorrata.sources import filesystem
 from prorrata.sources.books import Books
+from prorrata.sources.schemas import TABLES
 from prorrata.sources.store import Store
 
+EXPORT = "pseudonymized_export"
+
 
 @dataclass(frozen=True)
 class Protection:
@@ -43,9 +47,17 @@ def pseudonymize(table: DataFrame, protection: Protection, salt: str) -> DataFra
 def export_pseudonymized(
     books: Books, store: Store, salt: str, protections: Mapping[str, Protection]
 ) -> None:
-    """Publish the protected copies together. Equal values get equal hashes in all of them."""
+    """Publish the protected copies together. Equal values get equal hashes in all of them.
+
+    A folder that holds books is refused: the copies would take the place of its tables.
+    """
+    for name in TABLES:
+        published = name in store and not store.note(EXPORT)
+        if published or filesystem.exists(store.spark, f"{store.folder}/{name}.parquet"):
+            raise ValueError(f"{store.folder} holds the table {name}; export to another folder")
     copies = {name: pseudonymize(books.table(name), x, salt) for name, x in protections.items()}
-    store.publish("pseudonymized_export", replace=copies)
+    store.note_with(EXPORT, EXPORT, True)
+    store.publish(EXPORT, replace=copies)
 
 
 def exported_people(store: Store) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from prorrata import Store
+from prorrata import Books, Store
 from prorrata.plans.privacy import pseudonymized_export
 from prorrata.privacy.exports import Protection
 from tests.compare import tuples
@@ -43,3 +43,13 @@ def test_a_misspelt_column_stops_the_export_before_it_writes(spark, folder, outp
     with pytest.raises(ValueError, match="e_mail"):
         pseudonymized_export(spark, folder, output, SALT, {"persona": Protection(["e_mail"])})
     assert not Path(output).exists()
+
+
+def test_an_export_never_lands_among_books(spark, tables, output, tmp_path):
+    folder = tables(consorcio=[(1, "Sol")])
+    Store(spark, output).save("consorcio", Books.open(spark, folder).table("consorcio"))
+    for books in (folder, f"file://{folder}/", output):
+        with pytest.raises(ValueError, match="another folder"):
+            pseudonymized_export(spark, folder, books)
+    for _ in range(2):
+        pseudonymized_export(spark, folder, str(tmp_path / "export"))
