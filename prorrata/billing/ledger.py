@@ -12,6 +12,7 @@ from prorrata.functions.money import CENT, cents, or_zero, total
 from prorrata.operators.joins import lookup
 from prorrata.operators.ordered import over_ordered, row_number, running_sum, search_sorted
 from prorrata.sources.books import Books
+from prorrata.sources.scratch import materialize
 
 # Columns of the aging report, each with the least age in months that it holds.
 AGE_BANDS = {"age_0": 0, "age_1_2": 1, "age_3_5": 3, "age_6_11": 6, "age_12_plus": 12}
@@ -31,7 +32,7 @@ def unit_ledger(books: Books) -> DataFrame:
     )
     # A due has no payment id, which puts it before the payments of its day.
     entries = over_ordered(
-        credits.unionByName(dues, allowMissingColumns=True),
+        materialize(credits.unionByName(dues, allowMissingColumns=True)),
         ["id_uf"],
         ["entry_date", "id_pago"],
         entry_no=row_number(),

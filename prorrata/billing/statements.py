@@ -61,7 +61,7 @@ def allocation_to_cents(books: Books) -> DataFrame:
     )
     buildings = sharing.groupBy("id_consorcio").agg(F.sum(points).alias("all_points"))
     owed_cents = F.abs(or_zero("charged")) * 100
-    statements = materialize(
+    statements = (
         billed.charged_statements(books)
         .join(buildings, "id_consorcio")
         .withColumn("rest", (owed_cents % all_points).cast("bigint"))
@@ -69,8 +69,11 @@ def allocation_to_cents(books: Books) -> DataFrame:
     )
     part_of_rest = F.col("rest") * points
     lost = part_of_rest % all_points
+    shares = sharing.join(spread(statements), "id_consorcio").select(
+        "id_expensa", "id_uf", "points", "all_points", "rest", "per_point", "charged"
+    )
     ranked = over_ordered(
-        sharing.join(spread(statements), "id_consorcio").withColumn("claim", -lost),
+        materialize(shares).withColumn("claim", -lost),
         ["id_expensa"],
         ["claim", "id_uf"],
         place=row_number(),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from prorrata.reports.weekly import weekly_cash_flow
 from prorrata.session import run_together
 from prorrata.sources.books import Books
 from prorrata.sources.runs import ResumableRun
-from prorrata.sources.scratch import materialize
+from prorrata.sources.scratch import materialize, temporary_tables
 from prorrata.sources.store import Store
 
 READ_TABLES = ("consorcio", "persona", "unidad_funcional", "expensa", "gasto", "pago")
@@ -77,6 +78,7 @@ def publish_history_xml(spans: DataFrame, store: Store) -> DataFrame:
     return payment_history.history_summary(elements)
 
 
+@temporary_tables()
 def run_all_reports(books: Books, store: Store, given: ReportParameters) -> DataFrame:
     """Write the reports that this run still lacks, and return every output's control totals.
 
@@ -84,25 +86,31 @@ def run_all_reports(books: Books, store: Store, given: ReportParameters) -> Data
     """
     run = ResumableRun(store, "run_all_reports", (given, books.pin(*READ_TABLES)))
     chosen = books.of_consortium(given.consortium)
-    spans = intervals.interval_spans(
-        chosen.of_period(given.interval_year).of_holder(given.holder), given.only_with_interval
-    )
+    paying = chosen.of_period(given.interval_year).of_holder(given.holder)
+    spans = cache(lambda: materialize(intervals.interval_spans(paying, given.only_with_interval)))
+
+    def table(name: str, report: Callable[..., DataFrame], *arguments: object) -> None:
+        run.step(name, lambda: store.save(name, report(*arguments)))
+
+    def debtor_outputs() -> None:
+        owing = chosen.of_period(given.debt_year, given.debt_month)
+        table("top_debtors", debtors.top_debtors, owing)
+        run.step("top_debtors_xml", lambda: publish_debtors_xml(store.read("top_debtors"), store))
+
+    days, months = (given.first_day, given.last_day), (given.first_month, given.last_month)
     tables = {
-        "weekly_cash_flow": weekly_cash_flow(
-            books, given.first_day, given.last_day, given.consortium, given.expense_type
-        ),
-        "monthly_by_department": matrices.monthly_by_department(
-            chosen, given.year, given.first_month, given.last_month
-        ),
-        "collection_by_expense_type": matrices.collection_by_expense_type(chosen, given.year),
-        "top_months": top_months(chosen, given.year, given.mode),
-        "top_debtors": debtors.top_debtors(chosen.of_period(given.debt_year, given.debt_month)),
-        "payment_intervals": intervals.interval_rows(spans),
+        "weekly_cash_flow": (weekly_cash_flow, books, *days, given.consortium, given.expense_type),
+        "monthly_by_department": (matrices.monthly_by_department, chosen, given.year, *months),
+        "collection_by_expense_type": (matrices.collection_by_expense_type, chosen, given.year),
+        "top_months": (top_months, chosen, given.year, given.mode),
     }
-    steps = {name: partial(store.publish, name, {name: rows}) for name, rows in tables.items()}
-    steps["payment_history_xml"] = partial(publish_history_xml, spans, store)
-    run_together(books.spark, (partial(run.step, *step) for step in steps.items()))
-    run.step("top_debtors_xml", lambda: publish_debtors_xml(store.read("top_debtors"), store))
+
+    def interval_outputs() -> None:
+        table("payment_intervals", lambda: intervals.interval_rows(spans()))
+        run.step("payment_history_xml", lambda: publish_history_xml(spans(), store))
+
+    single = (partial(table, name, *call) for name, call in tables.items())
+    run_together(books.spark, (interval_outputs, debtor_outputs, *single))
     return run.finish(reduce(DataFrame.union, (_control_row(store, name) for name in CONTROLS)))
 
 

@@ -49,12 +49,18 @@ def interval_spans(books: Books, only_with_interval: bool = True) -> DataFrame:
         first = F.col("first")
         spans = spans.withColumn("first", F.when(first > 1, first).otherwise(first + F.col("step")))
     spans = spans.select("id_uf", *UNIT_DETAILS, *UNIT_FIGURES, *SPAN_COLUMNS)
-    return spread(_cut(spans, ROWS_PER_PIECE), "id_uf", "piece")
+    return _cut(spans, ROWS_PER_PIECE)
 
 
 def interval_rows(spans: DataFrame) -> DataFrame:
-    """The report's rows, ordered by building name, unit number and payment date."""
-    ordered = _cut(spans, ROWS_PER_SORTED_SPAN).orderBy(
+    """The report's rows, ordered by building name, unit number and payment date.
+
+    `spans` is read more than once and should be a materialized table.
+    """
+    # Only the long spans of very busy units are dealt out before they are cut up for the sort.
+    is_long = F.col("last") - F.col("first") >= ROWS_PER_PIECE // 4
+    dealt = spans.where(~is_long).union(spread(spans.where(is_long), "id_uf", "piece"))
+    ordered = _cut(dealt, ROWS_PER_SORTED_SPAN).orderBy(
         "consorcio", "nro_uf", "fecha", "id_uf", "first"
     )
     rows = ordered.withColumn("orden_pago", F.explode(F.sequence("first", "last", "step")))

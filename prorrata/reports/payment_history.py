@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions import quotient
+from prorrata.operators.layout import spread
 from prorrata.reports.intervals import UNIT_DETAILS, UNIT_FIGURES
 from prorrata.session import task_count
 from prorrata.sources.xml import write_empty_xml, write_xml, xml_text
@@ -31,13 +32,14 @@ def history_elements(spans: DataFrame) -> DataFrame:
         F.year("fecha").alias("anio"),
         F.month("fecha").alias("mes"),
         F.col("vencimiento").cast("string").alias("due"),
-        F.coalesce(F.col("previous_day").cast("string"), F.lit("")).alias("previous"),
+        F.col("previous_day").cast("string").alias("previous"),
         F.col("fecha").cast("string").alias("day"),
         gap.alias("gap"),
         delay.alias("delay"),
     )
     return (
-        spans.groupBy("id_uf", "piece", *UNIT_DETAILS, *UNIT_FIGURES)
+        spread(spans, "id_uf", "piece")
+        .groupBy("id_uf", "piece", *UNIT_DETAILS, *UNIT_FIGURES)
         .agg(
             F.sort_array(F.collect_list(printable)).alias("spans"),
             F.sum(rows).alias("pago_elements"),
@@ -94,7 +96,7 @@ def _payments(spans: Column) -> Column:
     def elements(span: Column) -> Column:
         def element(number: Column) -> Column:
             opens_day = number == span.day_start
-            return F.struct(
+            attributes = F.struct(
                 span.anio.alias("_Anio"),
                 span.mes.alias("_Mes"),
                 span.due.alias("_Vencimiento"),
@@ -104,10 +106,8 @@ def _payments(spans: Column) -> Column:
                 span.delay.alias("_DiasDemoraVencimiento"),
                 number.alias("_OrdenPago"),
             )
+            return F.struct(number.alias("number"), attributes.alias("attributes"))
 
         return F.transform(F.sequence(span.first, span.last, span.step), element)
 
-    def by_number(one: Column, other: Column) -> Column:
-        return (one["_OrdenPago"] - other["_OrdenPago"]).cast("int")
-
-    return F.array_sort(F.flatten(F.transform(spans, elements)), by_number)
+    return F.sort_array(F.flatten(F.transform(spans, elements)))["attributes"]

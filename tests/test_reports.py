@@ -162,7 +162,7 @@ def test_history_xml_holds_every_row_in_order_however_it_is_cut(
                    coalesce(promedio_dias_entre_pagos_uf, 0) AS PromedioDiasEntrePagos,
                    coalesce(promedio_dias_demora_uf, 0) AS PromedioDiasDemora,
                    anio AS Anio, mes AS Mes, vencimiento AS Vencimiento,
-                   coalesce(pago_anterior::TEXT, '') AS FechaPagoAnterior,
+                   pago_anterior AS FechaPagoAnterior,
                    pago_actual AS FechaPagoActual, coalesce(dias_entre_pagos, 0) AS DiasEntrePagos,
                    coalesce(dias_demora, 0) AS DiasDemoraVencimiento, orden_pago AS OrdenPago
             FROM ({sql_for(statement)}) ORDER BY PromedioDiasEntrePagos DESC, id_uf, orden_pago"""
