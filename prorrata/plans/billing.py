@@ -7,12 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prorrata.billing import arrears, handovers, ledger, rebilling, statements
+from prorrata.billing import (
+    arrears,
+    handovers,
+    ledger,
+    month_close,
+    payment_split,
+    rebilling,
+    statements,
+)
 from prorrata.functions.calendar import month_containing
-from prorrata.plans.outputs import output_store
+from prorrata.imports.full_load import InputPaths, Load, LoadOptions
+from prorrata.plans.outputs import open_warehouse, output_store
 from prorrata.sources.books import Books
-from prorrata.sources.files import HOLDER_FILES, MONTHLY_CHARGE_FILES
-from prorrata.sources.scratch import materialize
+from prorrata.sources.files import HOLDER_FILES, MONTHLY_CHARGE_FILES, PAYMENT_FILES
+from prorrata.sources.scratch import keeps_only_result, materialize
 
 
 def monthly_statement(
@@ -34,6 +43,20 @@ def monthly_statement(
     return store.save(dataset, others.union(shares)).where(reissued)
 
 
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    paths: InputPaths = InputPaths(),
+    year: int = 2025,
+    month: int = 10,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """Load all files, issue the month's statement and states; returns each building's totals."""
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    return month_close.close_month(warehouse, Load(warehouse, paths, year, options), year, month)
+
+
 def statement_notices(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +81,7 @@ def statement_allocation_to_cents(spark: SparkSession, data_dir: str) -> DataFra
     return statements.allocation_to_cents(Books.open(spark, data_dir))
 
 
+@keeps_only_result
 def rebilling_adjustments(
     spark: SparkSession, data_dir: str, path: str | None = None, year: int = 2025
 ) -> DataFrame:
@@ -66,6 +90,16 @@ def rebilling_adjustments(
     return rebilling.rebilling_adjustments(MONTHLY_CHARGE_FILES.read(books, path), books, year)
 
 
+@keeps_only_result
+def multi_unit_payment_split(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """The new payments of holders of several units, split among those units month by month."""
+    books = Books.open(spark, data_dir)
+    return payment_split.split_payments(PAYMENT_FILES.read(books, path), books)
+
+
+@keeps_only_result
 def holder_handovers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The units that the holder files pass to someone else, with the balance to settle first."""
     books = Books.open(spark, data_dir)
