@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns what that statement returns."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
@@ -24,12 +25,14 @@ def comparisons(request, spark):
     yield {
         (name, books): pool.submit(compare, name, request.getfixturevalue(books))
         for name, books in map(itemgetter("name", "books"), selected)
+        if books == "awkward_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statement_files()])
 @pytest.mark.parametrize("books", ["awkward_dir", "small_dir"])
-def test_job_matches_its_sql(comparisons, name, books):
+def test_job_matches_its_sql(request, comparisons, name, books):
+    request.getfixturevalue(books)
     rows = comparisons[name, books].result()
     assert rows > 0 or books == "small_dir", "the awkward books must give every job work"
