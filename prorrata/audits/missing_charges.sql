@@ -2,7 +2,8 @@
 -- uses: category_amounts
 WITH slots AS (
     SELECT min(id) AS id_expensa, category, id_consorcio, anio, mes, anio * 12 + mes AS slot
-    FROM expensa JOIN (SELECT DISTINCT id_consorcio, category FROM category_amounts) USING (id_consorcio)
+    FROM expensa
+    JOIN (SELECT DISTINCT id_consorcio, category FROM category_amounts) USING (id_consorcio)
     GROUP BY ALL
 ), gaps AS (
     SELECT s.*, b.month_no - a.month_no AS length,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from decimal import Decimal
@@ -24,13 +24,13 @@ OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and show its result or save it."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("prorrata").setLevel(logging.INFO)
     spark = build_session(given.master, dict(setting.split("=", 1) for setting in given.conf))
-    job = JOBS[given.job]
+    job = jobs[given.job]
     result = job(spark, given.data_dir, **_arguments_for(job, given))
     if given.save:
         result.write.parquet(given.save)
@@ -38,11 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.show, truncate=False)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> ArgumentParser:
     """The parser for all jobs."""
     parser = ArgumentParser(prog="prorrata", description="Accounts of co-owned buildings on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=getdoc(job), description=getdoc(job))
         command.add_argument("data_dir", help="folder that holds the tables")
         _add_options(command, job)

@@ -41,7 +41,8 @@ QUARANTINE = "extraordinary_charges_quarantine"
 
 def check_installments(elements: DataFrame, books: Books, year: int) -> DataFrame:
     """Each record with its parsed values, its statement, and the `reason` if it cannot load."""
-    parsed = parse_charge_records(elements, year, [AMOUNT_KEY], sorted(FIELDS.keys() - {AMOUNT_KEY}))
+    text_keys = (key for key in FIELDS if key != AMOUNT_KEY)
+    parsed = parse_charge_records(elements, year, [AMOUNT_KEY], text_keys)
     records = place_records(parsed, books).withColumns(
         {column: read(F.col("record")[key]) for key, (column, read) in FIELDS.items()}
     )
@@ -94,7 +95,7 @@ def retry_extraordinary_charges(warehouse: Warehouse, year: int) -> DataFrame:
 
 
 def _new_installments(records: DataFrame, books: Books) -> tuple[DataFrame, DataFrame]:
-    """The first valid record of each installment not yet stored, and the same as rows of `gasto`."""
+    """The first valid record of each installment not yet stored, also as rows of `gasto`."""
     stored = books.charges.where(is_extraordinary()).withColumn("concepto", F.trim("concepto"))
     first_sent = top_k(records.where(F.isnull("reason")), 1, RECORD_ORDER, per=SAME_INSTALLMENT)
     loaded = first_sent.join(stored, SAME_INSTALLMENT, "left_anti")

@@ -104,8 +104,8 @@ class Load:
 
     def identity(self) -> tuple:
         """The settings and the state of the input files. A run resumes only while both stand."""
-        origin = self._warehouse.origin
-        inputs = {x for _, kind, path in self._imports.values() for x in kind.locations(origin, path)}
+        origin, imports = self._warehouse.origin, self._imports.values()
+        inputs = {place for _, kind, path in imports for place in kind.locations(origin, path)}
         return (*self._settings, files.fingerprint(origin.spark, sorted(inputs)))
 
     def perform(self, run: ResumableRun, labels: Iterable[str] | None = None) -> None:

@@ -45,7 +45,8 @@ def retry_rejected(warehouse: Warehouse, year: int, load: Load | None = None) ->
         columns = (F.lit("vinculos"), "id_linea", F.lit(1), "first_status", status, holder)
         outcomes = outcomes.union(store.read("holders_retry_log").select(*columns, F.lit(None)))
     if QUARANTINE in store:
-        run.step("retry_extraordinary_charges", partial(retry_extraordinary_charges, warehouse, year))
+        retry_charges = partial(retry_extraordinary_charges, warehouse, year)
+        run.step("retry_extraordinary_charges", retry_charges)
         charged = F.when(status == "LOADED", F.col("importe"))
         columns = (F.lit("extraordinarios"), "id_archivo", "record_no", "first_status", status)
         log = store.read("extraordinary_charges_retry_log")

@@ -34,7 +34,7 @@ def price_paths(amounts: DataFrame, first: int) -> DataFrame:
     history = amounts.where(month < first)
     observed = (
         history.where(amount > 0)
-        # In ten-thousandths the steps have few distinct values, so their median needs little memory.
+        # In ten-thousandths the steps have few distinct values, which bounds a median's memory.
         .withColumn("step", F.round(F.log(amount) - F.log(before), 4))
         .groupBy("category", month)
         .agg(F.median(step).alias("step"))

@@ -125,7 +125,8 @@ class Store:
                 "datasets": self._state["datasets"] | written,
                 "notes": self._state["notes"] | self._coming_notes.pop(label, {}),
             }
-            filesystem.create_text(self.spark, self._receipt_file(self.writes + 1), json.dumps(state))
+            receipt = self._receipt_file(self.writes + 1)
+            filesystem.create_text(self.spark, receipt, json.dumps(state))
             self._state, self.writes = state, self.writes + 1
 
     def compact(self, dataset: str, sort_by: Sequence[str] = ()) -> None:

@@ -49,6 +49,7 @@ def waiting(tables):
         work("Sol", "octubre", "mucho"),
     ]
     monthly = [record("Mar", "octubre", LIMPIEZA="800"), record("Sol", "octubre", SEGUROS="60")]
+    paid = [f"7,12/10/2025,{NEW_KEY},100", "8,12/10/2025,,9"]
     return tables(
         consorcio=[(1, " Sol"), (2, None)],
         persona=[(10, "Ana", "Paz", None, None, OLD_KEY, 1)],
@@ -63,7 +64,7 @@ def waiting(tables):
             (2, "extraordinarios", json.dumps(works)),
             (3, "extraordinarios", "[{"),
         ],
-        archivo_pagos=staged_lines([f"7,12/10/2025,{NEW_KEY},100", "8,12/10/2025,,9"], "2025-10-13"),
+        archivo_pagos=staged_lines(paid, "2025-10-13"),
     )
 
 
@@ -86,7 +87,8 @@ def test_a_resumed_load_does_not_take_another_import_for_its_own_step(
     imports.import_bank_payments(spark, folder, output, str(tmp_path / "other"))
     load()
     assert Store(spark, output).labels.count("import_people") == 2
-    assert tuples(Books.open(spark, output).payments, "id", "importe") == [(1, 10), (2, 20), (3, 30)]
+    payments = Books.open(spark, output).payments
+    assert tuples(payments, "id", "importe") == [(1, 10), (2, 20), (3, 30)]
 
 
 def test_a_monthly_load_leaves_the_files_of_other_months_alone(spark, tables, tmp_path, output):
@@ -99,7 +101,8 @@ def test_a_monthly_load_leaves_the_files_of_other_months_alone(spark, tables, tm
     def load(month, amount):
         (tmp_path / month).write_text(json.dumps([record("Sol", month, SEGUROS=amount)]))
         imports.import_monthly_charges(spark, folder, output, str(tmp_path / month))
-        return {Path(file).parent.name: file for file in Store(spark, output).read("gasto").inputFiles()}
+        files = Store(spark, output).read("gasto").inputFiles()
+        return {Path(file).parent.name: file for file in files}
 
     before, after = load("abril", "10"), load("mayo", "20")
     assert [period for period in before if before[period] != after[period]] == ["period=2025-05"]
@@ -111,7 +114,8 @@ def test_a_monthly_load_leaves_the_files_of_other_months_alone(spark, tables, tm
 def test_json_numbers_are_never_amounts(spark, tables, output):
     numbers = '"BANCARIOS": 1234.56, "LIMPIEZA": 1234.50, "SEGUROS": 12, "ADMINISTRACION": "7"'
     monthly = f'[{{"Nombre del consorcio": "Sol", "Mes": "mayo", {numbers}}}]'
-    files = [(1, "servicios", monthly), (2, "extraordinarios", json.dumps([work("Sol", "mayo", 5)]))]
+    works = json.dumps([work("Sol", "mayo", 5)])
+    files = [(1, "servicios", monthly), (2, "extraordinarios", works)]
     folder = tables(consorcio=[(1, "Sol")], archivo_gastos=files)
     loaded = imports.import_monthly_charges(spark, folder, output)
     assert tuples(loaded, "concepto", "importe") == [("ADMINISTRACION", 7)]
@@ -154,8 +158,8 @@ def test_closing_a_month_issues_from_the_loaded_tables(spark, waiting, output, m
 
 def test_rejected_items_are_recovered_once(spark, waiting, output, monkeypatch):
     def run(**given):
-        options = loading.LoadOptions(first_due_day=5)
-        return tuples(imports.retry_rejected_records(spark, waiting, output, options=options, **given))
+        given["options"] = loading.LoadOptions(first_due_day=5)
+        return tuples(imports.retry_rejected_records(spark, waiting, output, **given))
 
     def state():
         names = ("unidad_funcional", "gasto", "holders_quarantine", retry.QUARANTINE)

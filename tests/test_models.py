@@ -100,7 +100,8 @@ def test_a_season_is_learned_from_all_earlier_years(spark, tables):
     statements = [(n, 1, *month) for n, month in enumerate(months)]
     charges = [(n, n, 0, 200 if month == 8 else 100, "SEGUROS") for n, _, _, month in statements]
     forecasts = models.charge_forecast(spark, tables(expensa=statements, gasto=charges))
-    assert [x for _, x in tuples(forecasts, "mes", "forecast")] == pytest.approx([100, 200, 100], 1e-3)
+    by_month = dict(tuples(forecasts, "mes", "forecast"))
+    assert by_month == pytest.approx({7: 100, 8: 200, 9: 100}, rel=0.001)
 
 
 def test_segments_are_tight_and_repeatable(spark, medium_dir, tmp_path, output, configure):

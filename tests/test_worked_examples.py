@@ -143,15 +143,20 @@ EXAMPLES = {
         },
     ),
     # Pooling a unit's payments over all months hides the debts that each month alone shows.
-    "top_debtors": Example("1 1 4 0; 2 2 4 0; 3 2 1 -5", columns="puesto id_uf mes morosidad_calculada"),
+    "top_debtors": Example(
+        "1 1 4 0; 2 2 4 0; 3 2 1 -5", columns="puesto id_uf mes morosidad_calculada"
+    ),
     "top_debtors_month_by_month": Example(
         """1 1 10 Ana Paz a@x.test 1 2025 2 300 21 321
            2 2 20 Eva Gil e@x.test 2 2025 1 400 20 420"""
     ),
-    "top_debtors_by_consortium": Example("1 1 1 2 10 300 21 321; 1 2 2 2 20 400 20 420", {"month": 2}),
+    "top_debtors_by_consortium": Example(
+        "1 1 1 2 10 300 21 321; 1 2 2 2 20 400 20 420", {"month": 2}
+    ),
     "top_months_by_consortium": Example(
         """1 MAYORES_GASTOS 1 1 1000 2;  1 MAYORES_GASTOS 2 2 1000 1;  1 MAYORES_GASTOS 3 4 500 2
-           1 MAYORES_INGRESOS 1 1 600 1; 1 MAYORES_INGRESOS 2 4 500 1; 1 MAYORES_INGRESOS 3 2 300 2""",
+           1 MAYORES_INGRESOS 1 1 600 1; 1 MAYORES_INGRESOS 2 4 500 1
+           1 MAYORES_INGRESOS 3 2 300 2""",
         {"year": 2025},
     ),
     "unpaid_streaks": Example("2 2025-01-01 2025-02-01 2 800 False"),
@@ -222,8 +227,8 @@ EXAMPLES = {
         {
             "archivo_pagos": staged_lines(
                 [
-                    "1,01/02/2025,,600", "2,15/02/2025,,99", "2,15/02/2025,,100", "3,01/03/2025,,201",
-                    "6,never,,70", "9,28/02/2025,,5", "10,01/03/2025,,5",
+                    "1,01/02/2025,,600", "2,15/02/2025,,99", "2,15/02/2025,,100",
+                    "3,01/03/2025,,201", "6,never,,70", "9,28/02/2025,,5", "10,01/03/2025,,5",
                 ],
                 LATER,
             )
@@ -239,7 +244,8 @@ EXAMPLES = {
         "1 - -; 4 3 1; 5 2 3; 6 - -; 7 8 0; 9 - -; 10 - -; 11 - -",
         tables={
             "pago": [
-                *payments((1, -9), (2, 9), (3, 9), (4, -9), (5, -9), (6, -9), (7, -9), (7, 9), (8, -8)),
+                *payments((1, -9), (2, 9), (3, 9), (4, -9), (5, -9), (6, -9), (7, -9), (7, 9)),
+                (9, 1, "2025-01-08", -8, LATER),
                 (10, None, "2025-01-09", -9, LATER),
                 (11, 1, None, -9, LATER),
             ]
