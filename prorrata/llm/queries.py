@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prorrata.llm.corpus import keyed_texts, text_or_empty
+from prorrata.llm.corpus import keyed_texts, text_or_empty, uniform_hash
 from prorrata.llm.decontamination import contamination
 from prorrata.llm.domain_classifier import train_domain_classifier
 from prorrata.llm.exact_dedup import duplicate_groups
@@ -18,7 +18,6 @@ from prorrata.llm.sharding import assign_shards, shard_of_document
 from prorrata.llm.token_counts import longest_prefix_within, total_tokens, with_prefix_counts
 from prorrata.llm.token_store import read_token_store, write_token_store
 from prorrata.llm.toxicity import score_toxicity, train_toxicity_model
-from prorrata.operators.joins import fits_broadcast
 from prorrata.sources.scratch import scratch_folder
 
 SHARDS = 16
@@ -80,11 +79,15 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
-def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, learned from the rows of `labels` that are not held out."""
+def toxicity(spark: SparkSession, data_dir: str, max_labels: int = 1_000_000) -> DataFrame:
+    """Every document's toxicity, learned from the rows of `labels` that are not held out.
+
+    The training sample is drawn from an even `max_labels` of them, so no text is shuffled.
+    """
     docs = read_table(spark, data_dir).select("doc_id", "text", held_out().alias("held_out"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    labelled = docs.join(F.broadcast(labels) if fits_broadcast(labels) else labels, "doc_id")
+    drawn = labels.where(uniform_hash(F.col("doc_id")) * labels.count() < max_labels)
+    labelled = docs.join(F.broadcast(drawn), "doc_id")
     return score_toxicity(docs, train_toxicity_model(labelled)).drop("text")
 
 
