@@ -21,7 +21,7 @@ from prorrata.sources.scratch import keeps_only_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, and those that are not clearly in a language of the corpus."""
+    """Drop the texts without a letter, and those not clearly in a language of the corpus."""
     return drop_rejected(docs, train_language_model(docs))
 
 

@@ -78,9 +78,19 @@ IDENTIFIERS = (
         lambda value: F.regexp_replace(value, r"\b0+\B", ""),
     ),
     Identifier(
-        "card", lambda text: F.octet_length(text) >= 13, r"[0-9](?:[ -]?[0-9])++", _is_card, _digits
+        "card",
+        lambda text: F.octet_length(text) >= 13,
+        r"[0-9](?:[ -]?[0-9])++",
+        _is_card,
+        _digits,
+    ),
+    Identifier(
+        "phone",
+        lambda text: text.contains("+"),
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        _is_phone,
+        _digits,
     ),
-    Identifier("phone", lambda text: text.contains("+"), r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
 )
 
 

@@ -109,7 +109,8 @@ def mixing_rates(
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixture()) -> DataFrame:
     """Each document as often as `mixing_rates` says, with its columns as they are."""
     docs = one_row_per_id(docs)
-    changed = mixing_rates(docs, classifier, mixture).select("doc_id", "copies").where("copies != 1")
+    rates = mixing_rates(docs, classifier, mixture)
+    changed = rates.select("doc_id", "copies").where("copies != 1")
     packed = docs.select("doc_id", F.struct("*").alias("row"))
     counted = packed.join(
         F.broadcast(changed) if fits_broadcast(changed) else changed, "doc_id", "left"

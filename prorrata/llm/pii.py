@@ -78,11 +78,8 @@ def _revealing_terms(
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
     """Per `text_key`, the spans of the `terms` to replace."""
-    texts = materialize(
-        holders.groupBy("text_key").agg(
-            F.count("*").alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans")
-        )
-    )
+    once = (F.first(name).alias(name) for name in ("text", "spans"))
+    texts = materialize(holders.groupBy("text_key").agg(F.count("*").alias("copies"), *once))
     circles = materialize(_circles(texts, min_support))
     mentions = materialize(_mentions(texts.join(circles, "text_key", "left_semi"), generalise))
 
@@ -106,7 +103,7 @@ def _revealing_terms(
         together.join(revealing, ["circle", "form"]).select("text_key", "form").distinct()
     )
 
-    unsafe_too = unsafe.select("text_key", F.col("form").alias("wider"), F.lit(True).alias("unsafe"))
+    unsafe_too = unsafe.selectExpr("text_key", "form AS wider", "true AS unsafe")
     hashed = mentions.withColumns({"form": F.xxhash64("term"), "wider": F.xxhash64("broader")})
     replacement = F.coalesce(F.when(F.isnull("unsafe"), F.col("broader")), F.lit(REMOVED))
     span = F.struct(F.lit("term").alias("kind"), "start", "end", replacement.alias("replacement"))

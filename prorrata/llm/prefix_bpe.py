@@ -102,13 +102,13 @@ class PrefixCounter:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Undo the two tokens' merges, latest first; none across their border may precede one."""
-        limit = math.inf
-        while not (self._parts.get(left + right) == (left, right) and self._rank[left + right] < limit):
-            if self._rank[left] > self._rank[right]:
-                limit, left = self._rank[left], self._parts[left][1]
-            elif self._rank[right] != UNMERGED:
+        rank, parts, limit = self._rank, self._parts, math.inf
+        while parts.get(left + right) != (left, right) or rank[left + right] >= limit:
+            if rank[left] > rank[right]:
+                limit, left = rank[left], parts[left][1]
+            elif rank[right] != UNMERGED:
                 # Of equal merges the leftmost goes first, which is the one across the border.
-                limit, right = self._rank[right] + 1, self._parts[right][0]
+                limit, right = rank[right] + 1, parts[right][0]
             else:
                 return True
         return False
@@ -116,7 +116,8 @@ class PrefixCounter:
 
 def _special_strings(settings: dict) -> list[str]:
     """The added tokens, after checking that the tokenizer has no rule that is not followed here."""
-    model, split, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    model, added = settings["model"], settings["added_tokens"]
+    split = settings["pre_tokenizer"] or {}
     strings = [token["content"] for token in added]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     unsupported = (

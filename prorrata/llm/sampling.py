@@ -24,8 +24,9 @@ def labelled_sample(labelled: DataFrame, label: str, bound: SampleBound) -> Data
     """Distinct whole texts with their `label`, and the number of rows each stands for (`weight`).
 
     Every label gets an equal part of the bound, so rare ones are learned too. Rows without a label
-    are left out. The texts alone decide what is drawn, and `draw` orders the sample at random.
-    More than `MOST_LABELS` labels are a ValueError.
+    are left out, and so is a text that would exceed the bound by itself. The texts alone decide
+    what is drawn, and `draw` orders the sample at random. More than `MOST_LABELS` labels are a
+    ValueError.
     """
     rows = labelled.select(text_or_empty(), F.col(label).alias("label")).dropna(subset="label")
     rows = rows.where(F.octet_length("text") <= bound.bytes)

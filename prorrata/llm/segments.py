@@ -67,7 +67,8 @@ class BySegment:
         new = np.flatnonzero(np.equal(results, None))
         results[new] = self._learn(distinct[new].tolist())
         joined = Ragged.of_bytes(pa.array(results, pa.large_binary()).take(numbered.indices))
-        return Ragged(joined.values.view(self._dtype), joined.bounds[firsts] // self._dtype.itemsize)
+        bounds = joined.bounds[firsts] // self._dtype.itemsize
+        return Ragged(joined.values.view(self._dtype), bounds)
 
     def _learn(self, segments: list[str]) -> np.ndarray:
         computed = self._compute(segments)

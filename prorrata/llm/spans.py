@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,7 +52,9 @@ def match_spans(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def replace_spans(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+def replace_spans(
+    text: Column, spans: Column, filler: Callable[[Column, Column], Column]
+) -> Column:
     """The text with `filler(span, length)` in place of each span.
 
     Where spans overlap, the one that starts first takes the common part, and `length` is what is
@@ -73,14 +76,13 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column, Column]
         return F.concat(F.array_join(F.transform(ordered, through), ""), rest)
 
     def with_order(ordered: Column) -> Column:
-        # Four bytes a code point make a cut cost its own length and not its distance from the start.
-        return let(
-            running(ordered["end"], F.greatest),
-            lambda reached: let(F.encode(text, "UTF-32"), lambda wide: rewrite(ordered, reached, wide)),
-        )
+        # At four bytes a code point, a cut costs its length and not its distance from the start.
+        wide, reach = F.encode(text, "UTF-32"), running(ordered["end"], F.greatest)
+        return let(reach, lambda reached: let(wide, partial(rewrite, ordered, reached)))
 
     def keyed(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (-span["end"]).alias("back"), span.alias("span"))
+        longest_first = (-span["end"]).alias("back")
+        return F.struct(span["start"].alias("start"), longest_first, span.alias("span"))
 
     in_order = F.sort_array(F.transform(spans, keyed))["span"]
     return F.when(F.size(spans) > 0, let(in_order, with_order)).otherwise(text)

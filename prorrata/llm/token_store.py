@@ -159,6 +159,7 @@ def _encoder(definition: str, end_id: int) -> BySegment:
         return Ragged(ids, np.flatnonzero(ids == separator)).where(ids != separator)
 
     encoder = BySegment(encode, np.dtype("<u2" if fits_two_bytes else "<u4"))
-    if encoder(pa.array([PROBE]))[0].tolist() != library.encode(PROBE, add_special_tokens=False).ids:
+    (by_segments,) = encoder(pa.array([PROBE]))
+    if by_segments.tolist() != library.encode(PROBE, add_special_tokens=False).ids:
         raise ValueError("the tokenizer joins tokens across the ends of words")
     return encoder

@@ -76,7 +76,8 @@ def test_odd_rows(spark, without_python):
     docs = documents(spark, ODD_ROWS, clashing=True)
     classifier, doubled = classifier_of(docs), Mixture(smoothing=1.0, max_rate=2.0, tokens=10**6)
     rates = by_id(mixing_rates(docs, classifier, doubled).select("doc_id", "n_tokens", "copies"))
-    assert rates == {i: (len(text.split()), 2 * bool(text.split())) for i, text in ODD_TEXTS.items()}
+    tokens = {i: len(text.split()) for i, text in ODD_TEXTS.items()}
+    assert rates == {i: (count, 2 if count else 0) for i, count in tokens.items()}
     mixed = mix(docs, classifier, doubled)
     assert mixed.columns == docs.columns and mixed.count() == 2 * (len(ODD_TEXTS) - 3)
 

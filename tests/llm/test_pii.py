@@ -98,7 +98,8 @@ def test_a_taxonomy_generalises_and_spans_point_into_the_original(spark):
     found = sanitise(docs, generalise=lambda term: F.try_element_at(taxonomy, term))
     first = found.where("doc_id = 0").first()
     assert first.text == "😀 town, [EMAIL] [REDACTED]"
-    assert [span[:3] for span in first.spans] == [("email", 11, 17), ("term", 2, 9), ("term", 18, 22)]
+    places = [span[:3] for span in first.spans]
+    assert places == [("email", 11, 17), ("term", 2, 9), ("term", 18, 22)]
 
 
 def test_odd_rows_and_overlapping_identifiers(spark):

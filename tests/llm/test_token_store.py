@@ -28,7 +28,9 @@ def encoded(tokenizer_path, texts, end_id):
 
 
 @pytest.mark.parametrize("name, end_id", [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
-def test_ids_come_back_as_the_library_gives_them(spark, configure, tokenizer_dir, output, name, end_id):
+def test_ids_come_back_as_the_library_gives_them(
+    spark, configure, tokenizer_dir, output, name, end_id
+):
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
