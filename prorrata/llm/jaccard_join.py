@@ -3,13 +3,15 @@
 1. Documents with the same shingles become one set.
 2. Shingles are counted over all sets and ordered rarest first. A set whose whole prefix is its own
    can link with nothing, and most sets leave here.
-3. The others are housed in blocks of bounded size, similar sets together. Each set visits the
-   blocks whose index lists pass the length and position filters for one of its prefix shingles.
-4. A block and a bounded share of its visitors are a tile, which `set_skipping` joins in one task.
-
-No step makes a row per pair. A group of near copies of any size is spread over many tiles, though
-counting its links exactly takes time in proportion to their number. Shingles are compared by
-64-bit hashes: two texts of a million words confuse one of them with a chance of 5e-8.
+3. Sets of one size that differ only in shingles of their own are twins, like pages filled into one
+   template. They link with the same sets, so one leader stands for any number of them.
+4. The leaders are housed in blocks of bounded size, similar sets together. Each visits the blocks
+   whose index lists pass the length and position filters for one of its prefix shingles.
+5. A block and a bounded share of its visitors are a tile, which `set_skipping` joins in one task.
+
+No step makes a row per pair. Near copies that are not twins are spread over as many tiles as they
+need, though counting their links exactly takes time in proportion to the links. Shingles are
+compared by 64-bit hashes: two texts of a million words confuse one of them with a chance of 5e-8.
 """
 
 from __future__ import annotations
@@ -69,27 +71,41 @@ def _groups(docs: DataFrame, width: int, threshold: Fraction, block_shingles: in
     members = _equal_sets(docs, width)
     sets = members.where("doc_id = set_id AND size > 0").drop("doc_id")
     ordered = _rarest_first(docs, _not_isolated(docs, sets, width, threshold), width, threshold)
+    twins = _twins(ordered, threshold)
+    leaders = twins.where("set_id = leader")
     linked = materialize(
-        _tiles(ordered, threshold, block_shingles)
-        .join(ordered, "set_id")
+        _tiles(leaders, ordered, threshold, block_shingles)
+        .join(leaders.drop("leader", "twin_links"), "set_id")
+        .join(ordered.select("set_id", "shingles"), "set_id")
         .groupBy("block", "share")
         .applyInArrow(
             lambda tile: join_tile(tile, threshold), "set_id bigint, root bigint, links bigint"
         )
     )
-    edges = linked.where("set_id != root").selectExpr("set_id AS a", "root AS b")
-    labels = connected_components(edges).withColumnRenamed("node", "set_id")
-    least = labels.groupBy("component").agg(F.min("set_id").alias("least"))
-    links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-    of_sets = lookup(labels, least, "component").join(links, "set_id")
+    # Twins that do not link with each other are still connected by any partner of their leader.
+    links = (F.zeroifnull("links") + F.col("twin_links")).alias("links")
+    of_sets = (
+        lookup(twins, _components(linked).withColumnRenamed("set_id", "leader"), "leader")
+        .select("set_id", F.coalesce("least", "leader").alias("least"), links)
+        .where("links > 0")
+    )
     return lookup(members, of_sets, "set_id").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("least", "set_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
 
 
+def _components(linked: DataFrame) -> DataFrame:
+    """Per linked set, over all tiles: its `links` and the `least` set connected to it."""
+    edges = linked.where("set_id != root").selectExpr("set_id AS a", "root AS b")
+    labels = connected_components(edges).withColumnRenamed("node", "set_id")
+    least = labels.groupBy("component").agg(F.min("set_id").alias("least"))
+    links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
+    return lookup(labels, least, "component").join(links, "set_id")
+
+
 def _shingles(texts: pa.Array, width: int) -> Ragged:
     return shingle_sets(hashed_words(STRICT_WORDS.fold(texts)), width)
 
@@ -179,12 +195,32 @@ def _rarest_first(docs: DataFrame, sets: DataFrame, width: int, threshold: Fract
     )
 
 
-def _tiles(ordered: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _twins(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's `leader`, the `copies` of all its twins together, and its `twin_links`."""
+    shared = F.size("shingles").cast("bigint").alias("shared")
+    likeness = F.struct(F.xxhash64("shingles"), F.hash("shingles")).alias("likeness")
+    sets = ordered.select("set_id", "size", "family", "copies", shared, likeness)
+    classes = sets.groupBy("size", "likeness").agg(
+        F.min("set_id").alias("leader"), F.sum("copies").alias("together")
+    )
+    above, below = threshold.as_integer_ratio()
+    twins_link = F.col("shared") * (above + below) >= 2 * F.col("size") * above
+    others = F.when(twins_link, F.col("together") - F.col("copies")).otherwise(0)
+    return materialize(
+        lookup(sets, classes, ["size", "likeness"])
+        .withColumns({"twin_links": others, "copies": F.col("together")})
+        .drop("shared", "likeness", "together")
+    )
+
+
+def _tiles(
+    leaders: DataFrame, ordered: DataFrame, threshold: Fraction, block_shingles: int
+) -> DataFrame:
     """For each tile (`block`, `share`), the sets that it `hosts` and those that it has `visits` of.
 
     Every similar pair meets in exactly one tile: the later set visits the earlier one's block.
     """
-    homes = _with_share(ordered.select("set_id", "size", "family"), "family", block_shingles)
+    homes = _with_share(leaders, "family", block_shingles)
     homes = materialize(homes.select("set_id", F.xxhash64("family", "share").alias("block")))
     prefixes = ordered.select(
         "set_id",

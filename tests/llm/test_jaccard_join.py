@@ -82,6 +82,25 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, width, threshold, bloc
     assert by_id(found) == all_pairs(sets, Fraction(threshold))
 
 
+def test_twins_link_with_each_other_through_a_partner_or_not_at_all(spark):
+    texts = []
+    for template, own_words, has_original in (("a", 1, False), ("b", 4, True), ("c", 4, False)):
+        base = [f"{template}{n}" for n in range(24)]
+        texts += [base + [f"{template}.{copy}"] * own_words for copy in (0, 0, 1, 2)]
+        texts += [base] * has_original
+    texts = {i: " ".join(text) for i, text in enumerate(texts)}
+    expected = all_pairs({i: shingles(text) for i, text in texts.items()}, Fraction(4, 5))
+    assert [row[1] for row in expected.values()] == [0, 0, 0, 0, 4, 4, 4, 4, 4, 9, 9, 11, 12]
+    assert by_id(similarity_groups(documents(spark, texts.items()))) == expected
+
+
+def test_a_huge_group_from_one_template_needs_no_pairs(spark):
+    template = " ".join(words(Random(4), 40))
+    docs = spark.range(50_000).selectExpr("id AS doc_id", f"concat('{template} page ', id) AS text")
+    found = similarity_groups(docs).groupBy("component_id", "n_links").count()
+    assert found.collect() == [(0, 49_999, 50_000)]
+
+
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     border = [(20, "a b c d e f g h"), (21, "A b c d e f g h i"), (22, "a b c d e f g")]
     docs = documents(spark, ODD_ROWS + border, clashing=True)
