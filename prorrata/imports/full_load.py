@@ -61,10 +61,15 @@ class LoadOptions:
 
 
 class Load:
-    """The seven imports of some files into a warehouse, as steps for a resumable run."""
+    """Imports of some files as steps for a resumable run: those in `order`, or else all seven."""
 
     def __init__(
-        self, warehouse: Warehouse, paths: InputPaths, year: int, options: LoadOptions
+        self,
+        warehouse: Warehouse,
+        paths: InputPaths,
+        year: int,
+        options: LoadOptions,
+        order: Iterable[str] | None = None,
     ) -> None:
         people = replace(
             delimited.PEOPLE, separator=options.people_separator, first_row=options.people_first_row
@@ -76,7 +81,7 @@ class Load:
         )
         due_days = (options.first_due_day, options.second_due_day)
         self._warehouse, self._settings = warehouse, (paths, year, options)
-        self._imports: dict[str, tuple[Import, files.FileKind, str | None]] = {
+        imports: dict[str, tuple[Import, files.FileKind, str | None]] = {
             "import_people": (
                 partial(import_people, layout=people),
                 files.PEOPLE_FILES,
@@ -101,6 +106,7 @@ class Load:
                 paths.payments,
             ),
         }
+        self._imports = {label: imports[label] for label in order or imports}
 
     def identity(self) -> tuple:
         """The settings and the state of the input files. A run resumes only while both stand."""
@@ -108,10 +114,10 @@ class Load:
         inputs = {place for _, kind, path in imports for place in kind.locations(origin, path)}
         return (*self._settings, files.fingerprint(origin.spark, sorted(inputs)))
 
-    def perform(self, run: ResumableRun, labels: Iterable[str] | None = None) -> None:
-        """Do the named imports, or else all in their order, unless the run has done them."""
-        for label in labels or self._imports:
-            run.step(label, partial(self._load, *self._imports[label]))
+    def perform(self, run: ResumableRun) -> None:
+        """Do those of the imports that the run has not done yet."""
+        for label, details in self._imports.items():
+            run.step(label, partial(self._load, *details))
 
     @temporary_tables()
     def _load(self, job: Import, kind: files.FileKind, path: str | None) -> None:

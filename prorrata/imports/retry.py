@@ -32,12 +32,12 @@ OUTCOMES = (
 def retry_rejected(warehouse: Warehouse, year: int, load: Load | None = None) -> DataFrame:
     """Retry what the last holder and installment imports quarantined, and say how each item fared.
 
-    Given a `load`, its files are imported first, in `ARRIVAL_ORDER`. Otherwise no file is read.
+    Given a `load`, its files are imported first. Otherwise no file is read.
     """
     store = warehouse.store
     run = ResumableRun(store, "retry_rejected_records", load.identity() if load else year)
     if load:
-        load.perform(run, ARRIVAL_ORDER)
+        load.perform(run)
     outcomes, status = empty_table(store.spark, OUTCOMES), F.col("status")
     if "holders_quarantine" in store:
         run.step("retry_unit_holders", partial(retry_unit_holders, warehouse))
