@@ -1,8 +1,7 @@
-"""Made-up documents for the tests, and plain versions of what the operators compute."""
+"""Made-up documents for the tests."""
 
 from __future__ import annotations
 
-import re
 from random import Random
 
 import pyarrow as pa
@@ -68,19 +67,9 @@ def edited(random: Random, original: list[str], edits: int) -> list[str]:
     return changed
 
 
-def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
-    found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
-    starts = range(max(len(found) - width + 1, min(len(found), 1)))
-    return {tuple(found[start : start + width]) for start in starts}
-
-
 def by_id(rows) -> dict:
     """The other columns of a result by `doc_id`, which must not repeat."""
     found = rows.collect()
     keyed = {row.doc_id: tuple(row)[1:] for row in found}
     assert len(keyed) == len(found)
     return keyed
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

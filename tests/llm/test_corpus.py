@@ -6,7 +6,8 @@ import pytest
 
 from prorrata.llm.corpus import having_ids, keyed_texts, without_ids
 from prorrata.operators import joins
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, plan_of
+from tests.compare import physical_plan
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents
 
 
 @pytest.fixture
@@ -17,7 +18,7 @@ def too_many_ids_to_broadcast(configure, monkeypatch):
 
 def test_ids_select_the_same_rows_without_a_broadcast(spark, too_many_ids_to_broadcast):
     docs, ids = keyed_texts(documents(spark, ODD_ROWS)), spark.range(5).toDF("doc_id")
-    assert "Broadcast" not in plan_of(having_ids(docs, ids))
+    assert "Broadcast" not in physical_plan(having_ids(docs, ids))
     assert by_id(having_ids(docs, ids)) == {i: (ODD_TEXTS[i],) for i in (1, 2, 3, 4)}
     assert by_id(without_ids(docs, ids)).keys() == ODD_TEXTS.keys() - {1, 2, 3, 4}
 
@@ -28,4 +29,4 @@ def test_a_corpus_bucketed_by_id_is_not_shuffled_however_many_the_ids(
     writer = documents(spark, [(i, "text") for i in range(20)]).write.bucketBy(4, "doc_id")
     writer.option("path", output).saveAsTable("bucketed_corpus")
     chosen = having_ids(keyed_texts(spark.table("bucketed_corpus")), spark.range(5).toDF("doc_id"))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(chosen)) == ["listed"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(chosen)) == ["listed"]

@@ -7,7 +7,8 @@ import pytest
 
 from prorrata.llm.containment_index import ContainmentIndex, bin_width
 from prorrata.llm.decontamination import contained_items, contamination, drop_contaminated
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edited, shingles, words
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edited, words
+from tests.llm.plain import shingles
 
 
 def planted(seed, docs):

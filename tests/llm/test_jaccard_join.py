@@ -11,7 +11,8 @@ import pytest
 from prorrata.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from prorrata.llm.ragged import Ragged
 from prorrata.llm.set_skipping import SkipIndex, join_tile
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edited, shingles, words
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edited, words
+from tests.llm.plain import shingles
 
 
 def all_pairs(sets, threshold):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from prorrata.llm.domain_classifier import domain_posteriors, train_domain_classifier
 from prorrata.llm.mixing import Mixture, mix, mixing_rates
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, SYLLABLES, by_id, documents, prose
+from tests.llm.plain import expected_tokens
 
 
 def corpus(seed, count):
@@ -23,14 +24,6 @@ def classifier_of(docs):
     return train_domain_classifier(docs.withColumn("domain", F.col("lang")))
 
 
-def expected_tokens(rates):
-    totals = Counter()
-    for row in rates:
-        totals[row.source] += row.rate * row.n_tokens
-        totals.update({name: row.rate * row.n_tokens * p for name, p in row.posteriors.items()})
-    return totals
-
-
 @pytest.fixture(scope="module")
 def docs(spark):
     return documents(spark, corpus(1, 2_000))

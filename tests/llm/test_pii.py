@@ -11,27 +11,7 @@ from pyspark.sql import functions as F
 from prorrata.llm.identifiers import identifier_spans
 from prorrata.llm.pii import sanitise
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
-
-PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
-
-
-def plain_identifiers(text):
-    for kind, pattern in PATTERNS.items():
-        for match in re.finditer(pattern, text):
-            digits = [int(digit) for digit in re.findall("[0-9]", match[0])][::-1]
-            luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-            if (
-                kind == "email"
-                or (kind == "ip" and all(int(part) <= 255 for part in match[0].split(".")))
-                or (kind == "card" and 13 <= len(digits) <= 19 and luhn % 10 == 0)
-                or (kind == "phone" and 9 <= len(digits) <= 15)
-            ):
-                yield kind, match.start(), match.end()
+from tests.llm.plain import plain_identifiers
 
 
 def plain_sanitise(texts, limit):

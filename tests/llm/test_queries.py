@@ -15,10 +15,7 @@ from prorrata.llm.__main__ import JOBS
 from prorrata.sqlspec import sql_for
 from tests.compare import tuples
 from tests.llm.corpora import by_id
-from tests.llm.test_mixing import expected_tokens
-from tests.llm.test_pii import PATTERNS, plain_identifiers
-from tests.llm.test_sharding import ids_by_shard
-from tests.llm.test_token_store import encoded
+from tests.llm.plain import PATTERNS, encoded, expected_tokens, ids_by_shard, plain_identifiers
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from prorrata.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.plain import ids_by_shard
 
 
 def published_jump_hash(key, shards):
@@ -18,14 +19,6 @@ def published_jump_hash(key, shards):
     return shard
 
 
-def ids_by_shard(rows):
-    shards = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row.slot):
-        assert row.slot == len(shards[row.shard])
-        shards[row.shard].append(row.doc_id)
-    return shards
-
-
 @pytest.mark.parametrize("shards", [1, 2, 16, 1_000, 2**31 - 1])
 def test_the_expression_is_the_published_algorithm(spark, shards):
     random = Random(shards)

@@ -15,7 +15,8 @@ from prorrata.llm.token_counts import (
     truncated_text,
     with_prefix_counts,
 )
-from tests.llm.corpora import ODD_ROWS, documents, plan_of
+from tests.compare import physical_plan
+from tests.llm.corpora import ODD_ROWS, documents
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECES = [
@@ -60,7 +61,7 @@ def test_a_stored_table_answers_questions_without_a_tokenizer(spark, count, outp
         *(max(prefix for prefix in prefixes if count(prefix) <= budget) for budget in budgets),
         *(count(text[:length]) for length in lengths),
     ]
-    assert "Python" not in plan_of(answers)
+    assert "Python" not in physical_plan(answers)
 
 
 def test_odd_rows(spark, count):

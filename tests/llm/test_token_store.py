@@ -1,32 +1,22 @@
 from __future__ import annotations
 
-import struct
 from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from prorrata.llm.segments import WIDE_SPACES
 from prorrata.llm.token_store import read_token_store, write_token_store
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents
+from tests.llm.plain import encoded
 
 PIECES = [
-    *"   \n\t|||'sΣİe9.語😀\N{COMBINING ACUTE ACCENT}", *WIDE_SPACES[::4],
+    *"   \n\t|||'sΣİe9.,!語😀\N{COMBINING ACUTE ACCENT}", *WIDE_SPACES[::4],
     "<|endoftext|>", "<|startoftext|>", "Word", "| |",
 ]
 
 
-def encoded(tokenizer_path, texts, end_id):
-    library, start, expected = Tokenizer.from_file(tokenizer_path), 0, {}
-    for doc_id, text in sorted(texts.items()):
-        ids = [*library.encode(text, add_special_tokens=False).ids, end_id]
-        expected[doc_id] = (start, len(ids), struct.pack(f"<{len(ids)}I", *ids))
-        start += len(ids)
-    return expected
-
-
 @pytest.mark.parametrize("name, end_id", [("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 70_000)])
 def test_ids_come_back_as_the_library_gives_them(
     spark, configure, tokenizer_dir, output, name, end_id

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from prorrata.llm.words import LOOSE_WORDS, STRICT_WORDS, hashed_words, shingle_sets
-from tests.llm.corpora import shingles
+from tests.llm.plain import shingles
 
 PIECES = ["a", "A", "b", "É", "é", "\0", " ", "\n", "\x0b", "\xa0", "\x1c", "abcdefgh"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=6)
