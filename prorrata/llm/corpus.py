@@ -31,13 +31,21 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return without_ids(docs, repeated).union(chosen)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only `doc_id` and `text`, which is never null."""
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id`, as a key, and `text`, never null."""
-    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text_or_empty()))
+    """`ids_and_texts` with `one_row_per_id`."""
+    return one_row_per_id(ids_and_texts(docs))
 
 
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is in `ids`. No text is shuffled if a count finds the ids few."""
+    """The rows whose `doc_id` is in `ids`.
+
+    No text is shuffled if a count finds the ids few, or if the corpus is bucketed by id.
+    """
     return _filter_by_id(docs, ids, "left_semi")
 
 

@@ -15,20 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.llm.containment_index import ContainmentIndex
-from prorrata.llm.corpus import keyed_texts, one_row_per_id, text_or_empty, without_ids
+from prorrata.llm.corpus import ids_and_texts, one_row_per_id, text_or_empty, without_ids
 from prorrata.llm.tasks import ROW_BYTES, map_slices
 from prorrata.sources.scratch import keeps_only_result, materialize
 
 HIT = np.dtype([("doc", np.int64), ("item", np.int64), ("containment", np.float64)])
+BLOCK_BYTES = 12_000_000
 
 
-@keeps_only_result
 def contained_items(
     docs: DataFrame,
     items: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
-    block_bytes: int = 12_000_000,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`doc_id`, `item_id` and `containment` wherever that is `threshold` or more.
 
@@ -41,15 +41,7 @@ def contained_items(
     empty table on either side gives no rows. About `block_bytes` of items are searched at a time,
     with an index of up to ten times that size.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive and threshold in (0, 1]")
-    docs = keyed_texts(docs)
-    items = items.select("item_id", text_or_empty()).distinct()
-    schema = f"doc_id bigint, item_id {dict(items.dtypes)['item_id']}, containment double"
-    found = [
-        _search(docs, block, width, threshold, schema) for block in _blocks(items, block_bytes)
-    ]
-    return reduce(DataFrame.union, found)
+    return _contained(one_row_per_id(docs), items, width, threshold, block_bytes)
 
 
 def contamination(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
@@ -72,10 +64,24 @@ def contamination(docs: DataFrame, items: DataFrame, **options: float) -> DataFr
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """The documents in which `contained_items` finds nothing, with all their columns."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, contained_items(docs, items, **options))
+    return without_ids(docs, _contained(docs, items, width, threshold, BLOCK_BYTES))
+
+
+@keeps_only_result
+def _contained(
+    docs: DataFrame, items: DataFrame, width: int, threshold: float, block_bytes: int
+) -> DataFrame:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be positive and threshold in (0, 1]")
+    docs, items = ids_and_texts(docs), items.select("item_id", text_or_empty()).distinct()
+    schema = f"doc_id bigint, item_id {dict(items.dtypes)['item_id']}, containment double"
+    blocks = _blocks(items, block_bytes)
+    return reduce(DataFrame.union, [_search(docs, x, width, threshold, schema) for x in blocks])
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.llm.corpus import keyed_texts
+from prorrata.llm.corpus import ids_and_texts
 from prorrata.llm.sampling import SampleBound, labelled_sample
 from prorrata.sources.scratch import materialize
 
@@ -59,11 +59,11 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
     """Per document: `doc_id`, its words as `n_tokens`, and `posteriors` in the domains' order.
 
     Words are far from independent, so the evidence of n words counts as that of the square root of
-    n. A text without known words gets the priors.
+    n. A text without known words gets the priors, and rows that share an id count as one text.
     """
     numbers = range(len(classifier.domains))
     summed = (
-        _buckets(keyed_texts(docs), "doc_id")
+        _buckets(ids_and_texts(docs), "doc_id")
         .join(F.broadcast(classifier.evidence), "bucket", "left")
         .groupBy("doc_id")
         .agg(

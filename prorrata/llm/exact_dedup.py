@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.llm.bit_codes import golomb_decode, golomb_encode
-from prorrata.llm.corpus import having_ids, keyed_texts, one_row_per_id, without_ids
+from prorrata.llm.corpus import having_ids, ids_and_texts, keyed_texts, one_row_per_id, without_ids
 from prorrata.llm.ragged import Ragged, bounds_of
 from prorrata.llm.tasks import supply_package, text_slices
 from prorrata.operators.joins import lookup
 from prorrata.sources.scratch import keeps_only_result, materialize
 
+FALSE_ALARMS = 2**-10
+ROWS_PER_PARTY = 2_000_000
 # Equal texts within so many bytes of a partition travel as one.
 BUNDLE_BYTES = 1 << 24
 
 
 def duplicate_groups(
-    docs: DataFrame, false_alarms: float = 2**-10, rows_per_party: int = 2_000_000
+    docs: DataFrame, false_alarms: float = FALSE_ALARMS, rows_per_party: int = ROWS_PER_PARTY
 ) -> DataFrame:
     """Per document: `doc_id`, `keep_id`, `group_size` and `kept`.
 
@@ -54,7 +56,8 @@ def duplicate_groups(
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `duplicate_groups` keeps, with all their columns."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, materialize(duplicate_groups(docs).where("NOT kept")))
+    copies = _copies(ids_and_texts(docs), FALSE_ALARMS, ROWS_PER_PARTY)
+    return without_ids(docs, copies.where("doc_id != keep_id"))
 
 
 @dataclass(frozen=True)

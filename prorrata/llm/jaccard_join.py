@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.llm.corpus import having_ids, keyed_texts, one_row_per_id, without_ids
+from prorrata.llm.corpus import having_ids, ids_and_texts, keyed_texts, one_row_per_id, without_ids
 from prorrata.llm.ragged import Ragged
 from prorrata.llm.set_skipping import join_tile
 from prorrata.llm.tasks import map_slices
@@ -35,12 +35,13 @@ from prorrata.sources.scratch import keeps_only_result, materialize
 
 # The first count covers this many times the share of all shingles that a prefix takes.
 PREFIX_MARGIN = 1.4
+BLOCK_SHINGLES = 500_000
 # What a set weighs in a tile besides its shingles, which bounds the number of tiny sets there.
 SET_WEIGHT = 100
 
 
 def similarity_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = 500_000
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
@@ -53,21 +54,21 @@ def similarity_groups(
     ignored, and no rows give no rows. A task holds about twice `block_shingles` shingles at a
     time, which does not change the result.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive and threshold in (0, 1]")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    return _groups(keyed_texts(docs), width, exact, block_shingles)
+    return _groups(keyed_texts(docs), width, threshold, block_shingles)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document of least id from each of the `similarity_groups`, with all its columns."""
     docs = one_row_per_id(docs)
-    groups = similarity_groups(docs, width, threshold)
+    groups = _groups(ids_and_texts(docs), width, threshold, BLOCK_SHINGLES)
     return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 @keeps_only_result
-def _groups(docs: DataFrame, width: int, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _groups(docs: DataFrame, width: int, similarity: float, block_shingles: int) -> DataFrame:
+    if width < 1 or not 0 < similarity <= 1:
+        raise ValueError("width must be positive and threshold in (0, 1]")
+    threshold = Fraction(similarity).limit_denominator(10**6)
     members = _equal_sets(docs, width)
     sets = members.where("doc_id = set_id AND size > 0").drop("doc_id")
     ordered = _rarest_first(docs, _not_isolated(docs, sets, width, threshold), width, threshold)

@@ -38,7 +38,8 @@ class Mixture:
     `domains` and `sources` give relative weights, and 0 to whatever they do not name. Without
     them, a group's weight is its tokens to the power `smoothing`, which favours the small ones.
     No document is expected more than `max_rate` times. `tokens` is the size of the mix; by default
-    it is that of the corpus, or less if some group could not fill its part of that.
+    it is that of the corpus, or less if some group could not fill its part of that. The fit ends
+    when every group is within `tolerance` of its target, or after `max_steps`.
     """
 
     domains: Mapping[str, float] | None = None
@@ -46,6 +47,8 @@ class Mixture:
     smoothing: float = 0.7
     max_rate: float = 4.0
     tokens: float | None = None
+    tolerance: float = 0.002
+    max_steps: int = 60
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -56,31 +59,43 @@ class Mixture:
             raise ValueError("max_rate must be positive")
 
 
-@keeps_only_result
 def mixing_rates(
-    docs: DataFrame,
-    classifier: DomainClassifier,
-    mixture: Mixture = Mixture(),
-    tolerance: float = 0.002,
-    max_steps: int = 60,
+    docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixture()
 ) -> DataFrame:
     """Per document: `doc_id`, `source`, `n_tokens`, `posteriors` by domain, `rate` and `copies`.
 
-    `copies` is the rate rounded up or down by a hash of the id, and equal to it on average. The
-    fit ends when every group is within `tolerance` of its target. Targets that cannot all be met
-    get the least-squares compromise and a logged warning; groups without tokens get no target.
+    `copies` is the rate rounded up or down by a hash of the id, and equal to it on average.
+    Targets that cannot all be met get the least-squares compromise and a logged warning; groups
+    without tokens get no target.
 
     Null sources form one group. A null or wordless text has no tokens and rate 0. Rows without an
     id are left out, rows that share one count as one document (see `one_row_per_id`), other
     columns are ignored, and no rows give no rows.
     """
-    docs = one_row_per_id(docs.select("doc_id", "text", F.col("source").cast("string")))
+    return _rates(one_row_per_id(docs), classifier, mixture)
+
+
+def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixture()) -> DataFrame:
+    """Each document as often as `mixing_rates` says, with its columns as they are."""
+    docs = one_row_per_id(docs)
+    changed = _rates(docs, classifier, mixture).select("doc_id", "copies").where("copies != 1")
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    counted = packed.join(
+        F.broadcast(changed) if fits_broadcast(changed) else changed, "doc_id", "left"
+    )
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
+    return counted.select("row", each_copy).select("row.*")
+
+
+@keeps_only_result
+def _rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+    docs = docs.select("doc_id", "text", F.col("source").cast("string"))
     sources = sorted(mixture.sources) if mixture.sources else _largest_sources(docs)
     place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     placed = docs.select("doc_id", "source", F.coalesce(place, F.lit(0)).cast("int").alias("group"))
     members = materialize(domain_posteriors(docs, classifier).join(placed, "doc_id"))
 
-    fit = _Fit(len(sources) + 1, len(classifier.domains), mixture.max_rate)
+    fit = _Fit(len(sources) + 1, len(classifier.domains), mixture)
     available, _ = fit.measure(fit.start(members, 1.0))
     weights = np.concatenate(
         [
@@ -92,7 +107,7 @@ def mixing_rates(
     fillable = mixture.max_rate * available[weights > 0] / weights[weights > 0]
     budget = fillable.min(initial=corpus) if mixture.tokens is None else mixture.tokens
     rates = fit.start(members, min(budget / max(corpus, 1), mixture.max_rate))
-    rates = fit.descend(rates, available, budget * weights, tolerance, max_steps)
+    rates = fit.descend(rates, available, budget * weights)
 
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     luck = uniform_hash(F.lit("mixing"), F.lit(mixture.seed), F.col("doc_id"))
@@ -106,26 +121,13 @@ def mixing_rates(
     )
 
 
-def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixture()) -> DataFrame:
-    """Each document as often as `mixing_rates` says, with its columns as they are."""
-    docs = one_row_per_id(docs)
-    rates = mixing_rates(docs, classifier, mixture)
-    changed = rates.select("doc_id", "copies").where("copies != 1")
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    counted = packed.join(
-        F.broadcast(changed) if fits_broadcast(changed) else changed, "doc_id", "left"
-    )
-    each_copy = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
-    return counted.select("row", each_copy).select("row.*")
-
-
 @dataclass(frozen=True)
 class _Fit:
     """The descent. Vectors over the groups hold the sources first and then the domains."""
 
     sources: int
     domains: int
-    max_rate: float
+    mixture: Mixture
 
     def start(self, members: DataFrame, rate: float) -> DataFrame:
         return members.withColumns({"rate": F.lit(float(rate)), "before": F.lit(float(rate))})
@@ -145,25 +147,19 @@ class _Fit:
 
     def step(self, rates: DataFrame, pull: np.ndarray) -> DataFrame:
         """Move each rate by the pull of its groups, and project it back into its bounds."""
+        highest = F.lit(self.mixture.max_rate)
         by_domain = F.zip_with("posteriors", F.lit(pull[self.sources :]), lambda p, x: p * x)
         by_source = F.get(F.lit(pull[: self.sources]), "group")
         change = F.aggregate(by_domain, by_source, lambda so_far, part: so_far + part)
-        projected = F.least(F.greatest(F.col("rate") + change, F.lit(0.0)), F.lit(self.max_rate))
+        projected = F.least(F.greatest(F.col("rate") + change, F.lit(0.0)), highest)
         return rates.withColumns({"rate": projected, "before": F.col("rate")})
 
-    def descend(
-        self,
-        rates: DataFrame,
-        available: np.ndarray,
-        targets: np.ndarray,
-        tolerance: float,
-        max_steps: int,
-    ) -> DataFrame:
+    def descend(self, rates: DataFrame, available: np.ndarray, targets: np.ndarray) -> DataFrame:
         """The best rates found. Step lengths follow Barzilai and Borwein, so the loss may rise."""
         scale = np.maximum(available, 1e-9)
-        allowed = tolerance * np.where(targets > 0, targets, scale)
+        allowed = self.mixture.tolerance * np.where(targets > 0, targets, scale)
         best, least_loss, earlier = rates, np.inf, None
-        for number in range(1, max_steps + 1):
+        for number in range(1, self.mixture.max_steps + 1):
             expected, moved = self.measure(rates)
             lack = targets - expected
             if (np.abs(lack) <= allowed).all():
