@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame
@@ -86,8 +86,6 @@ def run_all_reports(books: Books, store: Store, given: ReportParameters) -> Data
     """
     run = ResumableRun(store, "run_all_reports", (given, books.pin(*READ_TABLES)))
     chosen = books.of_consortium(given.consortium)
-    paying = chosen.of_period(given.interval_year).of_holder(given.holder)
-    spans = cache(lambda: materialize(intervals.interval_spans(paying, given.only_with_interval)))
 
     def table(name: str, report: Callable[..., DataFrame], *arguments: object) -> None:
         run.step(name, lambda: store.save(name, report(*arguments)))
@@ -97,6 +95,15 @@ def run_all_reports(books: Books, store: Store, given: ReportParameters) -> Data
         table("top_debtors", debtors.top_debtors, owing)
         run.step("top_debtors_xml", lambda: publish_debtors_xml(store.read("top_debtors"), store))
 
+    def interval_outputs() -> None:
+        if run.has_done("payment_intervals") and run.has_done("payment_history_xml"):
+            return
+        paying = chosen.of_period(given.interval_year).of_holder(given.holder)
+        spans = materialize(intervals.interval_spans(paying, given.only_with_interval))
+        rows = partial(table, "payment_intervals", intervals.interval_rows, spans)
+        xml = partial(run.step, "payment_history_xml", lambda: publish_history_xml(spans, store))
+        run_together(books.spark, (rows, xml))
+
     days, months = (given.first_day, given.last_day), (given.first_month, given.last_month)
     tables = {
         "weekly_cash_flow": (weekly_cash_flow, books, *days, given.consortium, given.expense_type),
@@ -104,11 +111,6 @@ def run_all_reports(books: Books, store: Store, given: ReportParameters) -> Data
         "collection_by_expense_type": (matrices.collection_by_expense_type, chosen, given.year),
         "top_months": (top_months, chosen, given.year, given.mode),
     }
-
-    def interval_outputs() -> None:
-        table("payment_intervals", lambda: intervals.interval_rows(spans()))
-        run.step("payment_history_xml", lambda: publish_history_xml(spans(), store))
-
     single = (partial(table, name, *call) for name, call in tables.items())
     run_together(books.spark, (interval_outputs, debtor_outputs, *single))
     return run.finish(reduce(DataFrame.union, (_control_row(store, name) for name in CONTROLS)))

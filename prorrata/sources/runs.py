@@ -36,10 +36,14 @@ class ResumableRun:
             store.publish(started, replace=opening)
         self._id = store.note(job)["id"]
 
+    def has_done(self, label: str) -> bool:
+        """Whether this very run has published the step."""
+        return self._store.note(f"{self._job}: {label}") == self._id
+
     def step(self, label: str, action: Callable[[], object]) -> None:
         """Run an action that publishes under `label`, unless this run has already done so."""
         last_done_by = f"{self._job}: {label}"
-        if self._store.note(last_done_by) == self._id:
+        if self.has_done(label):
             log.info("%s: %s is already complete", self._job, label)
             return
         self._store.note_with(label, last_done_by, self._id)
