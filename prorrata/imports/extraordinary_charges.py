@@ -37,6 +37,8 @@ FIELDS = {
 SAME_INSTALLMENT = ["id_expensa", "cuota_actual", "concepto"]
 NO_STATEMENT = "NO_STATEMENT"
 QUARANTINE = "extraordinary_charges_quarantine"
+# Records carry no year, so a retry needs the one that their import was given.
+QUARANTINE_YEAR = "year of the quarantined installments"
 
 
 def check_installments(elements: DataFrame, books: Books, year: int) -> DataFrame:
@@ -64,6 +66,7 @@ def import_extraordinary_charges(files: DataFrame, warehouse: Warehouse, year: i
     """Add the installments that `gasto` lacks, and return every record's status."""
     records = materialize(check_installments(read_elements(files), warehouse.books, year))
     loaded, added = _new_installments(records, warehouse.books)
+    warehouse.store.note_with("import_extraordinary_charges", QUARANTINE_YEAR, year)
     warehouse.publish(
         "import_extraordinary_charges",
         replace={
@@ -76,11 +79,12 @@ def import_extraordinary_charges(files: DataFrame, warehouse: Warehouse, year: i
 
 
 @temporary_tables()
-def retry_extraordinary_charges(warehouse: Warehouse, year: int) -> DataFrame:
+def retry_extraordinary_charges(warehouse: Warehouse) -> DataFrame:
     """Load the quarantined records that pass now; returns their `first_status` and new `status`.
 
     Broken files stay in the quarantine, and so do records that fail again, with the new reason.
     """
+    year = warehouse.store.note(QUARANTINE_YEAR)
     waiting = warehouse.store.read(QUARANTINE).withColumnRenamed("reason", "first_reason")
     records = materialize(check_installments(waiting, warehouse.books, year))
     loaded, added = _new_installments(records, warehouse.books)

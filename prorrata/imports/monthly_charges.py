@@ -115,14 +115,11 @@ def _with_ordinary_charges_replaced(
 
     named = months.select(*BUILDING_MONTH, F.lit(True).alias("named"))
     statements = books.statements.join(named, BUILDING_MONTH, "left")
-    dated = materialize(
-        stored.rows.join(statements, "id_expensa", "left").select(
-            *stored.rows.columns, "month", (is_ordinary() & F.isnotnull("named")).alias("replaced")
-        )
-    )
-    old_ids = dated.where("replaced").groupBy(*keys).agg(F.min("id").alias("id"))
+    dated = stored.rows.join(statements, "id_expensa", "left")
+    replaced = is_ordinary() & F.isnotnull("named")
+    old_ids = dated.where(replaced).groupBy(*keys).agg(F.min("id").alias("id"))
     charges = incoming.select(*keys, "month", "importe", F.lit(ORDINARY).alias("id_tipo_gasto"))
     charges = fill_ids(charges.join(old_ids, keys, "left"), "id", keys, books.charges.select("id"))
-    rows = dated.where("NOT replaced").unionByName(charges, allowMissingColumns=True)
+    rows = dated.where(~replaced).unionByName(charges, allowMissingColumns=True)
     rows = rows.select(*stored.rows.columns, F.coalesce(period, F.lit("none")).alias("period"))
     return replace(stored, rows=rows.hint("rebalance", "period"))

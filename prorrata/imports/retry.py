@@ -29,13 +29,13 @@ OUTCOMES = (
 )
 
 
-def retry_rejected(warehouse: Warehouse, year: int, load: Load | None = None) -> DataFrame:
+def retry_rejected(warehouse: Warehouse, load: Load | None = None) -> DataFrame:
     """Retry what the last holder and installment imports quarantined, and say how each item fared.
 
     Given a `load`, its files are imported first. Otherwise no file is read.
     """
     store = warehouse.store
-    run = ResumableRun(store, "retry_rejected_records", load.identity() if load else year)
+    run = ResumableRun(store, "retry_rejected_records", load and load.identity())
     if load:
         load.perform(run)
     outcomes, status = empty_table(store.spark, OUTCOMES), F.col("status")
@@ -45,8 +45,7 @@ def retry_rejected(warehouse: Warehouse, year: int, load: Load | None = None) ->
         columns = (F.lit("vinculos"), "id_linea", F.lit(1), "first_status", status, holder)
         outcomes = outcomes.union(store.read("holders_retry_log").select(*columns, F.lit(None)))
     if QUARANTINE in store:
-        retry_charges = partial(retry_extraordinary_charges, warehouse, year)
-        run.step("retry_extraordinary_charges", retry_charges)
+        run.step("retry_extraordinary_charges", partial(retry_extraordinary_charges, warehouse))
         charged = F.when(status == "LOADED", F.col("importe"))
         columns = (F.lit("extraordinarios"), "id_archivo", "record_no", "first_status", status)
         log = store.read("extraordinary_charges_retry_log")

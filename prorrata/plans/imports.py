@@ -136,7 +136,7 @@ def retry_rejected_records(
     """Recover the holder lines and installments that came too early; returns each one's fate."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
     load = loading.Load(warehouse, paths, year, options, retry.ARRIVAL_ORDER)
-    return retry.retry_rejected(warehouse, year, load if load_first else None)
+    return retry.retry_rejected(warehouse, load if load_first else None)
 
 
 @keeps_only_result

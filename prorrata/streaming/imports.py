@@ -27,9 +27,9 @@ from prorrata.streaming.job import LiveTable, StreamJob
 class PeopleMerge(StreamJob):
     """Merges people files as they arrive, to the same table as importing them all at once.
 
-    What each delivery said about a person is kept. So a delivery that comes late does not
-    overwrite a later one, and a file that repeats a DNI of its delivery takes back the row that an
-    earlier batch merged; `people_withdrawn` logs those.
+    Files must land in folders ``entrega=N``. What each delivery said about a person is kept. So a
+    delivery that comes late does not overwrite a later one, and a file that repeats a DNI of its
+    delivery takes back the row that an earlier batch merged; `people_withdrawn` logs those.
     """
 
     SENDING = ["dni", "entrega"]

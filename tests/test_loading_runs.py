@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from prorrata import Books, Store
 from prorrata.imports import full_load as loading
@@ -124,6 +125,18 @@ def test_json_numbers_are_never_amounts(spark, tables, output):
     assert imports.import_extraordinary_charges(spark, folder, output).first().status == "INVALID"
 
 
+def test_a_monthly_load_parses_its_files_once(spark, waiting, monkeypatch):
+    opened, write = [], DataFrameWriter.parquet
+
+    def spy(writer, *path, **options):
+        opened.extend(writer._df.inputFiles())
+        write(writer, *path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    imports.import_monthly_charges(spark, waiting)
+    assert sum("archivo_gastos" in file for file in opened) == 1
+
+
 def test_an_import_from_files_leaves_no_copy_of_them_in_the_checkpoint_folder(
     spark, tables, tmp_path, output
 ):
