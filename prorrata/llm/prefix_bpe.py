@@ -18,7 +18,7 @@ import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
 from prorrata.llm.ragged import Ragged, bounds_of
-from prorrata.llm.segments import ASCII_SPACES, WIDE_SPACES, BySegment
+from prorrata.llm.segments import ASCII_SPACES, WIDE_SPACES, BySegment, stay_whole
 
 SPACES = frozenset(ASCII_SPACES + WIDE_SPACES)
 # The contractions of the byte-level split rule that fall in two when their last letter is cut off.
@@ -126,7 +126,7 @@ def _special_strings(settings: dict) -> list[str]:
         split.get("type") != "ByteLevel" or split["add_prefix_space"],
         split.get("use_regex") is False,
         any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")),
-        any(SPACES.intersection(string) for string in strings),
+        any(SPACES.intersection(string) for string in strings) or not stay_whole(strings),
         any(one != other and one in other for one in strings for other in strings),
     )
     if any(unsupported):

@@ -1,13 +1,14 @@
 """Tokenizing each distinct word once.
 
-A segment is a run of white space and the word after it. The tokenizers used here never join
-anything across the end of a word and the white space that follows, so whatever they make of a text
-is the concatenation of what they make of its segments. Most segments repeat.
+A text is cut where a word ends: before white space, and between a letter and a punctuation mark.
+The tokenizers used here never join anything across such a cut, so whatever they make of a text is
+the concatenation of what they make of its segments. Most segments repeat.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -21,6 +22,7 @@ ASCII_SPACES = "\t\n\v\f\r "
 WIDE_SPACES = "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
+MARKS = ".,;:!?)"
 
 # Slices are larger than elsewhere, as the work is per distinct segment of a slice.
 SEGMENT_SLICE_BYTES = 1 << 22
@@ -38,9 +40,14 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, and the number of each text's first one with the total last."""
     raw = Ragged.of_bytes(texts)
     data = raw.values
-    space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+
+    def among(characters: str) -> np.ndarray:
+        table = bytes(chr(byte) in characters for byte in range(256))
+        return np.frombuffer(data.tobytes().translate(table), bool)
+
+    space = among(ASCII_SPACES)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[1:-1] = (~space[:-1] & space[1:]) | (among(string.ascii_letters)[:-1] & among(MARKS)[1:])
     # A run of white space stays whole even if it holds wide spaces, known by their last bytes.
     unsure = 1 + np.flatnonzero(cut[1:-1] & (data[:-1] >= 0x80))
     endings = data[unsure - 2].astype(np.uint16) << 8 | data[unsure - 1]
@@ -52,6 +59,11 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return segments, np.searchsorted(starts, raw.bounds)
 
 
+def stay_whole(strings: list[str]) -> bool:
+    """Whether no cut can fall inside any of a tokenizer's added strings."""
+    return len(split_segments(pa.array(strings, pa.string()))[0]) == len(strings)
+
+
 class BySegment:
     """Extends a function of segments, which gives numbers of `dtype`, to whole texts."""
 

@@ -29,7 +29,7 @@ from tokenizers import AddedToken, Tokenizer
 from prorrata.llm.bit_codes import EliasFano
 from prorrata.llm.corpus import keyed_texts
 from prorrata.llm.ragged import Ragged
-from prorrata.llm.segments import SEGMENT_SLICE_BYTES, BySegment, tokenizer_definition
+from prorrata.llm.segments import SEGMENT_SLICE_BYTES, BySegment, stay_whole, tokenizer_definition
 from prorrata.llm.tasks import supply_package, text_slices
 
 BLOCKS = (
@@ -147,6 +147,7 @@ def _encoder(definition: str, end_id: int) -> BySegment:
     library.no_truncation()
     library.no_padding()
     fits_two_bytes = max(library.get_vocab_size() - 1, end_id) < 2**16
+    added = [token.content for token in library.get_added_tokens_decoder().values()]
     library.add_tokens([AddedToken(BETWEEN_SEGMENTS, normalized=False)])
     separator = library.token_to_id(BETWEEN_SEGMENTS)
 
@@ -159,7 +160,7 @@ def _encoder(definition: str, end_id: int) -> BySegment:
         return Ragged(ids, np.flatnonzero(ids == separator)).where(ids != separator)
 
     encoder = BySegment(encode, np.dtype("<u2" if fits_two_bytes else "<u4"))
-    (by_segments,) = encoder(pa.array([PROBE]))
-    if by_segments.tolist() != library.encode(PROBE, add_special_tokens=False).ids:
+    at_once = library.encode(PROBE, add_special_tokens=False).ids
+    if encoder(pa.array([PROBE]))[0].tolist() != at_once or not stay_whole(added):
         raise ValueError("the tokenizer joins tokens across the ends of words")
     return encoder
