@@ -9,7 +9,7 @@
    whose index lists pass the length and position filters for one of its prefix shingles.
 5. A block and a bounded share of its visitors are a tile, which `set_skipping` joins in one task.
 
-No step makes a row per pair. Near copies that are not twins are spread over as many tiles as they
+Links never become rows. Near copies that are not twins are spread over as many tiles as they
 need, though counting their links exactly takes time in proportion to the links. Shingles are
 compared by 64-bit hashes: two texts of a million words confuse one of them with a chance of 5e-8.
 """
