@@ -23,26 +23,24 @@ class SampleBound:
 def labelled_sample(labelled: DataFrame, label: str, bound: SampleBound) -> DataFrame:
     """Distinct whole texts with their `label`, and the number of rows each stands for (`weight`).
 
-    Every label gets an equal part of the bound, so rare ones are learned too. Rows without a label
-    are left out, and so is a text that would exceed the bound by itself. The texts alone decide
-    what is drawn, and `draw` orders the sample at random. More than `MOST_LABELS` labels are a
-    ValueError.
+    Every label gets an equal part of the bound, so rare ones are learned too. A text longer than
+    the bound allows on average is drawn that much less often, which keeps to the bytes with one
+    read of the texts. Rows without a label are left out. The texts alone decide what is drawn, and
+    `draw` orders the sample at random. More than `MOST_LABELS` labels are a ValueError.
     """
     rows = labelled.select(text_or_empty(), F.col(label).alias("label")).dropna(subset="label")
-    rows = rows.where(F.octet_length("text") <= bound.bytes)
-    sizes = rows.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text")))
-    sizes = sizes.limit(MOST_LABELS + 1).collect()
-    if len(sizes) > MOST_LABELS:
+    counts = dict(rows.groupBy("label").count().limit(MOST_LABELS + 1).collect())
+    if len(counts) > MOST_LABELS:
         raise ValueError(f"{label} has more than {MOST_LABELS} values")
-    rate = F.lit(1.0)
-    if sizes:
-        rates = [
-            min(1.0, min(bound.rows / count, bound.bytes / (size + 1)) / len(sizes))
-            for _, count, size in sizes
-        ]
-        place = F.array_position(F.lit([row.label for row in sizes]), F.col("label"))
-        rate = F.get(F.lit(rates), place.cast("int") - 1)
-    drawn = rows.withColumns({"weight": 1 / rate, "draw": uniform_hash(F.col("text")) / rate})
+    rate, size = F.lit(1.0), F.octet_length("text")
+    if counts:
+        place = F.array_position(F.lit([*counts]), F.col("label")).cast("int")
+        rate = F.get(F.lit([bound.rows / len(counts) / n for n in counts.values()]), place - 1)
+    excess = F.greatest(size * (bound.rows / bound.bytes), F.lit(1.0))
+    chance = F.least(rate / excess, F.lit(1.0))
+    drawn = rows.where(size <= bound.bytes).withColumns(
+        {"weight": 1 / chance, "draw": uniform_hash(F.col("text")) / chance}
+    )
     sample = drawn.where("draw < 1").distinct().orderBy("draw", "label").limit(bound.rows)
     filled = F.sum(F.octet_length("text")).over(Window.orderBy("draw", "label"))
     return sample.withColumn("filled", filled).where(F.col("filled") <= bound.bytes).drop("filled")

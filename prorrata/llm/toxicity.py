@@ -83,9 +83,9 @@ def train_toxicity_model(
 
     bias, weights, vectors = _descend(features, toxic, factors, penalty)
     # The sample holds the rarer label more often than the corpus does; the bias undoes that.
-    stands_for = np.ones(2)
-    stands_for[toxic] = sample["weight"].to_numpy()
-    bias += np.log(stands_for[1] / stands_for[0])
+    if 0 < toxic.mean() < 1:
+        stands_for = sample["weight"].to_numpy()
+        bias += np.log(stands_for[toxic == 1].min() / stands_for[toxic == 0].min())
     return FactorizationMachine(terms, bias, weights, vectors)
 
 
