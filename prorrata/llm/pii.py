@@ -83,13 +83,7 @@ def _revealing_terms(
     circles = materialize(_circles(texts, min_support))
     mentions = materialize(_mentions(texts.join(circles, "text_key", "left_semi"), generalise))
 
-    forms = F.explode(F.array_compact(F.array("term", "broader"))).alias("form")
-    together = (
-        mentions.select("text_key", forms)
-        .select("text_key", F.xxhash64("form").alias("form"))
-        .distinct()
-        .join(circles, "text_key")
-    )
+    together = _together(mentions, circles)
     joint = together.groupBy("circle", "circle_rows", "form").agg(
         F.sum("copies").alias("joint_rows"), F.count("*").alias("support")
     )
@@ -118,18 +112,35 @@ def _revealing_terms(
 def _circles(texts: DataFrame, min_support: int) -> DataFrame:
     """Each text's entities that enough texts hold, with the number of rows that do.
 
-    Entities held by the very same texts have the same statistics and count as one `circle`. So the
-    terms of a directory are not paired with each of its thousands of addresses.
+    Entities held by the very same texts have the same statistics and count as one `circle`. Where
+    a term needs two texts' support, a circle's longest text is `only_searched` (see `_together`).
     """
     entity = F.explode(F.array_distinct("spans.entity")).alias("entity")
-    held = texts.select("text_key", "copies", entity)
+    held = texts.select("text_key", "copies", F.octet_length("text").alias("size"), entity)
     entities = held.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("circle"),
         F.sum("copies").alias("circle_rows"),
         F.count("*").alias("support"),
+        F.max(F.struct("size", "text_key")).alias("longest"),
     )
     supported = lookup(held, entities.where(F.col("support") >= min_support), "entity", "inner")
-    return supported.select("text_key", "copies", "circle", "circle_rows").distinct()
+    only_searched = (F.col("text_key") == F.col("longest.text_key")) & F.lit(min_support > 1)
+    columns = ("text_key", "copies", "circle", "circle_rows", only_searched.alias("only_searched"))
+    return supported.select(*columns).distinct()
+
+
+def _together(mentions: DataFrame, circles: DataFrame) -> DataFrame:
+    """A row for each text, circle of it and hashed `form` in it that may have enough support.
+
+    Such a form also occurs outside the circle's longest text, so that one is only searched for the
+    forms of the others. A directory's terms are thus not paired with each of its many addresses.
+    """
+    both = mentions.select("text_key", F.explode(F.array_compact(F.array("term", "broader"))))
+    forms = both.select("text_key", F.xxhash64("col").alias("form")).distinct()
+    paired = forms.join(circles.where("NOT only_searched"), "text_key")
+    sought = paired.select("circle", "form").distinct()
+    sought = sought.join(circles.where("only_searched"), "circle")
+    return materialize(paired.unionByName(sought.join(forms, ["text_key", "form"], "left_semi")))
 
 
 def _mentions(texts: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:

@@ -71,6 +71,13 @@ def test_terms_are_replaced_as_the_formula_says(spark, without_python):
     assert all(mark in " ".join(expected) for mark in ("ka* [EMAIL]", "[REDACTED] [EMAIL]"))
 
 
+def test_a_directory_of_everyone_is_not_paired_term_by_address(spark):
+    pages = [f"name{n} p{n}@x.yy" for n in range(30_000)]
+    found = sanitise(documents(spark, enumerate([*pages, " ".join(pages)])))
+    counts = dict(found.groupBy("text").count().collect())
+    assert counts == {"na* [EMAIL]": 30_000, " ".join(["na* [EMAIL]"] * 30_000): 1}
+
+
 def test_a_taxonomy_generalises_and_spans_point_into_the_original(spark):
     taxonomy = F.create_map(*map(F.lit, ["ushuaia", "town", "lima", "town"]))
     texts = ["😀 Ushuaia, A@b.cc Xavi", "in a@B.cc ushuaia xavi", *(["in Lima"] * 20)]
