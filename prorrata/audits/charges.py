@@ -37,6 +37,7 @@ def missing_charges(books: Books) -> DataFrame:
     """Categories without an amount on a month's statement, though earlier and later ones have one.
 
     However long the gap, the `expected` amounts lie on the straight line between its two ends.
+    Ends that add up to nothing or to a credit billed no cost, so nothing is missing between them.
     """
     series = Window.partitionBy("id_consorcio", "category").orderBy("month")
     since, until, month = F.col("since"), F.col("until"), F.col("month")
@@ -45,10 +46,9 @@ def missing_charges(books: Books) -> DataFrame:
     return (
         category_amounts(books)
         .withColumns({"since": month, **ends})
-        .where(until > since + 1)
+        .where((until > since + 1) & (F.col("amount") + F.col("next_amount") > 0))
         .withColumn("month", F.explode(F.sequence(since + 1, until - 1)))
         .withColumn("expected", divide_to_cents(cents(between), until - since))
-        .where(F.col("expected") > 0)
         .join(statement_months(books), BUILDING_MONTH)
         .select("id_expensa", "category", "id_consorcio", *year_and_month(), "expected")
     )

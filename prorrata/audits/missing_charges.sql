@@ -14,9 +14,9 @@ WITH slots AS (
       ON a.id_consorcio = s.id_consorcio AND a.category = s.category AND slot >= a.month_no
     ASOF JOIN category_amounts b
       ON b.id_consorcio = s.id_consorcio AND b.category = s.category AND slot <= b.month_no
-    WHERE a.month_no < b.month_no
+    WHERE a.month_no < b.month_no AND a.amount + b.amount > 0
 )
 SELECT id_expensa, category, id_consorcio, anio, mes,
-       (((2 * weighted_cents + length) // (2 * length))::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2)
-           AS expected
-FROM gaps WHERE expected > 0
+       (((2 * abs(weighted_cents) + length) // (2 * length))::DECIMAL(30, 0) * 0.01
+        * sign(weighted_cents))::DECIMAL(28, 2) AS expected
+FROM gaps
