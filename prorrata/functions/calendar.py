@@ -78,8 +78,9 @@ def year_and_month(month: ColumnOrName = "month") -> list[Column]:
 
 
 def day_of(month: ColumnOrName, day: int = 1) -> Column:
-    """The date of a month's first day, or of another of its days."""
-    return F.make_date(year_of(month), month_of_year(month), F.lit(day))
+    """The date of a month's first day, or of another; its last for a day that it does not have."""
+    first = F.make_date(year_of(month), month_of_year(month), F.lit(1))
+    return first if day == 1 else F.least(F.date_add(first, day - 1), F.last_day(first))
 
 
 def calendar_week(day: ColumnOrName, first_weekday: int = SUNDAY) -> Column:

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from prorrata import Books, Store
+from prorrata import Books, Store, Warehouse
 from prorrata.imports import full_load as loading
 from prorrata.imports import retry
+from prorrata.imports.monthly_charges import import_monthly_charges
 from prorrata.plans import billing, imports
 from prorrata.sources.runs import StepFailed
 from prorrata.sources.scratch import scratch_folder
@@ -125,6 +126,16 @@ def test_json_numbers_are_never_amounts(spark, tables, output):
     assert imports.import_extraordinary_charges(spark, folder, output).first().status == "INVALID"
 
 
+def test_a_due_day_beyond_a_short_month_is_its_last_day(spark, tables, output):
+    files = [(1, "servicios", json.dumps([record("Sol", "febrero")]))]
+    books = Books.open(spark, tables(consorcio=[(1, "Sol")], archivo_gastos=files))
+    warehouse = Warehouse(books, output)
+    import_monthly_charges(books.table("archivo_gastos"), warehouse, 2025, due_days=(15, 30))
+    due_dates = tuples(warehouse.books.statements, "first_due", "second_due")
+    assert due_dates == [(date(2025, 2, 15), date(2025, 2, 28))]
+    assert warehouse.books.charges.isEmpty()
+
+
 def test_a_monthly_load_parses_its_files_once(spark, waiting, monkeypatch):
     opened, write = [], DataFrameWriter.parquet
 
