@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions.money import cents, total, unit_due
+from prorrata.operators.joins import lookup
 from prorrata.operators.layout import spread
 from prorrata.sources.books import Books
 from prorrata.sources.schemas import EXTRAORDINARY, ORDINARY
@@ -82,6 +83,22 @@ def _month_calendar() -> list[Column]:
     return [F.count("*").alias("statements"), *earliest]
 
 
+def with_calendar(units: DataFrame, months: DataFrame, *columns: str) -> DataFrame:
+    """Add each unit's `calendar`, a map from its building's `months` to some of their columns.
+
+    A payment then finds its unit and its month in one join, and is not shuffled again by building.
+    """
+    entries = F.collect_list(F.struct("month", F.struct(*columns)))
+    buildings = months.dropna(subset="month").groupBy("id_consorcio")
+    calendars = buildings.agg(F.map_from_entries(entries).alias("calendar"))
+    return lookup(units, calendars, "id_consorcio")
+
+
+def calendar_entry(month: Column) -> Column:
+    """The columns that `with_calendar` holds for a month; null if it has none."""
+    return F.try_element_at("calendar", month)
+
+
 def unit_dues(books: Books) -> DataFrame:
     """One row per unit and billed month of its building, with the unit's `due` in cents."""
     unit_months = books.units.join(spread(billed_months(books)), "id_consorcio")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import BUILDING_MONTH, statement_months
+from prorrata.accounts.billed import calendar_entry, statement_months, with_calendar
 from prorrata.accounts.rates import in_dollars, with_rate
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import total
-from prorrata.operators.joins import lookup
+from prorrata.operators.joins import salted_join
 from prorrata.sources.books import Books
 
 
@@ -24,8 +24,11 @@ def late_payment_loss(books: Books) -> DataFrame:
     due_rates = with_rate(statement_months(books), books, "first_due").select(
         "id_consorcio", "month", "first_due", F.col("rate").alias("due_rate")
     )
-    payments = books.money_in().payments.withColumn("month", month_of("fecha"))
-    placed = lookup(payments.join(books.units, "id_uf"), due_rates, BUILDING_MONTH)
+    units = with_calendar(books.units, due_rates, "first_due", "due_rate")
+    due = calendar_entry(month_of("fecha"))
+    placed = salted_join(books.money_in().payments, units, "id_uf", "inner").withColumns(
+        {"first_due": due["first_due"], "due_rate": due["due_rate"]}
+    )
     late = with_rate(placed.where(F.col("fecha") > F.col("first_due")), books, "fecha")
     loss = in_dollars("importe", "due_rate") - in_dollars("importe")
     return late.groupBy("id_consorcio", F.year("fecha").alias("anio")).agg(

@@ -7,12 +7,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import BUILDING_MONTH, statement_months, statement_sums
+from prorrata.accounts.billed import (
+    BUILDING_MONTH,
+    calendar_entry,
+    statement_months,
+    statement_sums,
+    with_calendar,
+)
 from prorrata.accounts.paid import monthly_collections
 from prorrata.functions.calendar import day_of, month_of
 from prorrata.functions.money import AMOUNT, or_zero, total, unit_due
 from prorrata.functions.text import each_label
-from prorrata.operators.joins import lookup
+from prorrata.operators.joins import lookup, salted_join
 from prorrata.operators.merge import repeated_keys
 from prorrata.sources.books import Books
 
@@ -24,15 +30,14 @@ def integrity_findings(books: Books) -> DataFrame:
 
 
 def _payment_findings(books: Books) -> DataFrame:
-    payments = books.payments.withColumn("month", month_of("fecha"))
-    placed = payments.join(books.units, "id_uf", "left")
+    units = with_calendar(books.units, statement_months(books), "statements")
     no_unit, undated = F.isnull("id_consorcio"), F.isnull("fecha")
     return _findings(
-        lookup(placed, statement_months(books), BUILDING_MONTH),
+        salted_join(books.payments, units, "id_uf"),
         "id",
         PAYMENT_INCOMPLETE=undated | F.isnull("importe"),
         PAYMENT_NO_UNIT=no_unit,
-        PAYMENT_NO_STATEMENT=~no_unit & ~undated & F.isnull("statements"),
+        PAYMENT_NO_STATEMENT=~no_unit & ~undated & F.isnull(calendar_entry(month_of("fecha"))),
     )
 
 

@@ -9,7 +9,7 @@ from prorrata.accounts.billed import unit_dues
 from prorrata.accounts.paid import paid_by_unit
 from prorrata.functions.calendar import MONTHS_IN_CALENDAR, day_of, month_index, year_and_month
 from prorrata.functions.money import CENT, cents, or_zero, total
-from prorrata.operators.joins import lookup
+from prorrata.operators.joins import lookup, salted_join
 from prorrata.operators.ordered import over_ordered, row_number, running_sum, search_sorted
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
@@ -23,7 +23,7 @@ def unit_ledger(books: Books) -> DataFrame:
     dues = unit_dues(books).select(
         "id_uf", day_of("month").alias("entry_date"), F.col("due").alias("amount")
     )
-    payments = books.payments.dropna(subset="fecha").join(books.units, "id_uf", "left_semi")
+    payments = salted_join(books.payments.dropna(subset="fecha"), books.units, "id_uf", "left_semi")
     credits = payments.select(
         "id_uf",
         F.col("fecha").alias("entry_date"),

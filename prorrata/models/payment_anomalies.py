@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import BUILDING_MONTH, billed_months
+from prorrata.accounts.billed import billed_months, calendar_entry, with_calendar
 from prorrata.functions.calendar import month_of
 from prorrata.functions.money import TOTAL
 from prorrata.functions.text import first_label
-from prorrata.operators.joins import lookup
+from prorrata.operators.joins import salted_join
 from prorrata.sources.books import Books
 from prorrata.sources.scratch import materialize
 
@@ -35,16 +35,14 @@ def payment_signals(books: Books) -> DataFrame:
     every_month = billed.withColumn("until", until).select(
         "id_consorcio", F.explode(F.sequence(month, "until")).alias("month"), "charged"
     )
-    spans = billed.groupBy("id_consorcio").agg(F.min(month).alias("from"), F.max(month).alias("to"))
-    units = lookup(books.units.where(F.col("coeficiente") > 0), spans, "id_consorcio")
-    payments = books.payments.join(units, "id_uf", "left").withColumn(
-        "month", F.least(F.greatest(month_of("fecha"), "from"), "to")
-    )
-    due = F.col("charged").cast("double") * F.col("coeficiente") / 100
+    units = with_calendar(books.units.where(F.col("coeficiente") > 0), every_month, "charged")
+    known = F.map_keys("calendar")
+    nearest = F.least(F.greatest(month_of("fecha"), F.array_min(known)), F.array_max(known))
+    due = calendar_entry(nearest)["charged"].cast("double") * F.col("coeficiente") / 100
     # Where no due is known, the usual order of magnitude of all payments has to do.
     magnitude = books.money_in().payments.agg(F.exp(F.avg(F.rint(F.log("importe"))))).scalar()
     return (
-        lookup(payments, every_month, BUILDING_MONTH)
+        salted_join(books.payments, units, "id_uf")
         .withColumn("yardstick", F.coalesce(due, magnitude, F.lit(1.0)))
         .select(
             "id", "id_uf", "fecha", "importe", "yardstick",
@@ -69,7 +67,7 @@ def anomaly_scores(books: Books) -> DataFrame:
         .agg(quartiles.alias("profile"), F.least(*map(F.count, LEAST_SPREAD)).alias("history"))
         .where(F.col("history") >= LEAST_HISTORY)
     )
-    profiled = lookup(signals, profiles, "id_uf").withColumn(
+    profiled = salted_join(signals, profiles, "id_uf").withColumn(
         "profile", F.coalesce("profile", signals.agg(quartiles).scalar())
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.operators.layout import forget_partitioning
+from prorrata.session import shuffle_partitions
 
 # Some tens of megabytes per executor.
 MOST_IDS_TO_BROADCAST = 2_000_000
@@ -26,6 +27,29 @@ def lookup(
     return rows.join(forget_partitioning(summary), keys, how)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_id: str = "id"
+) -> DataFrame:
+    """An inner, left, semi or anti join on an id, for rows that cannot be summed first.
+
+    A key with more rows than an average partition is dealt by `row_id` into parts of that size, and
+    its entries in `table` are repeated for each part. There are fewer such keys than partitions, so
+    their list is broadcast. Rows without a key match nothing and go anywhere. `rows` is read again
+    to count its keys, so it must be deterministic and should be a scan or a materialized table.
+    """
+    average = rows.agg(F.count("*") / shuffle_partitions(rows.sparkSession)).scalar()
+    sizes = rows.groupBy(key).count().select(key, F.ceil(F.col("count") / average).alias("_parts"))
+    common = F.broadcast(sizes.where("_parts > 1"))
+    parts, dealt = F.coalesce("_parts", F.lit(1)), F.xxhash64(row_id)
+    own_part = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, parts))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    salted, repeated = (
+        side.join(common, key, "left").withColumn("_part", part).drop("_parts")
+        for side, part in ((rows, own_part), (table, every_part))
+    )
+    return salted.join(repeated, [key, "_part"], how).drop("_part")
+
+
 def fits_broadcast(ids: DataFrame) -> bool:
     """Whether a table of one or two id columns has few enough rows, by counting them."""
     return ids.count() <= MOST_IDS_TO_BROADCAST

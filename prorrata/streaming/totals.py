@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prorrata.accounts.paid import paid_by_consortium, paid_by_unit
 from prorrata.functions.calendar import calendar_week
 from prorrata.functions.money import EXACT_SHARE, TOTAL, exact_share, total
-from prorrata.operators.joins import lookup
+from prorrata.operators.joins import lookup, salted_join
 from prorrata.sources.store import Tables
 from prorrata.streaming.job import LiveTable, StreamJob
 
@@ -46,7 +46,7 @@ class WeeklyCollection(StreamJob):
             F.when(late, F.col("payments")).alias("late_payments"),
             F.when(late, F.col("paid")).alias("late_amount"),
         )
-        placed = batch.join(self.books.units, "id_uf", "left")
+        placed = salted_join(batch, self.books.units, "id_uf")
         set_aside = placed.where(F.isnull("fecha") | F.isnull("id_consorcio")).select(batch.columns)
         return {**self.table.upsert(self.table.plus(changes)), "set_aside": set_aside}
 

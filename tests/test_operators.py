@@ -78,6 +78,24 @@ def test_lookup_lets_a_common_key_be_split(spark, configure):
     assert max(Counter(row[0] for row in placed).values()) < 60_000 / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = skewed_rows(spark, 500)
+    table = spark.sql("FROM VALUES (0, 'a'), (0, 'b'), (3, 'c'), (NULL, 'd') AS t(key, name)")
+    expected = tuples(rows.join(table, "key", how))
+    assert tuples(joins.salted_join(rows, table, "key", how)) == expected
+    assert joins.salted_join(rows.where("id < 0"), table, "key", how).isEmpty()
+
+
+def test_a_salted_join_spreads_a_common_key_and_null_without_adaptive_help(spark, configure):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    configure({**NO_BROADCASTS, **fixed})
+    rows = skewed_rows(spark, 30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("key")))
+    joined = joins.salted_join(rows, rows.groupBy("key").count(), "key")
+    tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "count").collect())
+    assert tasks.total() == 30_000 and max(tasks.values()) < 30_000 / 6
+
+
 @pytest.mark.parametrize("parents, is_broadcast", [(5, True), (6, False)])
 def test_ids_are_broadcast_only_if_few(spark, configure, monkeypatch, parents, is_broadcast):
     configure(NO_BROADCASTS)

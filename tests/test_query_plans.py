@@ -62,6 +62,13 @@ def test_payments_are_summed_before_their_first_shuffle(spark, small_dir, name):
     assert "partial_sum" in below_shuffle and "Join" not in below_shuffle
 
 
+@pytest.mark.parametrize("name", ["integrity_audit", "late_payment_dollar_loss"])
+def test_single_payments_meet_their_unit_and_month_in_one_salted_join(spark, small_dir, name):
+    plan = plan_of(spark, name, small_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\((id_uf.*)\)", plan)
+    assert sum("_part" in keys for keys in shuffles) == 2
+
+
 def test_the_debtor_report_reads_its_statement_sums_and_not_the_charges(spark, small_dir):
     assert "gasto.parquet" not in plan_of(spark, "top_debtors", small_dir)
 
