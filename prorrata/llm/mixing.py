@@ -3,17 +3,18 @@
 A document belongs to its source wholly and to each domain by its posterior. At rate r and with n
 tokens it adds r * n * membership to the expected tokens of each such group. Projected gradient
 descent on the rates minimises the sum over the groups of (expected - target)^2 / available. The
-rates stay in a table: a step is one aggregation, and only the groups' totals are collected.
+rates and the sources' totals stay in tables, so there may be as many sources as there are sites on
+the web. A step sums the documents by source, and only the domains' totals are collected.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.llm.corpus import one_row_per_id, uniform_hash
@@ -23,12 +24,12 @@ from prorrata.sources.scratch import keeps_only_result, materialize
 
 log = logging.getLogger(__name__)
 
-# Unless weights name them, the sources beyond the largest so many are balanced as one.
-MOST_SOURCES = 1_000
 STEPS_BETWEEN_CHECKPOINTS = 8
 # Each token counts in one source and in one domain, so the gradient's Lipschitz constant is 2.
 SAFE_STEP = 0.5
 LONGEST_STEP = 1_000.0
+# What a group without tokens counts as having, so that nothing is divided by zero.
+LEAST_TOKENS = 1e-9
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,9 @@ def mixing_rates(
     Targets that cannot all be met get the least-squares compromise and a logged warning; groups
     without tokens get no target.
 
-    Null sources form one group. A null or wordless text has no tokens and rate 0. Rows without an
-    id are left out, rows that share one count as one document (see `one_row_per_id`), other
-    columns are ignored, and no rows give no rows.
+    Every source is a group of its own, and so is null. A null or wordless text has no tokens and
+    rate 0. Rows without an id are left out, rows that share one count as one document (see
+    `one_row_per_id`), other columns are ignored, and no rows give no rows.
     """
     return _rates(one_row_per_id(docs), classifier, mixture)
 
@@ -89,29 +90,14 @@ def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture = Mixtur
 
 @keeps_only_result
 def _rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
-    docs = docs.select("doc_id", "text", F.col("source").cast("string"))
-    sources = sorted(mixture.sources) if mixture.sources else _largest_sources(docs)
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    placed = docs.select("doc_id", "source", F.coalesce(place, F.lit(0)).cast("int").alias("group"))
-    members = materialize(domain_posteriors(docs, classifier).join(placed, "doc_id"))
-
-    fit = _Fit(len(sources) + 1, len(classifier.domains), mixture)
-    available, _ = fit.measure(fit.start(members, 1.0))
-    weights = np.concatenate(
-        [
-            _shares([None, *sources], available[: fit.sources], mixture.sources, mixture),
-            _shares(classifier.domains, available[fit.sources :], mixture.domains, mixture),
-        ]
-    )
-    corpus = available[: fit.sources].sum()
-    fillable = mixture.max_rate * available[weights > 0] / weights[weights > 0]
-    budget = fillable.min(initial=corpus) if mixture.tokens is None else mixture.tokens
-    rates = fit.start(members, min(budget / max(corpus, 1), mixture.max_rate))
-    rates = fit.descend(rates, available, budget * weights)
+    sources = docs.select("doc_id", F.col("source").cast("string"))
+    members = materialize(domain_posteriors(docs, classifier).join(sources, "doc_id"))
+    targets = _targets(members, classifier.domains, mixture)
+    start = _Rates.even(members, min(targets.mean_rate, mixture.max_rate), mixture.max_rate)
 
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     luck = uniform_hash(F.lit("mixing"), F.lit(mixture.seed), F.col("doc_id"))
-    return rates.select(
+    return _descend(start, targets, mixture).select(
         "doc_id",
         "source",
         "n_tokens",
@@ -122,79 +108,153 @@ def _rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> D
 
 
 @dataclass(frozen=True)
-class _Fit:
-    """The descent. Vectors over the groups hold the sources first and then the domains."""
-
-    sources: int
-    domains: int
-    mixture: Mixture
-
-    def start(self, members: DataFrame, rate: float) -> DataFrame:
-        return members.withColumns({"rate": F.lit(float(rate)), "before": F.lit(float(rate))})
-
-    def measure(self, rates: DataFrame) -> tuple[np.ndarray, float]:
-        """The groups' expected tokens, and the squared length of the last step."""
-        tokens = F.col("rate") * F.col("n_tokens")
-        sums = rates.groupBy("group").agg(
-            F.array(*(F.sum(tokens * F.col("posteriors")[k]) for k in range(self.domains))),
-            F.sum(F.col("n_tokens") * (F.col("rate") - F.col("before")) ** 2),
+class _Rates:
+    """The rates as last stored, and the steps taken since.
+
+    A step is a pull for each group. Those of the sources are a table with an array of `pulls` each,
+    so the documents meet all these steps in one join and are rewritten only now and then.
+    """
+
+    stored: DataFrame
+    highest: float
+    source_pulls: DataFrame | None = None
+    domain_pulls: tuple[Column, ...] = ()
+
+    @classmethod
+    def even(cls, members: DataFrame, rate: float, highest: float) -> _Rates:
+        same = F.lit(float(rate))
+        return cls(members.withColumns({"rate": same, "before": same}), highest)
+
+    def documents(self) -> DataFrame:
+        """The documents with their present `rate`, and the one `before` the last step."""
+        if self.source_pulls is None:
+            return self.stored.withColumn("pulls", F.array().cast("array<double>"))
+
+        def pulled(rates: Column, step: Column) -> Column:
+            by_domain = F.zip_with("posteriors", step["of_domains"], lambda p, x: p * x)
+            rate = rates[0] + F.aggregate(by_domain, step["pulls"], lambda so_far, x: so_far + x)
+            return F.array(F.least(F.greatest(rate, F.lit(0.0)), F.lit(self.highest)), rates[0])
+
+        steps = F.arrays_zip("pulls", F.array(*self.domain_pulls).alias("of_domains"))
+        return (
+            self.stored.join(self.source_pulls, F.col("source").eqNullSafe(F.col("pulled")))
+            .withColumn("last_two", F.aggregate(steps, F.array("rate", "before"), pulled))
+            .withColumns({"rate": F.col("last_two")[0], "before": F.col("last_two")[1]})
         )
-        table, moved = np.zeros((self.sources, self.domains)), 0.0
-        for group, by_domain, distance in sums.collect():
-            table[group] = by_domain
-            moved += distance
-        return np.concatenate([table.sum(axis=1), table.sum(axis=0)]), moved
-
-    def step(self, rates: DataFrame, pull: np.ndarray) -> DataFrame:
-        """Move each rate by the pull of its groups, and project it back into its bounds."""
-        highest = F.lit(self.mixture.max_rate)
-        by_domain = F.zip_with("posteriors", F.lit(pull[self.sources :]), lambda p, x: p * x)
-        by_source = F.get(F.lit(pull[: self.sources]), "group")
-        change = F.aggregate(by_domain, by_source, lambda so_far, part: so_far + part)
-        projected = F.least(F.greatest(F.col("rate") + change, F.lit(0.0)), highest)
-        return rates.withColumns({"rate": projected, "before": F.col("rate")})
-
-    def descend(self, rates: DataFrame, available: np.ndarray, targets: np.ndarray) -> DataFrame:
-        """The best rates found. Step lengths follow Barzilai and Borwein, so the loss may rise."""
-        scale = np.maximum(available, 1e-9)
-        allowed = self.mixture.tolerance * np.where(targets > 0, targets, scale)
-        best, least_loss, earlier = rates, np.inf, None
-        for number in range(1, self.mixture.max_steps + 1):
-            expected, moved = self.measure(rates)
-            lack = targets - expected
-            if (np.abs(lack) <= allowed).all():
-                return rates
-            if (loss := (lack**2 / scale).sum()) < least_loss:
-                best, least_loss = rates, loss
-            length = SAFE_STEP
-            if earlier is not None:
-                curvature = ((expected - earlier) ** 2 / scale).sum()
-                if curvature <= 1e-9 * loss:
-                    break
-                length = min(moved / curvature, LONGEST_STEP)
-            rates, earlier = self.step(rates, length * lack / scale), expected
-            if number % STEPS_BETWEEN_CHECKPOINTS == 0:
-                rates = materialize(rates)
-        log.warning("the mixture's targets were not met; using the closest rates found")
-        return best
-
-
-def _largest_sources(docs: DataFrame) -> list[str]:
-    counts = docs.dropna(subset="source").groupBy("source").count()
-    largest = counts.orderBy(F.desc("count"), "source").limit(MOST_SOURCES)
-    return [row.source for row in largest.collect()]
-
-
-def _shares(
-    names: Sequence[str | None],
-    available: np.ndarray,
-    given: Mapping[str, float] | None,
-    mixture: Mixture,
-) -> np.ndarray:
-    """The groups' parts of the mix. They add up to 1, unless no wanted group has tokens."""
-    if given is None:
+
+    def by_source(self, domains: int) -> DataFrame:
+        """Each source's `available` tokens, and those `expected` in all and `by_domain`.
+
+        The last step changed the expected tokens by `shift`, and its squared length is `moved`.
+        """
+        tokens, change = F.col("rate") * F.col("n_tokens"), F.col("rate") - F.col("before")
+        by_domain = (F.sum(tokens * F.col("posteriors")[k]) for k in range(domains))
+        sources = self.documents().groupBy("source", "pulls")
+        return sources.agg(
+            F.sum("n_tokens").alias("available"),
+            F.sum(tokens).alias("expected"),
+            F.array(*by_domain).alias("by_domain"),
+            F.sum(F.col("n_tokens") * change).alias("shift"),
+            F.sum(F.col("n_tokens") * change**2).alias("moved"),
+        )
+
+    def step(self, totals: DataFrame, of_source: Column, of_domains: Column) -> _Rates:
+        """The rates after one more pull; that of a source is an expression over its `totals`."""
+        pulls = totals.select("source", F.array_append("pulls", of_source)).toDF("pulled", "pulls")
+        moved = replace(self, source_pulls=pulls, domain_pulls=(*self.domain_pulls, of_domains))
+        if len(moved.domain_pulls) < STEPS_BETWEEN_CHECKPOINTS:
+            return moved
+        return _Rates(materialize(moved.documents().select(self.stored.columns)), self.highest)
+
+
+@dataclass(frozen=True)
+class _Targets:
+    """The tokens wanted of a source, as an expression over `by_source`, and of the domains."""
+
+    of_source: Column
+    of_domains: np.ndarray
+    in_domains: np.ndarray
+    mean_rate: float
+
+
+def _targets(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> _Targets:
+    """Share out the mix by weight, once among the sources and once among the domains."""
+    weight = _source_weight(mixture)
+    sources = _Rates.even(members, 1.0, 1.0).by_source(len(domains))
+    in_domains, all_weight, scarcest = sources.agg(
+        _domain_totals(len(domains)), _total(weight), F.min(F.try_divide("available", weight))
+    ).first()
+    in_domains = np.array(in_domains)
+    shares = _domain_shares(domains, in_domains, mixture)
+    fillable = in_domains[shares > 0] / shares[shares > 0]
+    if all_weight:
+        fillable = np.append(fillable, scarcest * all_weight)
+    corpus = float(in_domains.sum())
+    largest = float((mixture.max_rate * fillable).min(initial=corpus))
+    budget = largest if mixture.tokens is None else mixture.tokens
+    of_source = weight * (budget / (all_weight or 1.0))
+    return _Targets(of_source, budget * shares, in_domains, budget / max(corpus, 1))
+
+
+def _descend(rates: _Rates, targets: _Targets, mixture: Mixture) -> DataFrame:
+    """The best rates found. Step lengths follow Barzilai and Borwein, so the loss may rise."""
+    scale = np.maximum(targets.in_domains, LEAST_TOKENS)
+    allowed = mixture.tolerance * np.where(targets.of_domains > 0, targets.of_domains, scale)
+    source_scale = F.greatest("available", F.lit(LEAST_TOKENS))
+    source_lack = targets.of_source - F.col("expected")
+    source_allowed = mixture.tolerance * F.coalesce(F.nullifzero(targets.of_source), source_scale)
+    over_sources = (
+        _domain_totals(len(scale)).alias("by_domain"),
+        F.count_if(F.abs(source_lack) > source_allowed).alias("unmet"),
+        _total(source_lack**2 / source_scale).alias("loss"),
+        _total(F.col("shift") ** 2 / source_scale).alias("curvature"),
+        _total(F.col("moved")).alias("moved"),
+    )
+    best, least_loss, earlier = rates, np.inf, None
+    for _ in range(mixture.max_steps):
+        totals = materialize(rates.by_source(len(scale)))
+        sources = totals.agg(*over_sources).first()
+        expected = np.array(sources.by_domain)
+        lack = targets.of_domains - expected
+        if not sources.unmet and (np.abs(lack) <= allowed).all():
+            return rates.documents()
+        if (loss := sources.loss + (lack**2 / scale).sum()) < least_loss:
+            best, least_loss = rates, loss
+        length = SAFE_STEP
+        if earlier is not None:
+            curvature = sources.curvature + float(((expected - earlier) ** 2 / scale).sum())
+            if curvature <= 1e-9 * loss:
+                break
+            length = min(sources.moved / curvature, LONGEST_STEP)
+        of_source, of_domains = length * source_lack / source_scale, F.lit(length * lack / scale)
+        rates, earlier = rates.step(totals, of_source, of_domains), expected
+    log.warning("the mixture's targets were not met; using the closest rates found")
+    return best.documents()
+
+
+def _source_weight(mixture: Mixture) -> Column:
+    """A source's weight, from its name or its `available` tokens; 0 if it has none."""
+    weight = F.col("available") ** mixture.smoothing
+    if mixture.sources is not None:
+        names, values = [*mixture.sources], [*map(float, mixture.sources.values())]
+        given = F.map_from_arrays(F.lit(names), F.lit(values))
+        weight = F.try_element_at(given, F.col("source"))
+    return F.coalesce(F.when(F.col("available") > 0, weight), F.lit(0.0))
+
+
+def _domain_shares(domains: Sequence[str], available: np.ndarray, mixture: Mixture) -> np.ndarray:
+    """The domains' parts of the mix. They add up to 1, unless no wanted domain has tokens."""
+    if mixture.domains is None:
         weights = available**mixture.smoothing
     else:
-        weights = np.array([given.get(name, 0.0) for name in names], float)
+        weights = np.array([mixture.domains.get(name, 0.0) for name in domains], float)
     weights = np.where(available > 0, weights, 0.0)
     return weights / (weights.sum() or 1.0)
+
+
+def _domain_totals(domains: int) -> Column:
+    return F.array(*(_total(F.col("by_domain")[k]) for k in range(domains)))
+
+
+def _total(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0.0))

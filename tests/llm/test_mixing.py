@@ -52,6 +52,19 @@ def test_expected_tokens_meet_the_targets(docs, classifier, without_python):
     assert sum(row.copies * row.n_tokens for row in rates) == pytest.approx(20_000, rel=0.05)
 
 
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, classifier, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(i, text, x, f"site{i // 3}" if i % 3 else None) for i, text, x, _ in corpus(4, 7_500)]
+    sizes = Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(text.split())
+    per_weight = sizes.total() / sum(size**0.9 for size in sizes.values())
+    rates = mixing_rates(documents(spark, rows), classifier, Mixture(smoothing=0.9))
+    found = expected_tokens(rates.collect())
+    targets = {source: size**0.9 * per_weight for source, size in sizes.items()}
+    assert {source: found[source] for source in sizes} == pytest.approx(targets, rel=0.002)
+
+
 def test_without_repeats_the_scarcest_group_is_kept_whole(docs, classifier):
     mixed = mix(docs, classifier, Mixture(max_rate=1.0)).collect()
     before, after = (Counter(row.lang for row in rows) for rows in (docs.collect(), mixed))
