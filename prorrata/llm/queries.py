@@ -82,10 +82,12 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str, max_labels: int = 1_000_000) -> DataFrame:
     """Every document's toxicity, learned from the rows of `labels` that are not held out.
 
-    The training sample is drawn from an even `max_labels` of them, so no text is shuffled.
+    The training sample is drawn from an even `max_labels` of them, so no text is shuffled. A
+    repeated label counts once.
     """
     docs = read_table(spark, data_dir).select("doc_id", "text", held_out().alias("held_out"))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int"))
+    labels = labels.where(~held_out() & F.col("toxic").isin(0, 1)).distinct()
     drawn = labels.where(uniform_hash(F.col("doc_id")) * labels.count() < max_labels)
     labelled = docs.join(F.broadcast(drawn), "doc_id")
     return score_toxicity(docs, train_toxicity_model(labelled)).drop("text")

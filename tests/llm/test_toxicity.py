@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from prorrata.llm import queries
 from prorrata.llm.sampling import SampleBound
 from prorrata.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -59,6 +60,18 @@ def test_one_insult_at_the_end_of_a_long_text_counts_and_length_alone_does_not(i
     assert accuracy(insult_model, [(long, 0), (f"{long} SNERF!", 1), ("grubxing", 1), ("", 0)]) == 1
 
 
+def test_a_much_repeated_label_does_not_crowd_out_the_others(spark, tmp_path):
+    rows = list(examples(5, 300, lambda insult, _: insult))
+    documents(spark, enumerate(text for text, _ in rows)).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    ids = [*range(len(rows)), *[1] * 100_000]
+    labels = pa.table({"doc_id": ids, "toxic": [rows[i][1] for i in ids]})
+    spark.createDataFrame(labels).write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.toxicity(spark, str(tmp_path), max_labels=300).where("held_out").collect()
+    assert found and all(row.predicted == rows[row.doc_id][1] for row in found)
+
+
 def test_odd_rows(spark, insult_model):
     found = score_toxicity(documents(spark, ODD_ROWS, clashing=True), insult_model).collect()
     assert len(found) == len(ODD_ROWS)
