@@ -25,6 +25,8 @@ from prorrata.sources.scratch import keeps_only_result, materialize
 log = logging.getLogger(__name__)
 
 STEPS_BETWEEN_CHECKPOINTS = 8
+# Every step stores the sources' totals, in as few files as this allows.
+SOURCES_PER_FILE = 100_000
 # Each token counts in one source and in one domain, so the gradient's Lipschitz constant is 2.
 SAFE_STEP = 0.5
 LONGEST_STEP = 1_000.0
@@ -175,14 +177,16 @@ class _Targets:
     of_domains: np.ndarray
     in_domains: np.ndarray
     mean_rate: float
+    n_sources: int
 
 
 def _targets(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> _Targets:
     """Share out the mix by weight, once among the sources and once among the domains."""
     weight = _source_weight(mixture)
     sources = _Rates.even(members, 1.0, 1.0).by_source(len(domains))
-    in_domains, all_weight, scarcest = sources.agg(
-        _domain_totals(len(domains)), _total(weight), F.min(F.try_divide("available", weight))
+    per_weight = F.try_divide("available", weight)
+    in_domains, all_weight, scarcest, n_sources = sources.agg(
+        _domain_totals(len(domains)), _total(weight), F.min(per_weight), F.count("*")
     ).first()
     in_domains = np.array(in_domains)
     shares = _domain_shares(domains, in_domains, mixture)
@@ -193,7 +197,7 @@ def _targets(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> _T
     largest = float((mixture.max_rate * fillable).min(initial=corpus))
     budget = largest if mixture.tokens is None else mixture.tokens
     of_source = weight * (budget / (all_weight or 1.0))
-    return _Targets(of_source, budget * shares, in_domains, budget / max(corpus, 1))
+    return _Targets(of_source, budget * shares, in_domains, budget / max(corpus, 1), n_sources)
 
 
 def _descend(rates: _Rates, targets: _Targets, mixture: Mixture) -> DataFrame:
@@ -210,9 +214,10 @@ def _descend(rates: _Rates, targets: _Targets, mixture: Mixture) -> DataFrame:
         _total(F.col("shift") ** 2 / source_scale).alias("curvature"),
         _total(F.col("moved")).alias("moved"),
     )
+    files = targets.n_sources // SOURCES_PER_FILE + 1
     best, least_loss, earlier = rates, np.inf, None
     for _ in range(mixture.max_steps):
-        totals = materialize(rates.by_source(len(scale)))
+        totals = materialize(rates.by_source(len(scale)).repartition(files))
         sources = totals.agg(*over_sources).first()
         expected = np.array(sources.by_domain)
         lack = targets.of_domains - expected
