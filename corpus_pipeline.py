@@ -36,9 +36,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and languages, to the largest mix that repeats no document."""
+    """Thin out the large sources and languages, to three quarters of the tokens and no repeats."""
     classifier = train_domain_classifier(docs.withColumn("domain", F.col("lang")))
-    return mix(docs, classifier, Mixture(max_rate=1.0))
+    return mix(docs, classifier, Mixture(max_rate=1.0, fill=0.75))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ the web. A step sums the documents by source, and only the domains' totals are c
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -40,9 +40,13 @@ class Mixture:
 
     `domains` and `sources` give relative weights, and 0 to whatever they do not name. Without
     them, a group's weight is its tokens to the power `smoothing`, which favours the small ones.
-    No document is expected more than `max_rate` times. `tokens` is the size of the mix; by default
-    it is that of the corpus, or less if some group could not fill its part of that. The fit ends
-    when every group is within `tolerance` of its target, or after `max_steps`.
+    No document is expected more than `max_rate` times. A group too scarce for its part gives all
+    that this allows, and the others share the rest by weight.
+
+    `tokens` is the size of the mix. By default it is that of the corpus, but at most the share
+    `fill` of the corpus taken `max_rate` times, since weights have no say in a mix that takes
+    everything. The fit ends when every group is within `tolerance` of its target, or after
+    `max_steps`.
     """
 
     domains: Mapping[str, float] | None = None
@@ -53,6 +57,7 @@ class Mixture:
     tolerance: float = 0.002
     max_steps: int = 60
     seed: int = 0
+    fill: float = 0.75
 
     def __post_init__(self) -> None:
         for weights in (self.domains, self.sources):
@@ -60,6 +65,8 @@ class Mixture:
                 raise ValueError("weights must not be negative, and one must be positive")
         if self.max_rate <= 0:
             raise ValueError("max_rate must be positive")
+        if not 0 < self.fill <= 1:
+            raise ValueError("fill must be above 0 and at most 1")
 
 
 def mixing_rates(
@@ -69,7 +76,7 @@ def mixing_rates(
 
     `copies` is the rate rounded up or down by a hash of the id, and equal to it on average.
     Targets that cannot all be met get the least-squares compromise and a logged warning; groups
-    without tokens get no target.
+    without tokens get no target. Groups too scarce for their weight are counted in a warning too.
 
     Every source is a group of its own, and so is null. A null or wordless text has no tokens and
     rate 0. Rows without an id are left out, rows that share one count as one document (see
@@ -183,21 +190,57 @@ class _Targets:
 def _targets(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> _Targets:
     """Share out the mix by weight, once among the sources and once among the domains."""
     weight = _source_weight(mixture)
-    sources = _Rates.even(members, 1.0, 1.0).by_source(len(domains))
-    per_weight = F.try_divide("available", weight)
-    in_domains, all_weight, scarcest, n_sources = sources.agg(
-        _domain_totals(len(domains)), _total(weight), F.min(per_weight), F.count("*")
+    room = F.when(weight > 0, F.col("available") * float(mixture.max_rate)).otherwise(0.0)
+    sources = materialize(_Rates.even(members, 1.0, 1.0).by_source(len(domains)))
+    in_domains, all_room, n_sources = sources.agg(
+        _domain_totals(len(domains)), _total(room), F.count("*")
     ).first()
     in_domains = np.array(in_domains)
-    shares = _domain_shares(domains, in_domains, mixture)
-    fillable = in_domains[shares > 0] / shares[shares > 0]
-    if all_weight:
-        fillable = np.append(fillable, scarcest * all_weight)
+    weights = _domain_weights(domains, in_domains, mixture)
+    rooms = np.where(weights > 0, in_domains * mixture.max_rate, 0.0)
     corpus = float(in_domains.sum())
-    largest = float((mixture.max_rate * fillable).min(initial=corpus))
-    budget = largest if mixture.tokens is None else mixture.tokens
-    of_source = weight * (budget / (all_weight or 1.0))
-    return _Targets(of_source, budget * shares, in_domains, budget / max(corpus, 1), n_sources)
+    budget = _budget(corpus, min(all_room, float(rooms.sum())), mixture)
+
+    def split_sources(level: float) -> tuple[int, float, float]:
+        scarce = weight * level > room
+        given, others = _total(F.when(scarce, room)), _total(F.when(~scarce, weight))
+        return sources.agg(F.count_if(scarce), given, others).first()
+
+    def split_domains(level: float) -> tuple[int, float, float]:
+        scarce = weights * level > rooms
+        return int(scarce.sum()), float(rooms[scarce].sum()), float(weights[~scarce].sum())
+
+    of_source = F.least(weight * _tokens_per_weight(budget, split_sources, "sources"), room)
+    of_domains = np.minimum(weights * _tokens_per_weight(budget, split_domains, "domains"), rooms)
+    return _Targets(of_source, of_domains, in_domains, budget / max(corpus, 1), n_sources)
+
+
+def _budget(corpus: float, room: float, mixture: Mixture) -> float:
+    """The size of the mix, within the `room` that all wanted groups have between them."""
+    asked = mixture.tokens
+    if asked is None:
+        asked = corpus * min(1.0, mixture.fill * mixture.max_rate)
+    if room < asked * (1 - mixture.tolerance):
+        log.warning("the mixture's size was not met: %.0f of %.0f tokens can be had", room, asked)
+    return min(asked, room)
+
+
+def _tokens_per_weight(
+    budget: float, split: Callable[[float], tuple[int, float, float]], groups: str
+) -> float:
+    """The level of tokens per weight at which the groups, each within its room, fill the budget.
+
+    For a level, `split` gives the number of groups too scarce for it, their room, and the weight
+    of the others. The level rises until no further group turns out scarce.
+    """
+    level, known = 0.0, -1
+    scarce, given, weight = split(level)
+    while weight and scarce > known:
+        level, known = (budget - given) / weight, scarce
+        scarce, given, weight = split(level)
+    if scarce:
+        log.warning("%d of the %s cannot fill their part and aim at max_rate", scarce, groups)
+    return level
 
 
 def _descend(rates: _Rates, targets: _Targets, mixture: Mixture) -> DataFrame:
@@ -247,14 +290,13 @@ def _source_weight(mixture: Mixture) -> Column:
     return F.coalesce(F.when(F.col("available") > 0, weight), F.lit(0.0))
 
 
-def _domain_shares(domains: Sequence[str], available: np.ndarray, mixture: Mixture) -> np.ndarray:
-    """The domains' parts of the mix. They add up to 1, unless no wanted domain has tokens."""
+def _domain_weights(domains: Sequence[str], available: np.ndarray, mixture: Mixture) -> np.ndarray:
+    """Each domain's weight, from its name or its `available` tokens; 0 if it has none."""
     if mixture.domains is None:
         weights = available**mixture.smoothing
     else:
         weights = np.array([mixture.domains.get(name, 0.0) for name in domains], float)
-    weights = np.where(available > 0, weights, 0.0)
-    return weights / (weights.sum() or 1.0)
+    return np.where(available > 0, weights, 0.0)
 
 
 def _domain_totals(domains: int) -> Column:

@@ -72,6 +72,29 @@ def test_without_repeats_the_scarcest_group_is_kept_whole(docs, classifier):
     assert after["cc"] > 0.9 * before["cc"] and after["aa"] < 0.7 * before["aa"]
 
 
+@pytest.mark.parametrize("max_rate, share", [(1.0, 0.75), (4.0, 1.0)])
+def test_one_tiny_source_barely_changes_the_mix(spark, docs, classifier, max_rate, share):
+    stray = documents(spark, [(-1, prose(Random(5), 10), "aa", "wbe")])
+    before, after = (
+        expected_tokens(mixing_rates(rows, classifier, Mixture(max_rate=max_rate)).collect())
+        for rows in (docs, docs.union(stray))
+    )
+    assert after.pop("wbe") == pytest.approx(10 * max_rate, rel=0.01)
+    assert after == pytest.approx(before, rel=0.01)
+    tokens = sum(len(row.text.split()) for row in docs.collect())
+    assert after["web"] + after["books"] + after[None] == pytest.approx(share * tokens, rel=0.01)
+
+
+def test_what_a_scarce_domain_lacks_is_shared_by_weight(docs, classifier, caplog):
+    mixture = Mixture({"aa": 3, "bb": 1, "cc": 20}, max_rate=2.0)
+    rates = mixing_rates(docs, classifier, mixture).collect()
+    scarce = 2 * sum(row.n_tokens * row.posteriors["cc"] for row in rates)
+    rest = sum(row.n_tokens for row in rates) - scarce
+    found, targets = expected_tokens(rates), {"aa": rest * 3 / 4, "bb": rest / 4, "cc": scarce}
+    assert {name: found[name] for name in targets} == pytest.approx(targets, rel=0.01)
+    assert "1 of the domains cannot fill" in caplog.text
+
+
 def test_targets_out_of_reach_give_the_closest_rates_and_a_warning(docs, classifier, caplog):
     rates = mixing_rates(docs, classifier, Mixture(max_rate=2.0, tokens=10**7)).collect()
     assert {row.rate for row in rates} == {2.0}
