@@ -7,7 +7,7 @@ discloses the share PMI(e; t) / IC(e) of an entity e, where over all rows
     PMI(e; t) = log(p(e, t) / (p(e) p(t)))   and   IC(e) = -log p(e).
 
 A term that discloses too much is replaced by its generalisation, or removed if that still discloses
-too much (Sánchez and Batet, "C-sanitized", 2016).
+too much (Sánchez and Batet, "C-sanitized", 2016). Every entity is scored, however few rows hold it.
 """
 
 from __future__ import annotations
@@ -37,26 +37,33 @@ def stem(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_support: int = 2,
+    *,
+    smoothing: float = 0.5,
     generalise: Callable[[Column], Column] = stem,
 ) -> DataFrame:
     """The rows with `text` sanitised, and the `spans` of the original that were replaced.
 
     A span has `kind`, `start`, `end` and `replacement`. Identifiers come first, by kind and start,
     and then those of kind `term`. A term is replaced in the texts that hold an entity of which it
-    discloses `max_disclosure` or more, provided that `min_support` different texts have both. So a
-    text without an identifier is never changed. `generalise` maps a lower-case term to a broader
-    one, such as a look-up in a taxonomy, or to null if there is none.
+    discloses `max_disclosure` or more. So a text without an identifier is never changed.
+    `generalise` maps a lower-case term to a broader one, such as a look-up in a taxonomy, or to
+    null if there is none.
+
+    To damp chance meetings, each term counts as occurring in `smoothing` more rows without the
+    entity; 0 gives the plain counts. By default a term and an entity that occur once, and together,
+    reach the limit in a corpus of 58 rows or more.
 
     Every row stays and counts, whatever its id. A null text becomes the empty text, a column named
     `spans` is replaced, and no rows give no rows.
     """
+    if smoothing < 0:
+        raise ValueError("smoothing must not be negative")
     expect_skew(docs.sparkSession)
     docs = docs.drop("spans").withColumn("text", text_or_empty())
     rows = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
     rows = with_columns_once(rows, spans=identifier_spans(F.col("text")))
     holders = rows.where(F.size("spans") > 0).withColumn("text_key", _text_key())
-    terms = _revealing_terms(docs, holders, max_disclosure, min_support, generalise)
+    terms = _revealing_terms(docs, holders, max_disclosure, smoothing, generalise)
 
     identifiers = F.transform("spans", lambda span: span.dropFields("entity"))
     # Only the rows with an identifier are shuffled.
@@ -74,28 +81,28 @@ def _revealing_terms(
     docs: DataFrame,
     holders: DataFrame,
     max_disclosure: float,
-    min_support: int,
+    smoothing: float,
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
     """Per `text_key`, the spans of the `terms` to replace."""
     once = (F.first(name).alias(name) for name in ("text", "spans"))
     texts = materialize(holders.groupBy("text_key").agg(F.count("*").alias("copies"), *once))
-    circles = materialize(_circles(texts, min_support))
-    mentions = materialize(_mentions(texts.join(circles, "text_key", "left_semi"), generalise))
+    circles = materialize(_circles(texts))
+    mentions = materialize(_mentions(texts, generalise))
+    forms = materialize(_forms(mentions))
 
-    together = _together(mentions, circles)
+    together = _together(forms, circles)
     joint = together.groupBy("circle", "circle_rows", "form").agg(
-        F.sum("copies").alias("joint_rows"), F.count("*").alias("support")
+        F.sum("copies").alias("joint_rows")
     )
-    joint = joint.where(F.col("support") >= min_support)
+    joint = joint.unionByName(_within_texts(forms, circles), allowMissingColumns=True)
     content = F.log(F.lit(float(docs.count())) / F.col("circle_rows"))
-    shared = content + F.log(F.col("joint_rows") / F.col("form_rows"))
-    revealing = lookup(joint, _form_counts(docs, generalise), "form", "inner").where(
-        F.try_divide(shared, content) >= max_disclosure
-    )
-    unsafe = materialize(
-        together.join(revealing, ["circle", "form"]).select("text_key", "form").distinct()
-    )
+    shared = content + F.log(F.col("joint_rows") / (F.col("form_rows") + smoothing))
+    scored = lookup(joint, _form_counts(docs, generalise), "form", "inner")
+    revealing = materialize(scored.where(F.try_divide(shared, content) >= max_disclosure))
+    across = together.join(revealing.dropna(subset="circle"), ["circle", "form"], "left_semi")
+    within = revealing.select("text_key", "form").dropna()
+    unsafe = materialize(across.select("text_key", "form").union(within).distinct())
 
     unsafe_too = unsafe.selectExpr("text_key", "form AS wider", "true AS unsafe")
     hashed = mentions.withColumns({"form": F.xxhash64("term"), "wider": F.xxhash64("broader")})
@@ -109,34 +116,48 @@ def _revealing_terms(
     )
 
 
-def _circles(texts: DataFrame, min_support: int) -> DataFrame:
-    """Each text's entities that enough texts hold, with the number of rows that do.
+def _circles(texts: DataFrame) -> DataFrame:
+    """Each text's entities, with the number of rows that hold them.
 
-    Entities held by the very same texts have the same statistics and count as one `circle`. Where
-    a term needs two texts' support, a circle's longest text is `only_searched` (see `_together`).
+    Entities held by the very same texts have the same statistics and count as one `circle`. A
+    circle's longest text is `only_searched` (see `_together`).
     """
     entity = F.explode(F.array_distinct("spans.entity")).alias("entity")
     held = texts.select("text_key", "copies", F.octet_length("text").alias("size"), entity)
     entities = held.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("circle"),
         F.sum("copies").alias("circle_rows"),
-        F.count("*").alias("support"),
         F.max(F.struct("size", "text_key")).alias("longest"),
     )
-    supported = lookup(held, entities.where(F.col("support") >= min_support), "entity", "inner")
-    only_searched = (F.col("text_key") == F.col("longest.text_key")) & F.lit(min_support > 1)
+    only_searched = F.col("text_key") == F.col("longest.text_key")
     columns = ("text_key", "copies", "circle", "circle_rows", only_searched.alias("only_searched"))
-    return supported.select(*columns).distinct()
+    return lookup(held, entities, "entity", "inner").select(*columns).distinct()
+
+
+def _forms(mentions: DataFrame) -> DataFrame:
+    """Each text's distinct terms and generalisations, hashed as `form`."""
+    both = mentions.select("text_key", F.explode(F.array_compact(F.array("term", "broader"))))
+    return both.select("text_key", F.xxhash64("col").alias("form")).distinct()
 
 
-def _together(mentions: DataFrame, circles: DataFrame) -> DataFrame:
-    """A row for each text, circle of it and hashed `form` in it that may have enough support.
+def _within_texts(forms: DataFrame, circles: DataFrame) -> DataFrame:
+    """Each text's forms beside its rarest entity, with the text's own copies as `joint_rows`.
 
-    Such a form also occurs outside the circle's longest text, so that one is only searched for the
-    forms of the others. A directory's terms are thus not paired with each of its many addresses.
+    That count is exact if no other text has both, and never too high. At equal counts a form
+    discloses most of the rarest entity, so the text's other entities need no rows.
+    """
+    rarest = circles.groupBy("text_key").agg(
+        F.min("circle_rows").alias("circle_rows"), F.first("copies").alias("joint_rows")
+    )
+    return forms.join(rarest, "text_key")
+
+
+def _together(forms: DataFrame, circles: DataFrame) -> DataFrame:
+    """A row for each text, circle of it and `form` in it that occurs outside the circle's longest.
+
+    The longest text is only searched for the forms of the others, and `_within_texts` covers the
+    rest of it. A directory's terms are thus not paired with each of its many addresses.
     """
-    both = mentions.select("text_key", F.explode(F.array_compact(F.array("term", "broader"))))
-    forms = both.select("text_key", F.xxhash64("col").alias("form")).distinct()
     paired = forms.join(circles.where("NOT only_searched"), "text_key")
     sought = paired.select("circle", "form").distinct()
     sought = sought.join(circles.where("only_searched"), "circle")

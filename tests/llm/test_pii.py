@@ -6,6 +6,7 @@ import math
 import re
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from prorrata.llm.identifiers import identifier_spans
@@ -14,7 +15,7 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 from tests.llm.plain import plain_identifiers
 
 
-def plain_sanitise(texts, limit):
+def plain_sanitise(texts, limit, smoothing=0.5):
     """For texts of lower-case words and addresses with single spaces between."""
     terms = [re.findall(r"\w+", text) for text in texts]
     forms = [{*own, *(f"{term[:2]}*" for term in own)} for own in terms]
@@ -23,8 +24,8 @@ def plain_sanitise(texts, limit):
         holding = [i for i, text in enumerate(texts) if entity in text.split()]
         both = [texts[i] for i in holding if form in forms[i]]
         content = math.log(len(texts) / len(holding))
-        shared = content + math.log(len(both) / sum(form in own for own in forms))
-        return len(set(both)) >= 2 and shared / content >= limit
+        shared = content + math.log(len(both) / (sum(form in own for own in forms) + smoothing))
+        return shared / content >= limit
 
     def replaced(word, entities):
         if word in entities:
@@ -71,6 +72,26 @@ def test_terms_are_replaced_as_the_formula_says(spark, without_python):
     assert all(mark in " ".join(expected) for mark in ("ka* [EMAIL]", "[REDACTED] [EMAIL]"))
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_name_beside_an_address_in_one_text_is_replaced(spark, copies):
+    others = ["write to zoe"] * 200
+    docs = documents(spark, enumerate(["write to Zorbina a1@x.yy"] * copies + others))
+    counts = dict(sanitise(docs).groupBy("text").count().collect())
+    assert counts == {"write to zo* [EMAIL]": copies, "write to zoe": 200}
+
+
+@pytest.mark.parametrize("smoothing", [0.0, 0.5])
+def test_rare_and_common_entities_in_one_text_follow_the_formula(spark, smoothing):
+    random, texts = Random(3), []
+    for _ in range(200):
+        people = {int(120 * random.random() ** 3) for _ in range(random.randint(0, 3))}
+        texts.append(" ".join([prose(random, 10), *(f"q{person}@x.yy" for person in people)]))
+    texts += texts[:10] * 3
+    found = sanitise(documents(spark, enumerate(texts)), 0.8, smoothing=smoothing)
+    expected = list(plain_sanitise(texts, 0.8, smoothing))
+    assert [row.text for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_a_directory_of_everyone_is_not_paired_term_by_address(spark):
     pages = [f"name{n} p{n}@x.yy" for n in range(30_000)]
     found = sanitise(documents(spark, enumerate([*pages, " ".join(pages)])))
