@@ -67,6 +67,7 @@ def publish_debtors_xml(top_debtors: DataFrame, store: Store) -> DataFrame:
     return elements
 
 
+@temporary_tables()
 def publish_history_xml(spans: DataFrame, store: Store) -> DataFrame:
     """Publish the payment histories, and return one row per unit written."""
     elements = materialize(payment_history.history_elements(spans))
@@ -75,7 +76,7 @@ def publish_history_xml(spans: DataFrame, store: Store) -> DataFrame:
         replace={"payment_history_elements": elements.drop("spans")},
         export={"payment_history_xml": partial(payment_history.write_history_xml, elements)},
     )
-    return payment_history.history_summary(elements)
+    return payment_history.history_summary(store.read("payment_history_elements"))
 
 
 @temporary_tables()

@@ -2,6 +2,9 @@
 
 A long history continues in further elements with the same attributes, one per piece, so no row
 and no task ever holds all of it. The files, taken in name order, form the whole output.
+
+As plain text the output is about a hundred times the size of the tables, so a large one is
+written as ``.xml.gz`` files.
 """
 
 from __future__ import annotations
@@ -10,10 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prorrata.functions import quotient
-from prorrata.operators.layout import spread
-from prorrata.reports.intervals import UNIT_DETAILS, UNIT_FIGURES
-from prorrata.session import task_count
-from prorrata.sources.xml import write_empty_xml, write_xml, xml_text
+from prorrata.reports.intervals import SPAN_COLUMNS, UNIT_DETAILS, UNIT_FIGURES
+from prorrata.sources.xml import (
+    BODY,
+    in_documents,
+    write_documents,
+    write_empty_xml,
+    xml_attributes,
+    xml_escaped,
+)
 
 # Element names of the document, from the outside in.
 XML_ROOT = "AnalisisIntervalosPagos"
@@ -21,27 +29,19 @@ XML_UNIT = "AnalisisPagos"
 XML_HISTORY = "HistorialPagos"
 XML_PAYMENT = "Pago"
 
+# About a gigabyte of text.
+MOST_PAYMENTS_UNCOMPRESSED = 5_000_000
+
 
 def history_elements(spans: DataFrame) -> DataFrame:
-    """One row per unit element: the `spans` of one piece, ready to print, and control figures."""
+    """One row per unit element: the `spans` of one piece, and control figures."""
     rows = quotient(F.col("last") - F.col("first"), F.col("step")) + 1
     gap = F.zeroifnull(F.datediff("fecha", "previous_day"))
     delay = F.zeroifnull(F.datediff("fecha", "vencimiento"))
-    printable = F.struct(
-        "first", "last", "step", "day_start",
-        F.year("fecha").alias("anio"),
-        F.month("fecha").alias("mes"),
-        F.col("vencimiento").cast("string").alias("due"),
-        F.col("previous_day").cast("string").alias("previous"),
-        F.col("fecha").cast("string").alias("day"),
-        gap.alias("gap"),
-        delay.alias("delay"),
-    )
     return (
-        spread(spans, "id_uf", "piece")
-        .groupBy("id_uf", "piece", *UNIT_DETAILS, *UNIT_FIGURES)
+        spans.groupBy("id_uf", "piece", *UNIT_DETAILS, *UNIT_FIGURES)
         .agg(
-            F.sort_array(F.collect_list(printable)).alias("spans"),
+            F.collect_list(F.struct(*SPAN_COLUMNS)).alias("spans"),
             F.sum(rows).alias("pago_elements"),
             F.min("fecha").alias("first_date"),
             F.max("fecha").alias("last_date"),
@@ -54,23 +54,35 @@ def history_elements(spans: DataFrame) -> DataFrame:
 
 def write_history_xml(elements: DataFrame, folder: str) -> None:
     """Write `history_elements`, the units with the longest mean interval first."""
-    if elements.isEmpty():
+    (payments,) = elements.agg(F.sum("pago_elements")).first()
+    if not payments:
         write_empty_xml(elements, XML_ROOT, folder)
         return
-    order = (F.desc("promedio_dias_entre_pagos_uf"), "id_uf", "piece")
-    ordered = elements.repartitionByRange(task_count(elements.sparkSession), *order)
-    units = ordered.sortWithinPartitions(*order).select(
-        F.col("dni").alias("_DNI"),
-        xml_text("propietario").alias("_Nombre"),
-        xml_text("consorcio").alias("_Consorcio"),
-        xml_text("departamento").alias("_Departamento"),
-        F.col("nro_uf").alias("_NroUF"),
-        F.col("total_pagos_uf").alias("_TotalPagos"),
-        F.col("promedio_dias_entre_pagos_uf").alias("_PromedioDiasEntrePagos"),
-        F.col("promedio_dias_demora_uf").alias("_PromedioDiasDemora"),
-        F.struct(_payments(F.col("spans")).alias(XML_PAYMENT)).alias(XML_HISTORY),
+    unit = xml_attributes(
+        DNI="dni",
+        Nombre=xml_escaped("propietario"),
+        Consorcio=xml_escaped("consorcio"),
+        Departamento=xml_escaped("departamento"),
+        NroUF="nro_uf",
+        TotalPagos="total_pagos_uf",
+        PromedioDiasEntrePagos="promedio_dias_entre_pagos_uf",
+        PromedioDiasDemora="promedio_dias_demora_uf",
+    )
+    printed = F.when(F.col("section") == BODY, _consecutive(F.col("spans")))
+    spans = (
+        in_documents(elements, (F.desc("promedio_dias_entre_pagos_uf"), "id_uf", "piece"))
+        .select("section", unit.alias("unit"), printed.alias("spans"))
+        .withColumn("last_place", F.size("spans") - 1)
+        .select("section", "unit", "last_place", F.posexplode_outer("spans").alias("place", "span"))
+    )
+    opening = F.concat(F.lit(f"<{XML_UNIT}"), "unit", F.lit(f"><{XML_HISTORY}>\n"))
+    markup = F.concat_ws(
+        "",
+        F.when(F.col("place") == 0, opening),
+        _payments(F.col("span")),
+        F.when(F.col("place") == F.col("last_place"), f"\n</{XML_HISTORY}></{XML_UNIT}>"),
     )
-    write_xml(units, XML_ROOT, XML_UNIT, folder)
+    write_documents(spans, markup, XML_ROOT, folder, payments > MOST_PAYMENTS_UNCOMPRESSED)
 
 
 def history_summary(elements: DataFrame) -> DataFrame:
@@ -90,24 +102,36 @@ def history_summary(elements: DataFrame) -> DataFrame:
     )
 
 
-def _payments(spans: Column) -> Column:
-    """The payment elements of a piece, in order."""
+def _consecutive(spans: Column) -> Column:
+    """The spans of a piece in order, with those that skip numbers taken apart into single rows."""
 
-    def elements(span: Column) -> Column:
-        def element(number: Column) -> Column:
-            opens_day = number == span.day_start
-            attributes = F.struct(
-                span.anio.alias("_Anio"),
-                span.mes.alias("_Mes"),
-                span.due.alias("_Vencimiento"),
-                F.when(opens_day, span.previous).otherwise(span.day).alias("_FechaPagoAnterior"),
-                span.day.alias("_FechaPagoActual"),
-                F.when(opens_day, span.gap).otherwise(0).alias("_DiasEntrePagos"),
-                span.delay.alias("_DiasDemoraVencimiento"),
-                number.alias("_OrdenPago"),
-            )
-            return F.struct(number.alias("number"), attributes.alias("attributes"))
+    def parts(span: Column) -> Column:
+        def single(number: Column) -> Column:
+            return span.withField("first", number).withField("last", number)
 
-        return F.transform(F.sequence(span.first, span.last, span.step), element)
+        singles = F.transform(F.sequence(span.first, span.last, span.step), single)
+        return F.when(span.step > 1, singles).otherwise(F.array(span))
+
+    return F.sort_array(F.flatten(F.transform(spans, parts)))
+
+
+def _payments(span: Column) -> Column:
+    """The payment elements of a consecutive span. After the first, only their numbers differ."""
+
+    def up_to_number(previous: Column) -> Column:
+        attributes = xml_attributes(
+            Anio=F.year(span.fecha),
+            Mes=F.month(span.fecha),
+            Vencimiento=span.vencimiento,
+            FechaPagoAnterior=previous,
+            FechaPagoActual=span.fecha,
+            DiasEntrePagos=F.zeroifnull(F.datediff(span.fecha, previous)),
+            DiasDemoraVencimiento=F.zeroifnull(F.datediff(span.fecha, span.vencimiento)),
+        )
+        return F.concat(F.lit(f"<{XML_PAYMENT}"), attributes, F.lit(' OrdenPago="'))
 
-    return F.sort_array(F.flatten(F.transform(spans, elements)))["attributes"]
+    previous = F.when(span.first == span.day_start, span.previous_day).otherwise(span.fecha)
+    numbers = F.sequence(span.first, span.last).cast("array<string>")
+    between = F.concat(F.lit('"/>\n'), up_to_number(span.fecha))
+    joined = F.call_function("array_join", numbers, between)
+    return F.concat(up_to_number(previous), joined, F.lit('"/>'))

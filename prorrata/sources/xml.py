@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prorrata.functions import ColumnOrName
+from prorrata.functions import ColumnOrName, as_column
+from prorrata.session import task_count
 from prorrata.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 # Characters that XML 1.0 cannot hold, not even escaped.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+# The ampersand comes first. A parser would read unescaped tabs and line ends as spaces.
+ESCAPES = {
+    "&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;",
+    "\t": "&#9;", "\n": "&#10;", "\r": "&#13;",
+}
+DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
+
+# The sections of a document, in their order.
+OPENING, BODY, CLOSING = 1, 2, 3
+# `monotonically_increasing_id` starts each partition at a multiple of this.
+IDS_PER_PARTITION = 2**33
+# On repetitive markup, much faster than the usual level and hardly larger.
+GZIP_LEVEL = "FOUR"
 
 
 def xml_text(text: ColumnOrName) -> Column:
@@ -26,6 +41,54 @@ def xml_decimal(amount: ColumnOrName, places: int) -> Column:
     return F.replace(F.format_number(amount, places), F.lit(","))
 
 
+def xml_escaped(text: ColumnOrName) -> Column:
+    """`xml_text` as it has to stand between the quotes of an attribute."""
+    escaped = xml_text(text)
+    for character, reference in ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(reference))
+    return escaped
+
+
+def xml_attributes(**values: ColumnOrName) -> Column:
+    """Numbers, dates and `xml_escaped` texts printed as attributes; nulls are left out."""
+    printed = (
+        F.concat(F.lit(f' {name}="'), as_column(value).cast("string"), F.lit('"'))
+        for name, value in values.items()
+    )
+    return F.concat_ws("", *printed)
+
+
+def in_documents(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows into one partition per document, as the `BODY` of its `section` column.
+
+    One row of each partition is repeated before and after it, as the `OPENING` and the `CLOSING`.
+    Later steps may multiply the rows of the body, but have to leave those two single.
+    """
+    is_first = F.monotonically_increasing_id() % IDS_PER_PARTITION == 0
+    sections = F.when(is_first, F.lit([OPENING, BODY, CLOSING])).otherwise(F.lit([BODY]))
+    return (
+        rows.repartitionByRange(task_count(rows.sparkSession), *order)
+        .withColumn("section", sections)
+        .withColumn("section", F.explode("section"))
+        .sortWithinPartitions("section", *order)
+    )
+
+
+def write_documents(
+    documents: DataFrame, markup: Column, root: str, folder: str, compressed: bool
+) -> None:
+    """Write the `markup` of rows that are `in_documents` to a new folder, with gzip if asked.
+
+    File names keep the row order, and end in ``.xml`` or ``.xml.gz``.
+    """
+    spark = documents.sparkSession
+    text = F.elt("section", F.lit(f"{DECLARATION}\n<{root}>"), markup, F.lit(f"</{root}>"))
+    writer = documents.select(text).write.option("zlib.compress.level", GZIP_LEVEL)
+    writer.text(folder, compression="gzip" if compressed else "none")
+    for name in filesystem.list_names(spark, folder):
+        filesystem.move(spark, f"{folder}/{name}", f"{folder}/{name.replace('.txt', '.xml')}")
+
+
 def write_xml(elements: DataFrame, root: str, tag: str, folder: str) -> None:
     """Write each partition as one well-formed UTF-8 document; file names keep the row order."""
     elements.write.options(rootTag=root, rowTag=tag, indent="", validateName=False).xml(folder)
@@ -34,5 +97,5 @@ def write_xml(elements: DataFrame, root: str, tag: str, folder: str) -> None:
 def write_empty_xml(elements: DataFrame, root: str, folder: str) -> None:
     """Report that there is nothing to write, and leave a document with only its root."""
     log.warning("No rows for %s: writing an empty document to %s", root, folder)
-    document = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}/>\n'
+    document = f"{DECLARATION}\n<{root}/>\n"
     filesystem.create_text(elements.sparkSession, f"{folder}/part-00000.xml", document)

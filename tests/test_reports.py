@@ -1,5 +1,6 @@
 """The reports' parameters, order and XML. The people here are made up for the tests."""
 
+import gzip
 import logging
 from datetime import date
 from decimal import Decimal
@@ -10,7 +11,7 @@ import pytest
 
 from prorrata import Store
 from prorrata.plans import reports
-from prorrata.reports import all_reports, intervals
+from prorrata.reports import all_reports, intervals, payment_history
 from prorrata.sources.runs import StepFailed
 from prorrata.sqlspec import sql_for
 from tests.compare import assert_matches_sql, connect, tuples
@@ -46,6 +47,11 @@ def documents(spark, output, dataset):
     return [ElementTree.parse(file).getroot() for file in sorted(Path(folder).glob("*.xml"))]
 
 
+def history_files(spark, output):
+    (folder,) = Store(spark, output).paths("payment_history_xml")
+    return sorted(Path(folder).glob("part-*"))
+
+
 def test_weeks_are_cut_at_new_year_and_payments_count_once_per_charge(spark, building):
     assert reports.weekly_cash_flow(spark, building).collect() == [
         (2024, 53, date(2024, 12, 31), date(2024, 12, 31), 0, 0, 0, 150, 0),
@@ -180,6 +186,23 @@ def test_every_history_file_is_well_formed_with_more_tasks_than_units(spark, bui
     assert sum(len(root) for root in documents(spark, output, "payment_history_xml")) == 2
 
 
+def test_a_large_history_is_the_same_xml_compressed(spark, building, output, monkeypatch):
+    reports.payment_history_xml(spark, building, output)
+    plain = [file.read_bytes() for file in history_files(spark, output)]
+    monkeypatch.setattr(payment_history, "MOST_PAYMENTS_UNCOMPRESSED", 3)
+    reports.payment_history_xml(spark, building, output)
+    files = history_files(spark, output)
+    assert files and all(file.name.endswith(".xml.gz") for file in files)
+    assert [gzip.decompress(file.read_bytes()) for file in files] == plain
+
+
+def test_history_texts_survive_a_parser(spark, building, output):
+    reports.payment_history_xml(spark, building, output)
+    unit = documents(spark, output, "payment_history_xml")[0][0]
+    assert unit.get("Nombre") == ' Ñ"a"  O\'&<\t\N{REPLACEMENT CHARACTER}'
+    assert unit.get("Consorcio") == "Sol & <Mar>"
+
+
 def test_empty_books_give_empty_documents_and_say_so(spark, tables, output, caplog):
     with caplog.at_level(logging.WARNING):
         totals = reports.run_all_reports(spark, tables(), output)
