@@ -212,6 +212,17 @@ def test_empty_books_give_empty_documents_and_say_so(spark, tables, output, capl
     assert "No rows for AnalisisIntervalosPagos" in caplog.text
 
 
+def test_all_reports_compress_a_large_history_and_count_all_of_it(
+    spark, building, output, monkeypatch
+):
+    monkeypatch.setattr(payment_history, "MOST_PAYMENTS_UNCOMPRESSED", 3)
+    totals = reports.run_all_reports(spark, building, output)
+    assert_matches_sql(totals, "run_all_reports", building)
+    texts = [gzip.decompress(file.read_bytes()) for file in history_files(spark, output)]
+    written = sum(len(ElementTree.fromstring(text).findall(".//Pago")) for text in texts)
+    assert written == dict(tuples(totals, "report", "row_count"))["payment_history_xml"] == 4
+
+
 def test_all_reports_resume_and_a_rerun_replaces(spark, building, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StepFailed, match="payment_history_xml"):
         patch.setattr(all_reports, "publish_history_xml", lambda *_: 1 / 0)
