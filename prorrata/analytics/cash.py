@@ -100,12 +100,15 @@ def punctuality(books: Books) -> DataFrame:
     sums = ("on_time", "in_grace", "late", "unclassified")
     weighted_days = F.sum(F.col("paid") * F.datediff(day, "first_due")).cast("double")
     paid = placed_sums(books.money_in(), month=month_of(day), fecha=day)
+    # Counting distinct units would hold all the sums once per unit and month.
+    by_unit = Window.partitionBy(*BUILDING_MONTH).orderBy("id_uf")
     collected = (
         lookup(paid, months, BUILDING_MONTH, "inner")
+        .withColumn("unit_number", F.dense_rank().over(by_unit).cast("bigint"))
         .withColumn("timing", first_label(timings, default="late"))
         .groupBy(*BUILDING_MONTH)
         .agg(
-            F.countDistinct("id_uf").alias("paying_units"),
+            F.max("unit_number").alias("paying_units"),
             *(total("paid", F.col("timing") == name).alias(name) for name in sums),
             (weighted_days / F.sum("paid").cast("double")).alias("weighted_delay"),
         )

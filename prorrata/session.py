@@ -24,6 +24,13 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Spark sizes tasks by compressed bytes. Rows of ids, dates and amounts take ten or more times that
+# in a hash table or a sort, so at the usual sizes one task would hold gigabytes of them.
+NARROW_ROW_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
     # Joins whose partitions turn out this small need no sorting.
@@ -51,7 +58,16 @@ def build_session(
 
 def expect_skew(spark: SparkSession) -> None:
     """Apply those skew settings on which the session's owner has not decided."""
-    for key, value in SKEW_SETTINGS.items():
+    _set_undecided(spark, SKEW_SETTINGS)
+
+
+def expect_narrow_rows(spark: SparkSession) -> None:
+    """Apply those task sizes on which the session's owner has not decided."""
+    _set_undecided(spark, NARROW_ROW_SETTINGS)
+
+
+def _set_undecided(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

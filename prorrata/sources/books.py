@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import month_index, month_start
 from prorrata.operators.joins import referring_to
-from prorrata.session import expect_skew
+from prorrata.session import expect_narrow_rows, expect_skew
 from prorrata.sources.schemas import TABLES
 from prorrata.sources.store import Rewrite, Store, Tables
 
@@ -32,6 +32,7 @@ class Books:
     def open(spark: SparkSession, folder: str) -> Books:
         """The tables in a folder: as imports published them there, else ``NAME.parquet``."""
         expect_skew(spark)
+        expect_narrow_rows(spark)
         store = Store(spark, folder)
 
         def read(name: str) -> DataFrame:

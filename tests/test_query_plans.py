@@ -6,6 +6,7 @@ import pytest
 
 from prorrata.operators import joins
 from prorrata.plans.catalog import JOBS
+from prorrata.sources.books import Books
 from tests.compare import assert_matches_sql, physical_plan
 
 
@@ -69,6 +70,20 @@ def test_single_payments_meet_their_unit_and_month_in_one_salted_join(spark, sma
     assert sum("_part" in keys for keys in shuffles) == 2
 
 
+def test_paying_units_are_counted_without_sums_per_unit_and_month(spark, awkward_dir):
+    plan = plan_of(spark, "collection_punctuality", awkward_dir)
+    groupings = re.findall(r"Aggregate\(keys?=\[([^]]*)\]", plan)
+    assert groupings and not any("id_consorcio" in keys and "id_uf" in keys for keys in groupings)
+
+
+def test_opening_books_bounds_the_task_sizes_that_the_session_leaves_open(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100m")
+    Books.open(session, awkward_dir)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "100m"
+
+
 def test_the_debtor_report_reads_its_statement_sums_and_not_the_charges(spark, small_dir):
     assert "gasto.parquet" not in plan_of(spark, "top_debtors", small_dir)
 
