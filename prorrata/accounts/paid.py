@@ -36,9 +36,14 @@ def placed_sums(books: Books, **grain: Column) -> DataFrame:
 
 
 def paid_by_consortium(books: Books, **grain: Column) -> DataFrame:
-    """`paid_by_unit` per `id_consorcio`, which is null for the payments of no known unit."""
+    """`paid_by_unit` per `id_consorcio`, which is null for the payments of no known unit.
+
+    A building's units lie scattered over all tasks. Summing before they are brought together would
+    hold nearly every row in memory and merge hardly any.
+    """
     return (
         placed_sums(books, **grain)
+        .repartition("id_consorcio", *grain)
         .groupBy("id_consorcio", *grain)
         .agg(
             F.sum("payments").alias("payments"),

@@ -84,6 +84,18 @@ def test_opening_books_bounds_the_task_sizes_that_the_session_leaves_open(spark,
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "100m"
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weekly_cash_by_consortium",
+    ],
+)
+def test_units_are_brought_together_before_their_building_is_summed(spark, awkward_dir, name):
+    plan = plan_of(spark, name, awkward_dir)
+    source = re.findall(r"keys=\[id_consorcio.*partial_sum\(paid#.*\n(.*)", plan)[-1]
+    assert "Exchange hashpartitioning(id_consorcio" in source
+
+
 def test_the_debtor_report_reads_its_statement_sums_and_not_the_charges(spark, small_dir):
     assert "gasto.parquet" not in plan_of(spark, "top_debtors", small_dir)
 
