@@ -88,6 +88,7 @@ def test_opening_books_bounds_the_task_sizes_that_the_session_leaves_open(spark,
     "name",
     [
         "weekly_cash_by_consortium",
+        "weekly_cash_flow",
     ],
 )
 def test_units_are_brought_together_before_their_building_is_summed(spark, awkward_dir, name):
