@@ -7,13 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prorrata.accounts.billed import (
-    BUILDING_MONTH,
-    calendar_entry,
-    statement_months,
-    statement_sums,
-    with_calendar,
-)
+from prorrata.accounts.billed import BUILDING_MONTH, statement_months, statement_sums
 from prorrata.accounts.paid import monthly_collections
 from prorrata.functions.calendar import day_of, month_of
 from prorrata.functions.money import AMOUNT, or_zero, total, unit_due
@@ -30,14 +24,16 @@ def integrity_findings(books: Books) -> DataFrame:
 
 
 def _payment_findings(books: Books) -> DataFrame:
-    units = with_calendar(books.units, statement_months(books), "statements")
+    billed = books.statements.groupBy("id_consorcio").agg(F.collect_set("month").alias("months"))
+    units = lookup(books.units, billed, "id_consorcio")
+    has_statement = F.array_contains("months", month_of("fecha")).eqNullSafe(True)
     no_unit, undated = F.isnull("id_consorcio"), F.isnull("fecha")
     return _findings(
         salted_join(books.payments, units, "id_uf"),
         "id",
         PAYMENT_INCOMPLETE=undated | F.isnull("importe"),
         PAYMENT_NO_UNIT=no_unit,
-        PAYMENT_NO_STATEMENT=~no_unit & ~undated & F.isnull(calendar_entry(month_of("fecha"))),
+        PAYMENT_NO_STATEMENT=~no_unit & ~undated & ~has_statement,
     )
 
 

@@ -97,6 +97,11 @@ def test_units_are_brought_together_before_their_building_is_summed(spark, awkwa
     assert "Exchange hashpartitioning(id_consorcio" in source
 
 
+def test_audited_units_carry_only_the_numbers_of_their_billed_months(spark, awkward_dir):
+    plan = plan_of(spark, "integrity_audit", awkward_dir)
+    assert "collect_set(month" in plan and "collect_list(struct" not in plan
+
+
 def test_the_debtor_report_reads_its_statement_sums_and_not_the_charges(spark, small_dir):
     assert "gasto.parquet" not in plan_of(spark, "top_debtors", small_dir)
 
