@@ -90,6 +90,7 @@ def test_opening_books_bounds_the_task_sizes_that_the_session_leaves_open(spark,
         "weekly_cash_by_consortium",
         "weekly_cash_flow",
         "consortium_cash_position",
+        "statement_calendar_gaps",
     ],
 )
 def test_units_are_brought_together_before_their_building_is_summed(spark, awkward_dir, name):
