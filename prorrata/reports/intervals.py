@@ -19,7 +19,6 @@ from prorrata.functions.calendar import month_of
 from prorrata.functions.text import spaced
 from prorrata.operators.joins import lookup
 from prorrata.operators.merge import consensus
-from prorrata.operators.ordered import over_ordered, row_number
 from prorrata.sources.books import Books
 
 UNIT_DETAILS = ("dni", "propietario", "consorcio", "departamento", "nro_uf")
@@ -37,11 +36,12 @@ def interval_spans(books: Books, only_with_interval: bool = True) -> DataFrame:
     A unit's first row has no interval. It is left out by default, and never enters the means.
     """
     days = _numbered_days(books).join(_described_units(books), "id_uf")
-    spans = lookup(days, _due_dates(books), BUILDING_MONTH, "inner").withColumns(
+    own_due = F.isnotnull("position")
+    spans = days.select("*", F.posexplode_outer("dues").alias("position", "due")).withColumns(
         {
-            "first": F.col("day_start") + F.coalesce("position", F.lit(1)) - 1,
-            "step": F.when(F.isnotnull("position"), F.col("charges")).otherwise(1),
-            "vencimiento": F.col("first_due"),
+            "first": F.col("day_start") + F.zeroifnull("position"),
+            "step": F.when(own_due, F.col("charges")).otherwise(1),
+            "vencimiento": F.when(own_due, F.col("due")).otherwise(F.col("opening_due")),
         }
     )
     if only_with_interval:
@@ -95,6 +95,7 @@ def _numbered_days(books: Books) -> DataFrame:
             F.sum(F.unix_date("first_due")).alias("due_days"),
             F.min_by("first_due", "id").alias("opening_due"),
         )
+        .join(_differing_dues(books), BUILDING_MONTH, "left")
     )
     by_day = Window.partitionBy("id_uf").orderBy("fecha")
     whole_unit = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -128,14 +129,13 @@ def _numbered_days(books: Books) -> DataFrame:
     )
 
 
-def _due_dates(books: Books) -> DataFrame:
-    """Each month's `first_due`; where its statements differ, that of each charge's `position`."""
+def _differing_dues(books: Books) -> DataFrame:
+    """The months whose statements differ in `first_due`, with their charges' `dues` in order."""
     months = consensus(books.statements, BUILDING_MONTH, ["first_due"])
     differing = lookup(books.statements, months.where(~F.col("agreed")), BUILDING_MONTH, "semi")
     charges = books.charges.where(is_ordinary()).join(differing, "id_expensa")
-    charges = charges.select(*BUILDING_MONTH, "id", "first_due")
-    by_charge = over_ordered(charges, BUILDING_MONTH, ["id"], position=row_number())
-    return by_charge.unionByName(months.where("agreed"), allowMissingColumns=True)
+    by_charge = F.sort_array(F.collect_list(F.struct("id", "first_due")))
+    return charges.groupBy(*BUILDING_MONTH).agg(by_charge["first_due"].alias("dues"))
 
 
 def _cut(spans: DataFrame, size: int) -> DataFrame:

@@ -104,6 +104,11 @@ def test_audited_units_carry_only_the_numbers_of_their_billed_months(spark, awkw
     assert "collect_set(month" in plan and "collect_list(struct" not in plan
 
 
+def test_described_payment_days_are_shuffled_only_to_be_sorted(spark, awkward_dir):
+    above_windows = plan_of(spark, "payment_intervals", awkward_dir).partition("Window")[0]
+    assert re.findall(r"Exchange (\w+)", above_windows) == ["rangepartitioning"]
+
+
 def test_the_debtor_report_reads_its_statement_sums_and_not_the_charges(spark, small_dir):
     assert "gasto.parquet" not in plan_of(spark, "top_debtors", small_dir)
 
