@@ -16,7 +16,7 @@ from prorrata.functions.money import total
 from prorrata.reports import debtors, intervals, matrices, payment_history
 from prorrata.reports.top_months import top_months
 from prorrata.reports.weekly import weekly_cash_flow
-from prorrata.session import run_together
+from prorrata.session import little_disk, run_together
 from prorrata.sources.books import Books
 from prorrata.sources.runs import ResumableRun
 from prorrata.sources.scratch import materialize, temporary_tables
@@ -101,9 +101,8 @@ def run_all_reports(books: Books, store: Store, given: ReportParameters) -> Data
             return
         paying = chosen.of_period(given.interval_year).of_holder(given.holder)
         spans = materialize(intervals.interval_spans(paying, given.only_with_interval))
-        rows = partial(table, "payment_intervals", intervals.interval_rows, spans)
-        xml = partial(run.step, "payment_history_xml", lambda: publish_history_xml(spans, store))
-        run_together(books.spark, (rows, xml))
+        table("payment_intervals", intervals.interval_rows, spans)
+        run.step("payment_history_xml", lambda: publish_history_xml(spans, store))
 
     days, months = (given.first_day, given.last_day), (given.first_month, given.last_month)
     tables = {
@@ -113,7 +112,10 @@ def run_all_reports(books: Books, store: Store, given: ReportParameters) -> Data
         "top_months": (top_months, chosen, given.year, given.mode),
     }
     single = (partial(table, name, *call) for name, call in tables.items())
-    run_together(books.spark, (interval_outputs, debtor_outputs, *single))
+    with little_disk(books.spark):
+        run_together(books.spark, (debtor_outputs, *single))
+        # The two large outputs come last and in turn, so each shares the disk with one shuffle.
+        interval_outputs()
     return run.finish(reduce(DataFrame.union, (_control_row(store, name) for name in CONTROLS)))
 
 

@@ -31,6 +31,12 @@ NARROW_ROW_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# Left alone, Spark keeps a finished write's shuffle files until a garbage collection finds them.
+LITTLE_DISK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 SESSION_SETTINGS = {
     **SKEW_SETTINGS,
     # Joins whose partitions turn out this small need no sorting.
@@ -66,10 +72,22 @@ def expect_narrow_rows(spark: SparkSession) -> None:
     _set_undecided(spark, NARROW_ROW_SETTINGS)
 
 
-def _set_undecided(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+@contextmanager
+def little_disk(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, apply those disk savings on which the session's owner has not decided."""
+    applied = _set_undecided(spark, LITTLE_DISK_SETTINGS)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_undecided(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    undecided = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in undecided:
+        spark.conf.set(key, settings[key])
+    return undecided
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

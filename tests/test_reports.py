@@ -2,6 +2,7 @@
 
 import gzip
 import logging
+import time
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -232,3 +233,26 @@ def test_all_reports_resume_and_a_rerun_replaces(spark, building, output, monkey
         assert_matches_sql(totals, "run_all_reports", building)
         labels = Store(spark, output).labels
         assert [labels.count(report) for report in all_reports.CONTROLS] == [runs] * 8
+
+
+def test_all_reports_free_their_shuffle_files_before_the_history_is_written(
+    spark, building, output, monkeypatch
+):
+    scratch = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in scratch for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def publish_history(spans, store, publish=all_reports.publish_history_xml):
+        deadline = time.monotonic() + 5
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        seen.append((shuffle_files() - earlier, set(all_reports.CONTROLS) - set(store.labels)))
+        return publish(spans, store)
+
+    earlier, seen = shuffle_files(), []
+    monkeypatch.setattr(all_reports, "publish_history_xml", publish_history)
+    totals = reports.run_all_reports(spark, building, output)
+    assert_matches_sql(totals, "run_all_reports", building)
+    assert seen == [(set(), {"payment_history_xml"})]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) is None
