@@ -100,8 +100,11 @@ def calendar_entry(month: Column) -> Column:
 
 
 def unit_dues(books: Books) -> DataFrame:
-    """One row per unit and billed month of its building, with the unit's `due` in cents."""
-    unit_months = books.units.join(spread(billed_months(books)), "id_consorcio")
+    """One row per unit and billed month of its building, with the unit's `due` in cents.
+
+    A building's months stay in one task, so that sums per unit shrink before they are shuffled.
+    """
+    unit_months = books.units.join(spread(billed_months(books), "id_consorcio"), "id_consorcio")
     return unit_months.withColumn("due", unit_due("charged"))
 
 

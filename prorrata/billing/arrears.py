@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from prorrata.accounts.billed import unit_dues
 from prorrata.accounts.paid import paid_by_unit, unit_months
-from prorrata.functions.calendar import month_index, month_of, month_range, year_and_month
+from prorrata.functions.calendar import (
+    month_index,
+    month_of,
+    month_range,
+    month_start,
+    year_and_month,
+)
 from prorrata.functions.money import LATE_RATE, cents, late_fee, or_zero, total
 from prorrata.sources.books import Books
 
@@ -23,7 +29,7 @@ def financial_state(books: Books, year: int, month: int) -> DataFrame:
     """Every unit's balance brought forward, and the month's due, payments, late fee and close."""
     current = month_index(year, month)
     books = books.through(current)
-    billed_now, paid_now = F.col("month") == current, month_of("fecha") == current
+    billed_now, paid_now = F.col("month") == current, F.col("fecha") >= month_start(current)
     dues = (
         unit_dues(books)
         .groupBy("id_uf")

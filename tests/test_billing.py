@@ -4,8 +4,12 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from prorrata import Store
+from prorrata.accounts.billed import unit_dues
 from prorrata.plans import billing
+from prorrata.sources.books import Books
 from prorrata.sqlspec import sql_for
 from tests.compare import assert_matches_sql, connect, tuples
 
@@ -90,3 +94,14 @@ def test_notices_list_the_charges_and_only_the_holders_own_units(spark, awkward_
     (folder,) = Store(spark, output).paths("notices/2025-05")
     written = "".join(file.read_text("utf-8") for file in Path(folder).glob("part-*"))
     assert sorted(written.splitlines()) == sorted(row.notice for row in notices)
+
+
+def test_all_dues_of_a_unit_arise_in_one_task(spark, tables):
+    folder = tables(
+        unidad_funcional=[(1, 1, 1, "PB", "A", 60), (2, 1, 2, "1", "A", 40)],
+        expensa=[(month, 1, 2025, month) for month in range(1, 13)],
+    )
+    books = Books.open(spark, folder)
+    dues = unit_dues(books.replacing(unidad_funcional=F.broadcast(books.table("unidad_funcional"))))
+    places = tuples(dues.select("id_uf", F.spark_partition_id().alias("task")))
+    assert len(places) == 24 and len(set(places)) == 2
