@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ T = TypeVar("T")
 
 MOST_ACTIONS_AT_ONCE = 8
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Repeats the setting above where this library made it, to tell that from the owner's choice.
+SIZED_PARTITIONS = "prorrata.initialPartitionNum"
 
 # Joins on a unit, building, holder or bank key leave it to adaptive execution to split a key
 # that holds much of a table, also where the split costs the next step a shuffle.
@@ -30,6 +34,8 @@ NARROW_ROW_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
+# In a shuffle such rows take about twice their stored size.
+STORED_BYTES_PER_PARTITION = 8 * 2**20
 
 # Left alone, Spark keeps a finished write's shuffle files until a garbage collection finds them.
 LITTLE_DISK_SETTINGS = {
@@ -51,6 +57,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+_sizing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,6 +80,21 @@ def expect_narrow_rows(spark: SparkSession) -> None:
     _set_undecided(spark, NARROW_ROW_SETTINGS)
 
 
+def expect_table_size(spark: SparkSession, stored_bytes: int) -> None:
+    """Cut shuffles into enough pieces for such a table, unless the session's owner has decided.
+
+    Adaptive execution merges the small pieces of a sum but never splits the large ones. With a
+    fixed number of them, each task's hash table would grow with the table.
+    """
+    needed = stored_bytes // STORED_BYTES_PER_PARTITION
+    with _sizing:
+        initial = spark.conf.get(INITIAL_PARTITIONS, None)
+        undecided = initial == spark.conf.get(SIZED_PARTITIONS, None)
+        if undecided and needed > int(initial or shuffle_partitions(spark)):
+            for key in (INITIAL_PARTITIONS, SIZED_PARTITIONS):
+                spark.conf.set(key, str(needed))
+
+
 @contextmanager
 def little_disk(spark: SparkSession) -> Iterator[None]:
     """Inside the block, apply those disk savings on which the session's owner has not decided."""

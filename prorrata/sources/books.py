@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from prorrata.functions.calendar import month_index, month_start
 from prorrata.operators.joins import referring_to
-from prorrata.session import expect_narrow_rows, expect_skew
+from prorrata.session import expect_narrow_rows, expect_skew, expect_table_size
+from prorrata.sources import filesystem
 from prorrata.sources.schemas import TABLES
 from prorrata.sources.store import Rewrite, Store, Tables
 
@@ -36,9 +37,11 @@ class Books:
         store = Store(spark, folder)
 
         def read(name: str) -> DataFrame:
+            paths = store.paths(name) if name in store else [f"{store.folder}/{name}.parquet"]
+            expect_table_size(spark, sum(filesystem.size(spark, path) for path in paths))
             if name in store:
                 return store.read(name)
-            return spark.read.schema(TABLES[name]).parquet(f"{store.folder}/{name}.parquet")
+            return spark.read.schema(TABLES[name]).parquet(*paths)
 
         return Books(spark, read)
 

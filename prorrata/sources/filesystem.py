@@ -24,6 +24,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or under the locations that match a pattern."""
+    system, path = locate(spark, pattern)
+    found = system.globStatus(path) or ()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The contents of a small UTF-8 file."""
     system, path = locate(spark, file)

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from prorrata.operators import joins
 from prorrata.plans.catalog import JOBS
+from prorrata.session import INITIAL_PARTITIONS
 from prorrata.sources.books import Books
 from tests.compare import assert_matches_sql, physical_plan
 
@@ -135,3 +137,20 @@ def test_the_plan_for_many_units_broadcasts_nothing_and_gives_the_same(
     result = JOBS[name](spark, awkward_dir)
     assert "Broadcast" not in physical_plan(result)
     assert_matches_sql(result, name, awkward_dir)
+
+
+def test_payments_are_summed_in_more_partitions_the_larger_they_are(
+    spark, awkward_dir, monkeypatch
+):
+    session, stored = spark.newSession(), Path(awkward_dir, "pago.parquet").stat().st_size
+
+    def partitions(pieces):
+        monkeypatch.setattr("prorrata.session.STORED_BYTES_PER_PARTITION", stored // pieces)
+        plan = plan_of(session, "weekly_cash_flow", awkward_dir)
+        return set(re.findall(r"Exchange hashpartitioning\(id_uf.*, (\d+)\), ENSURE", plan))
+
+    assert [partitions(pieces) for pieces in (2, 9, 18)] == [{"4"}, {"9"}, {"18"}]
+    result = JOBS["weekly_cash_flow"](session, awkward_dir)
+    assert_matches_sql(result, "weekly_cash_flow", awkward_dir)
+    session.conf.set(INITIAL_PARTITIONS, "5")
+    assert partitions(27) == {"5"}
