@@ -68,14 +68,23 @@ def cash_position(books: Books, first: int, last: int) -> DataFrame:
     books = books.through(last)
     months = F.explode(month_range(first, last)).alias("month")
     shown = books.consortia.select("id_consorcio", months, F.lit(True).alias("shown"))
+    charges = billed.billed_months(books).select(*BUILDING_MONTH, "charged")
+    collections = monthly_collections(books).select(*BUILDING_MONTH, "paid")
     so_far = Window.partitionBy("id_consorcio").orderBy("month")
     recently = so_far.rangeBetween(1 - RATE_MONTHS, 0)
     change = F.col("collected") - F.col("charged")
     collected, charged = (F.sum(x).over(recently).cast("double") for x in ("collected", "charged"))
+    # Joining the three would make one task hold two sorts beside the sums that feed them.
     return (
-        shown.join(billed.billed_months(books), BUILDING_MONTH, "full")
-        .join(monthly_collections(books), BUILDING_MONTH, "full")
-        .withColumns({"charged": or_zero("charged"), "collected": or_zero("paid")})
+        shown.unionByName(charges, allowMissingColumns=True)
+        .unionByName(collections, allowMissingColumns=True)
+        .repartition("id_consorcio")
+        .groupBy(BUILDING_MONTH)
+        .agg(
+            total("charged").alias("charged"),
+            total("paid").alias("collected"),
+            F.bool_or("shown").alias("shown"),
+        )
         .withColumn("closing_balance", cents(F.sum(change).over(so_far)))
         .withColumn("collection_rate_12m", F.when(charged > 0, collected / charged))
         .where("shown")

@@ -154,3 +154,9 @@ def test_payments_are_summed_in_more_partitions_the_larger_they_are(
     assert_matches_sql(result, "weekly_cash_flow", awkward_dir)
     session.conf.set(INITIAL_PARTITIONS, "5")
     assert partitions(27) == {"5"}
+
+
+def test_the_cash_position_merges_its_months_without_sorting_them_for_joins(spark, awkward_dir):
+    result = JOBS["consortium_cash_position"](spark, awkward_dir)
+    assert "FullOuter" not in physical_plan(result)
+    assert assert_matches_sql(result, "consortium_cash_position", awkward_dir) > 0
