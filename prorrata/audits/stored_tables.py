@@ -112,9 +112,9 @@ def calendar_gaps(books: Books) -> DataFrame:
         )
         .where(F.col("first") <= F.col("last"))
     )
+    skipped = gaps.withColumn("month", F.explode(F.sequence("first", "last")))
     return (
-        gaps.withColumn("month", F.explode(F.sequence("first", "last")))
-        .join(monthly_collections(books), BUILDING_MONTH, "left")
+        skipped.join(monthly_collections(_paid_during(books, skipped)), BUILDING_MONTH, "left")
         .groupBy(
             "id_consorcio", day_of("first").alias("first_month"), day_of("last").alias("last_month")
         )
@@ -124,3 +124,11 @@ def calendar_gaps(books: Books) -> DataFrame:
             total("paid").alias("amount"),
         )
     )
+
+
+def _paid_during(books: Books, months: DataFrame) -> Books:
+    """The books with only the payments of these buildings' months, so that no others are summed."""
+    unit_months = books.units.join(months, "id_consorcio").select("id_uf", "month")
+    dated = books.payments.withColumn("month", month_of("fecha"))
+    paid = dated.join(unit_months, ["id_uf", "month"], "left_semi")
+    return books.replacing(pago=paid.select(books.payments.columns))

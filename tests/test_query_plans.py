@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from prorrata.audits import stored_tables
 from prorrata.operators import joins
 from prorrata.plans.catalog import JOBS
 from prorrata.session import INITIAL_PARTITIONS
@@ -160,3 +161,26 @@ def test_the_cash_position_merges_its_months_without_sorting_them_for_joins(spar
     result = JOBS["consortium_cash_position"](spark, awkward_dir)
     assert "FullOuter" not in physical_plan(result)
     assert assert_matches_sql(result, "consortium_cash_position", awkward_dir) > 0
+
+
+def test_only_the_payments_of_skipped_months_are_summed(spark, tables, monkeypatch):
+    folder = tables(
+        unidad_funcional=[(1, 1), (2, 2)],
+        expensa=[(1, 1, 2025, 1), (2, 1, 2025, 3), (3, 2, 2025, 2)],
+        pago=[
+            (1, 1, "2025-01-31", "1", "2025-12-31"),
+            (2, 1, "2025-02-01", "2", "2025-12-31"),
+            (3, 2, "2025-02-01", "4", "2025-12-31"),
+            (4, None, "2025-02-01", "8", "2025-12-31"),
+        ],
+    )
+    summed = []
+
+    def collections(books, add_up=stored_tables.monthly_collections):
+        summed.extend(payment.id for payment in books.payments.collect())
+        return add_up(books)
+
+    monkeypatch.setattr(stored_tables, "monthly_collections", collections)
+    result = JOBS["statement_calendar_gaps"](spark, folder)
+    assert assert_matches_sql(result, "statement_calendar_gaps", folder) == 1
+    assert summed == [2]
